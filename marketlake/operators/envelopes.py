@@ -72,10 +72,10 @@ def ingest_receipts(
     that a retry repeats them, and two that number the rare polls that share the rest.
     """
     stem = F.format_string(
-        "%smarkets_%s_%06x",
+        "%smarkets_%s_%s",
         folder_key(settings.key_prefix),
         F.translate(F.substring("ingest_ts_utc", 1, 19), "T-:", "_"),
-        F.pmod(F.xxhash64("response_id"), F.lit(16**6)),
+        F.substring(F.md5(F.col("response_id").cast("string")), 1, 6),
     )
     namesake = F.row_number().over(Window.partitionBy("object_key").orderBy("response_id")) - 1
     receipts = _accepted(responses).select(
