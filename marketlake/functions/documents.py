@@ -41,13 +41,13 @@ def json_length(document: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON name of a variant's type: string, number, boolean, object, array or null."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     names = {
-        "string": "string",
-        "boolean": "boolean",
-        "object": "object",
-        "array": "array",
-        "void": "null",
+        "STRING": "string",
+        "BOOLEAN": "boolean",
+        "OBJECT": "object",
+        "ARRAY": "array",
+        "VOID": "null",
     }
     known = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
     return F.coalesce(F.try_element_at(known, kind), F.lit("number"))

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from marketlake.operators import aggregates
 from marketlake.operators.snapshots import SNAPSHOT_INPUT, latest_snapshot, merge_snapshot
 from marketlake.schemas import HOUR_PARTITION, require_columns
+from marketlake.session import run_together
 from marketlake.sources.files import Partition
-from marketlake.sources.gold import daily_table, hourly_table, read_snapshot, write_snapshot
+from marketlake.sources.gold import (
+    daily_table,
+    hourly_table,
+    read_snapshot,
+    repair_snapshot,
+    write_snapshot,
+)
 from marketlake.sources.scratch import materialize
-from marketlake.sources.silver import read_silver, read_silver_days
+from marketlake.sources.silver import read_silver, read_silver_partitions
 from marketlake.sources.table import in_partitions
 
 _INTEGER = re.compile(r"\s*[+-]?\d+\s*", re.ASCII)
@@ -40,10 +47,16 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
     """
     needed = dict.fromkeys([*SNAPSHOT_INPUT, *aggregates.HOURLY_INPUT])
     silver = require_columns(read_silver(spark, silver_root), needed)
-    totals = materialize(aggregates.hour_totals(silver))
-    hourly_table(gold_root).replace(aggregates.hourly_from_totals(totals))
-    daily_table(gold_root).replace(aggregates.daily_from_totals(totals))
-    write_snapshot(latest_snapshot(silver), gold_root)
+
+    def refresh_figures() -> None:
+        totals = materialize(aggregates.hour_totals(silver))
+        run_together(
+            spark,
+            lambda: hourly_table(gold_root).replace(aggregates.hourly_from_totals(totals)),
+            lambda: daily_table(gold_root).replace(aggregates.daily_from_totals(totals)),
+        )
+
+    run_together(spark, refresh_figures, lambda: write_snapshot(latest_snapshot(silver), gold_root))
 
 
 def update_hourly(
@@ -54,7 +67,7 @@ def update_hourly(
     An hour is recomputed from every spelling of its folder, such as `07` and `7`.
     """
     hours = {(date, int(hour)) for date, hour in changed if date and _INTEGER.fullmatch(hour or "")}
-    days = read_silver_days(spark, silver_root, {date for date, _ in hours})
+    days = read_silver_partitions(spark, silver_root, [(date,) for date, _ in hours])
     numbered = days.withColumn("ingest_hour", F.col("ingest_hour").try_cast("int"))
     figures = aggregates.hourly_aggregates(numbered.where(in_partitions(HOUR_PARTITION, hours)))
     hourly_table(gold_root).rewrite(figures, hours)
@@ -64,17 +77,46 @@ def update_daily(
     spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
 ) -> None:
     """Rewrite only the Gold days with `changed` Silver partitions, each from all its hours."""
-    dates = {date for date, _ in changed if date}
-    figures = aggregates.daily_aggregates(read_silver_days(spark, silver_root, dates))
-    daily_table(gold_root).rewrite(figures, [(date,) for date in dates])
+    days = [(date,) for date, _ in changed if date]
+    figures = aggregates.daily_aggregates(read_silver_partitions(spark, silver_root, days))
+    daily_table(gold_root).rewrite(figures, days)
 
 
-def upsert_snapshot(incoming: DataFrame, gold_root: str) -> DataFrame:
+def update_gold(
+    spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
+) -> None:
+    """Bring all three tables up to date after a load that only added rows to its partitions.
+
+    That holds for every load of a Bronze that only grows. A load that withdrew rows needs
+    `refresh_snapshot` as well, since the snapshot cannot tell what came before a withdrawn row.
+    """
+    loaded = read_silver_partitions(spark, silver_root, changed)
+    run_together(
+        spark,
+        lambda: update_hourly(spark, silver_root, gold_root, changed),
+        lambda: update_daily(spark, silver_root, gold_root, changed),
+        lambda: add_to_snapshot(loaded, gold_root),
+    )
+
+
+def add_to_snapshot(incoming: DataFrame, gold_root: str) -> None:
     """Merge new Silver rows into the stored snapshot without reading Silver's history.
 
-    Returns the new snapshot with each row's `merge_action`. Merging the same rows again changes
-    nothing, and a merge that stops leaves the old snapshot readable.
+    Merging the same rows again changes nothing, and a merge that stops leaves the old snapshot.
     """
+    repair_snapshot(incoming.sparkSession, gold_root)
+    stored = read_snapshot(incoming.sparkSession, gold_root)
+    write_snapshot(latest_snapshot(stored.union(incoming.select(*stored.columns))), gold_root)
+
+
+def upsert_snapshot(incoming: DataFrame, gold_root: str) -> DataFrame:
+    """Like `add_to_snapshot`, but also return the new snapshot with each row's `merge_action`."""
     merged = materialize(merge_snapshot(read_snapshot(incoming.sparkSession, gold_root), incoming))
     write_snapshot(merged.drop("merge_action"), gold_root)
     return merged
+
+
+def audit_hourly(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
+    """Hour by hour, whether the stored hourly table is what a refresh would write."""
+    expected = aggregates.hourly_aggregates(read_silver(spark, silver_root))
+    return aggregates.compare_hourly(hourly_table(gold_root).read(spark), expected)

@@ -11,11 +11,19 @@ from marketlake.operators.deduplication import deduplicate_quotes
 from marketlake.operators.silver_checks import count_rule_failures, rule_breakers
 from marketlake.schemas import DAY_PARTITION, HOUR_PARTITION
 from marketlake.session import sql_settings
-from marketlake.sources.files import list_partitions, overlap, stored_bytes
+from marketlake.sources.files import list_partitions, partition_path, refuse_overlap, stored_bytes
 from marketlake.sources.scratch import materialize
-from marketlake.sources.silver import expire_before, partition_date, read_silver, read_silver_days
+from marketlake.sources.silver import (
+    expire_before,
+    is_expired,
+    partition_date,
+    read_silver,
+    read_silver_partitions,
+)
 from marketlake.sources.table import by_partition, store
 
+FILE_BYTES = 256 * 2**20
+
 
 class CompactionError(RuntimeError):
     """A compacted copy does not have the rows of its source."""
@@ -23,34 +31,35 @@ class CompactionError(RuntimeError):
 
 def apply_retention(
     spark: SparkSession, silver_root: str, gold_root: str, keep_days: int = 7
-) -> dt.date:
-    """Keep the last `keep_days` calendar days of Silver, refresh Gold, and return the first kept.
+) -> list[str]:
+    """Keep the last `keep_days` calendar days of Silver and refresh Gold.
 
     Days count back from the newest valid date with rows, not from the wall clock. Partitions
     without a valid date expire too. No Silver file is rewritten or deleted: see `expire_before`.
+    Returns the expired folders, which the storage may now discard.
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
-    folders = list_partitions(spark, silver_root, DAY_PARTITION)
-    dates = sorted(filter(None, (partition_date(value) for (value,) in folders)), reverse=True)
-    filled = (d for d in dates if not read_silver_days(spark, silver_root, [str(d)]).isEmpty())
-    newest = next(filled, None)
+    days = list_partitions(spark, silver_root, DAY_PARTITION)
+    dated = sorted((day for day in days if partition_date(*day)), reverse=True)
+    filled = (d for d in dated if not read_silver_partitions(spark, silver_root, [d]).isEmpty())
+    newest = partition_date(*next(filled, (None,)))
     first_kept = newest - dt.timedelta(days=keep_days - 1) if newest else dt.date(1970, 1, 1)
     expire_before(spark, silver_root, first_kept)
     refresh_gold(spark, silver_root, gold_root)
-    return first_kept
+    expired = (day for day in days if is_expired(*day, first_kept))
+    return [partition_path(silver_root, DAY_PARTITION, day) for day in expired]
 
 
 def compact_silver(
-    spark: SparkSession, silver_root: str, target_root: str, file_bytes: int = 256 * 2**20
+    spark: SparkSession, silver_root: str, target_root: str, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
     """Write a copy of Silver with one folder per day and files of about `file_bytes`.
 
     Returns a summary per day of the copy, after checking each day's row count against the source.
     Files are sorted by coin, which compresses well and lets a search for a coin skip row groups.
     """
-    if overlap(spark, silver_root, target_root):
-        raise ValueError("the compacted copy needs a folder apart from its source")
+    refuse_overlap(spark, silver_root, target_root)
     silver = read_silver(spark, silver_root)
     expected = dict(silver.groupBy("ingest_date").count().collect())
     rows_per_file = sum(expected.values()) * file_bytes // max(stored_bytes(spark, silver_root), 1)

@@ -13,6 +13,8 @@ from marketlake.sources.gold import daily_table, hourly_table, snapshot_table
 from marketlake.sources.layout import Lake
 from marketlake.sources.silver import first_kept_date, is_expired, silver_table
 
+DEFAULT_DATABASE = "marketlake"
+
 ROWS_PER_PARTITION = """
     SELECT 'silver' AS table_name, ingest_date, ingest_hour, count(*) AS row_count
     FROM silver GROUP BY ingest_date, ingest_hour
@@ -82,7 +84,7 @@ DISTANCE_FROM_HIGH = """
 """
 
 
-def register_lake(spark: SparkSession, lake: Lake, database: str) -> None:
+def register_lake(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> None:
     """Register the four stored tables in `database`, or bring them up to date after writes."""
     tables = {
         "silver": silver_table(lake.silver),

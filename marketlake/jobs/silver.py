@@ -4,21 +4,26 @@ A load replaces the partitions that it brings rows for and no others, so any loa
 """
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import HOUR
+from marketlake.operators import schedule
 from marketlake.operators.flatten import flatten_quotes
-from marketlake.operators.schedule import files_loaded_by, missed_hours, rows_before_and_after
 from marketlake.schemas import HOUR_PARTITION, TEXT, struct_of
 from marketlake.sources.bronze import list_hours, read_bronze
-from marketlake.sources.files import Partition, has_entries, join_path, partition_path
+from marketlake.sources.files import Partition, has_files, join_path, partition_path
 from marketlake.sources.scratch import materialize
 from marketlake.sources.silver import silver_table
 from marketlake.sources.table import Table, in_partitions
 
+HOURS_PER_STEP = 24
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HourlyLoad:
@@ -39,7 +44,8 @@ def load_hour(
     spark: SparkSession, bronze_root: str, silver_root: str, date: str, hour: str
 ) -> list[Partition]:
     """Load one Bronze folder. If it is missing or empty, nothing is written."""
-    if not _has_files(spark, bronze_root, (date, hour)):
+    if not _hour_has_files(spark, bronze_root, (date, hour)):
+        _log.info("%s has no files for %s hour %s", bronze_root, date, hour)
         return []
     return load_files(read_bronze(spark, bronze_root, [(date, hour)]), silver_root)
 
@@ -52,7 +58,7 @@ def load_previous_hour(
         raise ValueError("run_at needs a time zone")
     target = run_at.astimezone(dt.UTC) - HOUR
     folder = (f"{target:%Y-%m-%d}", f"{target:%H}")
-    if not _has_files(spark, bronze_root, folder):
+    if not _hour_has_files(spark, bronze_root, folder):
         return HourlyLoad(*folder, "skipped", "raw_partition_missing")
     load_files(read_bronze(spark, bronze_root, [folder]), silver_root)
     return HourlyLoad(*folder, "loaded")
@@ -62,7 +68,7 @@ def backfill(
     spark: SparkSession,
     bronze_root: str,
     silver_root: str,
-    hours_per_step: int = 24,
+    hours_per_step: int = HOURS_PER_STEP,
     name: str = "initial",
 ) -> list[Partition]:
     """Load every Bronze hour that the backfill called `name` has not finished, and return those.
@@ -70,12 +76,15 @@ def backfill(
     Each step loads its hours in one Spark job and then records them. A stop between the two
     merely repeats the step. Choose a new `name` to load everything again.
     """
+    if hours_per_step < 1:
+        raise ValueError("hours_per_step must be at least 1")
     ledger = Table(
         join_path(silver_root, "_state", "backfills", name),
         struct_of(**dict.fromkeys(HOUR_PARTITION, TEXT)),
     )
     finished = {tuple(row) for row in ledger.read(spark).collect()}
     pending = [hour for hour in list_hours(spark, bronze_root) if hour not in finished]
+    _log.info("backfill %s: %d hours finished, %d to load", name, len(finished), len(pending))
     for first in range(0, len(pending), hours_per_step):
         hours = pending[first : first + hours_per_step]
         load_files(read_bronze(spark, bronze_root, hours), silver_root)
@@ -88,19 +97,22 @@ def run_schedule(runs: DataFrame, files: DataFrame, silver_root: str) -> list[Pa
     """Bring Silver to the state that the timer's `runs` leave, and return the partitions loaded.
 
     A later run for an hour sees all that an earlier one saw and replaces its partition, so only
-    the last run per hour is carried out, and all hours load in one Spark job.
+    the last run per hour is carried out, and all hours load in one Spark job. An hour in which
+    that run finds no file is skipped.
     """
-    return load_files(files_loaded_by(runs, files), silver_root)
+    seen = schedule.with_last_run(files, runs).where(schedule.landed_in_time())
+    return load_files(seen, silver_root)
 
 
 def catch_up(runs: DataFrame, files: DataFrame, silver_root: str) -> DataFrame:
-    """Reload the hours with files that no run saw, and report each with its rows before and after."""
-    missed = materialize(missed_hours(runs, files))
-    hours = missed.select(*HOUR_PARTITION).collect()
-    affected = files.where(in_partitions(HOUR_PARTITION, hours))
-    load_files(affected, silver_root)
-    return missed.join(rows_before_and_after(runs, affected), list(HOUR_PARTITION))
+    """Reload the hours with files that no run saw, and report their rows before and after."""
+    scheduled = schedule.with_last_run(files, runs)
+    missed = materialize(schedule.missed_hours(scheduled))
+    affected = in_partitions(HOUR_PARTITION, missed.select(*HOUR_PARTITION).collect())
+    load_files(files.where(affected), silver_root)
+    row_counts = schedule.rows_before_and_after(scheduled.where(affected))
+    return missed.join(row_counts, list(HOUR_PARTITION))
 
 
-def _has_files(spark: SparkSession, bronze_root: str, folder: Partition) -> bool:
-    return has_entries(spark, partition_path(bronze_root, HOUR_PARTITION, folder))
+def _hour_has_files(spark: SparkSession, bronze_root: str, folder: Partition) -> bool:
+    return has_files(spark, partition_path(bronze_root, HOUR_PARTITION, folder))

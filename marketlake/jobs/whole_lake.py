@@ -1,12 +1,14 @@
-"""All layers in one go."""
+"""Jobs that span the layers of a lake."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.time import hour_partition
 from marketlake.jobs.bronze import land_responses
-from marketlake.jobs.gold import refresh_gold
-from marketlake.jobs.serving import DAILY_REPORT, register_lake
-from marketlake.jobs.silver import load_files
+from marketlake.jobs.gold import refresh_gold, update_gold
+from marketlake.jobs.serving import DAILY_REPORT, DEFAULT_DATABASE, register_lake
+from marketlake.jobs.silver import HourlyLoad, load_files, load_previous_hour
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings
 from marketlake.sources.bronze import read_bronze
 from marketlake.sources.catalog import run_sql
@@ -16,7 +18,7 @@ from marketlake.sources.layout import Lake
 def run_lake(
     responses: DataFrame,
     lake_root: str,
-    database: str = "marketlake",
+    database: str = DEFAULT_DATABASE,
     settings: EnvelopeSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Take new responses through Bronze, Silver, Gold and the catalog to the daily report.
@@ -30,3 +32,16 @@ def run_lake(
     refresh_gold(spark, lake.silver, lake.gold)
     register_lake(spark, lake, database)
     return run_sql(spark, database, DAILY_REPORT)
+
+
+def run_hour(spark: SparkSession, lake_root: str, run_at: dt.datetime) -> HourlyLoad:
+    """The routine of a running lake: load the hour before `run_at` and carry it into Gold.
+
+    It reads one Bronze hour and one Silver day, however long the history. After a failure, run it
+    again with the same `run_at`.
+    """
+    lake = Lake(lake_root)
+    load = load_previous_hour(spark, lake.bronze, lake.silver, run_at)
+    if load.status == "loaded":
+        update_gold(spark, lake.silver, lake.gold, [(load.ingest_date, load.ingest_hour)])
+    return load

@@ -63,16 +63,17 @@ def fit_quote_model(silver: DataFrame) -> QuoteModel:
     named = features()
     profiles = lookup(
         silver.dropna(subset=_PEERS)
+        .select(*_PEERS, *(value.alias(name) for name, value in named.items()))
         .groupBy(*_PEERS)
-        .agg(*(_profile(value).alias(name) for name, value in named.items()))
+        .agg(*(_profile(F.col(name)).alias(f"usual_{name}") for name in named))
     )
 
     def norm(name: str) -> Column:
-        own = F.col(name)
+        own = F.col(f"usual_{name}")
         informative = (own["count"] >= _MIN_PEERS) & (own["spread"] > 0)
         across = _profile(own["centre"])
-        within = F.percentile_approx(F.when(informative, own["spread"]), 0.5)
-        return F.array(across["centre"], across["spread"], within)
+        within = _profile(F.when(informative, own["spread"]))
+        return F.array(across["centre"], across["spread"], within["centre"])
 
     market = profiles.agg(*map(norm, named)).first()
     norms = {
@@ -85,28 +86,27 @@ def fit_quote_model(silver: DataFrame) -> QuoteModel:
 def score_quotes(silver: DataFrame, model: QuoteModel, review_above: float = 10.0) -> DataFrame:
     """Score every row by its most unusual feature, in robust standard deviations.
 
-    `main_feature` names that feature. A quote `needs_review` if it scores above `review_above`
-    or has no usable price.
+    `main_feature` names that feature, or the price if that is unusable. A quote `needs_review` if
+    it scores above `review_above` or has no usable price.
     """
     named = features()
-    deviations = [
-        F.struct(_deviation(name, value, model.norms[name]).alias("score"), F.lit(name).alias("of"))
-        for name, value in named.items()
-    ]
-    score = F.col("worst.score")
-    missing = sum((value.isNull().cast("int") for value in named.values()), F.lit(0))
+    deviations = F.array(*(_deviation(name, model.norms[name]) for name in named))
+    worst = F.array_position("deviations", F.col("anomaly_score")).cast("int") - 1
+    main_feature = F.when(F.isnull("price"), "price").otherwise(F.get(F.lit(list(named)), worst))
     return (
         silver.join(model.profiles, _PEERS, "left")
-        .withColumn("worst", F.greatest(*deviations))
+        .withColumns(named)
+        .withColumn("deviations", deviations)
+        .withColumn("anomaly_score", F.coalesce(F.array_max("deviations"), F.lit(0.0)))
         .select(
             *SERIES,
             "ingest_ts_utc",
             *HOUR_PARTITION,
             "current_price",
-            F.coalesce(score, F.lit(0.0)).alias("anomaly_score"),
-            F.when(score.isNotNull(), F.col("worst.of")).alias("main_feature"),
-            missing.alias("missing_features"),
-            (named["price"].isNull() | (score > review_above)).alias("needs_review"),
+            "anomaly_score",
+            main_feature.alias("main_feature"),
+            sum(F.isnull(name).cast("int") for name in named).alias("missing_features"),
+            (F.isnull("price") | (F.col("anomaly_score") > review_above)).alias("needs_review"),
         )
     )
 
@@ -121,12 +121,12 @@ def _profile(value: Column) -> Column:
     )
 
 
-def _deviation(name: str, value: Column, norm: MarketNorm) -> Column:
+def _deviation(name: str, norm: MarketNorm) -> Column:
     """A feature's distance from its profile, or from the market norm if the profile is thin.
 
     The usual spread within a coin is a floor, or any move of a frozen value would be infinite.
     """
-    own = F.col(name)
+    value, own = F.col(name), F.col(f"usual_{name}")
     from_own = F.abs(value - own["centre"]) / F.hypot(own["spread"], F.lit(norm.spread_within_coin))
     from_market = F.abs(value - norm.centre) / (norm.spread_between_coins + norm.spread_within_coin)
     return F.when(own["count"] >= _MIN_PEERS, from_own).otherwise(from_market)

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
-from marketlake.operators.market import MARKET_HOUR
-from marketlake.operators.series import SERIES, hourly_returns
+from marketlake.operators.series import MARKET_HOUR, SERIES, hourly_returns
 from marketlake.sources.scratch import materialize
 
 _SPARE_DIRECTIONS = 5

@@ -7,8 +7,7 @@ median, which a day with a bad tick does not move.
 
 import datetime as dt
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,8 @@ FEATURES = ["last_day", "last_week", "last_month"]
 
 _MODEL = struct_of(intercept=DOUBLE, **dict.fromkeys(FEATURES, DOUBLE))
 _MIN_EXAMPLES = 20
+# The three features are nearly collinear, so their weights are shrunk a little.
+_RIDGE = 0.01
 # With too few examples to fit anything, a day is expected to be like the past week.
 _UNTRAINED = {"intercept": 0.0, "last_day": 0.0, "last_week": 1.0, "last_month": 0.0}
 
@@ -53,14 +54,20 @@ def volatility_days(silver: DataFrame, min_returns: int = 12) -> DataFrame:
 
 
 def train(days: DataFrame, model_path: str) -> None:
-    """Fit the model to `volatility_days` and store its coefficients as a one-row table."""
-    examples = days.dropna(subset=FEATURES).withColumn("label", F.ln("actual"))
+    """Fit the model to `volatility_days` and store its coefficients as a one-row table.
+
+    One aggregation gives the means and covariances that the normal equations need.
+    """
+    variables = [*map(F.col, FEATURES), F.ln("actual")]
+    covariances = F.array(*(F.array(*(F.covar_pop(a, b) for b in variables)) for a in FEATURES))
+    moments = F.count("*"), F.array(*map(F.avg, variables)), covariances
+    examples, means, equations = days.dropna(subset=FEATURES).agg(*moments).first()
     weights = _UNTRAINED
-    if examples.count() >= _MIN_EXAMPLES:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-        fitted = LinearRegression(solver="normal", regParam=0.01).fit(vectors)
-        weights = dict(zip(_MODEL.names, [fitted.intercept, *fitted.coefficients.tolist()]))
-    columns = (F.lit(weight).alias(name) for name, weight in weights.items())
+    if examples >= _MIN_EXAMPLES:
+        gram, targets = np.array(equations)[:, :-1], np.array(equations)[:, -1]
+        slopes = np.linalg.solve(gram + _RIDGE * np.eye(len(FEATURES)), targets)
+        weights = dict(zip(_MODEL.names, [means[-1] - slopes @ means[:-1], *slopes]))
+    columns = (F.lit(float(weight)).alias(name) for name, weight in weights.items())
     Table(model_path, _MODEL).replace(days.sparkSession.range(1, numPartitions=1).select(*columns))
 
 

@@ -1,4 +1,4 @@
-"""Checks of the raw layer: broken files, schema drift, missing coins and unloaded hours."""
+"""Checks of the raw layer: broken and repeated files, schema drift, missing coins and hours."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,9 @@ from marketlake.functions.columns import once, requested_coins
 from marketlake.functions.documents import json_type, json_value, with_document
 from marketlake.functions.time import parse_instant
 from marketlake.operators.flatten import quoted_ids, with_envelope
+from marketlake.operators.joins import lookup
 from marketlake.schemas import HOUR_PARTITION
+from marketlake.sources.scratch import materialize
 
 
 def with_verdict(files: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def with_verdict(files: DataFrame) -> DataFrame:
     """
     quote_count = F.array_size(quoted_ids())
     verdict = (
-        F.when(~F.col("content").rlike(r"[^ \t\r\n]"), "empty")
+        F.when(_is_blank(), "empty")
         .when(F.col("envelope").isNull(), "malformed")
         .when(F.col("envelope.data").isNull(), "no_array")
         .when(quote_count == 0, "no_quotes")
@@ -56,20 +58,49 @@ def discover_quote_fields(files: DataFrame) -> DataFrame:
     Fields are counted inside each file first, so counting files needs no distinct aggregation.
     """
     objects = F.array_compact(json_value("_content", "array<map<string,variant>>", ".data"))
-    sightings = F.sort_array(F.flatten(F.transform(objects, _typed_fields)))
-    return (
+    sightings = F.flatten(F.transform(objects, _typed_fields))
+    counted_per = F.create_map(
+        F.lit("element"), "sightings", F.lit("file"), F.array_distinct("sightings")
+    )
+    type_and_name = F.split("sighting", ":", 2)
+    counts = (
         with_document(files, "_content", "content")
         .select("landed_at", once(sightings).alias("sightings"))
-        .withColumn("starts", once(_run_starts(F.col("sightings"))))
-        .select("landed_at", F.inline(_runs(F.col("sightings"), F.col("starts"))))
-        .groupBy("value.field_name", "value.json_type")
+        .select("landed_at", F.explode(counted_per).alias("unit", "sightings"))
+        .select("landed_at", "unit", F.explode("sightings").alias("sighting"))
+        .groupBy("sighting")
         .agg(
-            F.sum("length").alias("element_count"),
-            F.count("*").alias("file_count"),
+            type_and_name[1].alias("field_name"),
+            type_and_name[0].alias("json_type"),
+            F.count_if(F.col("unit") == "element").alias("element_count"),
+            F.count_if(F.col("unit") == "file").alias("file_count"),
             F.min("landed_at").alias("first_seen"),
             F.max("landed_at").alias("last_seen"),
         )
     )
+    return counts.drop("sighting")
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """Each file with the same text as one that landed earlier, and so counts twice in Silver.
+
+    `original_key` is the first of the `copies` to land, the least key on ties. Blank files are no
+    copies of each other. Only digests are shuffled, never the text.
+    """
+    digest = F.unhex(F.sha2("content", 256)).alias("digest")
+    described = ["object_key", *HOUR_PARTITION, "landed_at"]
+    digests = materialize(files.where(~_is_blank()).select(*described, digest))
+    first = F.min(F.struct("landed_at", "object_key"))
+    originals = (
+        digests.groupBy("digest")
+        .agg(first["object_key"].alias("original_key"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        digests.join(lookup(originals), "digest")
+        .where(F.col("object_key") != F.col("original_key"))
+        .select(*described, "original_key", "copies")
+    )
 
 
 def missing_requested_coins(files: DataFrame) -> DataFrame:
@@ -134,28 +165,12 @@ def reconcile_layers(files: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields(quote: Column) -> Column:
-    return F.transform(
-        F.map_entries(quote),
-        lambda field: F.struct(
-            field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")
-        ),
-    )
-
-
-def _run_starts(values: Column) -> Column:
-    """The positions in a sorted array at which a new value begins."""
-    return F.array_compact(
-        F.transform(values, lambda value, at: F.when(~value.eqNullSafe(F.get(values, at - 1)), at))
-    )
+def _is_blank() -> Column:
+    return ~F.col("content").rlike(r"[^ \t\r\n]")
 
 
-def _runs(values: Column, starts: Column) -> Column:
-    """Each distinct `value` of a sorted array with the `length` of its run."""
+def _typed_fields(quote: Column) -> Column:
+    """A quote's fields, each as `<JSON type>:<name>`."""
     return F.transform(
-        starts,
-        lambda start, at: F.struct(
-            F.get(values, start).alias("value"),
-            (F.coalesce(F.get(starts, at + 1), F.size(values)) - start).alias("length"),
-        ),
+        F.map_entries(quote), lambda field: F.concat_ws(":", json_type(field["value"]), field["key"])
     )

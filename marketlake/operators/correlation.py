@@ -21,9 +21,9 @@ from marketlake.operators.graph import connected_components, with_component
 from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import top_per_group
 from marketlake.operators.series import SERIES, hourly_closes, hourly_returns, with_log_return
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize, materialize_measured
 
-BLOCK_SIZE = 512
+BLOCK_SIZE = 1024
 
 # Given the ids of a tile's two blocks and the correlations between them, the rows to keep.
 TileReducer = Callable[[np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
@@ -77,7 +77,7 @@ def comovement_groups(
         counts = np.bincount(np.concatenate([a, b]), minlength=len(ids))
         return pd.DataFrame({"id": ids[linked], "anchor": ids[anchors], "links": counts[linked]})
 
-    series = _comparable_series(silver, min_hours).withColumn("cell", F.lit(0))
+    series = materialize(_comparable_series(silver, min_hours)).withColumn("cell", F.lit(0))
     found = materialize(
         _reduce_tiles(series, min_hours, block_size, links, "id string, anchor string, links long")
     )
@@ -146,7 +146,7 @@ def _packed() -> list[Column]:
 def _comparable_series(silver: DataFrame, min_hours: int) -> DataFrame:
     series = hourly_returns(silver).groupBy(*SERIES).agg(*_packed())
     moves = F.array_min("returns") < F.array_max("returns")
-    return materialize(series.where(moves & (F.size("hours") >= min_hours)))
+    return series.where(moves & (F.size("hours") >= min_hours))
 
 
 def _reduce_tiles(
@@ -189,6 +189,10 @@ def _with_hash_cells(
     There are enough bits for cells of about one block. Missing hours shrink the angle's cosine
     below the correlation, so sparse markets get more tables.
     """
+    series, measured = materialize_measured(series, count=F.count("*"))
+    if measured["count"] <= 2 * block_size:
+        return series.withColumn("cell", F.lit(0))
+
     hours_spanned = F.max(F.array_max("hours")) - F.min(F.array_min("hours")) + 1
     coverage = F.avg(F.size("hours")) / hours_spanned
     same_side = 1 - F.acos(min_correlation * coverage) / math.pi

@@ -32,6 +32,10 @@ def distinct_polls(responses: DataFrame) -> DataFrame:
 
     `poll_digest` identifies it, so that later comparisons need not read bodies.
     """
-    identity = F.struct(*ANSWER.names).withField("fetched_at", F.unix_micros("fetched_at"))
-    polls = responses.select(*ANSWER.names).distinct()
-    return polls.withColumn("poll_digest", F.sha2(F.to_json(identity), 256))
+    identity = (
+        F.struct(*ANSWER.names)
+        .withField("fetched_at", F.unix_micros("fetched_at"))
+        .withField("body", F.sha2("body", 256))
+    )
+    polls = responses.select(*ANSWER.names, F.sha2(F.to_json(identity), 256).alias("poll_digest"))
+    return polls.dropDuplicates(["poll_digest"])

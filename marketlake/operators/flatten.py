@@ -1,6 +1,6 @@
 """From Bronze envelopes to Silver rows, without a shuffle."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from marketlake.functions.documents import json_value, with_document
 from marketlake.schemas import HOUR_PARTITION, POLL, QUOTE, TEXT, envelope_schema
 
 
-def with_envelope(files: DataFrame, quote_fields: Iterable[str] = tuple(QUOTE.names)) -> DataFrame:
+def with_envelope(files: DataFrame, quote_fields: Sequence[str]) -> DataFrame:
     """Read each file's `content` with the envelope schema into column `envelope`.
 
     The envelope is null unless the text is exactly one JSON object. Its `data` is null unless
@@ -27,18 +27,21 @@ def quoted_ids() -> Column:
     return F.array_compact("envelope.data.id")
 
 
-def flatten_quotes(files: DataFrame, *keep: str) -> DataFrame:
+def flatten_quotes(
+    files: DataFrame, quote_fields: Sequence[str] = tuple(QUOTE.names), keep: Sequence[str] = ()
+) -> DataFrame:
     """One Silver row per quote with an id, followed by the file's columns named in `keep`.
 
     The date and hour are the folder's, whatever time the envelope states. Values that are missing
-    or don't convert become null. Empty, cut-off and non-array files give no rows.
+    or don't convert become null. Empty, cut-off and non-array files give no rows. Naming fewer
+    `quote_fields` saves converting the others.
     """
     poll = [name if name in HOUR_PARTITION else f"envelope.{name}" for name in POLL.names]
     return (
-        with_envelope(files)
+        with_envelope(files, quote_fields)
         .select(*poll, *keep, F.explode("envelope.data").alias("quote"))
         .where(F.col("quote.id").isNotNull())
-        .select(*POLL.names, *map(_typed, QUOTE), *keep)
+        .select(*POLL.names, *(_typed(QUOTE[name]) for name in quote_fields), *keep)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.sources.scratch import materialize
+from marketlake.sources.scratch import materialize_measured
 
 MAX_BROADCAST_SETTING = "spark.marketlake.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST = 64 * 2**20
@@ -17,7 +17,6 @@ def lookup(df: DataFrame) -> DataFrame:
     execution splits a hot key over many tasks; it cannot when a side comes straight out of an
     aggregation.
     """
-    stored = materialize(df)
     limit = int(df.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST)))
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    stored, size = materialize_measured(df, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(stored) if (size["bytes"] or 0) <= limit else stored.hint("merge")

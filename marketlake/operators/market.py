@@ -1,19 +1,19 @@
-"""The market as a whole: its index, each coin's beta, and exchange rates between currencies.
-
-See `operators.series` for the terms.
-"""
+"""The market as a whole: its index and each coin's beta. See `operators.series` for the terms."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import if_positive_finite, pearson, varies
 from marketlake.operators.joins import lookup
-from marketlake.operators.ranking import exact_median
-from marketlake.operators.series import SERIES, hourly_closes, in_preceding_hour, with_log_return
+from marketlake.operators.series import (
+    MARKET_HOUR,
+    SERIES,
+    hourly_closes,
+    in_preceding_hour,
+    with_log_return,
+)
 from marketlake.sources.scratch import materialize
 
-MARKET_HOUR = ["vs_currency", "hour_start"]
-
 
 def index_members(silver: DataFrame) -> DataFrame:
     """The hourly returns that have a `weight`: the series' greatest cap in the hour before."""
@@ -59,27 +59,6 @@ def market_beta(silver: DataFrame, min_hours: int = 24) -> DataFrame:
     )
 
 
-def implied_exchange_rates(silver: DataFrame, base: str = "usd") -> DataFrame:
-    """Hourly units of each currency per unit of `base`, from coins that closed in both.
-
-    Every such coin implies a rate; the result is their exact median, which bad ticks don't move.
-    """
-    in_base = F.when(F.col("vs_currency") == base, F.col("close_price"))
-    base_close = F.max(in_base).over(Window.partitionBy("id", "hour_start"))
-    rates = (
-        hourly_closes(silver)
-        .select(*MARKET_HOUR, (F.col("close_price") / base_close).alias("rate"))
-        .where((F.col("vs_currency") != base) & F.col("rate").isNotNull())
-    )
-    return exact_median(materialize(rates), MARKET_HOUR, "rate").select(
-        *MARKET_HOUR,
-        F.col("size").alias("coin_count"),
-        F.col("median").alias(f"units_per_{base}"),
-        F.col("least").alias("min_rate"),
-        F.col("greatest").alias("max_rate"),
-    )
-
-
 def _market_return() -> Column:
     weighted = F.sum(F.col("weight") * F.col("log_return")) / F.sum("weight")
     return weighted.alias("market_return")

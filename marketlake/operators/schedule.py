@@ -4,13 +4,16 @@ Each run of the timer targets the UTC hour before its own and sees the files tha
 that hour's Bronze folder by then.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.time import HOUR, hour_partition, shifted
+from marketlake.functions.time import HOUR, MINUTE, hour_partition, micros, micros_between, shifted
 from marketlake.operators.envelopes import folder_key
 from marketlake.operators.flatten import quoted_ids, with_envelope
 from marketlake.operators.joins import lookup
+from marketlake.operators.quote_time import filed_time
 from marketlake.schemas import HOUR_PARTITION
 from marketlake.sources.layout import BRONZE_PREFIX
 
@@ -25,7 +28,7 @@ def with_previous_hour(runs: DataFrame) -> DataFrame:
 def plan_loads(runs: DataFrame, files: DataFrame, key_prefix: str = BRONZE_PREFIX) -> DataFrame:
     """Decide for each run whether its load starts, or is skipped as no file has landed yet."""
     first_landings = files.groupBy(*_FOLDER).agg(F.min("landed_at").alias("landed_at"))
-    skipped = ~_landed_in_time()
+    skipped = ~landed_in_time()
     return (
         with_previous_hour(runs)
         .join(first_landings, _FOLDER, "left")
@@ -39,22 +42,30 @@ def plan_loads(runs: DataFrame, files: DataFrame, key_prefix: str = BRONZE_PREFI
     )
 
 
-def files_loaded_by(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The files that had landed by the last run for their folder."""
-    return _with_last_run(runs, files).where(_landed_in_time()).select(*files.columns)
+def with_last_run(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to each file the `run_at` of the last run for its folder, null if there was none."""
+    last_runs = with_previous_hour(runs).groupBy(*_FOLDER).agg(F.max("run_at").alias("run_at"))
+    return files.join(lookup(last_runs), _FOLDER, "left")
+
+
+def landed_in_time() -> Column:
+    """Whether a file had landed by `run_at`. Never null."""
+    return F.coalesce(F.col("landed_at") <= F.col("run_at"), F.lit(False))
+
 
+def missed_hours(files: DataFrame) -> DataFrame:
+    """From files `with_last_run`, the folders with files that no run saw, and why.
 
-def missed_hours(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """The folders with files that no run saw, and why. Reads no file's content."""
-    missed = ~_landed_in_time()
+    Reads no file's content.
+    """
+    missed = ~landed_in_time()
     reason = (
         F.when(F.max("run_at").isNull(), "no_run")
         .when(F.bool_and(missed), "skipped")
         .otherwise("late_files")
     )
     return (
-        _with_last_run(runs, files)
-        .groupBy(*_FOLDER)
+        files.groupBy(*_FOLDER)
         .agg(
             reason.alias("reason"),
             F.count_if(missed).alias("missed_files"),
@@ -64,25 +75,40 @@ def missed_hours(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def rows_before_and_after(runs: DataFrame, files: DataFrame) -> DataFrame:
-    """Per folder, the Silver rows from the files that a run saw and from all files."""
-    counted = with_envelope(files, ["id"]).select(
-        *_FOLDER, "landed_at", F.coalesce(F.array_size(quoted_ids()), F.lit(0)).alias("rows")
-    )
+def rows_before_and_after(files: DataFrame) -> DataFrame:
+    """From files `with_last_run`, each folder's Silver rows from those a run saw and from all."""
+    rows = F.coalesce(F.array_size(quoted_ids()), F.lit(0))
     return (
-        _with_last_run(runs, counted)
+        with_envelope(files, ["id"])
         .groupBy(*_FOLDER)
         .agg(
-            F.sum(F.when(_landed_in_time(), F.col("rows")).otherwise(0)).alias("rows_before"),
-            F.sum("rows").alias("rows_after"),
+            F.sum(F.when(landed_in_time(), rows).otherwise(0)).alias("rows_before"),
+            F.sum(rows).alias("rows_after"),
         )
     )
 
 
-def _with_last_run(runs: DataFrame, files: DataFrame) -> DataFrame:
-    last_runs = with_previous_hour(runs).groupBy(*_FOLDER).agg(F.max("run_at").alias("run_at"))
-    return files.join(lookup(last_runs), _FOLDER, "left")
-
+def cost_of_waits(files: DataFrame, minutes: Sequence[int] = (0, 5, 15, 60, 240)) -> DataFrame:
+    """Per date, what a timer would miss that fires so many `minutes` after each hour's end.
 
-def _landed_in_time() -> Column:
-    return F.coalesce(F.col("landed_at") <= F.col("run_at"), F.lit(False))
+    Folders that are no valid hour are left out, as no run ever targets them.
+    """
+    delay = micros_between(shifted(filed_time(), HOUR), "landed_at")
+    missed = (F.count_if(F.col("delay") > micros(wait * MINUTE)) for wait in minutes)
+    return (
+        files.select(*_FOLDER, delay.alias("delay"))
+        .where(filed_time().isNotNull())
+        .groupBy(*_FOLDER)
+        .agg(
+            F.count("*").alias("files"),
+            F.map_from_arrays(F.lit(list(minutes)), F.array(*missed)).alias("missed"),
+        )
+        .select("ingest_date", "files", F.explode("missed").alias("wait_minutes", "missed"))
+        .groupBy("ingest_date", "wait_minutes")
+        .agg(
+            F.count("*").alias("hour_count"),
+            F.count_if(F.col("missed") > 0).alias("incomplete_hours"),
+            F.sum("files").alias("file_count"),
+            F.sum("missed").alias("missed_files"),
+        )
+    )

@@ -56,14 +56,15 @@ def end_of_day_snapshots(quotes: DataFrame) -> DataFrame:
     last_of_day = materialize(
         top_per_group(dated, ["id", "day"], _newest_first(quotes), 1, "_rank").select("day", *shown)
     )
-    spans = last_of_day.withColumns(
-        {"next_day": F.lead("day").over(Window.partitionBy("id").orderBy("day"))}
-    ).withColumn("calendar", last_of_day.agg(F.collect_set("day")).scalar())
-    current_on = F.filter(
-        "calendar",
-        lambda date: (date >= F.col("day")) & F.coalesce(date < F.col("next_day"), F.lit(True)),
+    calendar = last_of_day.agg(F.sort_array(F.collect_set("day"))).scalar()
+    replaced_at = F.lead("position").over(Window.partitionBy("id").orderBy("position"))
+    dates_in_force = F.coalesce("replaced_at", F.size(calendar) + 1) - F.col("position")
+    snapshot_date = F.explode(F.slice(calendar, "position", dates_in_force))
+    return (
+        last_of_day.withColumn("position", F.array_position(calendar, F.col("day")).cast("int"))
+        .withColumn("replaced_at", replaced_at)
+        .select(snapshot_date.alias("snapshot_date"), *shown)
     )
-    return spans.select(F.explode(current_on).alias("snapshot_date"), *shown)
 
 
 def _newest_first(rows: DataFrame) -> list[Column]:

@@ -1,13 +1,15 @@
 """The market seen through the pollers' watchlists."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import requested_coins
 from marketlake.functions.time import HOUR, micros, micros_between
 from marketlake.operators.joins import lookup
+from marketlake.operators.listings import PAGE_SIZE
 from marketlake.operators.quote_time import timed
 from marketlake.operators.series import SERIES, daily_closes
 from marketlake.sources.scratch import materialize
@@ -25,12 +27,41 @@ def tracked_coins(watchlists: DataFrame) -> DataFrame:
     return watchlist_members(watchlists).groupBy(*SERIES).agg(F.count("*").alias("watchlist_count"))
 
 
+def select_coins(quotes: DataFrame, ids: Iterable[str], currency: str) -> DataFrame:
+    """The rows that one poller would get, by a filter that reaches the scan."""
+    return quotes.where(F.col("id").isin(list(ids)) & (F.col("vs_currency") == currency))
+
+
 def select_tracked(quotes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The rows whose coin and currency some watchlist tracks, with their `watchlist_count`."""
     tracked = lookup(tracked_coins(watchlists))
     return quotes.join(tracked, SERIES).select(*quotes.columns, "watchlist_count")
 
 
+def plan_requests(watchlists: DataFrame, per_page: int = PAGE_SIZE) -> DataFrame:
+    """The fewest requests that fetch every tracked coin once, none longer than a page.
+
+    Coins are dealt out in the order of a hash of their id. That lets each of 4,096 hash buckets
+    number its own coins, starting from the count of the buckets before it.
+    """
+    bucket = ["vs_currency", "bucket"]
+    coins = tracked_coins(watchlists).withColumn("bucket", F.substring(F.md5("id"), 1, 3))
+    coins_so_far = F.sum("count").over(Window.partitionBy("vs_currency").orderBy("bucket"))
+    offsets = coins.groupBy(*bucket).count().withColumn("offset", coins_so_far - F.col("count"))
+    in_bucket = Window.partitionBy(*bucket).orderBy(F.md5("id"), "id")
+    return (
+        coins.withColumn("place", F.row_number().over(in_bucket))
+        .join(offsets, bucket)
+        .withColumn("request_number", F.ceil((F.col("offset") + F.col("place")) / per_page))
+        .groupBy("vs_currency", "request_number")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("id")), ",").alias("requested_ids"),
+            F.count("*").alias("coin_count"),
+            F.sum("watchlist_count").alias("entries_served"),
+        )
+    )
+
+
 def tracked_freshness(
     silver: DataFrame, watchlists: DataFrame, max_age: timedelta = HOUR
 ) -> DataFrame:

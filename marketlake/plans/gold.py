@@ -52,6 +52,14 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_table(lake.gold).read(spark)
 
 
+def gold_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load of Bronze that no Gold job followed, the Gold hours that are out of date."""
+    lake = lake_with_silver(spark, data_dir)
+    gold.refresh_hourly(spark, lake.silver, lake.gold)
+    load_files(read_table(spark, data_dir, "bronze_files"), lake.silver)
+    return gold.audit_hourly(spark, lake.silver, lake.gold)
+
+
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the quotes in Bronze into a stored snapshot and show what happened to each coin."""
     lake = empty_lake(spark)

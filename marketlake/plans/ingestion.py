@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs import bronze, silver
-from marketlake.operators.schedule import plan_loads
+from marketlake.operators.schedule import cost_of_waits, plan_loads
+from marketlake.operators.watchlists import plan_requests
 from marketlake.plans.workspace import empty_lake, lake_with_bronze, lake_with_silver
 from marketlake.sources.bronze import append_contents, read_bronze
 from marketlake.sources.datasets import read_table
 from marketlake.sources.silver import silver_table
 
 
+def poll_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest one-page requests to the provider that serve all watchlists."""
+    return plan_requests(read_table(spark, data_dir, "watchlists"))
+
+
 def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each usable response as a Bronze envelope and return its receipt."""
     responses = read_table(spark, data_dir, "api_responses")
@@ -28,6 +34,11 @@ def plan_hourly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_loads(runs, read_table(spark, data_dir, "bronze_files"))
 
 
+def load_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the files and hours that the timer would miss for several waits after the hour."""
+    return cost_of_waits(read_table(spark, data_dir, "bronze_files"))
+
+
 def bronze_to_silver_hour(
     spark: SparkSession, data_dir: str, date: str = "2024-03-01", hour: str = "07"
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import correlation, listings, market, trends, watchlists
+from marketlake.operators import correlation, currencies, listings, market, trends, watchlists
 from marketlake.sources.datasets import read_table
 
 
@@ -50,7 +50,12 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rates to usd, implied by the coins that are quoted in two currencies."""
-    return market.implied_exchange_rates(read_table(spark, data_dir, "silver_quotes"))
+    return currencies.implied_exchange_rates(read_table(spark, data_dir, "silver_quotes"))
+
+
+def daily_aggregates_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's daily figures with the quotes in other currencies converted to usd."""
+    return currencies.converted_daily_figures(read_table(spark, data_dir, "silver_quotes"))
 
 
 def top_coin_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_files(files, empty_lake(spark).path("quarantine", "bronze"))
 
 
+def repeated_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze files that repeat an earlier file, each with the key of that original."""
+    return bronze_checks.repeated_files(read_table(spark, data_dir, "bronze_files"))
+
+
 def bronze_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in the provider's quotes, and when each was seen."""
     return bronze_checks.discover_quote_fields(read_table(spark, data_dir, "bronze_files"))

@@ -1,0 +1,33 @@
+-- uses: reloaded_quotes
+WITH sides AS (
+    SELECT side, id, symbol, ingest_date, ingest_hour::INT AS ingest_hour,
+           [avg(current_price), max(current_price), min(current_price),
+            avg(total_volume), avg(market_cap), count(*)] AS figures
+    FROM (
+        SELECT *, 'stored' AS side FROM silver_quotes
+        UNION ALL SELECT *, 'expected' FROM reloaded_quotes
+    )
+    WHERE symbol IS NOT NULL AND ingest_date <> '' AND regexp_full_match(ingest_hour, '[+-]?\d+')
+    GROUP BY ALL
+), compared AS (
+    SELECT *, list_bool_and([
+        before[n] IS NOT DISTINCT FROM after[n]
+        OR coalesce(abs(before[n] / after[n] - 1) <= 1e-9, false)
+        FOR n IN range(1, 7)
+    ]) AS agrees
+    FROM (
+        SELECT ingest_date, ingest_hour,
+               any_value(figures) FILTER (side = 'stored') AS before,
+               any_value(figures) FILTER (side = 'expected') AS after
+        FROM sides
+        GROUP BY id, symbol, ingest_date, ingest_hour
+    )
+)
+SELECT ingest_date, ingest_hour,
+       count(*) FILTER (agrees) AS current_rows,
+       count(*) FILTER (NOT agrees AND before IS NOT NULL AND after IS NOT NULL) AS outdated_rows,
+       count(*) FILTER (before IS NULL) AS missing_rows,
+       count(*) FILTER (after IS NULL) AS orphaned_rows,
+       NOT bool_and(agrees) AS needs_refresh
+FROM compared
+GROUP BY ingest_date, ingest_hour

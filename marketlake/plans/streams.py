@@ -7,11 +7,11 @@ from marketlake.operators.bronze_checks import folder_inventory
 from marketlake.plans.workspace import empty_lake, lake_with_bronze
 from marketlake.schemas import HOURLY
 from marketlake.sources.bronze import read_bronze, stream_bronze
-from marketlake.sources.datasets import read_table, stream_table
+from marketlake.sources.datasets import stream_table
 from marketlake.sources.gold import daily_table, hourly_table, read_snapshot
 from marketlake.sources.silver import silver_table
 from marketlake.streaming import alerts, hourly_windows, layers, polls
-from marketlake.streaming.runner import StreamRun
+from marketlake.streaming.runner import StreamRun, await_streams
 
 
 def stream_land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +35,25 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze files through Silver to Gold and return the hourly and daily tables."""
     lake = lake_with_bronze(spark, data_dir)
-    for stream in layers.start_lake_streams(spark, lake):
-        stream.awaitTermination()
+    await_streams(layers.start_lake_streams(spark, lake))
     hours = hourly_table(lake.gold).read(spark).withColumn("grain", F.lit("hour"))
     days = daily_table(lake.gold).read(spark).withColumn("grain", F.lit("day"))
     return hours.unionByName(days, allowMissingColumns=True).select("grain", *HOURLY.names)
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay Bronze in landing order and return the hourly figures published at closing time."""
-    files = read_table(spark, data_dir, "bronze_files")
-    return hourly_windows.replay(files, empty_lake(spark))
+    """Stream Bronze files and return the hourly figures that are published as hours close.
+
+    A table's rows are not stored in landing order, so they all arrive in one batch. Each file is
+    judged by its own `landed_at`, which gives the same result as if they had arrived one by one.
+    """
+    lake = empty_lake(spark)
+    files = stream_table(spark, data_dir, "bronze_files", max_files=None)
+    hours = hourly_windows.closed_hours(files, more_will_land=False)
+    table = hourly_windows.closed_hours_table(lake.path("closed_hours"))
+    run = StreamRun(lake.checkpoint("closed_hours"))
+    hourly_windows.start_closed_hours_stream(hours, table.path, run).awaitTermination()
+    return table.read(spark).drop(*table.partition_by)
 
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

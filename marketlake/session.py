@@ -1,23 +1,29 @@
-"""Spark sessions and the SQL settings that the library works best with."""
+"""Spark sessions, the SQL settings that the library works best with, and concurrent actions."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-TUNING = {
-    # A small shuffle can still feed hundreds of output folders, so keep it spread over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # Split a hot join key even if the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default encoding, this one has statistics that time filters can use.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply `TUNING` wherever the session has no value of its own. No result depends on it."""
-    for key, value in TUNING.items():
+    """Fill in performance settings for which the session has no value. No result depends on them."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # A small shuffle can still feed hundreds of output folders, so keep it spread out.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Split a hot join key even if the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A megabyte of compressed JSON is a second of parsing, which is worth a task of its own.
+        "spark.sql.files.openCostInBytes": "512k",
+        # Unlike the default encoding, this one has statistics that time filters can use.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # List hour folders with a task per core, not with a task per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16)),
+    }
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -56,7 +62,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a block."""
+    """Apply SQL settings for the duration of a block. They apply to all threads of the session."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
@@ -68,3 +74,14 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that each uses the cores that the others leave idle.
+
+    All of them run to their end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

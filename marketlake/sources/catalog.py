@@ -1,7 +1,7 @@
 """Lake folders as external tables of Spark's catalog."""
 
 import hashlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ def register_table(spark: SparkSession, database: str, name: str, table: Table)
     """
     identifier = qualified(database, name)
     schema = table.discover(spark).schema
-    partition_by = files.partition_columns(spark, table.path)
+    partition_by = _tracked_partition_columns(spark, table)
     definition = f"({schema.toDDL()}) USING parquet LOCATION {_literal(table.path)}"
     if partition_by:
         definition += f" PARTITIONED BY ({', '.join(map(qualified, partition_by))})"
@@ -90,5 +90,13 @@ def temporary_views(views: Mapping[str, DataFrame]) -> Iterator[None]:
         yield
 
 
+def _tracked_partition_columns(spark: SparkSession, table: Table) -> Sequence[str]:
+    if files.is_stream_sink(spark, table.path):
+        # Spark takes the partitions of a stream's table from the stream's log, not the catalog.
+        return ()
+    filled = files.has_files(spark, table.path)
+    return files.partition_columns(spark, table.path) if filled else table.partition_by
+
+
 def _literal(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

@@ -22,10 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files: int = 10_000
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = 10_000
 ) -> DataFrame:
     """One of `TABLES` as a stream, with at most `max_files` of its files per batch."""
+    reader = tune(spark).readStream.schema(TABLES[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     # A file stream rejects the path of a single file, but takes a pattern that matches one.
-    pattern = join_path(data_dir, f"{{{name}.parquet}}")
-    reader = tune(spark).readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
-    return reader.parquet(pattern)
+    return reader.parquet(join_path(data_dir, f"{{{name}.parquet}}"))

@@ -35,9 +35,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
-    """Whether `folder` holds anything that Spark would read, even an empty file."""
-    return len(_glob(spark, join_path(folder, "[^_.]*"))) > 0
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` holds a file that Spark would read, even an empty one, at any depth."""
+    entries = _glob(spark, join_path(folder, "[^_.]*"))
+    return any(entry.isFile() or has_files(spark, entry.getPath().toString()) for entry in entries)
 
 
 def list_partitions(spark: SparkSession, root: str, columns: Sequence[str]) -> list[Partition]:
@@ -63,11 +64,13 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two folders are the same or one lies inside the other."""
-    located = (_locate(spark, path) for path in (first, second))
-    outer, inner = sorted(f"{system.makeQualified(path).toString()}/" for system, path in located)
-    return inner.startswith(outer)
+def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
+    """Raise if the folders are the same or nested: replacing `target` would harm `source`."""
+    located = (_locate(spark, path) for path in (source, target))
+    full_paths = (system.makeQualified(path).toString() for system, path in located)
+    outer, inner = sorted(join_path(path, "") for path in full_paths)
+    if inner.startswith(outer):
+        raise ValueError(f"{target} must lie apart from {source}")
 
 
 def is_stream_sink(spark: SparkSession, root: str) -> bool:
@@ -83,7 +86,7 @@ def refuse_stream_sink(spark: SparkSession, root: str) -> None:
 
 def refuse_batch_folder(spark: SparkSession, root: str) -> None:
     """Raise if `root` holds batch output: a streaming file sink there would hide it from readers."""
-    if has_entries(spark, root) and not is_stream_sink(spark, root):
+    if has_files(spark, root) and not is_stream_sink(spark, root):
         raise ValueError(f"{root} holds batch output; a stream needs a folder of its own")
 
 

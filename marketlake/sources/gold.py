@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schemas import DAILY, DAY_PARTITION, HOUR_PARTITION, HOURLY, SILVER
-from marketlake.sources.files import join_path
+from marketlake.sources.files import has_files, join_path
 from marketlake.sources.table import Table
 
 
@@ -31,20 +31,27 @@ def read_snapshot(spark: SparkSession, gold_root: str) -> DataFrame:
 def write_snapshot(snapshot: DataFrame, gold_root: str) -> None:
     """Replace the snapshot in such a way that a stop at any point leaves a whole one.
 
-    All work happens while a draft is written, with the old snapshot in place, so `snapshot` may
-    derive from the old one. Publishing only copies the draft, and the next writer repeats that
-    if it was cut short.
+    All work happens while a draft is written, with the old snapshot in place. Publishing only
+    copies the draft. If `snapshot` derives from the old one, call `repair_snapshot` before
+    reading that.
     """
     spark = snapshot.sparkSession
+    repair_snapshot(spark, gold_root)
+    if has_files(spark, snapshot_table(gold_root).path):
+        draft = Table(_draft_table(gold_root).path, snapshot.schema)
+        draft.replace(snapshot)
+        snapshot = draft.read(spark)
+    _publish(snapshot, gold_root)
+
+
+def repair_snapshot(spark: SparkSession, gold_root: str) -> None:
+    """Finish publishing the draft if the last writer stopped halfway through that."""
     if _was_interrupted(spark, gold_root):
         _publish(_draft_table(gold_root).discover(spark), gold_root)
-    draft = Table(_draft_table(gold_root).path, snapshot.schema)
-    draft.replace(snapshot)
-    _publish(draft.read(spark), gold_root)
 
 
-def _publish(draft: DataFrame, gold_root: str) -> None:
-    snapshot_table(gold_root).replace(draft.coalesce(1).sortWithinPartitions("id"))
+def _publish(snapshot: DataFrame, gold_root: str) -> None:
+    snapshot_table(gold_root).replace(snapshot.repartition(1).sortWithinPartitions("id"))
 
 
 def _was_interrupted(spark: SparkSession, gold_root: str) -> bool:

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marketlake.sources.files import join_path
 
@@ -33,3 +33,10 @@ def materialize(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed), observation.get

@@ -1,14 +1,14 @@
 """Silver: one typed row per coin and poll, in Parquet partitioned by date and hour."""
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import valid_date
 from marketlake.schemas import DATE, HOUR_PARTITION, SILVER, struct_of
-from marketlake.sources.files import exists, join_path
+from marketlake.sources.files import Partition, exists, join_path, refuse_stream_sink
 from marketlake.sources.table import Table
 
 
@@ -22,9 +22,11 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return _unexpired(silver_table(root).discover(spark), root)
 
 
-def read_silver_days(spark: SparkSession, root: str, dates: Iterable[str]) -> DataFrame:
-    """The unexpired Silver rows of some dates. Other folders are not even listed."""
-    return _unexpired(silver_table(root).read(spark, [(date,) for date in dates]), root)
+def read_silver_partitions(
+    spark: SparkSession, root: str, partitions: Sequence[Partition]
+) -> DataFrame:
+    """The unexpired rows of some `(date,)` or `(date, hour)` folders. Others are not even listed."""
+    return _unexpired(silver_table(root).read(spark, partitions), root)
 
 
 def expire_before(spark: SparkSession, root: str, first_kept: dt.date) -> None:
@@ -33,6 +35,7 @@ def expire_before(spark: SparkSession, root: str, first_kept: dt.date) -> None:
     This only records the date: readers and the catalog skip the expired folders from then on.
     Deleting their files is left to the storage's lifecycle rules.
     """
+    refuse_stream_sink(spark, root)
     _retention_log(root).append(spark.sql("SELECT :date AS first_kept", {"date": first_kept}))
 
 

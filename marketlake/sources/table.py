@@ -1,5 +1,6 @@
 """Partitioned Parquet folders."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from marketlake.session import sql_settings
 from marketlake.sources import files
 from marketlake.sources.files import Partition
 
+_log = logging.getLogger(__name__)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -38,13 +41,13 @@ def read_folder(
     partition_by: Sequence[str],
     partitions: Sequence[Partition] | None,
 ) -> DataFrame | None:
-    """Scan `root`, or list and scan only the given partitions. None if they don't exist."""
+    """Scan `root`, or list and scan only the given partitions. None if they have no files."""
     reader = spark.read.format(file_format).schema(schema)
     if partitions is None:
-        return reader.load(root) if files.exists(spark, root) else None
+        return reader.load(root) if files.has_files(spark, root) else None
     folders = {files.partition_path(root, partition_by, values) for values in partitions}
     present = sorted(folder for folder in folders if files.exists(spark, folder))
-    if not present:
+    if not any(files.has_files(spark, folder) for folder in present):
         return None
     if files.is_stream_sink(spark, root):
         # Only a read of the root consults the sink's log, which hides the files of failed tasks.
@@ -68,6 +71,13 @@ class Table:
         rows = read_folder(spark, self.path, "parquet", self.schema, self.partition_by, partitions)
         return no_rows(spark, self.schema) if rows is None else rows.select(*self.schema.names)
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The rows as a stream. Only for a table that grows by new files; it may still be empty."""
+        # Each batch comes with the partition columns last, whatever the folder showed at the start.
+        fields = sorted(self.schema, key=lambda field: field.name in self.partition_by)
+        rows = spark.readStream.schema(StructType(fields)).parquet(self.path)
+        return rows.select(*self.schema.names)
+
     def discover(self, spark: SparkSession) -> DataFrame:
         """All rows with the columns that the folder really has, known columns first.
 
@@ -105,6 +115,7 @@ class Table:
         """Replace the whole table, so that partitions without rows in `df` disappear."""
         writer = self._writer(by_partition(df, self.partition_by))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        _log.info("replaced %s", self.path)
 
     def replace_partitions(self, df: DataFrame) -> list[Partition]:
         """Replace only the partitions that `df` has rows for, and return them."""
@@ -114,7 +125,9 @@ class Table:
         )
         writer = self._writer(rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        return [tuple(values) for values in written.get["partitions"]]
+        partitions = [tuple(values) for values in written.get["partitions"]]
+        _log.info("replaced %d partitions of %s", len(partitions), self.path)
+        return partitions
 
     def rewrite(self, df: DataFrame, partitions: Iterable[Partition]) -> None:
         """Make `df` the new content of `partitions`, also of those that it has no rows for."""

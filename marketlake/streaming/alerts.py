@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.time import HOUR, MINUTE, floor_time, shifted, utc_date
 from marketlake.operators.series import SERIES, priced_quotes
-from marketlake.schemas import DOUBLE, INSTANT, LONG, TEXT, struct_of
+from marketlake.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, struct_of
 from marketlake.sources.table import Table
 from marketlake.streaming.runner import StreamRun, accumulate
 
@@ -19,7 +19,7 @@ _ALERT = struct_of(
     low_price=DOUBLE,
     high_price=DOUBLE,
     quote_count=LONG,
-    window_date=TEXT,
+    window_date=DATE,
 )
 
 
@@ -37,7 +37,7 @@ def start_alert_stream(
     it and is corrected by any later row, however late.
     """
     prices = priced_quotes(quotes).select(*SERIES, "quote_time", "current_price")
-    ranges_path = run.state_path("window_ranges")
+    ranges_path = run.state_path("quarter_ranges")
     return run.start(
         prices.writeStream.foreachBatch(
             lambda batch, number: update_alerts(batch, number, table_root, ranges_path, max_ratio)
@@ -48,16 +48,28 @@ def start_alert_stream(
 def update_alerts(
     prices: DataFrame, batch_id: int, table_root: str, ranges_path: str, max_ratio: float
 ) -> None:
-    """Upsert the alerts of the days that a batch touches. Safe to repeat after a failure."""
-    ranges = accumulate(_window_ranges(prices), batch_id, ranges_path, "window_date")
-    windows = ranges.groupBy(*SERIES, "window_start", "window_date").agg(*_merged_range())
-    alerts = windows.where(F.col("high_price") / F.col("low_price") > max_ratio)
+    """Upsert the alerts of the days that a batch touches. Safe to repeat after a failure.
+
+    Rows are reduced to quarter hours first, so that only those are copied into four windows.
+    """
+    alerts = (
+        accumulate(_quarter_ranges(prices), batch_id, ranges_path, "window_date")
+        .withColumn("window_start", F.explode(F.array(*_window_starts())))
+        .where(utc_date("window_start") == F.col("window_date"))
+        .groupBy(*SERIES, "window_start", "window_date")
+        .agg(
+            F.min("low_price").alias("low_price"),
+            F.max("high_price").alias("high_price"),
+            F.sum("quote_count").alias("quote_count"),
+        )
+        .where(F.col("high_price") / F.col("low_price") > max_ratio)
+    )
     alert_table(table_root).replace_partitions(alerts)
 
 
-def _window_ranges(prices: DataFrame) -> DataFrame:
-    """Reduce rows to quarter hours first, so that only those are copied into four windows."""
-    starts = F.array(*(shifted("quarter", -steps * SLIDE) for steps in range(HOUR // SLIDE)))
+def _quarter_ranges(prices: DataFrame) -> DataFrame:
+    """Each series' range per quarter hour, under each date on which one of its windows starts."""
+    dates = F.array_distinct(F.array(*map(utc_date, _window_starts())))
     return (
         prices.groupBy(*SERIES, floor_time("quote_time", SLIDE).alias("quarter"))
         .agg(
@@ -65,16 +77,9 @@ def _window_ranges(prices: DataFrame) -> DataFrame:
             F.max("current_price").alias("high_price"),
             F.count("*").alias("quote_count"),
         )
-        .withColumn("window_start", F.explode(starts))
-        .groupBy(*SERIES, "window_start")
-        .agg(*_merged_range())
-        .withColumn("window_date", utc_date("window_start").cast("string"))
+        .withColumn("window_date", F.explode(dates))
     )
 
 
-def _merged_range() -> list[Column]:
-    return [
-        F.min("low_price").alias("low_price"),
-        F.max("high_price").alias("high_price"),
-        F.sum("quote_count").alias("quote_count"),
-    ]
+def _window_starts() -> list[Column]:
+    return [shifted("quarter", -steps * SLIDE) for steps in range(HOUR // SLIDE)]

@@ -1,6 +1,6 @@
 """Hourly figures that are published once, when the hour closes, and never revised."""
 
-import datetime as dt
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,10 @@ from marketlake.operators.flatten import flatten_quotes
 from marketlake.operators.quote_time import timed
 from marketlake.schemas import DATE, FIGURES, INSTANT, TEXT, struct_of
 from marketlake.sources.files import refuse_batch_folder
-from marketlake.sources.layout import Lake
 from marketlake.sources.table import Table
 from marketlake.streaming.runner import StreamRun
 
-_END_OF_TIME = dt.datetime(9999, 12, 31, tzinfo=dt.UTC)
+_FIELDS = ("id", "symbol", "current_price", "total_volume", "market_cap")
 _CLOSED_HOUR = struct_of(
     struct_of(id=TEXT, symbol=TEXT, window_start=INSTANT), FIGURES, window_date=DATE
 )
@@ -28,31 +27,32 @@ def closed_hours_table(root: str) -> Table:
 
 
 def closed_hours(
-    files: DataFrame, grace: dt.timedelta = 10 * MINUTE, final_landing: dt.datetime | None = None
+    files: DataFrame, grace: timedelta = 10 * MINUTE, more_will_land: bool = True
 ) -> DataFrame:
     """From a stream of Bronze files in landing order, each coin's figures per closed hour.
 
     A quote counts if its file landed less than `grace` after its hour ended. An hour closes, and
     its state is freed, once both the quote times and the landing times have passed that moment.
     Waiting for both keeps a poller whose clock runs ahead from closing hours for everyone else.
-    When replaying history, `final_landing` is the time after which no further file will land.
+    If the first batch holds all files there will ever be, turn `more_will_land` off: there is
+    then no landing left to wait for.
     """
     delay = f"{micros(grace)} microseconds"
     deadline = shifted(floor_time("quote_time", HOUR), HOUR + grace)
-    quotes = (
-        timed(flatten_quotes(files, "landed_at"))
+    events = (
+        timed(flatten_quotes(files, _FIELDS, keep=["landed_at"]))
         .where(F.col("symbol").isNotNull() & (F.col("landed_at") < deadline))
-        .select("quote_time", "id", "symbol", "current_price", "total_volume", "market_cap")
+        .select("quote_time", *_FIELDS)
         .withWatermark("quote_time", delay)
     )
-    clock = F.col("landed_at")
-    if final_landing:
-        clock = F.when(clock < final_landing, clock).otherwise(_END_OF_TIME)
-    # Spark follows the slower of a union's watermarks. The ticks themselves have no id.
-    ticks = files.select(clock.alias("quote_time")).withWatermark("quote_time", delay)
+    if more_will_land:
+        # Spark follows the slower of a union's watermarks. The landings themselves have no id.
+        landings = files.select(F.col("landed_at").alias("quote_time"))
+        events = events.unionByName(
+            landings.withWatermark("quote_time", delay), allowMissingColumns=True
+        )
     return (
-        quotes.unionByName(ticks, allowMissingColumns=True)
-        .groupBy(F.window("quote_time", "1 hour"), "id", "symbol")
+        events.groupBy(F.window("quote_time", "1 hour"), "id", "symbol")
         .agg(*totals(), F.count("id").alias("quotes"))
         .where(F.col("quotes") > 0)
         .select("id", "symbol", F.col("window.start").alias("window_start"), *figures())
@@ -64,25 +64,3 @@ def start_closed_hours_stream(hours: DataFrame, table_root: str, run: StreamRun)
     refuse_batch_folder(hours.sparkSession, table_root)
     writer = hours.withColumn("window_date", utc_date("window_start")).writeStream
     return run.start(writer.format("parquet").partitionBy("window_date"), table_root)
-
-
-def replay(files: DataFrame, lake: Lake, deliveries: int = 2) -> DataFrame:
-    """Feed a table of past Bronze files to the stream in landing order; return what it publishes.
-
-    The files reach an inbox in `lake` in `deliveries` equal stretches of landing time, and the
-    stream resumes from its checkpoint for each.
-    """
-    spark = files.sparkSession
-    landing = F.unix_micros("landed_at")
-    first, last = (time or 0 for time in files.agg(F.min(landing), F.max(landing)).first())
-    delivery = F.floor((landing - first) / (last - first + 1) * deliveries)
-    final_landing = dt.datetime.fromtimestamp(0, dt.UTC) + dt.timedelta(microseconds=last)
-
-    inbox = Table(lake.path("inbox"), files.schema)
-    table_root, run = lake.path("closed_hours"), StreamRun(lake.checkpoint("closed_hours"))
-    for number in range(deliveries):
-        inbox.append(files.where(delivery == number))
-        arrivals = spark.readStream.schema(inbox.schema).parquet(inbox.path)
-        hours = closed_hours(arrivals, final_landing=final_landing)
-        start_closed_hours_stream(hours, table_root, run).awaitTermination()
-    return closed_hours_table(table_root).read(spark).drop("window_date")

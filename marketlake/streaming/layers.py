@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.jobs.gold import upsert_snapshot
-from marketlake.operators.aggregates import daily_from_totals, hour_totals, hourly_from_totals
+from marketlake.jobs.gold import add_to_snapshot
+from marketlake.operators import aggregates
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings, build_envelopes
 from marketlake.operators.flatten import flatten_quotes
-from marketlake.schemas import HOUR_PARTITION, SILVER
+from marketlake.schemas import HOUR_PARTITION
+from marketlake.session import run_together
 from marketlake.sources.bronze import ENVELOPE_OPTIONS, stream_bronze
 from marketlake.sources.files import refuse_batch_folder
 from marketlake.sources.gold import daily_table, hourly_table
 from marketlake.sources.layout import Lake
+from marketlake.sources.silver import silver_table
 from marketlake.sources.table import by_partition, in_partitions
 from marketlake.streaming.runner import StreamRun, accumulate
 
@@ -43,11 +45,9 @@ def start_silver_stream(files: DataFrame, silver_root: str, run: StreamRun) -> S
 
 def start_snapshot_stream(quotes: DataFrame, gold_root: str, run: StreamRun) -> StreamingQuery:
     """Merge a stream of Silver rows, in any order, into the stored latest snapshot."""
-
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert_snapshot(batch, gold_root)
-
-    return run.start(quotes.writeStream.foreachBatch(merge))
+    return run.start(
+        quotes.writeStream.foreachBatch(lambda batch, _: add_to_snapshot(batch, gold_root))
+    )
 
 
 def start_gold_stream(quotes: DataFrame, gold_root: str, run: StreamRun) -> StreamingQuery:
@@ -62,13 +62,11 @@ def start_gold_stream(quotes: DataFrame, gold_root: str, run: StreamRun) -> Stre
 
 def add_to_gold(batch: DataFrame, batch_id: int, gold_root: str, totals_path: str) -> None:
     """Rewrite the Gold hours and days that a batch touches. Safe to repeat after a failure."""
-    totals = accumulate(hour_totals(batch), batch_id, totals_path, "ingest_date")
-    own_totals = totals.where(F.col("batch_id") == batch_id)
-    hours = own_totals.select(*HOUR_PARTITION).dropna().distinct().collect()
-    touched_hours = totals.where(in_partitions(HOUR_PARTITION, hours))
-    hourly_table(gold_root).replace_partitions(hourly_from_totals(touched_hours))
-    daily_table(gold_root).replace_partitions(daily_from_totals(totals))
-    upsert_snapshot(batch, gold_root)
+    run_together(
+        batch.sparkSession,
+        lambda: _add_to_figures(batch, batch_id, gold_root, totals_path),
+        lambda: add_to_snapshot(batch, gold_root),
+    )
 
 
 def start_lake_streams(
@@ -79,6 +77,21 @@ def start_lake_streams(
     silver = start_silver_stream(files, lake.silver, StreamRun(lake.checkpoint("silver"), interval))
     if interval is None:
         silver.awaitTermination()
-    quotes = spark.readStream.schema(SILVER).parquet(lake.silver)
+    quotes = silver_table(lake.silver).stream(spark)
     gold = start_gold_stream(quotes, lake.gold, StreamRun(lake.checkpoint("gold"), interval))
     return [silver, gold]
+
+
+def _add_to_figures(batch: DataFrame, batch_id: int, gold_root: str, totals_path: str) -> None:
+    days = accumulate(aggregates.hour_totals(batch), batch_id, totals_path, "ingest_date")
+
+    def update_hours() -> None:
+        own_totals = days.where(F.col("batch_id") == batch_id)
+        touched = own_totals.select(*HOUR_PARTITION).dropna().distinct().collect()
+        hours = aggregates.merge_hour_totals(days.where(in_partitions(HOUR_PARTITION, touched)))
+        hourly_table(gold_root).replace_partitions(aggregates.hourly_from_totals(hours))
+
+    def update_days() -> None:
+        daily_table(gold_root).replace_partitions(aggregates.daily_from_totals(days))
+
+    run_together(batch.sparkSession, update_hours, update_days)

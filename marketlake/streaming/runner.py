@@ -1,5 +1,6 @@
-"""What the streams share: how they start, and how they keep totals that never expire."""
+"""What the streams share: how they start and end, and how they keep totals that never expire."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,17 @@ class StreamRun:
         return join_path(self.checkpoint, "tables", name)
 
 
+def await_streams(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all `streams` have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def accumulate(partials: DataFrame, batch_id: int, path: str, day: str) -> DataFrame:
     """Store a batch's partial aggregates, and return all stored ones of the days that it touched.
 
