@@ -4,9 +4,14 @@ import math
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators.aggregates import daily_aggregates, hourly_aggregates
+from marketlake.operators.snapshots import latest_snapshot
 from marketlake.sources.datasets import TABLES
+from marketlake.sources.gold import daily_table, hourly_table, read_snapshot
+from marketlake.sources.layout import Lake
+from marketlake.sources.silver import read_silver
 
 Result = DataFrame | pa.Table
 
@@ -33,6 +38,14 @@ def assert_same_rows(actual: Result, expected: Result) -> None:
     assert actual.num_rows == expected.num_rows
 
 
+def assert_gold_matches_silver(spark: SparkSession, lake: Lake) -> None:
+    """The three stored Gold tables are what a full refresh would write."""
+    silver = read_silver(spark, lake.silver)
+    assert_same_rows(hourly_table(lake.gold).read(spark), hourly_aggregates(silver))
+    assert_same_rows(daily_table(lake.gold).read(spark), daily_aggregates(silver))
+    assert_same_rows(read_snapshot(spark, lake.gold), latest_snapshot(silver))
+
+
 def _as_table(result: Result) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     naive = pa.timestamp("us")
