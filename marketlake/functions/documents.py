@@ -1,26 +1,55 @@
 """Strict parsing of JSON text.
 
-Spark's JSON readers stop after the first value and accept whatever follows it, and they give up
-on a whole array when one element has the wrong type. Here the text is parsed once, as a variant,
-inside a frame `[<text>, <end mark>]`. It is exactly one JSON value if the end mark comes back in
-second place, and a part that does not fit the wanted type becomes null on its own.
+Spark's JSON readers stop after the first value and accept whatever follows it. So the text is
+parsed inside a frame `[<text>, <end mark>]`: it is exactly one JSON value if the end mark comes
+back in second place.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from marketlake.functions.columns import once
+from marketlake.schemas import TEXT, struct_of
 
 _END_MARK = "marketlake:end-of-document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
+
+
+def with_object(df: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
+    """Read column `text` with `schema` into column `name`; null unless it is one JSON object.
+
+    A part that does not fit its type becomes null on its own. `from_json` would give up on the
+    whole array around such a part, so the few texts that it rejects are read again as variants,
+    which are more forgiving and half as fast.
+    """
+    frame = struct_of(values=ArrayType(struct_of(schema, _end=TEXT)), rejected=TEXT)
+    end_mark = json.dumps({"_end": _END_MARK})
+    framed = F.concat(F.lit('{"values":['), F.col(text), F.lit(f",{end_mark}]}}"))
+    first, second = (F.get("_frame.values", place) for place in (0, 1))
+    accepted = F.col("_frame.rejected").isNull() & second["_end"].eqNullSafe(_END_MARK)
+
+    parsed = df.withColumn("_frame", once(F.from_json(framed, frame, _STRICT)))
+    retried = with_document(parsed, "_retried", F.when(~accepted, F.col(text)))
+    value = F.when(accepted, first.dropFields("_end")).otherwise(
+        json_value("_retried", schema.simpleString())
+    )
+    return retried.withColumn(name, once(value)).drop("_frame", "_retried")
 
 
-def with_document(df: DataFrame, name: str, text: str) -> DataFrame:
-    """Parse column `text` into column `name`, for `is_json` and `json_value` to read.
+def with_document(df: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Parse `text` as a variant into column `name`, for `is_json` and `json_value` to read.
 
     Also tells the session that a key named twice takes its last value instead of being an error.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]'))
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     return df.withColumn(name, once(F.try_parse_json(framed)))
 
 

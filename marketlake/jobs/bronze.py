@@ -15,7 +15,7 @@ from marketlake.operators.envelopes import (
 from marketlake.schemas import DAY_PARTITION, HOUR_PARTITION
 from marketlake.sources.bronze import append_envelopes
 from marketlake.sources.scratch import materialize
-from marketlake.sources.table import store
+from marketlake.sources.table import by_partition, store
 
 
 def land_responses(
@@ -26,7 +26,8 @@ def land_responses(
     Bronze only grows: stored envelopes are never touched, and a response landed twice is there
     twice. `streaming.layers.start_bronze_stream` lands each exactly once.
     """
-    append_envelopes(build_envelopes(responses, settings), bronze_root)
+    envelopes = build_envelopes(responses, settings)
+    append_envelopes(by_partition(envelopes, HOUR_PARTITION), bronze_root)
     return ingest_receipts(responses, settings)
 
 

@@ -4,10 +4,13 @@ The four tables are called `silver`, `latest_snapshot`, `hourly_aggregates` and
 `daily_aggregates`, whether they are registered folders or views.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.aggregates import daily_aggregates, hourly_aggregates
 from marketlake.operators.snapshots import latest_snapshot
+from marketlake.session import run_together
 from marketlake.sources import catalog
 from marketlake.sources.gold import daily_table, hourly_table, snapshot_table
 from marketlake.sources.layout import Lake
@@ -93,8 +96,9 @@ def register_lake(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATAB
         "daily_aggregates": daily_table(lake.gold),
     }
     catalog.create_database(spark, database, lake.path("warehouse"))
-    for name, table in tables.items():
-        catalog.register_table(spark, database, name, table)
+    run_together(
+        spark, *(partial(catalog.register_table, spark, database, *item) for item in tables.items())
+    )
     if first_kept := first_kept_date(spark, lake.silver):
         catalog.unregister_partitions(
             spark, database, "silver", lambda values: is_expired(values[0], first_kept)

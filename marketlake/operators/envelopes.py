@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.documents import is_json, json_length, json_value, with_document
 from marketlake.functions.time import hour_partition, iso_text
 from marketlake.operators.joins import lookup
-from marketlake.schemas import HOUR_PARTITION, POLL, QUOTE, envelope_schema
+from marketlake.schemas import HOUR_PARTITION, POLL, QUOTE, SILVER, envelope_schema
 from marketlake.sources.layout import BRONZE_PREFIX
 
 
@@ -95,10 +95,14 @@ def pack_envelopes(quotes: DataFrame, max_items: int = 10_000) -> DataFrame:
 
     A provider's page has 250 quotes, but rows without a time all count as one poll. A poll with
     more than `max_items` rows is therefore spread over several envelopes of about that size.
+    Shuffling by ranges of folder and poll both gathers each poll and leaves the result ready to be
+    written: a task holds few folders, and a large folder is spread over many tasks.
     """
-    dealt = _with_part(quotes.select(F.struct(*POLL.names).alias("poll"), *QUOTE.names), max_items)
-    packed = dealt.groupBy("poll", "part").agg(_by_market_cap(F.struct(*QUOTE.names)).alias("data"))
-    described = packed.select("poll.*", "data").withColumns(
+    dealt = _with_part(quotes.select(*SILVER.names), max_items)
+    keys = [*HOUR_PARTITION, *dealt.drop(*HOUR_PARTITION, *QUOTE.names).columns]
+    data = _by_market_cap(F.struct(*QUOTE.names)).alias("data")
+    packed = dealt.repartitionByRange(*keys).groupBy(*keys).agg(data)
+    described = packed.withColumns(
         {
             "base_url": F.lit(None).cast("string"),
             "requested_ids": F.lit(None).cast("string"),
@@ -134,17 +138,20 @@ def _accepted(responses: DataFrame) -> DataFrame:
 
 
 def _with_part(rows: DataFrame, max_items: int) -> DataFrame:
-    """Deal the rows of each oversized `poll` into numbered parts."""
-    sizes = rows.groupBy("poll").agg(F.ceil(F.count("*") / max_items).alias("parts"))
-    oversized = lookup(sizes.where(F.col("parts") > 1))
+    """Deal the rows of each oversized poll by a `part` number, if there is any such poll."""
+    poll = F.struct(*POLL.names).alias("poll")
+    sizes = rows.groupBy(*POLL.names).agg(F.ceil(F.count("*") / max_items).alias("parts"))
+    oversized = lookup(sizes.where(F.col("parts") > 1).select(poll, "parts"))
     if oversized.isEmpty():
-        return rows.withColumn("part", F.lit(0))
+        return rows
     # Dealing by position spreads identical rows too. Sorting first makes a task that runs again
     # deal the same way.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("parts"))
     return (
-        rows.join(oversized, "poll", "left")
+        rows.select("*", poll)
+        .join(oversized, "poll", "left")
         .sortWithinPartitions(*rows.columns)
-        .withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("parts")))
+        .select(*rows.columns, part.alias("part"))
     )
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from marketlake.functions.columns import once
-from marketlake.functions.documents import json_value, with_document
+from marketlake.functions.documents import with_object
 from marketlake.schemas import HOUR_PARTITION, POLL, QUOTE, TEXT, envelope_schema
 
 
@@ -17,9 +16,7 @@ def with_envelope(files: DataFrame, quote_fields: Sequence[str]) -> DataFrame:
     The envelope is null unless the text is exactly one JSON object. Its `data` is null unless
     that is an array, and elements that are no objects are null.
     """
-    envelope = json_value("_content", envelope_schema(quote_fields).simpleString())
-    parsed = with_document(files, "_content", "content")
-    return parsed.withColumn("envelope", once(envelope)).drop("_content")
+    return with_object(files, "envelope", "content", envelope_schema(quote_fields))
 
 
 def quoted_ids() -> Column:

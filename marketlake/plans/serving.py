@@ -22,19 +22,23 @@ def adhoc_sql(
     statement: str = serving.DISTANCE_FROM_HIGH,
     parameters: dict | None = None,
 ) -> DataFrame:
-    """Build and register a lake and run any statement on it, by default each coin's share of high."""
-    lake, database = lake_with_silver(spark, data_dir), new_database()
-    refresh_gold(spark, lake.silver, lake.gold)
-    serving.register_lake(spark, lake, database)
-    return run_sql(spark, database, statement, parameters)
+    """Run any statement over Silver and Gold; by default, each coin's price as a share of its high.
+
+    The four tables are registered as views, so only what the statement uses is computed. For a
+    stored lake, see `serving.register_lake` and `catalog.run_sql`.
+    """
+    quotes = read_table(spark, data_dir, "silver_quotes")
+    return serving.sql_over_quotes(quotes, statement, parameters)
 
 
 def catalog_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and register a lake and count the rows that the catalog serves per partition."""
-    return adhoc_sql(spark, data_dir, serving.ROWS_PER_PARTITION)
+    lake, database = lake_with_silver(spark, data_dir), new_database()
+    refresh_gold(spark, lake.silver, lake.gold)
+    serving.register_lake(spark, lake, database)
+    return run_sql(spark, database, serving.ROWS_PER_PARTITION)
 
 
 def sql_coin_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's latest price beside the extent of its history, in one SQL statement."""
-    quotes = read_table(spark, data_dir, "silver_quotes")
-    return serving.sql_over_quotes(quotes, serving.COIN_OVERVIEW)
+    return adhoc_sql(spark, data_dir, serving.COIN_OVERVIEW)

@@ -41,10 +41,13 @@ def stream_bronze(spark: SparkSession, root: str, max_files: int | None = None)
 
 
 def append_envelopes(envelopes: DataFrame, root: str) -> None:
-    """Add envelopes as JSON with their null fields kept. Stored files stay untouched."""
+    """Add envelopes as JSON with their null fields kept. Stored files stay untouched.
+
+    Each task writes a file to every folder that it has rows for, so group them by folder first.
+    """
     refuse_stream_sink(envelopes.sparkSession, root)
-    writer = by_partition(envelopes, HOUR_PARTITION).write.partitionBy(*HOUR_PARTITION)
-    writer.mode("append").options(**ENVELOPE_OPTIONS).json(root)
+    writer = envelopes.write.partitionBy(*HOUR_PARTITION).options(**ENVELOPE_OPTIONS)
+    writer.mode("append").json(root)
 
 
 def append_contents(files: DataFrame, root: str) -> None:

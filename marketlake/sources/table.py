@@ -4,7 +4,6 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,29 +78,18 @@ class Table:
         return rows.select(*self.schema.names)
 
     def discover(self, spark: SparkSession) -> DataFrame:
-        """All rows with the columns that the folder really has, known columns first.
+        """All rows with the columns of `discover_schema`."""
+        as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+        with sql_settings(spark, as_text):
+            return self._as_found(spark)
+
+    def discover_schema(self, spark: SparkSession) -> StructType:
+        """The columns that the folder really has, known columns first.
 
         Partition values keep their declared type, so that the hour `07` does not turn into 7.
-        A missing folder is an error; one without data files reads as empty.
+        A missing folder is an error; one without data files has the declared columns.
         """
-        try:
-            with sql_settings(
-                spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
-            ):
-                rows = spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return no_rows(spark, self.schema)
-        found = rows.columns
-        known = [
-            F.col(field.name).try_cast(field.dataType).alias(field.name)
-            if field.name in self.partition_by
-            else field.name
-            for field in self.schema
-            if field.name in found
-        ]
-        return rows.select(*known, *(name for name in found if name not in self.schema.names))
+        return self._as_found(spark).schema
 
     def is_complete(self, spark: SparkSession) -> bool:
         """Whether the last `replace` ran to its end."""
@@ -138,6 +126,20 @@ class Table:
                 empty = no_rows(spark, self.schema).drop(*self.partition_by)
                 empty.write.mode("overwrite").parquet(folder)
 
+    def _as_found(self, spark: SparkSession) -> DataFrame:
+        if files.exists(spark, self.path) and not files.has_files(spark, self.path):
+            return no_rows(spark, self.schema)
+        rows = spark.read.parquet(self.path)
+        found = rows.columns
+        known = [
+            F.col(field.name).try_cast(field.dataType).alias(field.name)
+            if field.name in self.partition_by
+            else field.name
+            for field in self.schema
+            if field.name in found
+        ]
+        return rows.select(*known, *(name for name in found if name not in self.schema.names))
+
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         files.refuse_stream_sink(df.sparkSession, self.path)
         return (
