@@ -43,6 +43,7 @@ _OPTIONS = {
     "--date": {"required": True, "help": "like 2024-03-01"},
     "--hour": {"required": True, "help": "as its folder spells it, like 07"},
     "--run-at": {"type": dt.datetime.fromisoformat, "help": "ISO time with offset; default: now"},
+    "--since": {"type": dt.date.fromisoformat, "default": dt.date.min, "help": "first date"},
     "--source": {"default": DEFAULT_SETTINGS.source, "help": "provider named in envelopes"},
     "--base-url": {"default": DEFAULT_SETTINGS.base_url, "help": "address named in envelopes"},
     "--endpoint": {"default": DEFAULT_SETTINGS.endpoint, "help": "endpoint named in envelopes"},
@@ -132,11 +133,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     silver.backfill(spark, args.bronze, args.silver, args.hours_per_step, args.name)
 
 
-@_command("catch-up", "--runs", "--bronze", "--silver", "--output")
+@_command("catch-up", "--runs", "--lake", "--since", "--output")
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Reload the Silver hours whose files landed after their last load."""
+    """Reload the hours whose files landed after their last load, and update Gold for them."""
     runs = require_columns(spark.read.parquet(args.runs), TRIGGER_RUN.names)
-    return silver.catch_up(runs, read_bronze(spark, args.bronze), args.silver)
+    return whole_lake.catch_up_lake(runs, args.lake, args.since)
 
 
 @_command("refresh", "--silver", "--gold", "--table")
@@ -181,7 +182,7 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("check-bronze", "--bronze", "--target", "--output")
 def _check_bronze(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Judge every Bronze envelope and copy the useless ones to a quarantine table."""
+    """Validate every Bronze envelope and copy the useless ones to a quarantine table."""
     refuse_overlap(spark, args.bronze, args.target)
     return bronze.quarantine_files(read_bronze(spark, args.bronze), args.target)
 

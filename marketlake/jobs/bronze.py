@@ -32,13 +32,13 @@ def land_responses(
 
 
 def restore_bronze(silver: DataFrame, bronze_root: str) -> DataFrame:
-    """Write envelopes that flatten to exactly the rows of `silver`, and list what each poll holds."""
+    """Write envelopes that flatten to exactly the rows of `silver`, and list each poll's coins."""
     append_envelopes(pack_envelopes(silver), bronze_root)
     return packing_list(silver)
 
 
 def quarantine_files(files: DataFrame, quarantine_root: str) -> DataFrame:
-    """Judge every Bronze file and copy those that give Silver no row, with the reason.
+    """Validate every Bronze file and copy those that give Silver no row, with the reason.
 
     Returns the verdicts. Files are parsed once, and only the text of the rejected ones is kept.
     """

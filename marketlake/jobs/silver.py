@@ -111,7 +111,7 @@ def catch_up(runs: DataFrame, files: DataFrame, silver_root: str) -> DataFrame:
     affected = in_partitions(HOUR_PARTITION, missed.select(*HOUR_PARTITION).collect())
     load_files(files.where(affected), silver_root)
     row_counts = schedule.rows_before_and_after(scheduled.where(affected))
-    return missed.join(row_counts, list(HOUR_PARTITION))
+    return materialize(missed.join(row_counts, list(HOUR_PARTITION)))
 
 
 def _hour_has_files(spark: SparkSession, bronze_root: str, folder: Partition) -> bool:

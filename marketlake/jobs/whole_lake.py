@@ -8,9 +8,10 @@ from marketlake.functions.time import hour_partition
 from marketlake.jobs.bronze import land_responses
 from marketlake.jobs.gold import refresh_gold, update_gold
 from marketlake.jobs.serving import DAILY_REPORT, DEFAULT_DATABASE, register_lake
-from marketlake.jobs.silver import HourlyLoad, load_files, load_previous_hour
+from marketlake.jobs.silver import HourlyLoad, catch_up, load_files, load_previous_hour
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings
-from marketlake.sources.bronze import read_bronze
+from marketlake.schemas import HOUR_PARTITION
+from marketlake.sources.bronze import list_hours, read_bronze
 from marketlake.sources.catalog import run_sql
 from marketlake.sources.layout import Lake
 
@@ -45,3 +46,17 @@ def run_hour(spark: SparkSession, lake_root: str, run_at: dt.datetime) -> Hourly
     if load.status == "loaded":
         update_gold(spark, lake.silver, lake.gold, [(load.ingest_date, load.ingest_hour)])
     return load
+
+
+def catch_up_lake(runs: DataFrame, lake_root: str, since: dt.date = dt.date.min) -> DataFrame:
+    """Reload the hours that the timer's `runs` left short, carry them into Gold and report them.
+
+    Only the Bronze folders from the date `since` on are read.
+    """
+    spark, lake = runs.sparkSession, Lake(lake_root)
+    folders = list_hours(spark, lake.bronze)
+    recent = [(date, hour) for date, hour in folders if date and hour and date >= since.isoformat()]
+    report = catch_up(runs, read_bronze(spark, lake.bronze, recent), lake.silver)
+    if reloaded := report.select(*HOUR_PARTITION).collect():
+        update_gold(spark, lake.silver, lake.gold, reloaded)
+    return report

@@ -27,7 +27,8 @@ def behaviour_features(silver: DataFrame, min_returns: int = 24) -> DataFrame:
             F.ln(F.avg(F.abs("log_return"))).alias("log_move"),
             F.ln(mean_turnover).alias("log_turnover"),
         )
-        .where((F.col("returns") >= min_returns) & is_finite("log_move") & is_finite("log_turnover"))
+        .where(F.col("returns") >= min_returns)
+        .where(is_finite("log_move") & is_finite("log_turnover"))
         .drop("returns")
     )
 
@@ -42,7 +43,8 @@ def behaviour_clusters(silver: DataFrame, clusters: int = 4, seed: int = 1) -> D
         return series.withColumn("cluster_id", F.lit(0))
 
     standardised = (
-        (F.col(name) - mean) / (spread or 1.0) for name, mean, spread in zip(FEATURES, means, spreads)
+        (F.col(name) - mean) / (spread or 1.0)
+        for name, mean, spread in zip(FEATURES, means, spreads)
     )
     vectors = series.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100).fit(vectors)

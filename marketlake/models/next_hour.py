@@ -9,7 +9,7 @@ from marketlake.operators.series import SERIES, hourly_returns, in_preceding_hou
 
 
 def forecast_next_hour(silver: DataFrame, min_pairs: int = 48) -> DataFrame:
-    """Regress each hour's return on the one before, and forecast the close after the last return."""
+    """Regress each hour's return on the one before, and forecast the close after the last."""
     fits = (
         hourly_returns(silver)
         .withColumn("earlier", in_preceding_hour("log_return"))

@@ -95,7 +95,7 @@ def daily_from_totals(parts: DataFrame) -> DataFrame:
 
 
 def compare_hourly(stored: DataFrame, expected: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Per hour, the rows of a `stored` hourly table that are current, outdated, missing or orphaned.
+    """Per hour, how many rows of a `stored` table are current, outdated, missing or orphaned.
 
     Figures may differ by the relative `tolerance`, since a sum depends on the order of its terms.
     """

@@ -171,6 +171,6 @@ def _is_blank() -> Column:
 
 def _typed_fields(quote: Column) -> Column:
     """A quote's fields, each as `<JSON type>:<name>`."""
-    return F.transform(
-        F.map_entries(quote), lambda field: F.concat_ws(":", json_type(field["value"]), field["key"])
+    return F.map_values(
+        F.transform_values(quote, lambda name, value: F.concat_ws(":", json_type(value), name))
     )

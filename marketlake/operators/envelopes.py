@@ -150,7 +150,7 @@ def _with_part(rows: DataFrame, max_items: int) -> DataFrame:
     return (
         rows.select("*", poll)
         .join(oversized, "poll", "left")
-        .sortWithinPartitions(*rows.columns)
+        .sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
         .select(*rows.columns, part.alias("part"))
     )
 

@@ -38,13 +38,13 @@ def flatten_quotes(
         with_envelope(files, quote_fields)
         .select(*poll, *keep, F.explode("envelope.data").alias("quote"))
         .where(F.col("quote.id").isNotNull())
-        .select(*POLL.names, *(_typed(QUOTE[name]) for name in quote_fields), *keep)
+        .selectExpr(*POLL.names, *(_typed(QUOTE[name]) for name in quote_fields), *keep)
     )
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col("quote")[field.name]
-    if field.dataType == TEXT:
-        return text.alias(field.name)
-    # Going through double lets a rank like 3.7 truncate instead of failing.
-    return text.try_cast("double").try_cast(field.dataType).alias(field.name)
+def _typed(field: StructField) -> str:
+    value = f"quote.{field.name}"
+    if field.dataType != TEXT:
+        # Going through double lets a rank like 3.7 truncate instead of failing.
+        value = f"try_cast(try_cast({value} AS double) AS {field.dataType.simpleString()})"
+    return f"{value} AS {field.name}"

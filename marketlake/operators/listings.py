@@ -25,7 +25,7 @@ def page_by_market_cap(listings: DataFrame, per_page: int = PAGE_SIZE, page: int
 
 
 def market_dominance(listings: DataFrame) -> DataFrame:
-    """Per listing, its total cap, the shares of its largest coins, and the sum of squared shares."""
+    """Per listing, its total cap, its largest coins' shares, and the sum of squared shares."""
     coins = _coin_caps(listings)
     whole = coins.groupBy(*LISTING).agg(
         F.count("*").alias("coin_count"),

@@ -70,7 +70,7 @@ def count_rule_failures(silver: DataFrame) -> DataFrame:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, finite range and longest text, in one scan."""
+    """Per column: rows, nulls, exact distinct values, finite range and longest text. One scan."""
     fields = table.schema.fields
     cells = table.select(F.inline(F.array(*(_cell(at, field) for at, field in enumerate(fields)))))
     values = cells.groupBy("position", "text", "number").agg(F.count("*").alias("rows"))

@@ -2,5 +2,6 @@
 
 See `sources.datasets` for the tables of a data folder. Queries that store tables build a new lake
 in the cluster's shared folder on every call. The `sql` folder states each exact result a second
-time, in plain DuckDB SQL, for the tests to compare with.
+time, in plain DuckDB SQL, for the tests to compare with. For estimates and models, `sql/baselines`
+holds the exact figures that they are measured against.
 """

@@ -6,7 +6,6 @@ from marketlake.jobs import bronze, silver
 from marketlake.operators.schedule import cost_of_waits, plan_loads
 from marketlake.operators.watchlists import plan_requests
 from marketlake.plans.workspace import empty_lake, lake_with_bronze, lake_with_silver
-from marketlake.sources.bronze import append_contents, read_bronze
 from marketlake.sources.datasets import read_table
 from marketlake.sources.silver import silver_table
 
@@ -66,8 +65,7 @@ def scheduled_silver_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Bronze over an existing Silver, replacing only the hours that get rows."""
     lake = lake_with_silver(spark, data_dir)
-    append_contents(read_table(spark, data_dir, "bronze_files"), lake.bronze)
-    silver.load_files(read_bronze(spark, lake.bronze), lake.silver)
+    silver.load_files(read_table(spark, data_dir, "bronze_files"), lake.silver)
     return silver_table(lake.silver).read(spark)
 
 

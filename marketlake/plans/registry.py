@@ -37,25 +37,24 @@ def named_queries() -> dict[str, Query]:
 
 
 def expected_sql() -> dict[str, str]:
-    """For each query with an exact result, a DuckDB statement that gives it.
+    """For each query with an exact result, the DuckDB statement that gives it."""
+    return {name: read_sql(name) for name in named_queries() if (_SQL / f"{name}.sql").is_file()}
 
-    The statements read a data folder's tables by name. A file's `-- uses:` line names the files
-    in `sql/shared` that it needs, which are put in front of it as common table expressions.
-    """
-    stated = (name for name in named_queries() if (_SQL / f"{name}.sql").is_file())
-    return {name: with_shared_sql((_SQL / f"{name}.sql").read_text()) for name in stated}
 
+def read_sql(name: str) -> str:
+    """The DuckDB statement in `sql/<name>.sql`, which reads a data folder's tables by name.
 
-def with_shared_sql(statement: str) -> str:
-    """`statement`, preceded by the shared expressions that it uses directly or indirectly."""
+    A file's `-- uses:` line names the files in `sql/shared` that it needs. Those, and the ones that
+    they need, are put in front of it as common table expressions.
+    """
     shared: dict[str, str] = {}
 
-    def gather(text: str) -> None:
-        for name in (name for line in _USES.findall(text) for name in line.split(", ")):
-            body = (_SQL / "shared" / f"{name}.sql").read_text()
-            gather(body)
-            shared.setdefault(name, body)
+    def read(path: str) -> str:
+        text = (_SQL / f"{path}.sql").read_text()
+        for used in (used for line in _USES.findall(text) for used in line.split(", ")):
+            shared.setdefault(used, read(f"shared/{used}"))
+        return text
 
-    gather(statement)
-    expressions = ",\n".join(f"{name} AS (\n{body})" for name, body in shared.items())
-    return f"WITH {expressions}\nSELECT * FROM (\n{statement}\n)" if shared else statement
+    statement = read(name)
+    expressions = ",\n".join(f"{used} AS (\n{body})" for used, body in shared.items())
+    return f"WITH {expressions}\nSELECT * FROM (\n{statement})" if shared else statement

@@ -15,4 +15,6 @@ WITH kept AS (
     WHERE landed IS NULL
     GROUP BY id
 )
-SELECT kept.*, count(id) AS snapshot_rows FROM kept LEFT JOIN newest USING (ingest_date) GROUP BY ALL
+SELECT kept.*, count(id) AS snapshot_rows
+FROM kept LEFT JOIN newest USING (ingest_date)
+GROUP BY ALL

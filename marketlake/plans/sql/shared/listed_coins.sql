@@ -1,5 +1,6 @@
 -- Each coin with a usable cap once per listing, with its place there.
-SELECT *, row_number() OVER (PARTITION BY listed_at, vs_currency ORDER BY cap DESC, id)::INT AS place
+SELECT *,
+       row_number() OVER (PARTITION BY listed_at, vs_currency ORDER BY cap DESC, id)::INT AS place
 FROM (
     SELECT make_timestamp(epoch_us(listed_at)) AS listed_at, vs_currency, id, max(market_cap) AS cap
     FROM market_listings

@@ -71,8 +71,8 @@ def stream_deduplicate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = stream_table(spark, data_dir, "api_responses")
     table, run = polls.poll_table(lake.path("polls")), StreamRun(lake.checkpoint("polls"))
     polls.start_distinct_poll_stream(responses, table.path, run).awaitTermination()
-    size = F.octet_length("body").cast("long").alias("body_bytes")
-    return table.read(spark).select("watchlist_id", "fetched_at", "http_status", "vs_currency", size)
+    sized = table.read(spark).withColumn("body_bytes", F.octet_length("body").cast("long"))
+    return sized.select("watchlist_id", "fetched_at", "http_status", "vs_currency", "body_bytes")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in performance settings for which the session has no value. No result depends on them."""
+    """Fill in the performance settings that the session leaves open. No result depends on them."""
     cores = spark.sparkContext.defaultParallelism
     defaults = {
         # A small shuffle can still feed hundreds of output folders, so keep it spread out.

@@ -2,7 +2,8 @@
 
 A file may hold one envelope, as a poller writes it, or one per line, as Spark does. The readers
 return one row per envelope with its text, in the shape of `schemas.BRONZE_FILE`, and
-`operators.flatten` applies the envelope schema. Loads and checks thus share one parser.
+`operators.flatten` applies the envelope schema. Loads and checks thus share one parser. A file of
+zero bytes gives no row.
 """
 
 from collections.abc import Sequence

@@ -85,7 +85,7 @@ def refuse_stream_sink(spark: SparkSession, root: str) -> None:
 
 
 def refuse_batch_folder(spark: SparkSession, root: str) -> None:
-    """Raise if `root` holds batch output: a streaming file sink there would hide it from readers."""
+    """Raise if `root` holds batch output, which a streaming file sink would hide from readers."""
     if has_files(spark, root) and not is_stream_sink(spark, root):
         raise ValueError(f"{root} holds batch output; a stream needs a folder of its own")
 

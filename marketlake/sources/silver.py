@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import valid_date
-from marketlake.schemas import DATE, HOUR_PARTITION, SILVER, struct_of
-from marketlake.sources.files import Partition, exists, join_path, refuse_stream_sink
+from marketlake.schemas import DATE, HOUR_PARTITION, INSTANT, SILVER, struct_of
+from marketlake.sources.files import Partition, join_path, list_partitions, refuse_stream_sink
 from marketlake.sources.table import Table
 
 
@@ -25,7 +25,7 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
 def read_silver_partitions(
     spark: SparkSession, root: str, partitions: Sequence[Partition]
 ) -> DataFrame:
-    """The unexpired rows of some `(date,)` or `(date, hour)` folders. Others are not even listed."""
+    """The unexpired rows of some `(date,)` or `(date, hour)` folders. Others are not listed."""
     return _unexpired(silver_table(root).read(spark, partitions), root)
 
 
@@ -36,13 +36,15 @@ def expire_before(spark: SparkSession, root: str, first_kept: dt.date) -> None:
     Deleting their files is left to the storage's lifecycle rules.
     """
     refuse_stream_sink(spark, root)
-    _retention_log(root).append(spark.sql("SELECT :date AS first_kept", {"date": first_kept}))
+    entry = "SELECT current_timestamp() AS recorded_at, :date AS first_kept"
+    _retention_log(root).append(spark.sql(entry, {"date": first_kept}))
 
 
 def first_kept_date(spark: SparkSession, root: str) -> dt.date | None:
     """The first date that has not expired; None if nothing was ever expired."""
     log = _retention_log(root)
-    return log.read(spark).agg(F.max("first_kept")).first()[0] if exists(spark, log.path) else None
+    entries = list_partitions(spark, log.path, log.partition_by)
+    return partition_date(*max(entries)) if entries else None
 
 
 def partition_date(value: str | None) -> dt.date | None:
@@ -66,4 +68,5 @@ def _unexpired(rows: DataFrame, root: str) -> DataFrame:
 
 
 def _retention_log(root: str) -> Table:
-    return Table(join_path(root, "_state", "retention"), struct_of(first_kept=DATE))
+    schema = struct_of(recorded_at=INSTANT, first_kept=DATE)
+    return Table(join_path(root, "_state", "retention"), schema, ("first_kept",))

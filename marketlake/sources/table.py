@@ -1,7 +1,7 @@
 """Partitioned Parquet folders."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -21,10 +21,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
+def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """Whether a row lies in one of `partitions`, each holding non-null values of `columns`."""
     key = F.concat_ws("/", *(F.col(name).cast("string") for name in columns))
-    return key.isin(["/".join(map(str, values)) for values in partitions])
+    condition = key.isin(["/".join(map(str, values)) for values in partitions])
+    # These follow from the first condition, but unlike it they let a scan skip row groups.
+    for name, values in zip(columns, zip(*partitions)):
+        condition &= F.col(name).isin(sorted(set(values)))
+    return condition
 
 
 def by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparison of results as bags of rows, with a tolerance for floating-point sums."""
 
 import math
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.aggregates import daily_aggregates, hourly_aggregates
 from marketlake.operators.snapshots import latest_snapshot
+from marketlake.plans.registry import read_sql
 from marketlake.sources.datasets import TABLES
 from marketlake.sources.gold import daily_table, hourly_table, read_snapshot
 from marketlake.sources.layout import Lake
@@ -19,6 +21,7 @@ Result = DataFrame | pa.Table
 _DIFFERENCES = {"beta", "correlation", "intercept", "market_return", "slope"}
 
 
+@cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the tables of a data folder."""
     connection = duckdb.connect()
@@ -27,6 +30,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(name: str, data_dir: str) -> pa.Table:
+    """What one of the library's DuckDB statements gives for a data folder."""
+    return duckdb_over(data_dir).sql(read_sql(name)).to_arrow_table()
+
+
 def assert_same_rows(actual: Result, expected: Result) -> None:
     """Both have the same columns and types, and the same rows equally often in any order."""
     actual, expected = _as_table(actual), _as_table(expected)

@@ -129,12 +129,13 @@ def _files(random: Random) -> list[dict]:
 def _responses(random: Random) -> list[dict]:
     rows = []
     for hour in random.choices([-1, 0, 1], k=120):
+        indent = random.choice([None, 1])
         fields = {
             "watchlist_id": random.choice([1, 1, 2]),
             "http_status": random.choice([*[200] * 14, 204, 299, 199, 300, 429, 429, 502, None]),
             "vs_currency": random.choice(["usd", "eur", None]),
             "requested_ids": random.choice(["alpha,beta", "a,b,", "", None]),
-            "body": json.dumps(_answer(random), indent=random.choice([None, 1]), ensure_ascii=False),
+            "body": json.dumps(_answer(random), indent=indent, ensure_ascii=False),
         }
         if random.random() < 0.25:
             fields["body"] = random.choice([None, *_ODD_BODIES])
@@ -146,6 +147,7 @@ def _responses(random: Random) -> list[dict]:
 
 def _listings(random: Random) -> list[dict]:
     coins = [*_COINS, None, *(f"coin{number}" for number in range(400))]
+    listings = [(0, "usd", 600), (1, "usd", 600), (5, "usd", 9), (1, "eur", 40)]
     return [
         {
             "listed_at": at(hour),
@@ -154,6 +156,6 @@ def _listings(random: Random) -> list[dict]:
             "symbol": f"{random.choice('tT')}{random.randrange(5000)}",
             "market_cap": random.choice([*[float(random.randrange(99))] * 60, *_ODD_NUMBERS]),
         }
-        for hour, currency, size in [(0, "usd", 600), (1, "usd", 600), (5, "usd", 9), (1, "eur", 40)]
+        for hour, currency, size in listings
         for coin in random.choices(coins, k=size)
     ]

@@ -9,7 +9,7 @@ from tests.support.rows import at, quote, silver_frame
 
 
 def quotes_with_returns(spark: SparkSession, returns: Mapping[str, np.ndarray]) -> DataFrame:
-    """One quote per coin and hour, so that the coins have the given log returns. NaN leaves a gap."""
+    """One quote per coin and hour, with the given log returns between them. NaN leaves a gap."""
     rows = []
     for coin, own in returns.items():
         steps = np.concatenate([[0.0], own])
@@ -19,7 +19,7 @@ def quotes_with_returns(spark: SparkSession, returns: Mapping[str, np.ndarray])
 
 
 def sector_returns(sectors: int, size: int, hours: int, noise: float) -> dict[str, np.ndarray]:
-    """Returns of coins named `<sector>-<number>`: their sector's move plus `noise` times their own."""
+    """Returns of coins `<sector>-<number>`: their sector's move plus `noise` times their own."""
     random = np.random.default_rng(11)
     moves = random.normal(0, 0.01, (sectors, hours))
     return {

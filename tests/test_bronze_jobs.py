@@ -103,7 +103,8 @@ def test_restored_quotes_are_ordered_by_cap_and_keep_null_fields(spark, lake):
 
 
 def test_an_oversized_poll_is_spread_over_envelopes_without_losing_rows(spark, lake):
-    quotes = silver_frame(spark, *[quote("alpha", at(), ingest_ts_utc=None)] * 400, quote("b", at()))
+    untimed = [quote("alpha", at(), ingest_ts_utc=None)] * 400
+    quotes = silver_frame(spark, *untimed, quote("beta", at()))
     append_envelopes(pack_envelopes(quotes, max_items=50), lake.bronze)
     assert max(stored["item_count"] for _, stored in stored_envelopes(lake.bronze)) < 100
     assert_same_rows(flatten_quotes(read_bronze(spark, lake.bronze)), quotes)
@@ -117,7 +118,8 @@ def test_quarantine_keeps_the_text_of_rejected_files(spark, lake):
         bronze_file(at(), object_key="void", content=""),
     )
     verdicts = quarantine_files(files, lake.path("quarantine"))
-    assert values(verdicts, "object_key", "quote_count") == [("cut", None), ("good", 1), ("void", None)]
+    quote_counts = dict(values(verdicts, "object_key", "quote_count"))
+    assert quote_counts == {"good": 1, "cut": None, "void": None}
     stored = spark.read.parquet(lake.path("quarantine"))
     assert values(stored, "object_key", "verdict", "content") == [
         ("cut", "malformed", '{"data":\n[{"id"'),

@@ -10,6 +10,7 @@ import pytest
 
 from marketlake import cli
 from marketlake.plans.registry import named_queries
+from marketlake.sources.gold import read_snapshot
 from marketlake.sources.silver import read_silver
 from tests.support.compare import assert_gold_matches_silver
 from tests.support.rows import at, bronze_file, item, put_files, response, values, write_data_dir
@@ -32,7 +33,8 @@ def run(spark, capsys):
 
 
 def test_a_lake_is_built_and_kept_step_by_step(spark, lake, data_dir, run):
-    bronze, silver, gold = f"--bronze {lake.bronze}", f"--silver {lake.silver}", f"--gold {lake.gold}"
+    bronze, silver = f"--bronze {lake.bronze}", f"--silver {lake.silver}"
+    gold = f"--gold {lake.gold}"
     run(f"land --responses {data_dir}/api_responses.parquet {bronze} --source desk")
     run(f"load-hour {bronze} {silver} --date 2024-03-01 --hour 07")
     assert values(read_silver(spark, lake.silver), "source", "current_price") == [("desk", 7.0)]
@@ -42,7 +44,10 @@ def test_a_lake_is_built_and_kept_step_by_step(spark, lake, data_dir, run):
     audit = spark.read.parquet(lake.path("audit"))
     assert values(audit, "ingest_hour", "needs_refresh") == [(7, True), (8, False)]
 
-    assert "no_run" in run(f"catch-up --runs {data_dir}/trigger_runs.parquet {bronze} {silver}")
+    runs = f"--runs {data_dir}/trigger_runs.parquet"
+    assert run(f"catch-up {runs} --lake {lake.root} --since 2024-03-02").count("no_run") == 1
+    assert values(read_snapshot(spark, lake.gold), "current_price") == [24.0]
+
     run(f"backfill {bronze} {silver}")
     run(f"refresh {silver} {gold}")
     assert_gold_matches_silver(spark, lake)

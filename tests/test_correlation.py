@@ -6,17 +6,16 @@ import pytest
 
 from marketlake.operators import correlation
 from marketlake.plans.markets import approx_similar_coins
-from marketlake.plans.registry import expected_sql, with_shared_sql
 from marketlake.sources.datasets import read_table
-from tests.support.compare import assert_same_rows, duckdb_over
+from tests.support.compare import assert_same_rows, sql_result
 from tests.support.prices import quotes_with_returns, sector_returns
 from tests.support.rows import values
 
 
 def test_groups_do_not_depend_on_the_size_of_blocks(spark, odd_dir):
-    groups = correlation.comovement_groups(read_table(spark, odd_dir, "silver_quotes"), block_size=2)
-    expected = duckdb_over(odd_dir).sql(expected_sql()["comovement_groups"])
-    assert_same_rows(groups, expected.to_arrow_table())
+    quotes = read_table(spark, odd_dir, "silver_quotes")
+    groups = correlation.comovement_groups(quotes, block_size=2)
+    assert_same_rows(groups, sql_result("comovement_groups", odd_dir))
 
 
 def test_a_large_group_of_copies_is_counted_in_full(spark):
@@ -29,15 +28,7 @@ def test_a_large_group_of_copies_is_counted_in_full(spark):
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
 def test_a_small_market_gets_its_exact_neighbours(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    neighbours = with_shared_sql(
-        """-- uses: pair_correlations
-        SELECT id_a AS id, vs_currency, id_b AS other_id, correlation
-        FROM pair_correlations
-        WHERE shared_hours >= 72 AND correlation >= 0.5
-        QUALIFY row_number() OVER (PARTITION BY id, vs_currency ORDER BY correlation DESC, id_b) <= 5
-        """
-    )
-    expected = duckdb_over(data_dir).sql(neighbours).to_arrow_table()
+    expected = sql_result("baselines/true_neighbours", data_dir)
     assert_same_rows(approx_similar_coins(spark, data_dir), expected)
 
 

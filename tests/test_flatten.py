@@ -1,6 +1,10 @@
 """From the text of Bronze files to Silver rows. The corrupted texts are made up for the tests."""
 
+import json
+from random import Random
+
 from marketlake.operators.bronze_checks import discover_quote_fields, with_verdict
+from marketlake.operators.envelopes import decode_responses
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.schemas import SILVER
 from tests.support.rows import at, bronze_file, bronze_frame, item, values
@@ -78,3 +82,31 @@ def test_a_field_named_twice_counts_by_its_last_value(spark):
         ("big", "number", 2, 1),
         ("id", "string", 2, 1),
     ]
+
+
+def test_randomly_damaged_texts_are_read_as_python_reads_them(spark):
+    random = Random(9)
+    pieces = [*'{}[],:" \\\n0-.e/', "null", '"id":', '"data":', '{"id":"z"}', "[]", "1,"]
+    texts = set()
+    while len(texts) < 20_000:
+        text = '{"item_count":2,"data":[{"id":"a","more":{"data":[1.5]}},null,{"id":"b\\n"}],"x":0}'
+        for _ in range(random.randint(1, 3)):
+            cut = random.randrange(len(text) + 1)
+            text = text[:cut] + random.choice(["", *pieces]) + text[cut + random.randrange(4) :]
+        texts.add(text)
+
+    valid, quote_counts = set(), dict.fromkeys(texts)
+    for text in texts:
+        try:
+            document = json.loads(text)
+        except ValueError:
+            continue
+        valid.add(text)
+        if isinstance(document, dict) and isinstance(data := document.get("data"), list):
+            objects = (element for element in data if isinstance(element, dict))
+            quote_counts[text] = sum(element.get("id") is not None for element in objects)
+
+    files = bronze_frame(spark, *(bronze_file(at(), content=text) for text in texts))
+    assert dict(values(with_verdict(files), "content", "quote_count")) == quote_counts
+    decoded = decode_responses(files.withColumnRenamed("content", "body"))
+    assert set(values(decoded.where("is_json"), "body")) == valid

@@ -27,11 +27,12 @@ def flood(edges):
     return sorted((node, root) for node, root in roots.items() if node != root)
 
 
+@pytest.mark.parametrize("few_links", [0, 1000], ids=["by steps", "at once"])
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components_match_a_flood_fill(spark, shape):
+def test_components_match_a_flood_fill(spark, shape, few_links):
     edges = frame(spark, struct_of(a=TEXT, b=TEXT), ({"a": a, "b": b} for a, b in GRAPHS[shape]))
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        assert values(connected_components(edges)) == flood(GRAPHS[shape])
+        assert values(connected_components(edges, few_links)) == flood(GRAPHS[shape])
 
 
 def test_only_ascii_letters_of_a_ticker_lose_their_case(spark):

@@ -13,7 +13,7 @@ from marketlake.schemas import SILVER
 from marketlake.sources.catalog import run_sql
 from marketlake.sources.silver import read_silver, silver_table
 from marketlake.sources.table import Table
-from tests.support.compare import assert_same_rows, duckdb_over
+from tests.support.compare import assert_same_rows, sql_result
 from tests.support.rows import at, data_files, quote, silver_frame, values
 
 
@@ -53,16 +53,8 @@ def test_compaction_keeps_every_row_and_follows_the_file_size(spark, lake):
 
 
 def test_the_compaction_summary_agrees_with_sql_on_odd_rows(spark, odd_dir):
-    expected = duckdb_over(odd_dir).sql(
-        """
-        SELECT nullif(ingest_date, '') AS ingest_date, count(*) AS row_count,
-               count(DISTINCT nullif(ingest_hour, '')) AS hour_count,
-               count(DISTINCT nullif(id, '')) AS coin_count,
-               sum(current_price) FILTER (current_price > 0 AND isfinite(current_price)) AS price_sum
-        FROM silver_quotes GROUP BY 1
-        """
-    )
-    assert_same_rows(silver_compaction(spark, odd_dir).drop("file_count"), expected.to_arrow_table())
+    summary = silver_compaction(spark, odd_dir).drop("file_count")
+    assert_same_rows(summary, sql_result("baselines/day_summaries", odd_dir))
 
 
 def test_compaction_notices_lost_rows(spark, lake, monkeypatch):

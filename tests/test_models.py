@@ -1,36 +1,25 @@
 """Models on made-up markets whose structure is known, and their accuracy on held-out days."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from marketlake.models import anomalies, clusters, factors, volatility
 from marketlake.plans import models
-from marketlake.plans.registry import with_shared_sql
 from marketlake.sources.datasets import read_table
-from tests.support.compare import assert_same_rows, duckdb_over
+from tests.support.compare import assert_same_rows, sql_result
 from tests.support.prices import quotes_with_returns
 from tests.support.rows import at, quote, silver_frame, values
 
-USABLE_DAYS = with_shared_sql(
-    """-- uses: hourly_returns
-    SELECT id, vs_currency, hour_start::DATE AS quote_date, avg(abs(log_return)) AS actual,
-           dense_rank() OVER (ORDER BY quote_date DESC) <= 3 AS held_out,
-           quote_date - lag(quote_date) OVER (PARTITION BY id, vs_currency ORDER BY quote_date)
-               AS days_since
-    FROM hourly_returns
-    GROUP BY id, vs_currency, quote_date
-    HAVING count(*) >= 12 AND actual > 0
-    """
-)
-
 
 def test_the_volatility_model_beats_a_constant_on_held_out_days(spark, sample_dir):
-    days = duckdb_over(sample_dir).sql(USABLE_DAYS)
+    days = sql_result("baselines/volatility_days", sample_dir)
     forecast = models.volatility_forecast(spark, sample_dir).toArrow()
-    wanted = days.filter("held_out AND days_since = 1").select("id, vs_currency, quote_date, actual")
-    assert_same_rows(forecast.drop_columns("predicted"), wanted.to_arrow_table())
+    wanted = days.filter(pc.field("held_out") & (pc.field("days_since") == 1))
+    shared = ["id", "vs_currency", "quote_date", "actual"]
+    assert_same_rows(forecast.select(shared), wanted.select(shared))
 
-    constant = np.log(days.filter("NOT held_out").to_arrow_table()["actual"]).mean()
+    constant = np.log(days.filter(~pc.field("held_out"))["actual"]).mean()
     actual, predicted = np.log(forecast["actual"]), np.log(forecast["predicted"])
     assert np.abs(predicted - actual).mean() < np.abs(constant - actual).mean()
 
@@ -49,7 +38,8 @@ def test_a_volatility_forecast_uses_nothing_from_its_own_day(spark, lake):
 
 def test_with_little_history_the_forecast_is_the_past_week(spark, lake):
     quotes = quotes_with_returns(spark, {"a": np.tile([0.01, -0.01], 24)[:-1]})
-    assert values(volatility.backtest(quotes, lake.path("model")), "predicted") == pytest.approx([0.01])
+    forecast = volatility.backtest(quotes, lake.path("model"))
+    assert values(forecast, "predicted") == pytest.approx([0.01])
 
 
 def test_clusters_recover_four_kinds_of_coins_in_order_of_movement(spark):
@@ -68,21 +58,8 @@ def test_clusters_recover_four_kinds_of_coins_in_order_of_movement(spark):
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
 def test_clusters_have_exact_features_and_are_tight(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    features = with_shared_sql(
-        """-- uses: hourly_returns
-        SELECT id, vs_currency, ln(move) AS log_move, ln(turnover) AS log_turnover
-        FROM (
-            SELECT id, vs_currency, avg(abs(log_return)) AS move FROM hourly_returns
-            GROUP BY id, vs_currency HAVING count(*) >= 24 AND move > 0
-        )
-        JOIN (
-            SELECT id, vs_currency, avg(total_volume / cap) AS turnover FROM priced_quotes
-            WHERE total_volume > 0 AND isfinite(total_volume) AND cap IS NOT NULL GROUP BY ALL
-        ) USING (id, vs_currency)
-        """
-    )
     result = models.coin_behaviour_clusters(spark, data_dir).toArrow()
-    expected = duckdb_over(data_dir).sql(features).to_arrow_table()
+    expected = sql_result("baselines/behaviour_features", data_dir)
     assert_same_rows(result.drop_columns("cluster_id"), expected)
 
     table = result.to_pandas()

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from marketlake.plans.registry import expected_sql, named_queries
-from tests.support.compare import assert_same_rows, duckdb_over
+from tests.support.compare import assert_same_rows, sql_result
 
 QUERIES = named_queries()
 SQL = expected_sql()
@@ -26,33 +26,28 @@ ROWS_WITHOUT_INPUT = {"catalog_lake_tables": 1, "silver_column_profile": 19}
 
 @pytest.fixture(scope="class")
 def results(spark, request):
-    """Futures of the results that a class needs. A few run at once, each in a session of its own."""
+    """Futures of the results that a class needs. A few run at once, each in its own session."""
     data_dir = request.getfixturevalue(request.cls.data)
     tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
 
     def run(name):
         return QUERIES[name](spark.newSession(), data_dir).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="class")
-def database(request):
-    with duckdb_over(request.getfixturevalue(request.cls.data)) as connection:
-        yield connection
-
-
 class TestOnOddRows:
     data = "odd_dir"
 
     @pytest.mark.parametrize("name", QUERIES)
-    def test_result(self, name, results, database):
+    def test_result(self, name, results, request):
         result = results[name].result()
         assert result.num_rows > 0
         if name in SQL:
-            assert_same_rows(result, database.sql(SQL[name]).to_arrow_table())
+            assert_same_rows(result, sql_result(name, request.getfixturevalue(self.data)))
 
 
 class TestOnSampleData(TestOnOddRows):

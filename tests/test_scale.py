@@ -1,4 +1,4 @@
-"""The properties of plans and writes that let the jobs grow: pruning, early cuts, split hot keys."""
+"""What lets the jobs grow with the data: pruning, early cuts and split hot keys."""
 
 import re
 from types import SimpleNamespace

@@ -8,9 +8,8 @@ import pytest
 
 from marketlake.functions.time import HOUR, MINUTE
 from marketlake.operators import feed_checks, identity, resampling, risk, trends
-from marketlake.plans.registry import expected_sql
 from marketlake.sources.datasets import read_table
-from tests.support.compare import assert_same_rows, duckdb_over
+from tests.support.compare import assert_same_rows, sql_result
 from tests.support.prices import quotes_with_returns
 from tests.support.rows import at, quote, silver_frame, values
 
@@ -29,7 +28,7 @@ SLICED = {
 @pytest.mark.parametrize("name", SLICED)
 def test_the_width_of_slices_changes_no_result(spark, odd_dir, name, width):
     result = SLICED[name](read_table(spark, odd_dir, "silver_quotes"), slice_width=width)
-    assert_same_rows(result, duckdb_over(odd_dir).sql(expected_sql()[name]).to_arrow_table())
+    assert_same_rows(result, sql_result(name, odd_dir))
 
 
 def test_a_gap_must_be_longer_than_its_limit_by_a_microsecond(spark):

@@ -48,7 +48,8 @@ def test_a_refresh_follows_new_partitions_lost_partitions_and_new_columns(spark,
 
     table.append(silver_frame(spark, quote("a", at(7))))
     assert values(refreshed(), "ingest_hour") == ["07"]
-    table.append(silver_frame(spark, *(quote("a", at(), ingest_hour=h) for h in ("7", "a/b", None))))
+    odd_hours = (quote("a", at(), ingest_hour=hour) for hour in ("7", "a/b", None))
+    table.append(silver_frame(spark, *odd_hours))
     assert values(refreshed(), "ingest_hour") == [None, "07", "7", "a/b"]
     table.replace(silver_frame(spark, quote("a", at(9))))
     assert values(refreshed(), "ingest_hour") == ["09"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import sketches
 from marketlake.plans.gold import approx_distinct_counts, approx_price_quantiles
-from tests.support.compare import assert_same_rows, duckdb_over
+from tests.support.compare import assert_same_rows, sql_result
 from tests.support.rows import values
 
 
@@ -27,15 +27,8 @@ def test_quantiles_of_a_busy_coin_are_close_in_rank(spark):
 
 
 def test_quantiles_of_odd_rows_are_usable_prices_of_their_group(spark, odd_dir):
-    groups = duckdb_over(odd_dir).sql(
-        """
-        SELECT id, vs_currency, ingest_date, list(current_price) FROM silver_quotes
-        WHERE vs_currency IS NOT NULL AND ingest_date IS NOT NULL
-          AND current_price > 0 AND isfinite(current_price)
-        GROUP BY ALL
-        """
-    )
-    prices = {row[:3]: row[3] for row in groups.fetchall()}
+    groups = sql_result("baselines/daily_prices", odd_dir).to_pylist()
+    prices = {(row["id"], row["vs_currency"], row["ingest_date"]): row["prices"] for row in groups}
     result = values(approx_price_quantiles(spark, odd_dir))
     assert {row[:3]: row[3] for row in result} == {key: len(own) for key, own in prices.items()}
     for row in result:
@@ -62,18 +55,5 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark):
 
 
 def test_distinct_counts_of_few_odd_rows_are_exact(spark, odd_dir):
-    expected = duckdb_over(odd_dir).sql(
-        """
-        SELECT DISTINCT ingest_date,
-               count(*) OVER today AS row_count,
-               count(DISTINCT id) OVER today AS coins,
-               count(DISTINCT ingest_ts_utc) OVER today AS polls,
-               count(DISTINCT id) OVER last_week AS coins_7d,
-               count(DISTINCT ingest_ts_utc) OVER last_week AS polls_7d
-        FROM (SELECT *, try_cast(ingest_date AS DATE) AS day FROM silver_quotes)
-        WHERE day::TEXT = ingest_date
-        WINDOW today AS (PARTITION BY day),
-               last_week AS (ORDER BY day RANGE INTERVAL 6 DAY PRECEDING)
-        """
-    )
-    assert_same_rows(approx_distinct_counts(spark, odd_dir), expected.to_arrow_table())
+    expected = sql_result("baselines/distinct_counts", odd_dir)
+    assert_same_rows(approx_distinct_counts(spark, odd_dir), expected)

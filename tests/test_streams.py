@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from marketlake.jobs.silver import load_files
 from marketlake.operators.bronze_checks import folder_inventory
-from marketlake.plans.registry import expected_sql
 from marketlake.plans.streams import stream_hourly_windows
 from marketlake.schemas import ANSWER, BRONZE_FILE, RESPONSE, SILVER
 from marketlake.sources.bronze import read_bronze, stream_bronze
@@ -17,7 +16,7 @@ from marketlake.sources.gold import read_snapshot
 from marketlake.sources.silver import read_silver, silver_table
 from marketlake.streaming import alerts, hourly_windows, layers, polls
 from marketlake.streaming.runner import StreamRun, await_streams
-from tests.support.compare import assert_gold_matches_silver, assert_same_rows, duckdb_over
+from tests.support.compare import assert_gold_matches_silver, assert_same_rows, sql_result
 from tests.support.faults import fail_on_call
 from tests.support.odd_market import odd_tables
 from tests.support.rows import (
@@ -57,8 +56,7 @@ def run(lake):
 
 @pytest.fixture(scope="module")
 def expected(odd_dir):
-    database = duckdb_over(odd_dir)
-    return lambda name: database.sql(expected_sql()[name]).to_arrow_table()
+    return lambda name: sql_result(name, odd_dir)
 
 
 def lose_last_commit(checkpoint):

@@ -54,7 +54,8 @@ def test_there_is_no_fallback_without_both_partition_columns(spark):
 
 
 def test_instants_are_written_as_python_writes_them(spark):
-    times = [at(7, 5), at(7, 5, 120), at(micros=-1), dt.datetime(1969, 12, 31, 23, 59, 59, 5, dt.UTC)]
+    before_1970 = dt.datetime(1969, 12, 31, 23, 59, 59, 5, dt.UTC)
+    times = [at(7, 5), at(7, 5, 120), at(micros=-1), before_1970]
     runs = frame(spark, TRIGGER_RUN, ({"run_at": time} for time in times))
     spelled = runs.withColumns({"text": iso_text("run_at"), **hour_partition("run_at")})
     assert values(spelled, "text", "ingest_date", "ingest_hour") == sorted(
