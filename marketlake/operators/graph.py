@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.kernels import least_connected
 from marketlake.operators.joins import lookup
-from marketlake.sources.scratch import materialize, materialize_measured
+from marketlake.sources.scratch import materialize, materialize_as_table, materialize_measured
 
 FEW_LINKS = 100_000
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFr
         links, measured = materialize_measured(links.distinct(), count=F.count("*"))
         if measured["count"] <= few_links:
             return materialize(_contract(links.coalesce(1), all_at_once=True))
-        links = materialize(_contract(links))
+        links = materialize_as_table(_contract(links))
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))

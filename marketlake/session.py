@@ -8,6 +8,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the performance settings that the session leaves open. No result depends on them."""
     cores = spark.sparkContext.defaultParallelism
@@ -20,6 +25,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.files.openCostInBytes": "512k",
         # Unlike the default encoding, this one has statistics that time filters can use.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Spark's 200 are too many for one machine and too few for a large cluster.
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(4 * cores, 200)),
         # List hour folders with a task per core, not with a task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16)),
     }
@@ -45,11 +52,10 @@ def build_session(
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A quiet session on this machine, with one shuffle partition per core."""
+    """A quiet session on this machine."""
     spark = build_session(
         f"local[{cores}]",
         {
-            "spark.sql.shuffle.partitions": str(cores),
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from marketlake.session import is_local
 from marketlake.sources.files import join_path
 
 
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
     return context.getCheckpointDir()
@@ -40,3 +41,14 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
     return materialize(observed), observation.get
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, for the state of a loop that joins it with itself.
+
+    A checkpoint inherits its plan's size estimate, which every self-join squares. After a dozen
+    steps the optimizer spends minutes multiplying huge integers. A table has its true size.
+    """
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

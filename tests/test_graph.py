@@ -1,5 +1,6 @@
 """Connected components, with batches too small for any one of them to see a whole component."""
 
+import re
 from random import Random
 
 import pytest
@@ -29,10 +30,15 @@ def flood(edges):
 
 @pytest.mark.parametrize("few_links", [0, 1000], ids=["by steps", "at once"])
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components_match_a_flood_fill(spark, shape, few_links):
+def test_components_match_a_flood_fill(spark, capsys, shape, few_links):
     edges = frame(spark, struct_of(a=TEXT, b=TEXT), ({"a": a, "b": b} for a, b in GRAPHS[shape]))
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        assert values(connected_components(edges, few_links)) == flood(GRAPHS[shape])
+        components = connected_components(edges, few_links)
+    assert values(components) == flood(GRAPHS[shape])
+
+    # A size estimate that compounds from step to step would stall the planning of later ones.
+    components.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", capsys.readouterr().out)
 
 
 def test_only_ascii_letters_of_a_ticker_lose_their_case(spark):
