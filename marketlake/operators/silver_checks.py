@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
 from marketlake.functions.columns import is_finite, is_positive_finite, once
 from marketlake.functions.time import HOUR, floor_time
@@ -70,19 +70,18 @@ def count_rule_failures(silver: DataFrame) -> DataFrame:
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, finite range and longest text. One scan."""
-    fields = table.schema.fields
-    cells = table.select(F.inline(F.array(*(_cell(at, field) for at, field in enumerate(fields)))))
-    values = cells.groupBy("position", "text", "number").agg(F.count("*").alias("rows"))
-    # One weightless null per column keeps the columns of an empty table in the profile.
-    placeholders = table.sparkSession.range(len(fields), numPartitions=1).select(
-        F.col("id").cast("int").alias("position"), F.lit(0).alias("rows")
-    )
+    """Per column: rows, nulls, exact distinct values, finite range and longest text.
+
+    Each column is read once, and only its distinct values are shuffled.
+    """
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    numbers = _value_counts(table, numeric, "double", "number")
+    texts = _value_counts(table, table.drop(*numeric).columns, "string", "text")
     is_null = F.col("text").isNull() & F.col("number").isNull()
     finite = F.when(is_finite("number"), F.col("number"))
     return (
-        values.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(table.columns), "position").alias("column_name"))
+        numbers.unionByName(texts, allowMissingColumns=True)
+        .groupBy("column_name")
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
@@ -99,11 +98,17 @@ def _below(left: Column, right: Column) -> Column:
     return (left < right) & ~F.isnan(right)
 
 
-def _cell(position: int, field: StructField) -> Column:
-    value, nothing = F.col(field.name), F.lit(None)
-    text, number = (nothing, value) if isinstance(field.dataType, NumericType) else (value, nothing)
-    return F.struct(
-        F.lit(position).alias("position"),
-        text.cast("string").alias("text"),
-        number.cast("double").alias("number"),
+def _value_counts(table: DataFrame, names: list[str], data_type: str, value: str) -> DataFrame:
+    """For each `column_name` in `names`, how many `rows` have each `value`."""
+    cells = F.array(*(F.col(name).cast(data_type) for name in names)).cast(f"array<{data_type}>")
+    counts = (
+        table.select(F.posexplode(cells).alias("position", value))
+        .groupBy("position", value)
+        .agg(F.count("*").alias("rows"))
+    )
+    # One weightless null per column keeps the columns of an empty table in the profile.
+    placeholders = table.sparkSession.range(len(names), numPartitions=1).select(
+        F.col("id").cast("int").alias("position"), F.lit(0).alias("rows")
     )
+    name = F.get(F.lit(names).cast("array<string>"), "position").alias("column_name")
+    return counts.unionByName(placeholders, allowMissingColumns=True).select(name, value, "rows")

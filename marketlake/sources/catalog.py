@@ -18,9 +18,9 @@ def qualified(*parts: str) -> str:
     return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
+def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create `database` unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(spark, folder)}")
 
 
 def register_table(spark: SparkSession, database: str, name: str, table: Table) -> None:
@@ -30,9 +30,9 @@ def register_table(spark: SparkSession, database: str, name: str, table: Table)
     tables are external, so nothing done to the catalog touches their files.
     """
     identifier = qualified(database, name)
-    schema = table.discover(spark).schema
+    schema = table.discover_schema(spark)
     partition_by = _tracked_partition_columns(spark, table)
-    definition = f"({schema.toDDL()}) USING parquet LOCATION {_literal(table.path)}"
+    definition = f"({schema.toDDL()}) USING parquet {_location(spark, table.path)}"
     if partition_by:
         definition += f" PARTITIONED BY ({', '.join(map(qualified, partition_by))})"
     fingerprint = hashlib.sha256(definition.encode()).hexdigest()
@@ -98,5 +98,10 @@ def _tracked_partition_columns(spark: SparkSession, table: Table) -> Sequence[st
     return files.partition_columns(spark, table.path) if filled else table.partition_by
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    # The catalog would look for a relative path under its own warehouse.
+    return f"LOCATION {_literal(files.full_path(spark, path))}"
+
+
 def _literal(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

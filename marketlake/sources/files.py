@@ -29,6 +29,12 @@ def partition_values(relative_path: str) -> Partition:
     return tuple(None if value == NULL_PARTITION else unquote(value) for value in spelled)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` in absolute form, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -66,9 +72,7 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
 
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
     """Raise if the folders are the same or nested: replacing `target` would harm `source`."""
-    located = (_locate(spark, path) for path in (source, target))
-    full_paths = (system.makeQualified(path).toString() for system, path in located)
-    outer, inner = sorted(join_path(path, "") for path in full_paths)
+    outer, inner = sorted(join_path(full_path(spark, path), "") for path in (source, target))
     if inner.startswith(outer):
         raise ValueError(f"{target} must lie apart from {source}")
 

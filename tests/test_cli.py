@@ -78,9 +78,9 @@ def test_every_named_query_is_listed(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*named_queries()]
 
 
-def test_the_program_runs_a_whole_lake_in_a_process_of_its_own(lake, data_dir, monkeypatch):
+def test_the_program_runs_a_whole_lake_given_by_relative_paths(data_dir, monkeypatch):
     monkeypatch.setenv("PYTHONPATH", str(Path(cli.__file__).parents[1]))
-    line = f"--local 2 run --responses api_responses.parquet --lake {lake.root} --output report"
+    line = "--local 2 run --responses api_responses.parquet --lake lake --output report"
     command = [sys.executable, "-m", "marketlake", *line.split()]
     subprocess.run(command, cwd=data_dir, check=True, timeout=600)
     report = pq.read_table(Path(data_dir, "report")).sort_by("ingest_date")

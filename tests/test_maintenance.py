@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,8 @@ def test_compaction_keeps_every_row_and_follows_the_file_size(spark, lake):
     [large] = maintenance.compact_silver(spark, lake.silver, copy.path).collect()
     assert large.file_count == len(data_files(copy.path)) == 1
     assert_same_rows(copy.read(spark), quotes)
+    coins = pq.read_table(copy.path)["id"].to_pylist()
+    assert coins == sorted(coins)
 
 
 def test_the_compaction_summary_agrees_with_sql_on_odd_rows(spark, odd_dir):
