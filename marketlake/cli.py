@@ -15,11 +15,11 @@ from marketlake.schemas import RESPONSE, TRIGGER_RUN, require_columns
 from marketlake.session import build_session, local_session
 from marketlake.sources.bronze import read_bronze, stream_bronze
 from marketlake.sources.catalog import run_sql
-from marketlake.sources.files import refuse_overlap
+from marketlake.sources.files import is_stream_sink, refuse_overlap
 from marketlake.sources.layout import Lake
-from marketlake.sources.silver import read_silver
-from marketlake.streaming.hourly_windows import closed_hours, start_closed_hours_stream
-from marketlake.streaming.layers import start_lake_streams
+from marketlake.sources.silver import read_silver, silver_table
+from marketlake.sources.table import Table
+from marketlake.streaming import alerts, hourly_windows, layers, polls
 from marketlake.streaming.runner import StreamRun, await_streams
 
 Arguments = argparse.Namespace
@@ -152,19 +152,51 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     return whole_lake.run_lake(_responses(spark, args), args.lake, args.database, _settings(args))
 
 
+@_command("land-stream", "--responses", "--lake", *_ENVELOPE, "--interval")
+def _land_stream(spark: SparkSession, args: Arguments) -> None:
+    """Land the responses that arrive in a folder in Bronze, each exactly once."""
+    lake, responses = Lake(args.lake), Table(args.responses, RESPONSE).stream(spark)
+    run = StreamRun(lake.checkpoint("bronze"), args.interval)
+    layers.start_bronze_stream(responses, lake.bronze, run, _settings(args)).awaitTermination()
+
+
 @_command("stream", "--lake", "--interval", "--max-files")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep Silver and Gold current as Bronze files land."""
-    await_streams(start_lake_streams(spark, Lake(args.lake), args.interval, args.max_files))
+    await_streams(layers.start_lake_streams(spark, Lake(args.lake), args.interval, args.max_files))
 
 
 @_command("close-hours", "--lake", "--interval", "--max-files")
 def _close_hours(spark: SparkSession, args: Arguments) -> None:
     """Append each hour's figures to the lake's closed_hours/ once, ten minutes after it ends."""
     lake = Lake(args.lake)
-    hours = closed_hours(stream_bronze(spark, lake.bronze, args.max_files))
+    hours = hourly_windows.closed_hours(stream_bronze(spark, lake.bronze, args.max_files))
     run = StreamRun(lake.checkpoint("closed_hours"), args.interval)
-    start_closed_hours_stream(hours, lake.path("closed_hours"), run).awaitTermination()
+    stream = hourly_windows.start_closed_hours_stream(hours, lake.path("closed_hours"), run)
+    stream.awaitTermination()
+
+
+@_command("watch-polls", "--responses", "--lake", "--interval")
+def _watch_polls(spark: SparkSession, args: Arguments) -> None:
+    """Keep the lake's polls/ (each poll once) and outages/ current as responses arrive."""
+    lake, responses = Lake(args.lake), Table(args.responses, RESPONSE).stream(spark)
+    starters = {"polls": polls.start_distinct_poll_stream, "outages": polls.start_outage_stream}
+    streams = [
+        start(responses, lake.path(name), StreamRun(lake.checkpoint(name), args.interval))
+        for name, start in starters.items()
+    ]
+    await_streams(streams)
+
+
+@_command("watch-prices", "--lake", "--interval")
+def _watch_prices(spark: SparkSession, args: Arguments) -> None:
+    """Keep the lake's alerts/ current as the `stream` command adds quotes to Silver."""
+    lake = Lake(args.lake)
+    if not is_stream_sink(spark, lake.silver):
+        raise ValueError("Silver must be written by a stream; a reloaded hour would count twice")
+    quotes = silver_table(lake.silver).stream(spark)
+    run = StreamRun(lake.checkpoint("alerts"), args.interval)
+    alerts.start_alert_stream(quotes, lake.path("alerts"), run).awaitTermination()
 
 
 @_command("register", "--lake", "--database")

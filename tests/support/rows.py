@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import uuid
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -91,8 +92,10 @@ def put_files(bronze_root: str, *files: dict) -> None:
         date, hour = file["ingest_date"], file["ingest_hour"]
         folder = Path(bronze_root, f"ingest_date={date}", f"ingest_hour={hour}")
         folder.mkdir(parents=True, exist_ok=True)
-        (folder / ".upload").write_text(file["content"], "utf-8")
-        (folder / ".upload").replace(folder / f"markets_{file['object_key']}.json")
+        upload = folder / ".upload"
+        upload.write_text(file["content"], "utf-8")
+        os.utime(upload, (file["landed_at"].timestamp(),) * 2)
+        upload.replace(folder / f"markets_{file['object_key']}.json")
 
 
 def values(df: DataFrame, *columns: str) -> list:

@@ -10,10 +10,20 @@ import pytest
 
 from marketlake import cli
 from marketlake.plans.registry import named_queries
+from marketlake.schemas import RESPONSE
 from marketlake.sources.gold import read_snapshot
 from marketlake.sources.silver import read_silver
 from tests.support.compare import assert_gold_matches_silver
-from tests.support.rows import at, bronze_file, item, put_files, response, values, write_data_dir
+from tests.support.rows import (
+    arrow_table,
+    at,
+    bronze_file,
+    item,
+    put_files,
+    response,
+    values,
+    write_data_dir,
+)
 
 
 @pytest.fixture
@@ -60,11 +70,39 @@ def test_a_lake_is_built_and_kept_step_by_step(spark, lake, data_dir, run):
     assert run(f"expire {silver} {gold} --keep-days 1") == f"{lake.silver}/ingest_date=2024-03-01\n"
 
 
-def test_a_streamed_lake_answers_sql(lake, run):
-    put_files(lake.bronze, bronze_file(at(7), [item("alpha", 2), item("alpha", 40)]))
-    run(f"stream --lake {lake.root}")
+def test_a_lake_is_kept_by_streams_alone(spark, lake, tmp_path, run):
+    captures = [
+        response(1, at(7), [item("alpha", 2), item("alpha", 40)]),
+        response(2, at(7, 5), http_status=429),
+    ]
+    pq.write_to_dataset(arrow_table(RESPONSE, captures), tmp_path / "inbox")
+    for command in ("land-stream", "watch-polls"):
+        run(f"{command} --responses {tmp_path / 'inbox'} --lake {lake.root}")
+    for command in ("stream", "watch-prices"):
+        run(f"{command} --lake {lake.root}")
+
     statement = "SELECT sum(current_price) FROM silver JOIN daily_aggregates USING (id)"
     assert "42.0" in run(f"sql '{statement}' --lake {lake.root} --database streamed")
+    for table, rows in {"polls": 2, "outages": 1, "alerts": 4}.items():
+        assert spark.read.parquet(lake.path(table)).count() == rows
+
+
+def test_hours_close_by_the_landing_times_of_real_files(spark, lake, run):
+    put_files(
+        lake.bronze,
+        bronze_file(at(7), [item("alpha", 1)]),
+        bronze_file(at(7, 55), [item("alpha", 3)], landed_at=at(8, 5)),
+        bronze_file(at(8, 10), [item("alpha", 5)]),
+        bronze_file(at(7, 50), [item("alpha", 99)], landed_at=at(8, 15)),
+    )
+    run(f"close-hours --lake {lake.root} --max-files 1")
+    closed = spark.read.parquet(lake.path("closed_hours"))
+    assert values(closed, "window_start", "avg_price") == [(at(7), 2.0)]
+
+
+def test_prices_are_not_watched_in_a_silver_that_loads_rewrite(lake, run):
+    with pytest.raises(ValueError, match="written by a stream"):
+        run(f"watch-prices --lake {lake.root}")
 
 
 @pytest.mark.parametrize("command", ["check-bronze --bronze", "check-silver --silver"])
