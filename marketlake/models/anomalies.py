@@ -1,13 +1,14 @@
 """Anomaly scores: how far each quote lies from what is normal for its coin on that day.
 
 A quote is described by a few features. A profile holds each feature's median and spread, which
-the anomalies themselves hardly move. Profiles come from mergeable sketches, so a busy coin is
-summarised where its rows are read.
+the anomalies themselves hardly move. A day with too few quotes borrows the profile of all the
+coin's days, and a coin with too few days the norms of the market. Profiles come from mergeable
+sketches, so a busy coin is summarised where its rows are read.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import if_positive_finite, is_finite
@@ -61,16 +62,23 @@ def features() -> dict[str, Column]:
 def fit_quote_model(silver: DataFrame) -> QuoteModel:
     """Learn what normal quotes look like."""
     named = features()
-    profiles = lookup(
+    days = (
         silver.dropna(subset=_PEERS)
         .select(*_PEERS, *(value.alias(name) for name, value in named.items()))
         .groupBy(*_PEERS)
-        .agg(*(_profile(F.col(name)).alias(f"usual_{name}") for name in named))
+        .agg(*(_profile(F.col(name)).alias(name) for name in named))
     )
 
+    def usual(name: str) -> Column:
+        own = F.col(name)
+        all_days = _profile(own["centre"], Window.partitionBy(*SERIES))
+        return F.when(own["count"] >= _MIN_PEERS, own).otherwise(all_days).alias(f"usual_{name}")
+
+    profiles = lookup(days.select(*_PEERS, *map(usual, named)))
+
     def norm(name: str) -> Column:
         own = F.col(f"usual_{name}")
-        informative = (own["count"] >= _MIN_PEERS) & (own["spread"] > 0)
+        informative = ~own["borrowed"] & (own["spread"] > 0)
         across = _profile(own["centre"])
         within = _profile(F.when(informative, own["spread"]))
         return F.array(across["centre"], across["spread"], within["centre"])
@@ -111,13 +119,16 @@ def score_quotes(silver: DataFrame, model: QuoteModel, review_above: float = 10.
     )
 
 
-def _profile(value: Column) -> Column:
-    """Aggregate: the `count`, `centre` and `spread` of a feature."""
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 200)
+def _profile(value: Column, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the `count`, `centre` and `spread` of a feature, `borrowed` if `over` a window."""
+    count, quartiles = F.count(value), F.percentile_approx(value, [0.25, 0.5, 0.75], 200)
+    if over:
+        count, quartiles = count.over(over), quartiles.over(over)
     return F.struct(
-        F.count(value).alias("count"),
+        count.alias("count"),
         quartiles[1].alias("centre"),
         ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE).alias("spread"),
+        F.lit(over is not None).alias("borrowed"),
     )
 
 

@@ -128,6 +128,20 @@ def test_planted_anomalies_are_flagged_for_the_right_feature_and_nothing_else_is
     ]
 
 
+def test_a_coin_quoted_once_a_day_is_compared_with_its_other_days(spark):
+    random = np.random.default_rng(9)
+
+    def poll(coin, time, supply):
+        return quote(coin, time, 1.0, market_cap=supply * np.exp(random.normal(0, 0.001)))
+
+    rows = [poll(f"busy{n}", at(hour), 10.0**n) for n in range(9) for hour in range(48)]
+    rows += [poll("thin", at(24 * day), 1500 if day == 5 else 1000) for day in range(12)]
+    quotes = silver_frame(spark, *rows)
+    scored = anomalies.score_quotes(quotes, anomalies.fit_quote_model(quotes))
+    flagged = values(scored.where("needs_review"), "id", "ingest_date", "main_feature")
+    assert flagged == [("thin", "2024-03-06", "supply")]
+
+
 def test_every_odd_row_gets_a_finite_anomaly_score(spark, odd_dir):
     scores = values(models.quote_anomaly_scores(spark, odd_dir), "anomaly_score")
     assert len(scores) == read_table(spark, odd_dir, "silver_quotes").count()
