@@ -116,7 +116,12 @@ def price_spikes(
 
     median = median_of_sorted(F.sort_array("around"))
     ratio = F.col("price") / median
-    is_spike = (F.size("around") >= min_points) & ~ratio.between(*normal_ratios)
+    # Most points are near even their extreme neighbours, which spares sorting for the median.
+    lowest, highest = normal_ratios
+    suspect = (F.col("price") / F.array_max("around") < lowest) | (
+        F.col("price") / F.array_min("around") > highest
+    )
+    is_spike = suspect & (F.size("around") >= min_points) & ~ratio.between(lowest, highest)
 
     in_slice = along_slice("quote_time")
     position = F.row_number().over(in_slice)

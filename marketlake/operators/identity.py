@@ -21,7 +21,7 @@ def identity_history(silver: DataFrame, slice_width: timedelta = SLICE_WIDTH) ->
     time and numbered from one summary row per slice, so even a busy coin whose name flips with
     every poll never passes through a single task.
     """
-    in_slice = Window.partitionBy("id", "slice").orderBy("valid_from")
+    in_slice = Window.partitionBy("slice", "id").orderBy("valid_from")
     previous_identity = F.lag("identity").over(in_slice)
     candidates = materialize(
         timed(silver.where(F.col("symbol").isNotNull() & F.col("name").isNotNull()))

@@ -28,7 +28,8 @@ from marketlake.operators.quote_time import timed
 
 SERIES = ["id", "vs_currency"]
 MARKET_HOUR = ["vs_currency", "hour_start"]
-SLICE = [*SERIES, "slice"]
+# Sorts compare their first key fastest, and a busy coin's rows differ in slice but not in id.
+SLICE = ["slice", *SERIES]
 SLICE_WIDTH = 15 * MINUTE
 
 
