@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import aggregates
+from marketlake.operators.gold_checks import compare_hourly
 from marketlake.operators.snapshots import SNAPSHOT_INPUT, latest_snapshot, merge_snapshot
 from marketlake.schemas import HOUR_PARTITION, require_columns
 from marketlake.session import run_together
@@ -117,6 +118,6 @@ def upsert_snapshot(incoming: DataFrame, gold_root: str) -> DataFrame:
 
 
 def audit_hourly(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """Hour by hour, whether the stored hourly table is what a refresh would write."""
-    expected = aggregates.hourly_aggregates(read_silver(spark, silver_root))
-    return aggregates.compare_hourly(hourly_table(gold_root).read(spark), expected)
+    """The hours of the stored hourly table that a refresh would change, and how."""
+    refreshed = aggregates.hourly_aggregates(read_silver(spark, silver_root))
+    return compare_hourly(hourly_table(gold_root).read(spark), refreshed)

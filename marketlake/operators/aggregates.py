@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import valid_date
-from marketlake.schemas import DAILY_KEY, FIGURES, HOUR_PARTITION, HOURLY_KEY, require_columns
+from marketlake.schemas import DAILY_KEY, HOURLY_KEY, require_columns
 
 _MEANS = {
     "avg_price": "current_price",
@@ -19,6 +19,7 @@ _MEANS = {
 }
 DAILY_INPUT = (*DAILY_KEY.names, *_MEANS.values())
 HOURLY_INPUT = (*HOURLY_KEY.names, *_MEANS.values())
+QUOTE_INPUT = ("id", "symbol", *_MEANS.values())
 # The totals that are amounts of money; the others are counts.
 AMOUNT_TOTALS = (*(f"{name}_sum" for name in _MEANS.values()), "max_price", "min_price")
 
@@ -94,39 +95,6 @@ def daily_from_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*keys).agg(*merged_totals()).select(*keys, *figures())
 
 
-def compare_hourly(stored: DataFrame, expected: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """Per hour, how many rows of a `stored` table are current, outdated, missing or orphaned.
-
-    Figures may differ by the relative `tolerance`, since a sum depends on the order of its terms.
-    """
-
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*HOURLY_KEY.names, F.struct(*FIGURES.names).alias(name))
-
-    def agrees(name: str) -> Column:
-        old, new = F.col("stored")[name], F.col("expected")[name]
-        close = F.abs(F.try_divide(old, new) - 1) <= tolerance
-        return old.eqNullSafe(new) | F.coalesce(close, F.lit(False))
-
-    state = (
-        F.when(F.col("stored").isNull(), "missing")
-        .when(F.col("expected").isNull(), "orphaned")
-        .when(F.least(*map(agrees, FIGURES.names)), "current")
-        .otherwise("outdated")
-    )
-    states = ("current", "outdated", "missing", "orphaned")
-    return (
-        side(stored, "stored")
-        .join(side(expected, "expected"), HOURLY_KEY.names, "full")
-        .withColumn("state", state)
-        .groupBy(*HOUR_PARTITION)
-        .agg(
-            *(F.count_if(F.col("state") == name).alias(f"{name}_rows") for name in states),
-            F.bool_or(F.col("state") != "current").alias("needs_refresh"),
-        )
-    )
-
-
 def period_rollup(silver: DataFrame) -> DataFrame:
     """Figures per coin and currency for each day, week from Monday, month and all time."""
     day_totals = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs import gold
 from marketlake.jobs.silver import load_files
-from marketlake.operators import aggregates, sketches, snapshots
+from marketlake.operators import aggregates, gold_checks, sketches, snapshots
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.plans.workspace import empty_lake, lake_with_silver
 from marketlake.schemas import DAY_PARTITION
@@ -52,12 +52,10 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_table(lake.gold).read(spark)
 
 
-def gold_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a load of Bronze that no Gold job followed, the Gold hours that are out of date."""
-    lake = lake_with_silver(spark, data_dir)
-    gold.refresh_hourly(spark, lake.silver, lake.gold)
-    load_files(read_table(spark, data_dir, "bronze_files"), lake.silver)
-    return gold.audit_hourly(spark, lake.silver, lake.gold)
+def load_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the Gold hours that loading Bronze would change, and by how many rows."""
+    quotes = read_table(spark, data_dir, "silver_quotes")
+    return gold_checks.preview_load(quotes, read_table(spark, data_dir, "bronze_files"))
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,10 @@ WITH sides AS (
     )
 )
 SELECT ingest_date, ingest_hour,
-       count(*) FILTER (agrees) AS current_rows,
-       count(*) FILTER (NOT agrees AND before IS NOT NULL AND after IS NOT NULL) AS outdated_rows,
-       count(*) FILTER (before IS NULL) AS missing_rows,
-       count(*) FILTER (after IS NULL) AS orphaned_rows,
-       NOT bool_and(agrees) AS needs_refresh
+       count(*) FILTER (agrees) AS unchanged_rows,
+       count(*) FILTER (NOT agrees AND before IS NOT NULL AND after IS NOT NULL) AS changed_rows,
+       count(*) FILTER (before IS NULL) AS added_rows,
+       count(*) FILTER (after IS NULL) AS removed_rows
 FROM compared
 GROUP BY ingest_date, ingest_hour
+HAVING NOT bool_and(agrees)

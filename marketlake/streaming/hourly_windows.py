@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.time import HOUR, MINUTE, floor_time, micros, shifted, utc_date
-from marketlake.operators.aggregates import figures, totals
+from marketlake.operators.aggregates import QUOTE_INPUT, figures, totals
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.operators.quote_time import timed
 from marketlake.schemas import DATE, FIGURES, INSTANT, TEXT, struct_of
@@ -15,7 +15,6 @@ from marketlake.sources.files import refuse_batch_folder
 from marketlake.sources.table import Table
 from marketlake.streaming.runner import StreamRun
 
-_FIELDS = ("id", "symbol", "current_price", "total_volume", "market_cap")
 _CLOSED_HOUR = struct_of(
     struct_of(id=TEXT, symbol=TEXT, window_start=INSTANT), FIGURES, window_date=DATE
 )
@@ -40,9 +39,9 @@ def closed_hours(
     delay = f"{micros(grace)} microseconds"
     deadline = shifted(floor_time("quote_time", HOUR), HOUR + grace)
     events = (
-        timed(flatten_quotes(files, _FIELDS, keep=["landed_at"]))
+        timed(flatten_quotes(files, QUOTE_INPUT, keep=["landed_at"]))
         .where(F.col("symbol").isNotNull() & (F.col("landed_at") < deadline))
-        .select("quote_time", *_FIELDS)
+        .select("quote_time", *QUOTE_INPUT)
         .withWatermark("quote_time", delay)
     )
     if more_will_land:

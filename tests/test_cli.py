@@ -52,7 +52,7 @@ def test_a_lake_is_built_and_kept_step_by_step(spark, lake, data_dir, run):
     assert "loaded" in run(f"hourly --lake {lake.root} --run-at 2024-03-01T09:05Z")
     run(f"check-gold {silver} {gold} --output {lake.path('audit')}")
     audit = spark.read.parquet(lake.path("audit"))
-    assert values(audit, "ingest_hour", "needs_refresh") == [(7, True), (8, False)]
+    assert values(audit, "ingest_hour", "added_rows") == [(7, 1)]
 
     runs = f"--runs {data_dir}/trigger_runs.parquet"
     assert run(f"catch-up {runs} --lake {lake.root} --since 2024-03-02").count("no_run") == 1

@@ -9,6 +9,7 @@ from marketlake.jobs import gold
 from marketlake.jobs.silver import backfill, load_files
 from marketlake.jobs.whole_lake import run_hour
 from marketlake.operators.aggregates import daily_aggregates, hourly_aggregates
+from marketlake.operators.gold_checks import preview_load
 from marketlake.operators.snapshots import latest_snapshot
 from marketlake.schemas import MissingColumnsError
 from marketlake.sources import gold as gold_files
@@ -133,7 +134,11 @@ def test_updates_rewrite_only_what_a_load_changed_and_can_be_repeated(spark, lak
     before = data_files(lake.gold)
 
     files = [bronze_file(at(7), [item("new")]), bronze_file(at(8), [item("x", symbol=None)])]
+    preview = values(preview_load(read_silver(spark, lake.silver), bronze_frame(spark, *files)))
     changed = load_files(bronze_frame(spark, *files), lake.silver)
+    audit = values(gold.audit_hourly(spark, lake.silver, lake.gold))
+    assert preview == audit == [(DAY, 7, 1, 0, 1, 1), (DAY, 8, 0, 0, 0, 1)]
+
     silver = read_silver(spark, lake.silver)
     for _ in range(2):
         gold.update_hourly(spark, lake.silver, lake.gold, changed)
@@ -145,7 +150,7 @@ def test_updates_rewrite_only_what_a_load_changed_and_can_be_repeated(spark, lak
         f"hourly_aggregates/ingest_date={DAY}/ingest_hour=7",
         f"hourly_aggregates/ingest_date={DAY}/ingest_hour=8",
     ]
-    assert not any(values(gold.audit_hourly(spark, lake.silver, lake.gold), "needs_refresh"))
+    assert gold.audit_hourly(spark, lake.silver, lake.gold).isEmpty()
 
 
 def test_the_hourly_routine_keeps_gold_equal_to_a_full_refresh(spark, lake):
