@@ -55,7 +55,7 @@ def folder_inventory(files: DataFrame) -> DataFrame:
 def discover_quote_fields(files: DataFrame) -> DataFrame:
     """Every top-level field and JSON type found in quotes, how often, and from when to when.
 
-    Fields are counted inside each file first, so counting files needs no distinct aggregation.
+    Each file lists its own distinct fields, so counting files needs no distinct aggregation.
     """
     objects = F.array_compact(json_value("_content", "array<map<string,variant>>", ".data"))
     sightings = F.flatten(F.transform(objects, _typed_fields))

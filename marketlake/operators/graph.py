@@ -3,8 +3,8 @@
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
 grows with the logarithm of a component's size, and no step gathers a component or a node's
 neighbours in one task. Between steps, each Arrow batch contracts the links that it happens to
-hold, which removes most of them early. Once the links are counted to be few, one last contraction
-sees them all.
+hold, which shortens chains. Once the links are counted to be few, one last contraction sees them
+all.
 """
 
 from collections.abc import Iterable, Iterator
