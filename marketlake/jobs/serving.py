@@ -89,20 +89,17 @@ DISTANCE_FROM_HIGH = """
 
 def register_lake(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> None:
     """Register the four stored tables in `database`, or bring them up to date after writes."""
-    tables = {
-        "silver": silver_table(lake.silver),
-        "latest_snapshot": snapshot_table(lake.gold),
-        "hourly_aggregates": hourly_table(lake.gold),
-        "daily_aggregates": daily_table(lake.gold),
-    }
+    first_kept = first_kept_date(spark, lake.silver)
+    expired = (lambda values: is_expired(values[0], first_kept)) if first_kept else None
+    register = partial(catalog.register_table, spark, database)
     catalog.create_database(spark, database, lake.path("warehouse"))
     run_together(
-        spark, *(partial(catalog.register_table, spark, database, *item) for item in tables.items())
+        spark,
+        lambda: register("silver", silver_table(lake.silver), hidden=expired),
+        lambda: register("latest_snapshot", snapshot_table(lake.gold)),
+        lambda: register("hourly_aggregates", hourly_table(lake.gold)),
+        lambda: register("daily_aggregates", daily_table(lake.gold)),
     )
-    if first_kept := first_kept_date(spark, lake.silver):
-        catalog.unregister_partitions(
-            spark, database, "silver", lambda values: is_expired(values[0], first_kept)
-        )
 
 
 def sql_over_quotes(silver: DataFrame, statement: str, parameters: dict | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +24,18 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} {_location(spark, folder)}")
 
 
-def register_table(spark: SparkSession, database: str, name: str, table: Table) -> None:
+def register_table(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    table: Table,
+    hidden: Callable[[Partition], bool] | None = None,
+) -> None:
     """Discover a folder's columns and partitions and make them current in the catalog.
 
     Call it again after writes. A table whose folder or columns changed is defined anew. The
-    tables are external, so nothing done to the catalog touches their files.
+    tables are external, so nothing done to the catalog touches their files. Partitions that are
+    `hidden` leave the table, or never enter it.
     """
     identifier = qualified(database, name)
     schema = table.discover_schema(spark)
@@ -47,27 +55,14 @@ def register_table(spark: SparkSession, database: str, name: str, table: Table)
         f"CREATE TABLE IF NOT EXISTS {identifier} {definition}"
         f" TBLPROPERTIES ('{_DEFINITION}' = '{fingerprint}')"
     )
-    if partition_by:
+    if partition_by and hidden:
+        folders = files.list_partitions(spark, table.path, partition_by)
+        _set_partitions(spark, identifier, partition_by, set(filterfalse(hidden, folders)))
+    elif partition_by:
         spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
     spark.catalog.refreshTable(identifier)
 
 
-def unregister_partitions(
-    spark: SparkSession, database: str, name: str, unwanted: Callable[[Partition], bool]
-) -> None:
-    """Take partitions out of a table that `register_table` defined. Their files stay."""
-    identifier = qualified(database, name)
-    clauses = []
-    for (path,) in spark.sql(f"SHOW PARTITIONS {identifier}").collect():
-        values = files.partition_values(path)
-        if unwanted(values):
-            columns = (qualified(part.partition("=")[0]) for part in path.split("/"))
-            literals = (_literal(value or files.NULL_PARTITION) for value in values)
-            clauses.append(f"PARTITION ({', '.join(map('{} = {}'.format, columns, literals))})")
-    if clauses:
-        spark.sql(f"ALTER TABLE {identifier} DROP {', '.join(clauses)}")
-
-
 def run_sql(
     spark: SparkSession, database: str, statement: str, parameters: dict | None = None
 ) -> DataFrame:
@@ -90,6 +85,24 @@ def temporary_views(views: Mapping[str, DataFrame]) -> Iterator[None]:
         yield
 
 
+def _set_partitions(
+    spark: SparkSession, identifier: str, columns: Sequence[str], wanted: set[Partition]
+) -> None:
+    def clause(values: Partition) -> str:
+        pairs = (
+            f"{qualified(column)} = {_literal(value or files.NULL_PARTITION)}"
+            for column, value in zip(columns, values)
+        )
+        return f"PARTITION ({', '.join(pairs)})"
+
+    shown = spark.sql(f"SHOW PARTITIONS {identifier}").collect()
+    present = {files.partition_values(path) for (path,) in shown}
+    if unwanted := present - wanted:
+        spark.sql(f"ALTER TABLE {identifier} DROP {', '.join(map(clause, unwanted))}")
+    if missing := wanted - present:
+        spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(map(clause, missing))}")
+
+
 def _tracked_partition_columns(spark: SparkSession, table: Table) -> Sequence[str]:
     if files.is_stream_sink(spark, table.path):
         # Spark takes the partitions of a stream's table from the stream's log, not the catalog.

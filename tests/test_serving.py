@@ -57,6 +57,21 @@ def test_a_refresh_follows_new_partitions_lost_partitions_and_new_columns(spark,
     assert values(refreshed(), "ingest_hour", "supply") == [("09", 5)]
 
 
+def test_hidden_partitions_leave_the_table_but_keep_their_files(spark, lake, database):
+    table = silver_table(lake.silver)
+    hours = ("07", "a/b", None)
+    table.append(silver_frame(spark, *(quote("old", at(0), ingest_hour=hour) for hour in hours)))
+    catalog.register_table(spark, database, "silver", table)
+
+    table.append(silver_frame(spark, *(quote("new", at(24), ingest_hour=hour) for hour in hours)))
+    files = data_files(table.path)
+    for _ in range(2):
+        catalog.register_table(spark, database, "silver", table, lambda p: p[0] == "2024-03-01")
+        served = values(spark.table(f"{database}.silver"), "id", "ingest_hour")
+        assert served == [("new", None), ("new", "07"), ("new", "a/b")]
+    assert data_files(table.path) == files
+
+
 def test_someone_elses_table_is_never_replaced(spark, lake, database):
     spark.range(3).write.saveAsTable(f"{database}.silver")
     silver_table(lake.silver).append(silver_frame(spark, quote("a", at())))
