@@ -70,6 +70,25 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It must not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to `folder` the suffix of their format."""
+    file_system, _ = _locate(spark, folder)
+    for entry in _glob(spark, join_path(folder, f"part-*{old}")):
+        _, target = _locate(spark, entry.getPath().toString().removesuffix(old) + new)
+        if not file_system.rename(entry.getPath(), target):
+            raise OSError(f"cannot rename {entry.getPath().toString()}")
+
+
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
     """Raise if the folders are the same or nested: replacing `target` would harm `source`."""
     outer, inner = sorted(join_path(full_path(spark, path), "") for path in (source, target))
