@@ -3,8 +3,7 @@
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
 grows with the logarithm of a component's size, and no step gathers a component or a node's
 neighbours in one task. Between steps, each Arrow batch contracts the links that it happens to
-hold, which shortens chains. Once the links are counted to be few, one last contraction sees them
-all.
+hold, which shortens chains.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,22 +14,17 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.kernels import least_connected
 from marketlake.operators.joins import lookup
-from marketlake.sources.scratch import materialize, materialize_as_table, materialize_measured
+from marketlake.sources.scratch import materialize_as_table
 
-FEW_LINKS = 100_000
 
-
-def connected_components(edges: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Given edges as two text columns, map each `node` to `root`, the least node that it reaches.
 
     A node that is its own root has no row.
     """
     links = edges.toDF("node", "root").where(F.col("node") != F.col("root"))
     while True:
-        links, measured = materialize_measured(links.distinct(), count=F.count("*"))
-        if measured["count"] <= few_links:
-            return materialize(_contract(links.coalesce(1), all_at_once=True))
-        links = materialize_as_table(_contract(links))
+        links = materialize_as_table(_contract(links.distinct()).distinct())
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))
@@ -47,12 +41,10 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     )
 
 
-def _contract(links: DataFrame, all_at_once: bool = False) -> DataFrame:
-    """Replace the links of each batch, or each task, with ones from every node to a lesser root."""
+def _contract(links: DataFrame) -> DataFrame:
+    """Replace the links of each batch with ones from every node to a lesser root."""
 
     def contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if all_at_once and (batches := list(batches)):
-            batches = [pd.concat(batches)]
         for batch in batches:
             nodes, roots = least_connected(batch["node"].to_numpy(), batch["root"].to_numpy())
             yield pd.DataFrame({"node": nodes, "root": roots})[nodes != roots]
