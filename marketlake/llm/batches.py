@@ -12,10 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from marketlake.llm.arrays import bounds_of, run_bounds, run_heads
+from marketlake.session import sql_settings
+from marketlake.sources.scratch import materialize
 from marketlake.sources.shipping import ship_library
 
 # Kernels need some tens of bytes for each byte of text, and are fastest within the CPU's cache.
 SLICE_BYTES = 2**19
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def column(df: DataFrame, name: str) -> Column:
@@ -105,3 +108,10 @@ def count_parts(texts: DataFrame, part_bytes: int) -> int:
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint `df`, and let Spark drop the shuffle files behind it before the next step."""
+    with sql_settings(df.sparkSession, RELEASE_SHUFFLES):
+        # The setting is read when a DataFrame is made.
+        return materialize(df.select("*"))

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm import warc
+from marketlake.llm.batches import settle
+from marketlake.llm.jaccard_join import jaccard_join
 from marketlake.llm.language_id import fit_language_model, with_language
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.repetition import judge_repetition
+from marketlake.llm.sentence_pieces import decode_pieces, encode_pieces
 from marketlake.llm.sharding import shuffle_into_shards
+from marketlake.llm.substring_dedup import remove_repeats
+from marketlake.llm.words import SEPARATOR
 from marketlake.session import tune
 from marketlake.sources.files import join_path
+from marketlake.sources.scratch import new_folder
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -23,6 +30,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in repeats of 35 words, and a digest of the others."""
+    cleaned = remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"), min_words=35)
+    kept_words = F.trim(F.regexp_replace("kept_text", f"{SEPARATOR}+", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -31,6 +46,23 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record in newly written, deduplicated archives, as read back from them."""
+    folder = new_folder(spark, "archives")
+    records = warc.page_records(read_corpus(spark, data_dir, "pages"))
+    warc.write_archives(warc.deduplicate(records, min_bytes=100), folder)
+    stored = warc.read_archives(spark, folder).select(
+        *("page_id", "record_id", "record_type", "refers_to"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    return warc.resolve_revisits(settle(stored), ["payload_bytes", "payload_digest"]).select(
+        F.col("page_id").cast("long"),
+        *("payload_bytes", "payload_digest", "record_type"),
+        F.col("original_page_id").cast("long").alias("refers_to"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shuffled shards of equal row counts, with size and checksum."""
     sharded = shuffle_into_shards(read_corpus(spark, data_dir).select("doc_id", "text"), shards=8)
@@ -46,6 +78,24 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", digest.alias("text_sha256"))
+    return decode_pieces(encode_pieces(docs)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        digest.alias("decoded_sha256"),
+        (digest == F.col("text_sha256")).alias("round_trip"),
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links and component, at 90 percent similarity of three-word shingles."""
+    return jaccard_join(read_corpus(spark, data_dir), width=3, percent=90)
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of junk and repetition, and whether the quality rules keep it."""
     judged = judge_repetition(read_corpus(spark, data_dir).select("doc_id", "text"))

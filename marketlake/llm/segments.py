@@ -3,7 +3,7 @@
 A segment is a stretch between two places that no token can span; in prose, about a word.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,10 @@ class SegmentEncoder:
     """Turns texts into token ids and remembers a bounded number of segments.
 
     `cuts[a, b]` says whether a text may be cut between the bytes `a` and `b`, and `encode` gives
-    the ids of some segments.
+    the ids of some segments and their bounds.
     """
 
-    def __init__(self, cuts: np.ndarray, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._cuts, self._encode = cuts.ravel(), encode
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
@@ -49,7 +49,11 @@ class SegmentEncoder:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, segments))
         new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._encode([segment.decode() for segment in segments[new]])):
-            found[place] = self._known[segments[place]] = np.array(ids, ID_TYPE).tobytes()
-            self._known_bytes += _ENTRY_BYTES + len(segments[place]) + len(found[place])
+        if new:
+            spelled = pa.array(segments[new], pa.binary())
+            ids, bounds = self._encode(spelled)
+            encoded = binary_array(ids.astype(ID_TYPE), bounds)
+            for place, value in zip(new, encoded.to_numpy(zero_copy_only=False)):
+                found[place] = self._known[segments[place]] = value
+            self._known_bytes += _ENTRY_BYTES * len(new) + spelled.nbytes + encoded.nbytes
         return pa.array(found, pa.large_binary())

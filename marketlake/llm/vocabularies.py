@@ -6,6 +6,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 from xxhash import xxh3_128_digest
@@ -36,8 +37,11 @@ def load_tokenizer(content: bytes) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(segments: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(segment, add_special_tokens=False).ids for segment in segments]
+    def encode(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = segments.cast(pa.string()).to_pylist()
+        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        lists = pa.array(ids, pa.large_list(pa.uint32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     return SegmentEncoder(_safe_cuts(tokenizer), encode)
 
