@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -46,7 +46,7 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def kernel_function(
-    df: DataFrame, kernel: Callable[..., Mapping[str, object]], fields: str
+    df: DataFrame, kernel: Callable[..., Mapping[str, object]], fields: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that returns a struct of `fields`, computed by `kernel`.
 
@@ -59,7 +59,7 @@ def kernel_function(
 
     def run(*arrays: pa.Array) -> pa.Array:
         parts = []
-        for part in slices(arrays[0]):
+        for part in slices(arrays[0], limit):
             found = kernel(*(array[part] for array in arrays))
             children = [pa.array(found[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(children, fields=arrow_fields))
@@ -74,9 +74,10 @@ def with_kernel_columns(
     arguments: Sequence[Column],
     fields: str,
     keep: DataFrame | None = None,
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns of `df`, or those that it has from `keep`, and the `fields` of a kernel."""
-    result = kernel_function(df, kernel, fields)(*arguments)
+    result = kernel_function(df, kernel, fields, limit)(*arguments)
     kept = other_columns(df if keep is None else keep, StructType.fromDDL(fields).names)
     # Unlike a projection, a generator is not copied into later filters, so the kernel runs once.
     return df.select(*kept, F.inline(F.array(result)))
@@ -105,6 +106,11 @@ def count_parts(texts: DataFrame, part_bytes: int) -> int:
     return math.ceil((size or 1) / part_bytes)
 
 
+def task_per_group(df: DataFrame, name: str, groups: int) -> GroupedData:
+    """Group by an integer column from 0 to `groups`. Unlike hashing, this gives each its own task."""
+    return df.repartitionById(groups, F.col(name)).groupBy(name)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

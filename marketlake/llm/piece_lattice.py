@@ -11,6 +11,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from marketlake.llm.arrays import bounds_of, code_points, flat_bytes
+from marketlake.llm.piece_merges import MergeRules
 from marketlake.llm.segments import SegmentEncoder
 
 # The state at a cut is the piece that holds the character before it: the number of its characters
@@ -20,7 +21,6 @@ Transfer = list[tuple[int, int, int, int, float]]
 _SPACE_MARK = "▁"
 _BARRIER = 0x110000
 _SYMBOL_BITS = 21
-_PAIR_SLOTS = 2_000_003
 
 
 class PieceLattice:
@@ -43,12 +43,12 @@ class PieceLattice:
         self._scores = np.array([self._score_of.get(piece, lowest - 10) for piece in self._pieces])
         self._lengths = np.array([len(piece) or 1 for piece in self._pieces])
         self.longest = int(self._lengths.max())
-        self._is_unigram = _is_unigram(model)
-        self._known_pairs = np.full(_PAIR_SLOTS, -1)
+        self._merges = None if _is_unigram(model) else MergeRules(self._pieces, self._scores)
         self._build_trie()
 
         surfaces = [piece.encode() for piece in self._pieces]
-        cuts = np.ones((256, 256), bool)
+        # A text may be cut before any character, unless some piece holds the two bytes there.
+        cuts = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
         for surface in surfaces:
             for pair in zip(surface, surface[1:]):
                 cuts[pair] = False
@@ -167,27 +167,11 @@ class PieceLattice:
         return ids[ids >= 0], bounds_of(ids >= 0)[byte_bounds]
 
     def _weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        if self._is_unigram:
+        if self._merges is None:
             return self._scores[pieces]
-        # A slot of the cache holds twice a pair's number, plus 1 if the pair survives the merges.
-        pairs = np.maximum(previous, 0).astype(np.int64) * len(self._pieces) + pieces
-        known = self._known_pairs[pairs % _PAIR_SLOTS]
-        if len(missed := np.flatnonzero(known >> 1 != pairs)):
-            new, places = np.unique(pairs[missed], return_inverse=True)
-            verdicts = 2 * new + [self._survives(*divmod(pair, len(self._pieces))) for pair in new]
-            self._known_pairs[new % _PAIR_SLOTS], known[missed] = verdicts, verdicts[places]
-        return np.where(known & 1, 0, -np.inf)
-
-    def _survives(self, *pair: int) -> bool:
-        """Whether merging the characters of two pieces, best score first, gives those pieces."""
-        pieces = [self._pieces[i] for i in pair if self._pieces[i]]
-        parts = list("".join(pieces))
-        while scores := [self._score_of.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]:
-            if (best := max(scores)) == -np.inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == pieces
+        pairs = pa.array(previous.clip(0).astype(np.int64) << 32 | pieces).dictionary_encode()
+        allowed = self._merges.allow(*np.divmod(pairs.dictionary.to_numpy(), 2**32))
+        return np.where(allowed, 0, -np.inf)[pairs.indices.to_numpy()]
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:

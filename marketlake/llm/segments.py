@@ -7,12 +7,17 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketlake.llm.arrays import binary_array, flat_bytes
+from marketlake.llm.batches import slices
 
 ID_TYPE = np.dtype("<u4")
-_CACHE_BYTES = 48 * 2**20
-_ENTRY_BYTES = 120
+# Every call goes through the whole cache once, so it should bring about so many bytes of text.
+ENCODE_SLICE_BYTES = 2**21
+_CACHE_BYTES = 24 * 2**20
+_NEW_BYTES_PER_CALL = 2**17
+_NOTHING = pa.array([], pa.binary())
 
 
 class SegmentEncoder:
@@ -24,8 +29,7 @@ class SegmentEncoder:
 
     def __init__(self, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._cuts, self._encode = cuts.ravel(), encode
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._segments = self._ids = _NOTHING
 
     def segment_bounds(self, data: np.ndarray, text_bounds: Sequence[int]) -> np.ndarray:
         """The byte bounds of all segments of some texts."""
@@ -39,21 +43,21 @@ class SegmentEncoder:
         data, text_bounds = flat_bytes(texts)
         bounds = self.segment_bounds(data, text_bounds)
         segments = binary_array(data, bounds).dictionary_encode()
-        encoded = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._look_up(segments.dictionary).cast(pa.large_binary())
         ids, id_bounds = flat_bytes(encoded.take(segments.indices))
         first_segments = np.searchsorted(bounds, text_bounds)
         return ids.view(ID_TYPE), id_bounds[first_segments] // ID_TYPE.itemsize
 
-    def _look_up(self, segments: np.ndarray) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, segments))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        if new:
-            spelled = pa.array(segments[new], pa.binary())
-            ids, bounds = self._encode(spelled)
-            encoded = binary_array(ids.astype(ID_TYPE), bounds)
-            for place, value in zip(new, encoded.to_numpy(zero_copy_only=False)):
-                found[place] = self._known[segments[place]] = value
-            self._known_bytes += _ENTRY_BYTES * len(new) + spelled.nbytes + encoded.nbytes
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._segments.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._segments = self._ids = _NOTHING
+        places = pc.index_in(self._segments, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._segments) + np.arange(len(new))
+        encoded = (self._encode(new[part]) for part in slices(new, _NEW_BYTES_PER_CALL))
+        added = (binary_array(ids.astype(ID_TYPE), bounds) for ids, bounds in encoded)
+        self._ids = pa.concat_arrays([self._ids, *added])
+        self._segments = pa.concat_arrays([self._segments, new])
+        return self._ids.take(entries)

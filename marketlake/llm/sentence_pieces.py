@@ -9,16 +9,16 @@ A document of one chunk has no inner boundary to settle, and is backtraced where
 """
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import bounds_of, list_array
 from marketlake.llm.batches import column, other_columns, settle, text_of, with_kernel_columns
 from marketlake.llm.piece_lattice import PieceLattice, Transfer
+from marketlake.llm.segments import ENCODE_SLICE_BYTES
 from marketlake.llm.vocabularies import default_path, share
 
 State = tuple[int, int]
@@ -27,7 +27,6 @@ Matrix = dict[State, dict[State, tuple[float, tuple]]]
 SharedLattice = Callable[[], PieceLattice]
 
 _MIN_CHUNK_CHARS = 64
-_IDS = "ids array<int>"
 
 
 def encode_pieces(
@@ -44,11 +43,7 @@ def encode_pieces(
     carried = F.struct(*other_columns(docs, [text, "ids"]))
     rows = docs.select(carried.alias("row"), text_of(docs, text).alias("text"))
     is_giant = F.octet_length("text") > chunk_chars
-
-    def encode_whole(texts: pa.Array) -> dict[str, object]:
-        return _backtrace(lattice, pa.array(map(lattice().normalize, texts.to_pylist()), pa.string()))
-
-    whole = with_kernel_columns(rows.where(~is_giant), encode_whole, [F.col("text")], _IDS)
+    whole = _backtrace(rows.where(~is_giant), F.col("text"), lattice, normalize=True)
     chunked = _encode_in_chunks(rows.where(is_giant), lattice, chunk_chars)
     return whole.select("row.*", "ids").union(chunked.select("row.*", "ids"))
 
@@ -133,8 +128,7 @@ def _encode_in_chunks(rows: DataFrame, lattice: SharedLattice, chunk_chars: int)
     skipped, borrowed = F.col("overhang")[0], F.col("overhang")[1]
     owned = F.substr(F.concat("core", F.left("after", borrowed)), skipped + 1)
     ids = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"])
-    placed = chunks.join(states, ["doc", "chunk"])
-    traced = with_kernel_columns(placed, partial(_backtrace, lattice), [owned], _IDS)
+    traced = _backtrace(chunks.join(states, ["doc", "chunk"]), owned, lattice, normalize=False)
     return traced.groupBy("doc").agg(F.first("row", ignorenulls=True).alias("row"), ids.alias("ids"))
 
 
@@ -161,6 +155,13 @@ def _chunks(rows: DataFrame, lattice: SharedLattice, chunk_chars: int) -> DataFr
     )
 
 
-def _backtrace(lattice: SharedLattice, normalized: pa.Array) -> dict[str, object]:
-    ids, bounds = lattice().encode(normalized)
-    return {"ids": list_array(ids.view(np.int32), bounds)}
+def _backtrace(rows: DataFrame, text: Column, lattice: SharedLattice, normalize: bool) -> DataFrame:
+    """Add the `ids` of the best path through `text`."""
+
+    def trace(texts: pa.Array) -> dict[str, object]:
+        if normalize:
+            texts = pa.array(map(lattice().normalize, texts.to_pylist()), pa.string())
+        ids, bounds = lattice().encode(texts)
+        return {"ids": list_array(ids.view(np.int32), bounds)}
+
+    return with_kernel_columns(rows, trace, [text], "ids array<int>", limit=ENCODE_SLICE_BYTES)
