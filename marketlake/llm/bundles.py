@@ -16,7 +16,7 @@ BUNDLE_SLICE_BYTES = 2**21
 
 def bundle_schema(*fields: str) -> str:
     """The columns of bundles whose records have these fields."""
-    return ", ".join(["bucket long", *(f"{name} binary" for name in ("owners", "runs", *fields))])
+    return ", ".join(["bucket int", *(f"{name} binary" for name in ("owners", "runs", *fields))])
 
 
 def bundle(buckets: np.ndarray, owners: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
@@ -29,7 +29,7 @@ def bundle(buckets: np.ndarray, owners: np.ndarray, **fields: np.ndarray) -> pa.
     runs_of_buckets = np.searchsorted(runs, bounds)
     return pa.record_batch(
         {
-            "bucket": buckets[bounds[:-1]].astype(np.int64),
+            "bucket": buckets[bounds[:-1]].astype(np.int32),
             "owners": binary_array(owners[runs[:-1]], runs_of_buckets),
             "runs": binary_array(np.diff(runs).astype(np.int32), runs_of_buckets),
             **{name: binary_array(values[order], bounds) for name, values in fields.items()},

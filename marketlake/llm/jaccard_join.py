@@ -35,6 +35,7 @@ from marketlake.llm.batches import (
     other_columns,
     settle,
     shuffle_partitions,
+    task_per_group,
     text_of,
     with_kernel_columns,
 )
@@ -191,9 +192,9 @@ def _private_tokens(texts: DataFrame, width: int) -> DataFrame:
         found = pa.table({"owner": owners, "count": counts, "least": least})
         return found.filter((counts > 0) & (owners != _MANY_OWNERS))
 
+    bundles = map_slices(texts.select("text"), send, bundle_schema("keys"), BUNDLE_SLICE_BYTES)
     return (
-        map_slices(texts.select("text"), send, bundle_schema("keys"), BUNDLE_SLICE_BYTES)
-        .groupBy("bucket")
+        task_per_group(bundles, "bucket", buckets)
         .applyInArrow(count, "owner long, count long, least int")
         .groupBy("owner")
         .agg(F.sum("count").alias("n_private"), F.min("least").alias("least_private"))

@@ -35,6 +35,7 @@ from marketlake.llm.batches import (
     map_slices,
     settle,
     shuffle_partitions,
+    task_per_group,
     text_of,
     with_kernel_columns,
 )
@@ -73,10 +74,10 @@ def remove_repeats(
     slack = min_words - block
 
     probes = map_slices(texts, partial(_probe, block, buckets), _BUNDLES, BUNDLE_SLICE_BYTES)
-    hits = settle(_chain(_matches(probes, np.uint32), slack + 1))
+    hits = settle(_chain(_matches(probes, buckets, np.uint32), slack + 1))
     extend = partial(_extend, min_words, slack, buckets)
     extensions = map_slices(texts.join(hits, "owner"), extend, _BUNDLES, BUNDLE_SLICE_BYTES)
-    repeats = settle(_chain(_matches(extensions, np.uint64), min_words))
+    repeats = settle(_chain(_matches(extensions, buckets, np.uint64), min_words))
 
     return with_kernel_columns(
         docs.join(repeats, owner == repeats["owner"], "left"),
@@ -136,7 +137,7 @@ def _send(
     return bundle(routes % buckets, owners, keys=keys, marks=marks)
 
 
-def _matches(bundles: DataFrame, key_type: type) -> DataFrame:
+def _matches(bundles: DataFrame, buckets: int, key_type: type) -> DataFrame:
     """The `places`, by `owner`, of the records whose key is indexed and occurs more than once."""
 
     def match(bucket: pa.Table) -> pa.Table:
@@ -151,7 +152,8 @@ def _matches(bundles: DataFrame, key_type: type) -> DataFrame:
         places = list_array((marks[found] >> 1).view(np.int32), bounds)
         return pa.table({"owner": owners[bounds[:-1]], "places": places})
 
-    return bundles.groupBy("bucket").applyInArrow(match, "owner long, places array<int>")
+    by_bucket = task_per_group(bundles, "bucket", buckets)
+    return by_bucket.applyInArrow(match, "owner long, places array<int>")
 
 
 def _chain(matches: DataFrame, length: int) -> DataFrame:
