@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, over the tables of a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,3 +105,8 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "longest_repeat", "covered_chars"),
     )
+
+
+def read_sql(name: str) -> str:
+    """The DuckDB statement that gives the result of the query of this name, where SQL can."""
+    return (files("marketlake.llm") / "sql" / f"{name}.sql").read_text()
