@@ -8,13 +8,15 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 from xxhash import xxh3_128_digest
 
+from marketlake.llm.arrays import binary_array, bounds_of, flat_bytes
 from marketlake.llm.segments import SegmentEncoder
 
 T = TypeVar("T")
 
+_SEGMENTS_PER_CALL = 256
 # The one tokenizer that this Python worker holds, so that its cache outlives a task.
 _loaded: dict[bytes, object] = {}
 
@@ -37,36 +39,69 @@ def load_tokenizer(content: bytes) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = segments.cast(pa.string()).to_pylist()
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A batch of one skips the offsets, and keeps to one thread beside the executor's other tasks.
+        ids = [
+            tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in texts.cast(pa.string()).to_pylist()
+        ]
         lists = pa.array(ids, pa.large_list(pa.uint32()))
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
-    return SegmentEncoder(_safe_cuts(tokenizer), encode)
+    if not _is_plain_byte_level(tokenizer):
+        return SegmentEncoder(np.zeros((256, 256), bool), encode)
+    cuts, sizes = _safe_cuts(tokenizer), _token_sizes(tokenizer)
 
+    def encode_joined(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs as much as a word, so segments go in together where they cannot merge."""
+        data, bounds = flat_bytes(segments)
+        apart = np.arange(len(bounds)) % _SEGMENTS_PER_CALL == 0
+        apart[1:-1] |= ~cuts[data[bounds[1:-1] - 1], data[bounds[1:-1]]]
+        apart[-1] = True
+        ids, _ = encode(binary_array(data, bounds[apart]))
+        return ids, np.searchsorted(bounds_of(sizes[ids]), bounds)
 
-def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
-    """The byte pairs at which the standard byte-level pattern always splits; none for others."""
-    cuts = np.zeros((256, 256), bool)
-    splitter = tokenizer.pre_tokenizer
+    return SegmentEncoder(cuts, encode_joined)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the standard byte-level pattern splits the text, and tokens spell just its bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
-    if (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-    ):
-        space_ends = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-        cuts[np.ix_(sorted(set(range(256)) - space_ends), list(b" \n"))] = True
-        cuts[np.ix_(range(ord("a"), ord("z") + 1), list(b".,"))] = True
-        for token in added:
-            spelled = list(token.content.encode())
-            cuts[spelled[:-1], spelled[1:]] = False
+    )
+
+
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """The byte pairs at which that pattern always splits: before space, and after a word."""
+    cuts = np.zeros((256, 256), bool)
+    space_ends = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+    cuts[np.ix_(sorted(set(range(256)) - space_ends), list(b" \n"))] = True
+    cuts[np.ix_(range(ord("a"), ord("z") + 1), list(b".,"))] = True
+    for token in tokenizer.get_added_tokens_decoder().values():
+        spelled = list(token.content.encode())
+        cuts[spelled[:-1], spelled[1:]] = False
     return cuts
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """The number of bytes that each id stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
 def _load_once(digest: bytes, load: Callable[[], object]) -> object:
     if digest not in _loaded:
         _loaded.clear()
