@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.llm.arrays import binary_array, bounds_of, ranges
-from marketlake.llm.batches import column, count_parts, map_slices, text_of
+from marketlake.llm.batches import column, count_parts, map_slices, task_per_group, text_of
+from marketlake.llm.segments import ENCODE_SLICE_BYTES
 from marketlake.llm.vocabularies import default_path, load_tokenizer, share
 
 
@@ -55,8 +56,10 @@ def pack_documents(
         return _cut(batch["doc_id"], ids, np.diff(bounds) + 1, capacity)
 
     cut = StructType.fromDDL("piece int, start long, length long, ids binary")
-    pieces = map_slices(texts, tokenize, StructType([texts.schema["doc_id"], *cut]), 2**21)
-    pool = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(count_parts(texts, pool_bytes)))
+    schema = StructType([texts.schema["doc_id"], *cut])
+    pieces = map_slices(texts, tokenize, schema, ENCODE_SLICE_BYTES)
+    pools = count_parts(texts, pool_bytes)
+    pool = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)).cast("int")
     placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
 
     def place(pooled: pa.Table) -> pa.Table:
@@ -67,7 +70,7 @@ def pack_documents(
         sequences += pooled["pool"][0].as_py() << 32
         return pa.table([*pooled.drop_columns("pool").columns, sequences, offsets], placed.names)
 
-    return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(place, placed)
+    return task_per_group(pieces.withColumn("pool", pool), "pool", pools).applyInArrow(place, placed)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
