@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlake.jobs import bronze, gold, maintenance, serving, silver, whole_lake
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings
@@ -48,6 +49,8 @@ _OPTIONS = {
     "--base-url": {"default": DEFAULT_SETTINGS.base_url, "help": "address named in envelopes"},
     "--endpoint": {"default": DEFAULT_SETTINGS.endpoint, "help": "endpoint named in envelopes"},
     "--database": {"default": serving.DEFAULT_DATABASE, "help": "catalog database of the lake"},
+    "--refresh": {"metavar": "DATABASE", "help": "also keep this catalog database current"},
+    "--further": {"help": "more quote fields to store, like 'max_supply double'"},
     "--table": {"default": "all", "choices": list(_REFRESHES), "help": "which one to rebuild"},
     "--name": {"default": "initial", "help": "the same name resumes, a new one starts over"},
     "--hours-per-step": {"type": int, "default": silver.HOURS_PER_STEP, "help": "hours per job"},
@@ -56,6 +59,7 @@ _OPTIONS = {
     "--interval": {"help": "like '5 minutes'; default: stop when what has arrived is done"},
     "--max-files": {"type": int, "help": "most Bronze files per batch"},
     "--output": {"help": "new folder for the whole result as Parquet; default: show some rows"},
+    "keys": {"nargs": "+", "help": "object keys from the receipts"},
     "statement": {"help": "SQL over silver, latest_snapshot, hourly_aggregates, daily_aggregates"},
     "query": {"choices": list(named_queries()), "metavar": "query", "help": "see `list`"},
 }
@@ -115,16 +119,35 @@ def _land(spark: SparkSession, args: Arguments) -> DataFrame:
     return bronze.land_responses(_responses(spark, args), args.bronze, _settings(args))
 
 
+@_command("envelopes", "keys", "--bronze", "--output")
+def _envelopes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fetch the stored envelopes that some receipts name."""
+    return bronze.stored_envelopes(spark, args.bronze, args.keys)
+
+
+@_command("lineage", "--bronze", "--output")
+def _lineage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Trace every landed quote to its receipt, response and poller."""
+    return bronze.quote_lineage(spark, args.bronze)
+
+
+@_command("load-missing", "--bronze", "--silver", "--further")
+def _load_missing(spark: SparkSession, args: Arguments) -> None:
+    """Load the Bronze hours that Silver has no partition for."""
+    silver.load_missing_hours(spark, args.bronze, args.silver, _further(args))
+
+
 @_command("load-hour", "--bronze", "--silver", "--date", "--hour")
 def _load_hour(spark: SparkSession, args: Arguments) -> None:
     """Load one Bronze hour into its Silver partition."""
     silver.load_hour(spark, args.bronze, args.silver, args.date, args.hour)
 
 
-@_command("hourly", "--lake", "--run-at")
+@_command("hourly", "--lake", "--run-at", "--refresh", "--further")
 def _hourly(spark: SparkSession, args: Arguments) -> None:
     """Load the previous hour into Silver and update Gold where it changed."""
-    print(whole_lake.run_hour(spark, args.lake, args.run_at or dt.datetime.now(dt.UTC)))
+    run_at = args.run_at or dt.datetime.now(dt.UTC)
+    print(whole_lake.run_hour(spark, args.lake, run_at, args.refresh, _further(args)))
 
 
 @_command("backfill", "--bronze", "--silver", "--hours-per-step", "--name")
@@ -133,11 +156,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     silver.backfill(spark, args.bronze, args.silver, args.hours_per_step, args.name)
 
 
-@_command("catch-up", "--runs", "--lake", "--since", "--output")
+@_command("catch-up", "--runs", "--lake", "--since", "--refresh", "--further", "--output")
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Reload the hours whose files landed after their last load, and update Gold for them."""
     runs = require_columns(spark.read.parquet(args.runs), TRIGGER_RUN.names)
-    return whole_lake.catch_up_lake(runs, args.lake, args.since)
+    return whole_lake.catch_up_lake(runs, args.lake, args.since, args.refresh, _further(args))
 
 
 @_command("refresh", "--silver", "--gold", "--table")
@@ -160,10 +183,11 @@ def _land_stream(spark: SparkSession, args: Arguments) -> None:
     layers.start_bronze_stream(responses, lake.bronze, run, _settings(args)).awaitTermination()
 
 
-@_command("stream", "--lake", "--interval", "--max-files")
+@_command("stream", "--lake", "--interval", "--max-files", "--refresh")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep Silver and Gold current as Bronze files land."""
-    await_streams(layers.start_lake_streams(spark, Lake(args.lake), args.interval, args.max_files))
+    options = args.interval, args.max_files, args.refresh
+    await_streams(layers.start_lake_streams(spark, Lake(args.lake), *options))
 
 
 @_command("close-hours", "--lake", "--interval", "--max-files")
@@ -228,7 +252,7 @@ def _check_silver(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("check-gold", "--silver", "--gold", "--output")
 def _check_gold(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show which hours of the hourly Gold table no longer agree with Silver."""
+    """Show which rows of the hourly Gold table no longer agree with Silver."""
     return gold.audit_hourly(spark, args.silver, args.gold)
 
 
@@ -239,6 +263,12 @@ def _deduplicate(spark: SparkSession, args: Arguments) -> None:
     maintenance.write_deduplicated(read_silver(spark, args.silver), args.target)
 
 
+@_command("refile", "--silver", "--target")
+def _refile(spark: SparkSession, args: Arguments) -> None:
+    """Write a checked Silver copy in which every quote lies in the hour of its own time."""
+    maintenance.refile_silver(spark, args.silver, args.target)
+
+
 @_command("compact", "--silver", "--target", "--file-bytes", "--output")
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a checked Silver copy with a few large files per day."""
@@ -262,5 +292,9 @@ def _responses(spark: SparkSession, args: Arguments) -> DataFrame:
     return require_columns(spark.read.parquet(args.responses), RESPONSE.names)
 
 
+def _further(args: Arguments) -> StructType:
+    return StructType.fromDDL(args.further) if args.further else StructType()
+
+
 def _settings(args: Arguments) -> EnvelopeSettings:
     return EnvelopeSettings(args.source, args.base_url, args.endpoint)

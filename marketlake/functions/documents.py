@@ -2,70 +2,77 @@
 
 Spark's JSON readers stop after the first value and accept whatever follows it. So the text is
 parsed inside a frame `[<text>, <end mark>]`: it is exactly one JSON value if the end mark comes
-back in second place.
+back in second place. Every plan draws a mark of its own, so that no text can hold it.
 """
 
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from marketlake.functions.columns import once
 from marketlake.schemas import TEXT, struct_of
 
-_END_MARK = "marketlake:end-of-document"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+# In valid JSON, an opening bracket or brace right after a quote always lies inside a string.
+_BRACKET_OPENING_A_STRING = r'"(?:[\[{]|\\u00[57][bB])'
 
 
 def with_object(df: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
     """Read column `text` with `schema` into column `name`; null unless it is one JSON object.
 
-    A part that does not fit its type becomes null on its own. `from_json` would give up on the
-    whole array around such a part, so the few texts that it rejects are read again as variants,
-    which are more forgiving and half as fast.
+    A field may be an array of flat objects. A part that does not fit its type becomes null on its
+    own. `from_json` would give up on the whole array around such a part, so the few texts that it
+    rejects are read again level by level. The parser is the same, and so are the other values.
     """
-    frame = struct_of(values=ArrayType(struct_of(schema, _end=TEXT)), rejected=TEXT)
-    end_mark = json.dumps({"_end": _END_MARK})
-    framed = F.concat(F.lit('{"values":['), F.col(text), F.lit(f",{end_mark}]}}"))
-    first, second = (F.get("_frame.values", place) for place in (0, 1))
-    accepted = F.col("_frame.rejected").isNull() & second["_end"].eqNullSafe(_END_MARK)
-
-    parsed = df.withColumn("_frame", once(F.from_json(framed, frame, _STRICT)))
-    retried = with_document(parsed, "_retried", F.when(~accepted, F.col(text)))
-    value = F.when(accepted, first.dropFields("_end")).otherwise(
-        json_value("_retried", schema.simpleString())
+    as_text = struct_of(**dict.fromkeys(schema.names, TEXT))
+    rejected = F.when(F.col("_typed").isNull(), F.col(text))
+    # Read as text, an array looks like a string that spells one. In this copy no string does.
+    masked = F.regexp_replace(rejected, _BRACKET_OPENING_A_STRING, '"_')
+    retried = F.array(_strict_object(rejected, as_text), F.from_json(masked, as_text))
+    texts, shapes = F.col("_retried")[0], F.col("_retried")[1]
+
+    def convert(field: StructField) -> Column:
+        value, shape, kind = texts[field.name], shapes[field.name], field.dataType
+        if not isinstance(kind, ArrayType):
+            return value.try_cast(kind).alias(field.name)
+        elements = F.zip_with(
+            F.from_json(value, ArrayType(TEXT)),
+            F.from_json(shape, ArrayType(TEXT)),
+            lambda own, form: F.when(form.startswith("{"), F.from_json(own, kind.elementType)),
+        )
+        return F.when(shape.startswith("["), elements).alias(field.name)
+
+    by_levels = F.when(texts.isNotNull(), F.struct(*map(convert, schema)))
+    return (
+        df.withColumn("_typed", once(_strict_object(F.col(text), schema)))
+        .withColumn("_retried", once(retried))
+        .withColumn(name, once(F.coalesce("_typed", by_levels)))
+        .drop("_typed", "_retried")
     )
-    return retried.withColumn(name, once(value)).drop("_frame", "_retried")
-
 
-def with_document(df: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Parse `text` as a variant into column `name`, for `is_json` and `json_value` to read.
-
-    Also tells the session that a key named twice takes its last value instead of being an error.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return df.withColumn(name, once(F.try_parse_json(framed)))
 
+def is_json(text: Column | str) -> Column:
+    """Whether a text is exactly one valid JSON value. Never null."""
+    framed, mark = _framed(text)
+    return F.get(F.from_json(framed, ArrayType(TEXT), _STRICT), 1).eqNullSafe(mark)
 
-def is_json(document: str) -> Column:
-    """Whether the text was exactly one valid JSON value. Never null."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
 
+def with_variant(df: DataFrame, name: str, text: str) -> DataFrame:
+    """Parse column `text` as a variant into column `name`; null unless it is one JSON value.
 
-def json_value(document: str, data_type: str, path: str = "") -> Column:
-    """The document, or its part at a path like `.data`, as `data_type`; null if it is not one."""
-    return F.when(is_json(document), F.try_variant_get(document, f"$[0]{path}", data_type))
-
-
-def json_length(document: str) -> Column:
-    """The number of elements, nulls included, or null if the document is no array."""
-    return F.array_size(json_value(document, "array<boolean>")).cast("long")
+    A key that is named twice is allowed only in a session that `session.tune` has prepared.
+    """
+    framed, mark = _framed(text)
+    is_whole = F.try_variant_get(name, "$[1]", "string") == mark
+    parsed = df.withColumn(name, once(F.try_parse_json(framed)))
+    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def json_type(value: Column) -> Column:
@@ -80,3 +87,22 @@ def json_type(value: Column) -> Column:
     }
     known = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
     return F.coalesce(F.try_element_at(known, kind), F.lit("number"))
+
+
+def _framed(text: Column | str) -> tuple[Column, str]:
+    mark = uuid.uuid4().hex
+    return F.concat(F.lit("["), text, F.lit(f',"{mark}"]')), mark
+
+
+def _strict_object(text: Column, schema: StructType) -> Column:
+    """The object in `text`; null unless that is all of it and every part fits `schema`."""
+    mark = uuid.uuid4().hex
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f",{json.dumps({'_end': mark})}]}}"))
+    frame = struct_of(values=ArrayType(struct_of(schema, _end=TEXT)), rejected=TEXT)
+
+    def unwrap(parsed: Column) -> Column:
+        first, second = (F.get(parsed["values"], place) for place in (0, 1))
+        accepted = parsed["rejected"].isNull() & (second["_end"] == mark)
+        return F.when(accepted, first.dropFields("_end"))
+
+    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), unwrap)[0]

@@ -1,6 +1,8 @@
-"""Jobs that fill and check Bronze."""
+"""Jobs that fill and check Bronze, and that trace its quotes back to their responses."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.bronze_checks import with_verdict
@@ -8,13 +10,20 @@ from marketlake.operators.envelopes import (
     DEFAULT_SETTINGS,
     EnvelopeSettings,
     build_envelopes,
-    ingest_receipts,
     pack_envelopes,
-    packing_list,
+    with_receipt,
+)
+from marketlake.operators.lineage import trace_quotes
+from marketlake.schemas import (
+    DAY_PARTITION,
+    ENVELOPE_ADDRESS,
+    HOUR_PARTITION,
+    RECEIPT,
+    STORED_RECEIPT,
 )
-from marketlake.schemas import DAY_PARTITION, HOUR_PARTITION
-from marketlake.sources.bronze import append_envelopes
-from marketlake.sources.scratch import materialize
+from marketlake.sources.bronze import PACKED_NAME, append_envelopes, read_packed, receipt_table
+from marketlake.sources.files import partition_values
+from marketlake.sources.scratch import materialize, materialize_measured
 from marketlake.sources.table import by_partition, store
 
 
@@ -23,18 +32,53 @@ def land_responses(
 ) -> DataFrame:
     """Add an envelope to Bronze for each successful JSON response, and return the receipts.
 
-    Bronze only grows: stored envelopes are never touched, and a response landed twice is there
-    twice. `streaming.layers.start_bronze_stream` lands each exactly once.
+    The receipts are also stored beside Bronze, after the envelopes, each with its envelope's file
+    and line. Bronze only grows: stored envelopes are never touched, and a response landed twice is
+    there twice, under two keys. `streaming.layers.start_bronze_stream` lands each exactly once.
     """
-    envelopes = build_envelopes(responses, settings)
-    append_envelopes(by_partition(envelopes, HOUR_PARTITION), bronze_root)
-    return ingest_receipts(responses, settings)
+    placed = (
+        by_partition(build_envelopes(responses, settings), HOUR_PARTITION)
+        .withColumn("task", F.spark_partition_id())
+        .withColumn("position", F.monotonically_increasing_id())
+    )
+    # The checkpoint fixes which task writes which envelopes, and in which order.
+    envelopes, seen = materialize_measured(placed, dates=F.collect_set("ingest_date"))
+    ordered = envelopes.sortWithinPartitions(*HOUR_PARTITION, "position")
+    landing = append_envelopes(ordered, bronze_root)
+
+    in_file = Window.partitionBy(*HOUR_PARTITION, "task").orderBy("position")
+    addressed = (
+        envelopes.drop("content")
+        .withColumn("file_name", F.format_string(PACKED_NAME, "task", F.lit(landing)))
+        .withColumn("line", F.row_number().over(in_file))
+    )
+    table = receipt_table(bronze_root)
+    taken = table.read(responses.sparkSession, [(date,) for date in seen["dates"]])
+    receipts = materialize(with_receipt(addressed, taken, settings).select(*STORED_RECEIPT.names))
+    table.append(receipts)
+    return receipts.select(*RECEIPT.names)
+
+
+def stored_envelopes(spark: SparkSession, bronze_root: str, keys: Sequence[str]) -> DataFrame:
+    """The `content` that is stored under each known `object_key`. Only those files are read."""
+    days = {partition_values(key)[-3:-2] for key in keys} - {()}
+    receipts = receipt_table(bronze_root).read(spark, list(days))
+    receipts = receipts.where(F.col("object_key").isin(list(keys)))
+    places = receipts.select(*HOUR_PARTITION, "file_name").distinct().collect()
+    found = receipts.join(read_packed(spark, bronze_root, places), ENVELOPE_ADDRESS.names)
+    return found.select("object_key", *ENVELOPE_ADDRESS.names, "content")
+
+
+def quote_lineage(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Every landed quote with the receipt, response and poller that brought it."""
+    return trace_quotes(receipt_table(bronze_root).read(spark), read_packed(spark, bronze_root))
 
 
 def restore_bronze(silver: DataFrame, bronze_root: str) -> DataFrame:
     """Write envelopes that flatten to exactly the rows of `silver`, and list each poll's coins."""
-    append_envelopes(pack_envelopes(silver), bronze_root)
-    return packing_list(silver)
+    packed = materialize(pack_envelopes(silver))
+    append_envelopes(packed, bronze_root)
+    return packed.drop("content")
 
 
 def quarantine_files(files: DataFrame, quarantine_root: str) -> DataFrame:

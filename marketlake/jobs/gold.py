@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import aggregates
 from marketlake.operators.gold_checks import compare_hourly
+from marketlake.operators.joins import lookup
 from marketlake.operators.snapshots import SNAPSHOT_INPUT, latest_snapshot, merge_snapshot
 from marketlake.schemas import HOUR_PARTITION, require_columns
 from marketlake.session import run_together
@@ -16,11 +17,12 @@ from marketlake.sources.gold import (
     daily_table,
     hourly_table,
     read_snapshot,
-    repair_snapshot,
+    snapshot_bucket,
+    write_buckets,
     write_snapshot,
 )
-from marketlake.sources.scratch import materialize
-from marketlake.sources.silver import read_silver, read_silver_partitions
+from marketlake.sources.scratch import materialize, materialize_measured
+from marketlake.sources.silver import read_silver, read_silver_partitions, silver_table
 from marketlake.sources.table import in_partitions
 
 _INTEGER = re.compile(r"\s*[+-]?\d+\s*", re.ASCII)
@@ -60,6 +62,17 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
     run_together(spark, refresh_figures, lambda: write_snapshot(latest_snapshot(silver), gold_root))
 
 
+def gold_hours(changed: Sequence[Partition]) -> list[Partition]:
+    """The partitions of the hourly table that some Silver partitions feed."""
+    numbered = ((date, hour) for date, hour in changed if date and _INTEGER.fullmatch(hour or ""))
+    return sorted({(date, int(hour)) for date, hour in numbered})
+
+
+def gold_days(changed: Sequence[Partition]) -> list[Partition]:
+    """The partitions of the daily table that some Silver partitions feed."""
+    return sorted({(date,) for date, _ in changed if date})
+
+
 def update_hourly(
     spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
 ) -> None:
@@ -67,7 +80,7 @@ def update_hourly(
 
     An hour is recomputed from every spelling of its folder, such as `07` and `7`.
     """
-    hours = {(date, int(hour)) for date, hour in changed if date and _INTEGER.fullmatch(hour or "")}
+    hours = gold_hours(changed)
     days = read_silver_partitions(spark, silver_root, [(date,) for date, _ in hours])
     numbered = days.withColumn("ingest_hour", F.col("ingest_hour").try_cast("int"))
     figures = aggregates.hourly_aggregates(numbered.where(in_partitions(HOUR_PARTITION, hours)))
@@ -78,7 +91,7 @@ def update_daily(
     spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
 ) -> None:
     """Rewrite only the Gold days with `changed` Silver partitions, each from all its hours."""
-    days = [(date,) for date, _ in changed if date]
+    days = gold_days(changed)
     figures = aggregates.daily_aggregates(read_silver_partitions(spark, silver_root, days))
     daily_table(gold_root).rewrite(figures, days)
 
@@ -86,38 +99,59 @@ def update_daily(
 def update_gold(
     spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
 ) -> None:
-    """Bring all three tables up to date after a load that only added rows to its partitions.
-
-    That holds for every load of a Bronze that only grows. A load that withdrew rows needs
-    `refresh_snapshot` as well, since the snapshot cannot tell what came before a withdrawn row.
-    """
-    loaded = read_silver_partitions(spark, silver_root, changed)
+    """Make all three tables equal to a full refresh, after a load that replaced some partitions."""
     run_together(
         spark,
         lambda: update_hourly(spark, silver_root, gold_root, changed),
         lambda: update_daily(spark, silver_root, gold_root, changed),
-        lambda: add_to_snapshot(loaded, gold_root),
+        lambda: update_snapshot(spark, silver_root, gold_root, changed),
     )
 
 
-def add_to_snapshot(incoming: DataFrame, gold_root: str) -> None:
-    """Merge new Silver rows into the stored snapshot without reading Silver's history.
+def update_snapshot(
+    spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
+) -> None:
+    """Merge the `changed` Silver partitions into the snapshot.
 
-    Merging the same rows again changes nothing, and a merge that stops leaves the old snapshot.
+    Other partitions are read only for the coins whose snapshot row the load has taken away.
     """
-    repair_snapshot(incoming.sparkSession, gold_root)
-    stored = read_snapshot(incoming.sparkSession, gold_root)
-    write_snapshot(latest_snapshot(stored.union(incoming.select(*stored.columns))), gold_root)
+    loaded = read_silver_partitions(spark, silver_root, changed)
+    replaced = in_partitions(HOUR_PARTITION, changed)
+    merged, buckets = _measure(merge_snapshot(read_snapshot(spark, gold_root), loaded, replaced))
+    if buckets["withdrawn"]:
+        is_withdrawn = F.col("merge_action") == "withdrawn"
+        coins = lookup(merged.where(is_withdrawn).select("id"))
+        history = silver_table(silver_root).read(spark).join(coins, "id", "left_semi")
+        restored = latest_snapshot(history).withColumn("merge_action", F.lit("updated"))
+        merged, after = _measure(merged.where(~is_withdrawn).unionByName(restored))
+        buckets["filled"] = after["filled"]
+    write_buckets(merged.drop("merge_action"), gold_root, buckets["changed"], buckets["filled"])
 
 
 def upsert_snapshot(incoming: DataFrame, gold_root: str) -> DataFrame:
-    """Like `add_to_snapshot`, but also return the new snapshot with each row's `merge_action`."""
-    merged = materialize(merge_snapshot(read_snapshot(incoming.sparkSession, gold_root), incoming))
-    write_snapshot(merged.drop("merge_action"), gold_root)
+    """Merge new Silver rows into the snapshot, and return it with each row's `merge_action`.
+
+    Silver's history is not read, and only the buckets with a changed coin are written. Merging the
+    same rows again changes nothing, and a merge that stops leaves the old snapshot.
+    """
+    stored = read_snapshot(incoming.sparkSession, gold_root)
+    merged, buckets = _measure(merge_snapshot(stored, incoming))
+    write_buckets(merged.drop("merge_action"), gold_root, buckets["changed"], buckets["filled"])
     return merged
 
 
 def audit_hourly(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """The hours of the stored hourly table that a refresh would change, and how."""
+    """The rows of the stored hourly table that a refresh would change, add or remove."""
     refreshed = aggregates.hourly_aggregates(read_silver(spark, silver_root))
     return compare_hourly(hourly_table(gold_root).read(spark), refreshed)
+
+
+def _measure(merged: DataFrame) -> tuple[DataFrame, dict]:
+    """Store a merged snapshot, and list its `filled`, `changed` and `withdrawn` buckets."""
+    action, bucket = F.col("merge_action"), snapshot_bucket()
+    return materialize_measured(
+        merged,
+        filled=F.collect_set(bucket),
+        changed=F.collect_set(F.when(action != "kept", bucket)),
+        withdrawn=F.collect_set(F.when(action == "withdrawn", bucket)),
+    )

@@ -1,4 +1,4 @@
-"""Jobs that keep Silver in shape: retention, compaction, deduplication and value checks."""
+"""Jobs that keep Silver in shape: retention, compaction, refiling, deduplication, value checks."""
 
 import datetime as dt
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import if_positive_finite
 from marketlake.jobs.gold import refresh_gold
 from marketlake.operators.deduplication import deduplicate_quotes
+from marketlake.operators.quote_time import refile_quotes
 from marketlake.operators.silver_checks import count_rule_failures, rule_breakers
 from marketlake.schemas import DAY_PARTITION, HOUR_PARTITION
 from marketlake.session import sql_settings
@@ -17,16 +18,16 @@ from marketlake.sources.silver import (
     expire_before,
     is_expired,
     partition_date,
-    read_silver,
     read_silver_partitions,
+    silver_table,
 )
 from marketlake.sources.table import by_partition, store
 
 FILE_BYTES = 256 * 2**20
 
 
-class CompactionError(RuntimeError):
-    """A compacted copy does not have the rows of its source."""
+class IncompleteCopyError(RuntimeError):
+    """A copy of Silver does not have the rows of its source."""
 
 
 def apply_retention(
@@ -36,7 +37,8 @@ def apply_retention(
 
     Days count back from the newest valid date with rows, not from the wall clock. Partitions
     without a valid date expire too. No Silver file is rewritten or deleted: see `expire_before`.
-    Returns the expired folders, which the storage may now discard.
+    Returns the expired folders, which the storage may now discard. Asking for more days than an
+    earlier call has left is an error.
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
@@ -60,7 +62,7 @@ def compact_silver(
     Files are sorted by coin, which compresses well and lets a search for a coin skip row groups.
     """
     refuse_overlap(spark, silver_root, target_root)
-    silver = read_silver(spark, silver_root)
+    silver = silver_table(silver_root).discover(spark, merge=True)
     expected = dict(silver.groupBy("ingest_date").count().collect())
     rows_per_file = sum(expected.values()) * file_bytes // max(stored_bytes(spark, silver_root), 1)
 
@@ -74,13 +76,38 @@ def compact_silver(
     summary = materialize(_summarise_days(spark.read.schema(silver.schema).parquet(target_root)))
     written = dict(summary.select("ingest_date", "row_count").collect())
     if differing := [day for day in expected | written if expected.get(day) != written.get(day)]:
-        raise CompactionError(f"row counts differ from the source on {differing}")
+        raise IncompleteCopyError(f"row counts differ from the source on {differing}")
     return summary
 
 
 def write_deduplicated(silver: DataFrame, target_root: str) -> DataFrame:
-    """Store a Silver copy with one row per coin, currency and poll time, and return it."""
-    return store(deduplicate_quotes(silver), target_root, HOUR_PARTITION)
+    """Store a Silver copy with one row per coin, currency and poll time, and return it.
+
+    A folder cannot tell an empty value from a null one, so the files hold date and hour as well.
+    """
+    distinct = deduplicate_quotes(silver)
+    spelled = distinct.withColumns({f"{name}_text": F.col(name) for name in HOUR_PARTITION})
+    stored = store(spelled, target_root, HOUR_PARTITION)
+    restored = stored.withColumns({name: F.col(f"{name}_text") for name in HOUR_PARTITION})
+    return restored.select(*distinct.columns)
+
+
+def refile_silver(spark: SparkSession, silver_root: str, target_root: str) -> DataFrame:
+    """Write a Silver copy in which every quote lies in the partition of its own time.
+
+    Rows without a time go to the table `<target_root>_quarantine`. Returns the rows of both, after
+    checking that they are as many as the source's. A rerun replaces both tables.
+    """
+    quarantine_root = f"{target_root.rstrip('/')}_quarantine"
+    for root in (target_root, quarantine_root):
+        refuse_overlap(spark, silver_root, root)
+    silver = silver_table(silver_root).discover(spark, merge=True)
+    refiled, is_timed = refile_quotes(silver), F.col("ingest_date").isNotNull()
+    copy = store(refiled.where(is_timed), target_root, HOUR_PARTITION)
+    both = copy.union(store(refiled.where(~is_timed).hint("rebalance"), quarantine_root))
+    if (written := both.count()) != (expected := silver.count()):
+        raise IncompleteCopyError(f"{written} rows were written, and the source has {expected}")
+    return both
 
 
 def check_values(silver: DataFrame, quarantine_root: str) -> DataFrame:

@@ -4,19 +4,23 @@ The four tables are called `silver`, `latest_snapshot`, `hourly_aggregates` and
 `daily_aggregates`, whether they are registered folders or views.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.jobs.gold import gold_days, gold_hours
 from marketlake.operators.aggregates import daily_aggregates, hourly_aggregates
 from marketlake.operators.snapshots import latest_snapshot
 from marketlake.session import run_together
 from marketlake.sources import catalog
+from marketlake.sources.files import Partition
 from marketlake.sources.gold import daily_table, hourly_table, snapshot_table
 from marketlake.sources.layout import Lake
 from marketlake.sources.silver import first_kept_date, is_expired, silver_table
 
 DEFAULT_DATABASE = "marketlake"
+_TABLES = ("silver", "latest_snapshot", "hourly_aggregates", "daily_aggregates")
 
 ROWS_PER_PARTITION = """
     SELECT 'silver' AS table_name, ingest_date, ingest_hour, count(*) AS row_count
@@ -58,24 +62,48 @@ DAILY_REPORT = """
     LEFT JOIN latest_snapshot AS latest ON latest.id = daily.id
 """
 
+# Gold has no partition for an empty date, so the few rows with one are taken from Silver.
 COIN_OVERVIEW = """
     SELECT id, symbol, current_price AS latest_price, silver_rows,
-           coalesce(days_quoted, 0) AS days_quoted,
-           coalesce(hours_quoted, 0) AS hours_quoted,
-           highest_price, lowest_price
+           coalesce(days, 0) + undated_days AS days_quoted,
+           coalesce(hours, 0) + undated_hours AS hours_quoted,
+           greatest(high, undated_high) AS highest_price,
+           least(low, undated_low) AS lowest_price
     FROM latest_snapshot
-    JOIN (SELECT id, count(*) AS silver_rows FROM silver GROUP BY id) USING (id)
+    JOIN (
+        SELECT id, count(*) AS silver_rows,
+               least(count_if(undated), 1) AS undated_days,
+               size(collect_set(try_cast(ingest_hour AS INT)) FILTER (WHERE undated))
+                   AS undated_hours,
+               max(current_price) FILTER (WHERE undated) AS undated_high,
+               min(current_price) FILTER (WHERE undated) AS undated_low
+        FROM (SELECT *, ingest_date = '' AND symbol IS NOT NULL AS undated FROM silver)
+        GROUP BY id
+    ) USING (id)
     LEFT JOIN (
-        SELECT id, count(DISTINCT ingest_date, ingest_hour) AS hours_quoted
+        SELECT id, count(DISTINCT ingest_date, ingest_hour) AS hours
         FROM hourly_aggregates GROUP BY id
     ) USING (id)
     LEFT JOIN (
-        SELECT id, count(DISTINCT ingest_date) AS days_quoted,
-               max(max_price) AS highest_price, min(min_price) AS lowest_price
+        SELECT id, count(DISTINCT ingest_date) AS days,
+               max(max_price) AS high, min(min_price) AS low
         FROM daily_aggregates GROUP BY id
     ) USING (id)
 """
 
+HOUR_AND_DAY = """
+    SELECT ingest_date, id, symbol,
+           coalesce(hour_count, 0) AS hour_count, hour_avg_price,
+           record_count AS day_count, avg_price AS day_avg_price, latest_price
+    FROM daily_aggregates
+    LEFT JOIN (
+        SELECT id, symbol, record_count AS hour_count, avg_price AS hour_avg_price
+        FROM hourly_aggregates WHERE ingest_date = :date AND ingest_hour = :hour
+    ) USING (id, symbol)
+    LEFT JOIN (SELECT id, current_price AS latest_price FROM latest_snapshot) USING (id)
+    WHERE ingest_date = :date
+"""
+
 DISTANCE_FROM_HIGH = """
     SELECT id, latest.symbol, latest.current_price AS latest_price,
            max(daily.max_price) AS highest_price,
@@ -88,30 +116,62 @@ DISTANCE_FROM_HIGH = """
 
 
 def register_lake(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> None:
-    """Register the four stored tables in `database`, or bring them up to date after writes."""
-    first_kept = first_kept_date(spark, lake.silver)
-    expired = (lambda values: is_expired(values[0], first_kept)) if first_kept else None
+    """Register the four stored tables in `database`, or bring them up to date after any writes."""
     register = partial(catalog.register_table, spark, database)
     catalog.create_database(spark, database, lake.path("warehouse"))
     run_together(
         spark,
-        lambda: register("silver", silver_table(lake.silver), hidden=expired),
-        lambda: register("latest_snapshot", snapshot_table(lake.gold)),
+        lambda: register_silver(spark, lake, database),
+        lambda: _register_snapshot(spark, lake, database),
         lambda: register("hourly_aggregates", hourly_table(lake.gold)),
         lambda: register("daily_aggregates", daily_table(lake.gold)),
     )
 
 
+def register_silver(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> None:
+    """Register Silver alone, with all its unexpired partitions and the columns of any of them."""
+    catalog.create_database(spark, database, lake.path("warehouse"))
+    table = silver_table(lake.silver)
+    catalog.register_table(spark, database, "silver", table, hidden=_expired(spark, lake))
+
+
+def refresh_catalog(
+    spark: SparkSession, lake: Lake, changed: Sequence[Partition], database: str = DEFAULT_DATABASE
+) -> None:
+    """Make SQL serve the `changed` Silver partitions and what they feed in Gold.
+
+    Its work does not grow with the history. A lake that is not registered yet is registered whole.
+    """
+    is_whole = all(spark.catalog.tableExists(catalog.qualified(database, t)) for t in _TABLES)
+    silver = silver_table(lake.silver)
+    if not (is_whole and catalog.is_registered(spark, database, "silver", silver)):
+        register_lake(spark, lake, database)
+        return
+    refresh = partial(catalog.refresh_partitions, spark, database)
+    is_hidden = _expired(spark, lake)
+    served = [values for values in changed if not (is_hidden and is_hidden(values))]
+    run_together(
+        spark,
+        lambda: refresh("silver", silver, served),
+        lambda: _register_snapshot(spark, lake, database),
+        lambda: refresh("hourly_aggregates", hourly_table(lake.gold), gold_hours(served)),
+        lambda: refresh("daily_aggregates", daily_table(lake.gold), gold_days(served)),
+    )
+
+
 def sql_over_quotes(silver: DataFrame, statement: str, parameters: dict | None = None) -> DataFrame:
-    """Run a statement over Silver rows and Gold views of them, without storing anything.
+    """Run a query over Silver rows and Gold views of them, without storing anything.
 
-    Spark computes only the parts of Gold that the statement uses.
+    Spark computes only the parts of Gold that the query uses.
     """
-    views = {
-        "silver": silver,
-        "latest_snapshot": latest_snapshot(silver),
-        "hourly_aggregates": hourly_aggregates(silver),
-        "daily_aggregates": daily_aggregates(silver),
-    }
-    with catalog.temporary_views(views):
-        return silver.sparkSession.sql(statement, parameters)
+    views = (silver, latest_snapshot(silver), hourly_aggregates(silver), daily_aggregates(silver))
+    return catalog.sql_over(dict(zip(_TABLES, views)), statement, parameters)
+
+
+def _register_snapshot(spark: SparkSession, lake: Lake, database: str) -> None:
+    catalog.register_version(spark, database, "latest_snapshot", snapshot_table(lake.gold))
+
+
+def _expired(spark: SparkSession, lake: Lake) -> Callable[[Partition], bool] | None:
+    first_kept = first_kept_date(spark, lake.silver)
+    return (lambda values: is_expired(values[0], first_kept)) if first_kept else None

@@ -5,18 +5,26 @@ A load replaces the partitions that it brings rows for and no others, so any loa
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from marketlake.functions.time import HOUR
 from marketlake.operators import schedule
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.schemas import HOUR_PARTITION, TEXT, struct_of
 from marketlake.sources.bronze import list_hours, read_bronze
-from marketlake.sources.files import Partition, has_files, join_path, partition_path
-from marketlake.sources.scratch import materialize
+from marketlake.sources.files import (
+    Partition,
+    has_files,
+    join_path,
+    list_partitions,
+    partition_path,
+)
+from marketlake.sources.scratch import materialize, materialize_measured
 from marketlake.sources.silver import silver_table
 from marketlake.sources.table import Table, in_partitions
 
@@ -27,7 +35,10 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HourlyLoad:
-    """The outcome of one firing of the hourly timer: `loaded`, or `skipped` with a reason."""
+    """The outcome of one firing of the hourly timer: `loaded` or `skipped`.
+
+    There is a reason if Silver did not change: `raw_partition_missing`, or `no_quotes`.
+    """
 
     ingest_date: str
     ingest_hour: str
@@ -35,9 +46,23 @@ class HourlyLoad:
     reason: str | None = None
 
 
-def load_files(files: DataFrame, silver_root: str) -> list[Partition]:
-    """Load Bronze files, which must be whole hours, and return the partitions replaced or added."""
-    return silver_table(silver_root).replace_partitions(flatten_quotes(files))
+def load_files(
+    files: DataFrame, silver_root: str, further: Sequence[StructField] = ()
+) -> list[Partition]:
+    """Load Bronze files, which must be whole hours, and return the partitions replaced or added.
+
+    These partitions also get the `further` fields of the provider's quotes.
+    """
+    return silver_table(silver_root).replace_partitions(flatten_quotes(files, further=further))
+
+
+def load_missing_hours(
+    spark: SparkSession, bronze_root: str, silver_root: str, further: Sequence[StructField] = ()
+) -> list[Partition]:
+    """Load the Bronze folders that Silver has no partition for. Its stored files stay untouched."""
+    loaded = set(list_partitions(spark, silver_root, HOUR_PARTITION))
+    missing = [hour for hour in list_hours(spark, bronze_root) if hour not in loaded]
+    return load_files(read_bronze(spark, bronze_root, missing), silver_root, further)
 
 
 def load_hour(
@@ -51,7 +76,11 @@ def load_hour(
 
 
 def load_previous_hour(
-    spark: SparkSession, bronze_root: str, silver_root: str, run_at: dt.datetime
+    spark: SparkSession,
+    bronze_root: str,
+    silver_root: str,
+    run_at: dt.datetime,
+    further: Sequence[StructField] = (),
 ) -> HourlyLoad:
     """What the hourly timer calls: load the UTC hour before `run_at`, if it has any file."""
     if run_at.tzinfo is None:
@@ -60,8 +89,8 @@ def load_previous_hour(
     folder = (f"{target:%Y-%m-%d}", f"{target:%H}")
     if not _hour_has_files(spark, bronze_root, folder):
         return HourlyLoad(*folder, "skipped", "raw_partition_missing")
-    load_files(read_bronze(spark, bronze_root, [folder]), silver_root)
-    return HourlyLoad(*folder, "loaded")
+    changed = load_files(read_bronze(spark, bronze_root, [folder]), silver_root, further)
+    return HourlyLoad(*folder, "loaded", None if changed else "no_quotes")
 
 
 def backfill(
@@ -96,20 +125,26 @@ def backfill(
 def run_schedule(runs: DataFrame, files: DataFrame, silver_root: str) -> list[Partition]:
     """Bring Silver to the state that the timer's `runs` leave, and return the partitions loaded.
 
-    A later run for an hour sees all that an earlier one saw and replaces its partition, so only
-    the last run per hour is carried out, and all hours load in one Spark job. An hour in which
-    that run finds no file is skipped.
+    Runs for different hours are independent, so the first runs of all hours load in one Spark job,
+    then all second runs, each replacing its partition, and so on. A run that finds no file is
+    skipped.
     """
-    seen = schedule.with_last_run(files, runs).where(schedule.landed_in_time())
-    return load_files(seen, silver_root)
+    numbered, measured = materialize_measured(schedule.with_attempt(runs), most=F.max("attempt"))
+    loaded = set()
+    for attempt in range(1, (measured["most"] or 0) + 1):
+        due = schedule.with_last_run(files, numbered.where(F.col("attempt") == attempt))
+        loaded.update(load_files(due.where(schedule.landed_in_time()), silver_root))
+    return sorted(loaded)
 
 
-def catch_up(runs: DataFrame, files: DataFrame, silver_root: str) -> DataFrame:
+def catch_up(
+    runs: DataFrame, files: DataFrame, silver_root: str, further: Sequence[StructField] = ()
+) -> DataFrame:
     """Reload the hours with files that no run saw, and report their rows before and after."""
     scheduled = schedule.with_last_run(files, runs)
     missed = materialize(schedule.missed_hours(scheduled))
     affected = in_partitions(HOUR_PARTITION, missed.select(*HOUR_PARTITION).collect())
-    load_files(files.where(affected), silver_root)
+    load_files(files.where(affected), silver_root, further)
     row_counts = schedule.rows_before_and_after(scheduled.where(affected))
     return materialize(missed.join(row_counts, list(HOUR_PARTITION)))
 

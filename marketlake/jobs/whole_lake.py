@@ -1,19 +1,23 @@
 """Jobs that span the layers of a lake."""
 
 import datetime as dt
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
-from marketlake.functions.time import hour_partition
 from marketlake.jobs.bronze import land_responses
-from marketlake.jobs.gold import refresh_gold, update_gold
-from marketlake.jobs.serving import DAILY_REPORT, DEFAULT_DATABASE, register_lake
+from marketlake.jobs.gold import update_gold
+from marketlake.jobs.serving import DAILY_REPORT, DEFAULT_DATABASE, refresh_catalog
 from marketlake.jobs.silver import HourlyLoad, catch_up, load_files, load_previous_hour
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings
+from marketlake.operators.schedule import with_first_sight
 from marketlake.schemas import HOUR_PARTITION
-from marketlake.sources.bronze import list_hours, read_bronze
+from marketlake.sources.bronze import as_lines, list_hours, publish_packed, read_bronze
 from marketlake.sources.catalog import run_sql
+from marketlake.sources.files import Partition, partition_path, staging_folder
 from marketlake.sources.layout import Lake
+from marketlake.sources.table import by_partition
 
 
 def run_lake(
@@ -27,36 +31,74 @@ def run_lake(
     The lake may be empty or hold earlier polls; only the hours of these responses are loaded.
     """
     spark, lake = responses.sparkSession, Lake(lake_root)
-    land_responses(responses, lake.bronze, settings)
-    hours = responses.select(*hour_partition("fetched_at").values()).distinct().collect()
-    load_files(read_bronze(spark, lake.bronze, hours), lake.silver)
-    refresh_gold(spark, lake.silver, lake.gold)
-    register_lake(spark, lake, database)
+    receipts = land_responses(responses, lake.bronze, settings)
+    hours = receipts.select(*HOUR_PARTITION).distinct().collect()
+    changed = load_files(read_bronze(spark, lake.bronze, hours), lake.silver)
+    _carry_forward(spark, lake, changed, database)
     return run_sql(spark, database, DAILY_REPORT)
 
 
-def run_hour(spark: SparkSession, lake_root: str, run_at: dt.datetime) -> HourlyLoad:
+def run_hour(
+    spark: SparkSession,
+    lake_root: str,
+    run_at: dt.datetime,
+    database: str | None = None,
+    further: Sequence[StructField] = (),
+) -> HourlyLoad:
     """The routine of a running lake: load the hour before `run_at` and carry it into Gold.
 
-    It reads one Bronze hour and one Silver day, however long the history. After a failure, run it
-    again with the same `run_at`.
+    With a `database`, the changed partitions are also refreshed in the catalog. It reads one Bronze
+    hour and one Silver day, however long the history, and a firing that gives no row changes
+    nothing. After a failure, run it again with the same `run_at`.
     """
     lake = Lake(lake_root)
-    load = load_previous_hour(spark, lake.bronze, lake.silver, run_at)
-    if load.status == "loaded":
-        update_gold(spark, lake.silver, lake.gold, [(load.ingest_date, load.ingest_hour)])
+    load = load_previous_hour(spark, lake.bronze, lake.silver, run_at, further)
+    if load.reason is None:
+        _carry_forward(spark, lake, [(load.ingest_date, load.ingest_hour)], database)
     return load
 
 
-def catch_up_lake(runs: DataFrame, lake_root: str, since: dt.date = dt.date.min) -> DataFrame:
+def replay_runs(
+    runs: DataFrame, archive: DataFrame, lake_root: str, database: str
+) -> Iterator[tuple[int, HourlyLoad]]:
+    """Carry out past runs of the timer in order, and yield each one's id and outcome.
+
+    Before a run, the files that it saw are restored to Bronze from a table of them, so while the
+    caller holds an outcome the lake is as that run left it.
+    """
+    spark, lake, folders = runs.sparkSession, Lake(lake_root), ["run_id", *HOUR_PARTITION]
+    with staging_folder(spark, lake.bronze) as staging:
+        lines = as_lines(with_first_sight(archive, runs), "run_id")
+        by_partition(lines, folders).write.partitionBy(*folders).text(staging, compression="none")
+        for run in runs.orderBy("run_at", "run_id").toArrow().to_pylist():
+            publish_packed(spark, partition_path(staging, folders, (run["run_id"],)), lake.bronze)
+            yield run["run_id"], run_hour(spark, lake_root, run["run_at"], database)
+
+
+def catch_up_lake(
+    runs: DataFrame,
+    lake_root: str,
+    since: dt.date = dt.date.min,
+    database: str | None = None,
+    further: Sequence[StructField] = (),
+) -> DataFrame:
     """Reload the hours that the timer's `runs` left short, carry them into Gold and report them.
 
-    Only the Bronze folders from the date `since` on are read.
+    Only the Bronze folders from the date `since` on are read. With a `database`, the changed
+    partitions are also refreshed in the catalog.
     """
     spark, lake = runs.sparkSession, Lake(lake_root)
     folders = list_hours(spark, lake.bronze)
     recent = [(date, hour) for date, hour in folders if date and hour and date >= since.isoformat()]
-    report = catch_up(runs, read_bronze(spark, lake.bronze, recent), lake.silver)
+    report = catch_up(runs, read_bronze(spark, lake.bronze, recent), lake.silver, further)
     if reloaded := report.select(*HOUR_PARTITION).collect():
-        update_gold(spark, lake.silver, lake.gold, reloaded)
+        _carry_forward(spark, lake, reloaded, database)
     return report
+
+
+def _carry_forward(
+    spark: SparkSession, lake: Lake, changed: Sequence[Partition], database: str | None
+) -> None:
+    update_gold(spark, lake.silver, lake.gold, changed)
+    if database:
+        refresh_catalog(spark, lake, changed, database)

@@ -20,8 +20,9 @@ _MEANS = {
 DAILY_INPUT = (*DAILY_KEY.names, *_MEANS.values())
 HOURLY_INPUT = (*HOURLY_KEY.names, *_MEANS.values())
 QUOTE_INPUT = ("id", "symbol", *_MEANS.values())
-# The totals that are amounts of money; the others are counts.
+# The totals that are amounts of money, and those that count the values behind the means.
 AMOUNT_TOTALS = (*(f"{name}_sum" for name in _MEANS.values()), "max_price", "min_price")
+VALUE_COUNTS = tuple(f"{name}_count" for name in _MEANS.values())
 
 
 def totals() -> list[Column]:

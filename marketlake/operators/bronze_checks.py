@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import once, requested_coins
-from marketlake.functions.documents import json_type, json_value, with_document
+from marketlake.functions.documents import json_type, with_variant
 from marketlake.functions.time import parse_instant
 from marketlake.operators.flatten import quoted_ids, with_envelope
 from marketlake.operators.joins import lookup
@@ -57,14 +57,14 @@ def discover_quote_fields(files: DataFrame) -> DataFrame:
 
     Each file lists its own distinct fields, so counting files needs no distinct aggregation.
     """
-    objects = F.array_compact(json_value("_content", "array<map<string,variant>>", ".data"))
+    objects = F.array_compact(F.try_variant_get("_content", "$.data", "array<map<string,variant>>"))
     sightings = F.flatten(F.transform(objects, _typed_fields))
     counted_per = F.create_map(
         F.lit("element"), "sightings", F.lit("file"), F.array_distinct("sightings")
     )
     type_and_name = F.split("sighting", ":", 2)
     counts = (
-        with_document(files, "_content", "content")
+        with_variant(files, "_content", "content")
         .select("landed_at", once(sightings).alias("sightings"))
         .select("landed_at", F.explode(counted_per).alias("unit", "sightings"))
         .select("landed_at", "unit", F.explode("sightings").alias("sighting"))
@@ -84,12 +84,14 @@ def discover_quote_fields(files: DataFrame) -> DataFrame:
 def repeated_files(files: DataFrame) -> DataFrame:
     """Each file with the same text as one that landed earlier, and so counts twice in Silver.
 
-    `original_key` is the first of the `copies` to land, the least key on ties. Blank files are no
-    copies of each other. Only digests are shuffled, never the text.
+    `original_key` is the first of the `copies` to land, the least key on ties, and `quote_count`
+    the number of Silver rows that the copy adds. Files without quotes add none and are not listed.
+    Only digests are shuffled, never the text.
     """
     digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    described = ["object_key", *HOUR_PARTITION, "landed_at"]
-    digests = materialize(files.where(~_is_blank()).select(*described, digest))
+    described = ["object_key", *HOUR_PARTITION, "landed_at", "quote_count"]
+    quoting = with_verdict(files).where(F.col("quote_count") > 0)
+    digests = materialize(quoting.select(*described, digest))
     first = F.min(F.struct("landed_at", "object_key"))
     originals = (
         digests.groupBy("digest")

@@ -3,12 +3,20 @@
 See `operators.series` for the terms.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.time import utc_date
-from marketlake.operators.aggregates import AMOUNT_TOTALS, figures, merged_totals, totals
+from marketlake.functions.columns import if_positive_finite, once
+from marketlake.functions.time import HOUR, floor_time, utc_date
+from marketlake.operators.aggregates import (
+    AMOUNT_TOTALS,
+    VALUE_COUNTS,
+    figures,
+    merged_totals,
+    totals,
+)
 from marketlake.operators.joins import lookup
+from marketlake.operators.quote_time import filed_time, stated_time
 from marketlake.operators.ranking import exact_median
 from marketlake.operators.series import MARKET_HOUR, hourly_closes
 from marketlake.sources.scratch import materialize
@@ -29,23 +37,41 @@ def implied_exchange_rates(silver: DataFrame, base: str = "usd") -> DataFrame:
 
 
 def converted_daily_figures(silver: DataFrame, base: str = "usd") -> DataFrame:
-    """The Gold figures per coin and UTC day, with all amounts in `base` at their hour's rate.
+    """The Gold figures per coin and UTC day, with all amounts in `base`.
 
-    The daily Gold table averages yen with dollars; this does not. Quotes from an hour for which
-    their currency has no rate are left out, and `converted_count` says how many were converted.
+    The daily Gold table averages yen with dollars; this does not. A quote is converted at the
+    latest rate that its currency had by its hour. Every quote is in `record_count`, also one
+    without a usable price, and one without a time is under a null date. `converted_count` says how
+    many were converted and `unconverted_count` how many had no rate, and so add nothing to the
+    amounts.
     """
-    hours = materialize(hourly_closes(silver, *totals()))
-    rates = _rates(hours, base).select(*MARKET_HOUR, "median")
-    in_base = F.col("vs_currency") == base
-    rate = F.when(in_base, 1.0).otherwise(F.col("median"))
-    converted = F.sum(F.when(in_base, 0).otherwise(F.col("record_count")))
+    hour = floor_time(F.coalesce(stated_time(), filed_time()), HOUR)
+    hours = materialize(
+        silver.withColumn("hour_start", once(hour)).groupBy(*MARKET_HOUR, "id").agg(*totals())
+    )
+    so_far = Window.partitionBy("vs_currency").orderBy("hour_start")
+    rates = (
+        hours.select(*MARKET_HOUR)
+        .distinct()
+        .join(_rates(hourly_closes(silver), base), MARKET_HOUR, "left")
+        .select(*MARKET_HOUR, F.last(if_positive_finite("median"), True).over(so_far).alias("rate"))
+    )
+    rate = F.when(F.col("vs_currency") == base, 1.0).otherwise(F.col("rate"))
+
+    def quotes(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("record_count")).otherwise(0))
+
     return (
         hours.join(lookup(rates), MARKET_HOUR, "left")
-        .where(rate > 0)
         .withColumns({name: F.col(name) / rate for name in AMOUNT_TOTALS})
+        .withColumns({name: F.nvl2(rate, name, F.lit(0)) for name in VALUE_COUNTS})
         .groupBy("id", utc_date("hour_start").alias("quote_date"))
-        .agg(converted.alias("converted_count"), *merged_totals())
-        .select("id", "quote_date", *figures(), "converted_count")
+        .agg(
+            quotes(F.col("rate").isNotNull()).alias("converted_count"),
+            quotes(rate.isNull()).alias("unconverted_count"),
+            *merged_totals(),
+        )
+        .select("id", "quote_date", *figures(), "converted_count", "unconverted_count")
     )
 
 

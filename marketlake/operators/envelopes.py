@@ -5,12 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.documents import is_json, json_length, json_value, with_document
+from marketlake.functions.columns import once
+from marketlake.functions.documents import is_json
 from marketlake.functions.time import hour_partition, iso_text
-from marketlake.operators.joins import lookup
 from marketlake.schemas import HOUR_PARTITION, POLL, QUOTE, SILVER, envelope_schema
 from marketlake.sources.layout import BRONZE_PREFIX
 
+# A quote takes over 320 bytes of JSON, and no Spark value can exceed 2 GiB.
+MAX_POLL_ROWS = 2**31 // 320
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 @dataclass(frozen=True)
 class EnvelopeSettings:
@@ -38,38 +42,39 @@ def folder_key(prefix: str) -> Column:
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Parse each body into `is_json`, `data` (a variant) and `item_count` (null if no array)."""
-    decoded = with_document(responses, "_body", "body").withColumns(
-        {
-            "is_json": is_json("_body"),
-            "data": json_value("_body", "variant"),
-            "item_count": json_length("_body"),
-        }
-    )
-    return decoded.drop("_body")
+    """Add whether each body `is_json`, and its `item_count`, which is null if it is no array."""
+    length = F.when(F.col("is_json"), F.json_array_length("body").cast("long"))
+    return responses.withColumn("is_json", once(is_json("body"))).withColumn("item_count", length)
 
 
 def build_envelopes(
     responses: DataFrame, settings: EnvelopeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The nine envelope fields and the folder of each successful response with a JSON body."""
-    described = _accepted(responses).withColumns(
-        {
-            "source": F.lit(settings.source),
-            "base_url": F.lit(settings.base_url),
-            "endpoint": F.lit(settings.endpoint),
-        }
+    """The successful responses with a JSON body, each with its folder and its envelope's `content`.
+
+    The body goes into the envelope as the provider spelled it.
+    """
+    *described, data = envelope_schema().names
+    header = F.to_json(F.struct(*described), _KEEP_NULLS)
+    content = F.concat(F.regexp_replace(header, r"\}\z", f',"{data}":'), "body", F.lit("}"))
+    provider = {name: F.lit(getattr(settings, name)) for name in ("source", "base_url", "endpoint")}
+    return (
+        decode_responses(responses.where(is_success()))
+        .where("is_json")
+        .withColumns({"ingest_ts_utc": iso_text("fetched_at"), **hour_partition("fetched_at")})
+        .withColumns(provider)
+        .withColumn("content", content)
+        .drop("body", "is_json", *provider)
     )
-    return described.select(*envelope_schema().names, *HOUR_PARTITION)
 
 
-def ingest_receipts(
-    responses: DataFrame, settings: EnvelopeSettings = DEFAULT_SETTINGS
+def with_receipt(
+    envelopes: DataFrame, taken: DataFrame, settings: EnvelopeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """One receipt for each response that `build_envelopes` accepts.
+    """Add the receipt's columns to the rows of `build_envelopes`.
 
-    `object_key` names the poll by its second and eight hex digits: six from a hash of its id, so
-    that a retry repeats them, and two that number the rare polls that share the rest.
+    `object_key` names the poll by its second and eight hex digits: six from a hash of its id, and
+    two that number the rare polls that share the rest, after those among the `taken` keys.
     """
     stem = F.format_string(
         "%smarkets_%s_%s",
@@ -77,92 +82,50 @@ def ingest_receipts(
         F.translate(F.substring("ingest_ts_utc", 1, 19), "T-:", "_"),
         F.substring(F.md5(F.col("response_id").cast("string")), 1, 6),
     )
-    namesake = F.row_number().over(Window.partitionBy("object_key").orderBy("response_id")) - 1
-    receipts = _accepted(responses).select(
-        "response_id",
-        F.lit("ok").alias("status"),
-        "ingest_ts_utc",
-        *HOUR_PARTITION,
-        stem.alias("object_key"),
-        F.array_size(F.split("requested_ids", ",")).alias("coins_requested"),
-        F.col("item_count").alias("items_returned"),
-    )
-    return receipts.withColumn("object_key", F.format_string("%s%02x.json", "object_key", namesake))
-
-
-def pack_envelopes(quotes: DataFrame, max_items: int = 10_000) -> DataFrame:
-    """One envelope per poll with its quotes by descending market cap: the inverse of flattening.
-
-    A provider's page has 250 quotes, but rows without a time all count as one poll. A poll with
-    more than `max_items` rows is therefore spread over several envelopes of about that size.
-    Shuffling by ranges of folder and poll both gathers each poll and leaves the result ready to be
-    written: a task holds few folders, and a large folder is spread over many tasks.
-    """
-    dealt = _with_part(quotes.select(*SILVER.names), max_items)
-    keys = [*HOUR_PARTITION, *dealt.drop(*HOUR_PARTITION, *QUOTE.names).columns]
-    data = _by_market_cap(F.struct(*QUOTE.names)).alias("data")
-    packed = dealt.repartitionByRange(*keys).groupBy(*keys).agg(data)
-    described = packed.withColumns(
+    receipts = envelopes.withColumns(
         {
-            "base_url": F.lit(None).cast("string"),
-            "requested_ids": F.lit(None).cast("string"),
-            "http_status": F.lit(None).cast("long"),
-            "item_count": F.size("data").cast("long"),
+            "status": F.lit("ok"),
+            "stem": stem,
+            "coins_requested": F.array_size(F.split("requested_ids", ",")),
+            "items_returned": F.col("item_count"),
         }
     )
-    return described.select(*envelope_schema().names, *HOUR_PARTITION)
-
-
-def packing_list(quotes: DataFrame) -> DataFrame:
-    """One row per poll with its `item_count` and its `ids` in envelope order.
-
-    Only distinct pairs of id and cap travel, each with a count, so what one task gathers is never
-    more than the text that it must return.
-    """
-    entries = quotes.groupBy(*POLL.names, "market_cap", "id").agg(F.count("*").alias("copies"))
-    repeated_id = F.concat(
-        "id", F.repeat(F.concat(F.lit(","), "id"), (F.col("copies") - 1).cast("int"))
-    )
-    return entries.groupBy(*POLL.names).agg(
-        F.sum("copies").alias("item_count"),
-        F.array_join(_by_market_cap(repeated_id), ",").alias("ids"),
-    )
-
-
-def _accepted(responses: DataFrame) -> DataFrame:
+    earlier = taken.select(F.regexp_replace("object_key", r"..\.json\z", "").alias("stem"))
+    namesake = F.row_number().over(Window.partitionBy("stem").orderBy("status", "response_id")) - 1
     return (
-        decode_responses(responses.where(is_success()))
-        .where("is_json")
-        .withColumns({"ingest_ts_utc": iso_text("fetched_at"), **hour_partition("fetched_at")})
+        receipts.unionByName(earlier, allowMissingColumns=True)
+        .withColumn("object_key", F.format_string("%s%02x.json", "stem", namesake))
+        .where(F.col("status").isNotNull())
+        .drop("stem")
     )
 
 
-def _with_part(rows: DataFrame, max_items: int) -> DataFrame:
-    """Deal the rows of each oversized poll by a `part` number, if there is any such poll."""
-    poll = F.struct(*POLL.names).alias("poll")
-    sizes = rows.groupBy(*POLL.names).agg(F.ceil(F.count("*") / max_items).alias("parts"))
-    oversized = lookup(sizes.where(F.col("parts") > 1).select(poll, "parts"))
-    if oversized.isEmpty():
-        return rows
-    # Dealing by position spreads identical rows too. Sorting first makes a task that runs again
-    # deal the same way.
-    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("parts"))
-    return (
-        rows.select("*", poll)
-        .join(oversized, "poll", "left")
-        .sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-        .select(*rows.columns, part.alias("part"))
-    )
-
+def pack_envelopes(quotes: DataFrame) -> DataFrame:
+    """One row per poll with its `item_count`, `ids` and `content`: the inverse of flattening.
 
-def _by_market_cap(item: Column) -> Column:
-    """Aggregate: all `item`s by market cap descending (NaN first, null last), then by id."""
-    cap = F.col("market_cap")
-    entry = F.struct(
-        cap.isNull().alias("missing"),
-        (~F.isnan(cap)).alias("ordinary"),
-        (-cap).alias("descending"),
-        "id",
-        item.alias("item"),
+    Quotes are in descending order of market cap, NaN first and null last, then by id. A poll that
+    cannot fit in one value fails the job, with an error that names it, before it is gathered.
+    Shuffling by ranges of folder and poll both gathers each poll and leaves the result ready to be
+    written: a task holds few folders, and a large folder is spread over many tasks.
+    """
+    keys = sorted(POLL.names, key=lambda name: name not in HOUR_PARTITION)
+    by_cap = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("market_cap"), "id")
+    whole_poll = by_cap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    complaint = F.concat(F.lit("too many quotes for one envelope: "), F.to_json(F.struct(*keys)))
+    place = F.when(F.count("*").over(whole_poll) > MAX_POLL_ROWS, F.raise_error(complaint))
+    entries = F.collect_list(F.struct("place", F.struct(*QUOTE.names).alias("quote")))
+    unknown = ("base_url", "requested_ids", "http_status")
+    return (
+        quotes.select(*SILVER.names)
+        .repartitionByRange(*keys)
+        .withColumn("place", place.otherwise(F.row_number().over(by_cap)))
+        .groupBy(*keys)
+        .agg(F.sort_array(entries)["quote"].alias("data"), F.count("*").alias("item_count"))
+        .withColumns(dict.fromkeys(unknown, F.lit(None).cast("string")))
+        .select(
+            *POLL.names,
+            "item_count",
+            F.array_join("data.id", ",").alias("ids"),
+            F.to_json(F.struct(*envelope_schema().names), _KEEP_NULLS).alias("content"),
+        )
     )
-    return F.sort_array(F.collect_list(entry))["item"]

@@ -4,19 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import NumericType, StructField
 
 from marketlake.functions.documents import with_object
-from marketlake.schemas import HOUR_PARTITION, POLL, QUOTE, TEXT, envelope_schema
+from marketlake.schemas import HOUR_PARTITION, POLL, QUOTE, envelope_schema
 
+# Decimal numbers, and the words for values without digits. Spark's parser quotes an overflow.
+_NUMBER = r'^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|"?-?Infinity"?)\s*$'
 
-def with_envelope(files: DataFrame, quote_fields: Sequence[str]) -> DataFrame:
+
+def with_envelope(
+    files: DataFrame, quote_fields: Sequence[str], further: Sequence[StructField] = ()
+) -> DataFrame:
     """Read each file's `content` with the envelope schema into column `envelope`.
 
     The envelope is null unless the text is exactly one JSON object. Its `data` is null unless
     that is an array, and elements that are no objects are null.
     """
-    return with_object(files, "envelope", "content", envelope_schema(quote_fields))
+    fields = [*(QUOTE[name] for name in quote_fields), *further]
+    return with_object(files, "envelope", "content", envelope_schema(fields))
 
 
 def quoted_ids() -> Column:
@@ -25,26 +31,33 @@ def quoted_ids() -> Column:
 
 
 def flatten_quotes(
-    files: DataFrame, quote_fields: Sequence[str] = tuple(QUOTE.names), keep: Sequence[str] = ()
+    files: DataFrame,
+    quote_fields: Sequence[str] = tuple(QUOTE.names),
+    keep: Sequence[str] = (),
+    further: Sequence[StructField] = (),
 ) -> DataFrame:
-    """One Silver row per quote with an id, followed by the file's columns named in `keep`.
+    """One Silver row per quote with an id, then its `further` fields and the file's `keep` columns.
 
     The date and hour are the folder's, whatever time the envelope states. Values that are missing
     or don't convert become null. Empty, cut-off and non-array files give no rows. Naming fewer
     `quote_fields` saves converting the others.
     """
     poll = [name if name in HOUR_PARTITION else f"envelope.{name}" for name in POLL.names]
+    fields = [*(QUOTE[name] for name in quote_fields), *further]
     return (
-        with_envelope(files, quote_fields)
+        with_envelope(files, quote_fields, further)
         .select(*poll, *keep, F.explode("envelope.data").alias("quote"))
         .where(F.col("quote.id").isNotNull())
-        .selectExpr(*POLL.names, *(_typed(QUOTE[name]) for name in quote_fields), *keep)
+        .selectExpr(*POLL.names, *map(typed_field, fields), *keep)
     )
 
 
-def _typed(field: StructField) -> str:
-    value = f"quote.{field.name}"
-    if field.dataType != TEXT:
+def typed_field(field: StructField) -> str:
+    """SQL for a field of the column `quote`, converted from how it was read to its own type."""
+    name, kind = "`{}`".format(field.name.replace("`", "``")), field.dataType.simpleString()
+    value = f"try_cast(quote.{name} AS {kind})"
+    if isinstance(field.dataType, NumericType):
         # Going through double lets a rank like 3.7 truncate instead of failing.
-        value = f"try_cast(try_cast({value} AS double) AS {field.dataType.simpleString()})"
-    return f"{value} AS {field.name}"
+        rounded = f"""try_cast(try_cast(btrim(quote.{name}, '"') AS double) AS {kind})"""
+        value = f"if(quote.{name} RLIKE r'{_NUMBER}', coalesce({value}, {rounded}), NULL)"
+    return f"{value} AS {name}"

@@ -10,7 +10,7 @@ from marketlake.schemas import FIGURES, HOUR_PARTITION, HOURLY_KEY
 
 
 def compare_hourly(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """For each hour that differs, how many rows are unchanged, changed, added and removed.
+    """Each row that differs: its key, its `fate` (changed, added or removed), old and new figures.
 
     Figures may differ by the relative `tolerance`, since a sum depends on the order of its terms.
     """
@@ -29,21 +29,23 @@ def compare_hourly(before: DataFrame, after: DataFrame, tolerance: float = 1e-9)
         .when(F.least(*map(agrees, FIGURES.names)), "unchanged")
         .otherwise("changed")
     )
-    fates = ("unchanged", "changed", "added", "removed")
+    figures = [
+        F.col(version)[name].alias(f"{prefix}_{name}")
+        for version, prefix in (("before", "old"), ("after", "new"))
+        for name in FIGURES.names
+    ]
     return (
         side(before, "before")
         .join(side(after, "after"), HOURLY_KEY.names, "full")
-        .withColumn("fate", fate)
-        .groupBy(*HOUR_PARTITION)
-        .agg(*(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in fates))
-        .where(F.greatest("changed_rows", "added_rows", "removed_rows") > 0)
+        .select(*HOURLY_KEY.names, fate.alias("fate"), *figures)
+        .where(F.col("fate") != "unchanged")
     )
 
 
 def preview_load(silver: DataFrame, files: DataFrame) -> DataFrame:
     """How loading Bronze `files` would change the hourly table, without writing anything.
 
-    A load replaces whole partitions, so `removed_rows` warns of a Bronze hour that has lost files.
+    A load replaces whole partitions, so removed rows warn of a Bronze hour that has lost files.
     """
     folders = lookup(flatten_quotes(files, ["id"]).select(*HOUR_PARTITION).distinct())
     incoming = flatten_quotes(files, QUOTE_INPUT)

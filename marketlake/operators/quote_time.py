@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import once
-from marketlake.functions.time import parse_instant, partition_start
+from marketlake.functions.time import hour_partition, parse_instant, partition_start
 from marketlake.schemas import HOUR_PARTITION
 
 
@@ -30,3 +30,21 @@ def timed(quotes: DataFrame) -> DataFrame:
     if set(HOUR_PARTITION) <= set(quotes.columns):
         time = F.coalesce(time, filed_time())
     return quotes.withColumn("quote_time", once(time)).where(F.col("quote_time").isNotNull())
+
+
+def refile_quotes(quotes: DataFrame) -> DataFrame:
+    """Give every row the partition of its own time; the former is `old_date` and `old_hour`.
+
+    `refile_action` is `kept` if both values keep their exact text, `moved` if not, and
+    `quarantined` for a row without a time, whose new values are null.
+    """
+    old = {"old_date": "ingest_date", "old_hour": "ingest_hour"}
+    is_same = F.array(*old).eqNullSafe(F.array(*old.values()))
+    action = F.when(F.isnull("quote_time"), "quarantined").when(is_same, "kept").otherwise("moved")
+    return (
+        quotes.withColumn("quote_time", once(F.coalesce(stated_time(), filed_time())))
+        .withColumns({name: F.nullif(source, F.lit("")) for name, source in old.items()})
+        .withColumns(hour_partition("quote_time"))
+        .withColumn("refile_action", action)
+        .drop("quote_time")
+    )

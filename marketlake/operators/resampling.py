@@ -29,6 +29,7 @@ from marketlake.operators.series import (
     hourly_closes,
     points,
 )
+from marketlake.sources.scratch import materialize
 
 
 def candles(silver: DataFrame, width: timedelta = HOUR, start: str = "hour_start") -> DataFrame:
@@ -111,7 +112,7 @@ def rolling_range(
     give each answer in constant time.
     """
     slice_width = width_dividing(span, slice_width)
-    series_points = points(silver, slice_width)
+    series_points = materialize(points(silver, slice_width))
 
     def event(kind: str, delay: timedelta) -> Column:
         return F.struct(

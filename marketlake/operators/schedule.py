@@ -6,7 +6,7 @@ that hour's Bronze folder by then.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import HOUR, MINUTE, hour_partition, micros, micros_between, shifted
@@ -25,6 +25,20 @@ def with_previous_hour(runs: DataFrame) -> DataFrame:
     return runs.withColumns(hour_partition(shifted("run_at", -HOUR)))
 
 
+def with_attempt(runs: DataFrame) -> DataFrame:
+    """Add each run's folder, its `attempt` at that folder from 1, and its `previous_run_at`."""
+    in_turn = Window.partitionBy(*_FOLDER).orderBy("run_at", "run_id")
+    numbers = {"attempt": F.row_number(), "previous_run_at": F.lag("run_at")}
+    return with_previous_hour(runs).withColumns({k: v.over(in_turn) for k, v in numbers.items()})
+
+
+def with_first_sight(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """The files that some run sees, each with the `run_id` of the first that does."""
+    is_new = F.coalesce(F.col("landed_at") > F.col("previous_run_at"), F.lit(True))
+    seen = files.join(lookup(with_attempt(runs)), _FOLDER).where(landed_in_time() & is_new)
+    return seen.select(*files.columns, "run_id")
+
+
 def plan_loads(runs: DataFrame, files: DataFrame, key_prefix: str = BRONZE_PREFIX) -> DataFrame:
     """Decide for each run whether its load starts, or is skipped as no file has landed yet."""
     first_landings = files.groupBy(*_FOLDER).agg(F.min("landed_at").alias("landed_at"))

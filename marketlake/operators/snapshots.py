@@ -23,16 +23,25 @@ def latest_snapshot(quotes: DataFrame) -> DataFrame:
     return top_per_group(rows, ["id"], _newest_first(rows), 1, "_rank").select(*quotes.columns)
 
 
-def merge_snapshot(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The snapshot after `incoming`, with a `merge_action` of inserted, updated or kept."""
+def merge_snapshot(
+    stored: DataFrame, incoming: DataFrame, replaced: Column | None = None
+) -> DataFrame:
+    """The snapshot after `incoming`, with a `merge_action` of inserted, updated or kept.
+
+    `replaced` marks the stored rows whose partitions `incoming` replaces. Such a row is `withdrawn`
+    if nothing as new comes in; its coin's newest row must then be looked up in the history.
+    """
     candidates = timed(
         stored.withColumn("_stored", F.lit(True)).unionByName(
             latest_snapshot(incoming.select(*stored.columns)).withColumn("_stored", F.lit(False))
         )
     )
     coin = Window.partitionBy("id").orderBy(*_newest_first(stored), F.desc("_stored"))
+    row = F.struct(*stored.columns)
+    is_confirmed = row.eqNullSafe(F.lead(row).over(coin))
+    is_gone = F.lit(False) if replaced is None else replaced & ~is_confirmed
     action = (
-        F.when(F.col("_stored"), "kept")
+        F.when(F.col("_stored"), F.when(is_gone, "withdrawn").otherwise("kept"))
         .when(F.lead("_stored").over(coin), "updated")
         .otherwise("inserted")
     )

@@ -53,7 +53,7 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the Gold hours that loading Bronze would change, and by how many rows."""
+    """A dry run: the hourly Gold rows that loading Bronze would change, add or remove."""
     quotes = read_table(spark, data_dir, "silver_quotes")
     return gold_checks.preview_load(quotes, read_table(spark, data_dir, "bronze_files"))
 

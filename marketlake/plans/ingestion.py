@@ -21,6 +21,13 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.land_responses(responses, empty_lake(spark).bronze)
 
 
+def quote_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses, and trace each stored quote to its receipt, response and poller."""
+    lake = empty_lake(spark)
+    bronze.land_responses(read_table(spark, data_dir, "api_responses"), lake.bronze)
+    return bronze.quote_lineage(spark, lake.bronze)
+
+
 def pack_quotes_into_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Bronze envelopes from flat quotes and list each poll's coins."""
     quotes = read_table(spark, data_dir, "silver_quotes")

@@ -26,6 +26,12 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_silver(spark, lake.silver, lake.path("silver_by_day"))
 
 
+def refile_silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a Silver copy in which late and misfiled quotes lie in the hour of their own time."""
+    lake = lake_with_silver(spark, data_dir)
+    return maintenance.refile_silver(spark, lake.silver, lake.path("silver_refiled"))
+
+
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Silver copy in which a repeated poll counts once."""
     quotes = read_table(spark, data_dir, "silver_quotes")

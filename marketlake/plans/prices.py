@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import resampling, risk, trends
+from marketlake.operators import backtests, resampling, risk, supply, trends
 from marketlake.sources.datasets import read_table
 
 
@@ -49,3 +49,13 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' deepest fall from an earlier peak."""
     return risk.max_drawdown(read_table(spark, data_dir, "silver_quotes"))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following each price's trend would have earned, beside buying and holding."""
+    return backtests.momentum_backtest(read_table(spark, data_dir, "silver_quotes"))
+
+
+def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which coins were issued, burned or restated in new units."""
+    return supply.supply_changes(read_table(spark, data_dir, "market_sweeps"))

@@ -1,13 +1,31 @@
 """Queries that answer SQL over Silver and the three Gold tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.jobs import serving
 from marketlake.jobs.gold import refresh_gold
-from marketlake.jobs.whole_lake import run_lake
+from marketlake.jobs.silver import load_missing_hours
+from marketlake.jobs.whole_lake import replay_runs, run_lake
 from marketlake.plans.workspace import empty_lake, lake_with_silver, new_database
-from marketlake.sources.catalog import run_sql
+from marketlake.schemas import BOOLEAN, DOUBLE, HOUR_PARTITION, LONG, SILVER, TEXT, struct_of
+from marketlake.sources.bronze import append_contents
+from marketlake.sources.catalog import refresh_partitions, run_sql
 from marketlake.sources.datasets import read_table
+from marketlake.sources.silver import silver_table
+from marketlake.sources.table import Table
+
+_CYCLE_REPORT = struct_of(
+    run_id=LONG,
+    ingest_date=TEXT,
+    id=TEXT,
+    symbol=TEXT,
+    hour_count=LONG,
+    hour_avg_price=DOUBLE,
+    day_count=LONG,
+    day_avg_price=DOUBLE,
+    latest_price=DOUBLE,
+)
 
 
 def responses_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +34,34 @@ def responses_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lake(responses, empty_lake(spark).root, new_database())
 
 
+def hourly_lake_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly routine for every firing, and report what SQL serves for its hour and day."""
+    lake, database = lake_with_silver(spark, data_dir), new_database()
+    refresh_gold(spark, lake.silver, lake.gold)
+    serving.register_lake(spark, lake, database)
+    runs, files = (read_table(spark, data_dir, name) for name in ("trigger_runs", "bronze_files"))
+    reports = Table(lake.path("reports"), _CYCLE_REPORT)
+    for run_id, load in replay_runs(runs, files, lake.root, database):
+        target = {"date": load.ingest_date, "hour": int(load.ingest_hour)}
+        served = run_sql(spark, database, serving.HOUR_AND_DAY, target)
+        reports.append(served.withColumn("run_id", F.lit(run_id).cast("long")))
+    return reports.read(spark)
+
+
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new hours with three further provider fields, and read old and new rows through SQL."""
+    lake, database = lake_with_silver(spark, data_dir), new_database()
+    serving.register_silver(spark, lake, database)
+    append_contents(read_table(spark, data_dir, "bronze_files"), lake.bronze)
+    further = struct_of(circulating_supply=DOUBLE, last_updated=TEXT, verified=BOOLEAN)
+    loaded = load_missing_hours(spark, lake.bronze, lake.silver, further)
+    refresh_partitions(spark, database, "silver", silver_table(lake.silver), loaded)
+    shown = ("ingest_ts_utc", *HOUR_PARTITION, "vs_currency", "id", "current_price", "market_cap")
+    # If no hour was new, no file has the further fields, and `to` fills them with nulls.
+    wanted = struct_of([SILVER[name] for name in shown], further)
+    return run_sql(spark, database, "SELECT * FROM silver").to(wanted)
+
+
 def adhoc_sql(
     spark: SparkSession,
     data_dir: str,

@@ -1,16 +1,11 @@
--- uses: responses
+-- uses: receipts
 SELECT response_id,
        'ok' AS status,
        replace(strftime(fetched, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') || '+00:00'
            AS ingest_ts_utc,
        ingest_date,
        ingest_hour,
-       printf('raw/ingest_date=%s/ingest_hour=%s/markets_%s%02x.json', ingest_date, ingest_hour,
-              stem, row_number() OVER (PARTITION BY stem ORDER BY response_id) - 1) AS object_key,
+       object_key,
        len(string_split(requested_ids, ','))::INT AS coins_requested,
        items AS items_returned
-FROM (
-    SELECT *, strftime(fetched, '%Y%m%d_%H%M%S_') || left(md5(response_id::TEXT), 6) AS stem
-    FROM responses
-    WHERE lands
-)
+FROM receipts

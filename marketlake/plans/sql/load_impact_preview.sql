@@ -16,18 +16,26 @@ WITH sides AS (
         FOR n IN range(1, 7)
     ]) AS agrees
     FROM (
-        SELECT ingest_date, ingest_hour,
+        SELECT id, symbol, ingest_date, ingest_hour,
                any_value(figures) FILTER (side = 'stored') AS before,
                any_value(figures) FILTER (side = 'expected') AS after
         FROM sides
         GROUP BY id, symbol, ingest_date, ingest_hour
     )
 )
-SELECT ingest_date, ingest_hour,
-       count(*) FILTER (agrees) AS unchanged_rows,
-       count(*) FILTER (NOT agrees AND before IS NOT NULL AND after IS NOT NULL) AS changed_rows,
-       count(*) FILTER (before IS NULL) AS added_rows,
-       count(*) FILTER (after IS NULL) AS removed_rows
+SELECT id, symbol, ingest_date, ingest_hour,
+       CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS fate,
+       before[1] AS old_avg_price,
+       before[2] AS old_max_price,
+       before[3] AS old_min_price,
+       before[4] AS old_avg_total_volume,
+       before[5] AS old_avg_market_cap,
+       before[6]::BIGINT AS old_record_count,
+       after[1] AS new_avg_price,
+       after[2] AS new_max_price,
+       after[3] AS new_min_price,
+       after[4] AS new_avg_total_volume,
+       after[5] AS new_avg_market_cap,
+       after[6]::BIGINT AS new_record_count
 FROM compared
-GROUP BY ingest_date, ingest_hour
-HAVING NOT bool_and(agrees)
+WHERE NOT agrees

@@ -1,8 +1,10 @@
+-- uses: envelopes
 SELECT object_key, ingest_date, ingest_hour,
-       make_timestamp(epoch_us(landed_at)) AS landed_at,
+       landed AS landed_at,
+       len(ids) AS quote_count,
        first_value(object_key) OVER (same_text ORDER BY landed_at, object_key) AS original_key,
        count(*) OVER same_text AS copies
-FROM bronze_files
-WHERE NOT regexp_full_match(content, '[ \t\r\n]*')
+FROM envelopes
+WHERE len(ids) > 0
 WINDOW same_text AS (PARTITION BY content)
 QUALIFY object_key <> original_key

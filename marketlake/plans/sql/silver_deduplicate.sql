@@ -1,5 +1,5 @@
 -- uses: quote_times, ranked_quotes
-SELECT * REPLACE (nullif(ingest_date, '') AS ingest_date, nullif(ingest_hour, '') AS ingest_hour)
+SELECT *
 FROM (
     SELECT * EXCLUDE (landed, quote_time, age), count(*) OVER same_quote AS copies
     FROM ranked_quotes

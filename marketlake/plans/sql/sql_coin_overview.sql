@@ -9,6 +9,6 @@ JOIN (
                FILTER (keyed AND regexp_full_match(ingest_hour, '[+-]?\d+')) AS hours_quoted,
            max(current_price) FILTER (keyed) AS highest_price,
            min(current_price) FILTER (keyed) AS lowest_price
-    FROM (SELECT *, symbol IS NOT NULL AND ingest_date <> '' AS keyed FROM silver_quotes)
+    FROM (SELECT *, symbol IS NOT NULL AND ingest_date IS NOT NULL AS keyed FROM silver_quotes)
     GROUP BY id
 ) AS history USING (id)

@@ -7,7 +7,7 @@ from marketlake.operators.bronze_checks import folder_inventory
 from marketlake.plans.workspace import empty_lake, lake_with_bronze
 from marketlake.schemas import HOURLY
 from marketlake.sources.bronze import read_bronze, stream_bronze
-from marketlake.sources.datasets import stream_table
+from marketlake.sources.datasets import read_table, stream_table
 from marketlake.sources.gold import daily_table, hourly_table, read_snapshot
 from marketlake.sources.silver import silver_table
 from marketlake.streaming import alerts, hourly_windows, layers, polls
@@ -42,17 +42,10 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze files and return the hourly figures that are published as hours close.
-
-    A table's rows are not stored in landing order, so they all arrive in one batch. Each file is
-    judged by its own `landed_at`, which gives the same result as if they had arrived one by one.
-    """
-    lake = empty_lake(spark)
-    files = stream_table(spark, data_dir, "bronze_files", max_files=None)
-    hours = hourly_windows.closed_hours(files, more_will_land=False)
+    """Stream Bronze files in landing order and return the figures published as hours close."""
+    lake, files = empty_lake(spark), read_table(spark, data_dir, "bronze_files")
     table = hourly_windows.closed_hours_table(lake.path("closed_hours"))
-    run = StreamRun(lake.checkpoint("closed_hours"))
-    hourly_windows.start_closed_hours_stream(hours, table.path, run).awaitTermination()
+    hourly_windows.replay_closed_hours(files, table.path, lake.checkpoint("closed_hours"))
     return table.read(spark).drop(*table.partition_by)
 
 

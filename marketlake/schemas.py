@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
@@ -48,6 +50,20 @@ BRONZE_FILE = struct_of(
     object_key=TEXT, ingest_date=TEXT, ingest_hour=TEXT, landed_at=INSTANT, content=TEXT
 )
 
+RECEIPT = struct_of(
+    response_id=LONG,
+    status=TEXT,
+    ingest_ts_utc=TEXT,
+    ingest_date=TEXT,
+    ingest_hour=TEXT,
+    object_key=TEXT,
+    coins_requested=INT,
+    items_returned=LONG,
+)
+# Where an envelope lies in Bronze. Lines count from 1.
+ENVELOPE_ADDRESS = struct_of(ingest_date=TEXT, ingest_hour=TEXT, file_name=TEXT, line=INT)
+STORED_RECEIPT = struct_of(RECEIPT, watchlist_id=LONG, fetched_at=INSTANT, file_name=TEXT, line=INT)
+
 POLL = struct_of(
     ingest_ts_utc=TEXT,
     ingest_date=TEXT,
@@ -103,15 +119,25 @@ LISTING = struct_of(
     market_cap=DOUBLE,
     total_volume=DOUBLE,
 )
+SWEEP = struct_of(
+    ingest_ts_utc=TEXT,
+    ingest_date=TEXT,
+    ingest_hour=TEXT,
+    vs_currency=TEXT,
+    id=TEXT,
+    current_price=DOUBLE,
+    market_cap=DOUBLE,
+)
 WATCHLIST = struct_of(watchlist_id=LONG, vs_currency=TEXT, requested_ids=TEXT)
 TRIGGER_RUN = struct_of(run_id=LONG, run_at=INSTANT)
 
 
-def envelope_schema(quote_fields: Iterable[str] = tuple(QUOTE.names)) -> StructType:
+def envelope_schema(quote_fields: Iterable[StructField] = QUOTE) -> StructType:
     """The schema for reading a Bronze envelope with the given fields of each quote.
 
-    Quote fields are read as text and converted afterwards, as providers quote some numbers.
+    All but booleans are read as text and converted afterwards, as providers quote some numbers.
     """
+    as_read = {field.name: BOOLEAN if field.dataType == BOOLEAN else TEXT for field in quote_fields}
     return struct_of(
         source=TEXT,
         base_url=TEXT,
@@ -121,7 +147,7 @@ def envelope_schema(quote_fields: Iterable[str] = tuple(QUOTE.names)) -> StructT
         requested_ids=TEXT,
         http_status=LONG,
         item_count=LONG,
-        data=ArrayType(struct_of(**dict.fromkeys(quote_fields, TEXT))),
+        data=ArrayType(struct_of(**as_read)),
     )
 
 

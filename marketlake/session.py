@@ -14,7 +14,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in the performance settings that the session leaves open. No result depends on them."""
+    """Fill in the settings that the session leaves open. Only entry points call this."""
     cores = spark.sparkContext.defaultParallelism
     defaults = {
         # A small shuffle can still feed hundreds of output folders, so keep it spread out.
@@ -25,6 +25,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.files.openCostInBytes": "512k",
         # Unlike the default encoding, this one has statistics that time filters can use.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # As in Spark's other JSON parser, a key that is named twice takes its last value.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         # Spark's 200 are too many for one machine and too few for a large cluster.
         "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(4 * cores, 200)),
         # List hour folders with a task per core, not with a task per folder.

@@ -1,71 +1,133 @@
-"""Bronze: one-line JSON envelopes in `ingest_date=D/ingest_hour=H` folders.
+"""Bronze: JSON envelopes in `ingest_date=D/ingest_hour=H` folders.
 
-A file may hold one envelope, as a poller writes it, or one per line, as Spark does. The readers
-return one row per envelope with its text, in the shape of `schemas.BRONZE_FILE`, and
-`operators.flatten` applies the envelope schema. Loads and checks thus share one parser. A file of
-zero bytes gives no row.
+A poller's file is one envelope, on any number of lines, and is read whole. A file whose name starts
+with `part-` was packed by Spark and has one envelope per line. The readers return one row per
+envelope with its text, in the shape of `schemas.BRONZE_FILE`, and `operators.flatten` applies the
+envelope schema. Loads and checks thus share one parser. A file of zero bytes gives no row.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.schemas import BRONZE_FILE, HOUR_PARTITION, TEXT, struct_of
-from marketlake.sources.files import Partition, list_partitions, refuse_stream_sink
-from marketlake.sources.table import by_partition, no_rows, read_folder
+from marketlake.schemas import (
+    BRONZE_FILE,
+    DAY_PARTITION,
+    ENVELOPE_ADDRESS,
+    HOUR_PARTITION,
+    STORED_RECEIPT,
+    TEXT,
+    struct_of,
+)
+from marketlake.sources import files
+from marketlake.sources.files import Partition
+from marketlake.sources.table import Table, by_partition, file_stream, no_rows, read_folder
 
-ENVELOPE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
+# A packed file is named after the task that wrote it and the landing that it belongs to.
+PACKED_NAME = "part-%05d-%s.json"
 
-_LINES = struct_of(value=TEXT, ingest_date=TEXT, ingest_hour=TEXT)
+_TEXTS = struct_of(value=TEXT, ingest_date=TEXT, ingest_hour=TEXT)
 
 
 def list_hours(spark: SparkSession, root: str) -> list[Partition]:
     """The date and hour of every Bronze folder, oldest first."""
-    return list_partitions(spark, root, HOUR_PARTITION)
+    return files.list_partitions(spark, root, HOUR_PARTITION)
+
+
+def receipt_table(bronze_root: str) -> Table:
+    """The receipts of all batch landings, in a folder beside Bronze."""
+    return Table(f"{bronze_root.rstrip('/')}_receipts", STORED_RECEIPT, DAY_PARTITION)
 
 
 def read_bronze(
     spark: SparkSession, root: str, hours: Sequence[Partition] | None = None
 ) -> DataFrame:
     """All of Bronze, or only the given `(date, hour)` folders. Missing folders give no rows."""
-    lines = read_folder(spark, root, "text", _LINES, HOUR_PARTITION, hours)
-    return no_rows(spark, BRONZE_FILE) if lines is None else _as_files(lines)
+    lines = read_folder(spark, root, "text", _TEXTS, HOUR_PARTITION, hours)
+    if lines is None:
+        return no_rows(spark, BRONZE_FILE)
+    whole = read_folder(spark, root, "text", _TEXTS, HOUR_PARTITION, hours, wholetext=True)
+    return _envelopes(lines, whole)
 
 
 def stream_bronze(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Bronze as a stream in landing order, with at most `max_files` files per batch."""
-    reader = spark.readStream.schema(_LINES)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _as_files(reader.text(root))
-
+    scans = (file_stream(spark, _TEXTS, max_files).text(root, whole) for whole in (False, True))
+    return _envelopes(*scans)
 
-def append_envelopes(envelopes: DataFrame, root: str) -> None:
-    """Add envelopes as JSON with their null fields kept. Stored files stay untouched.
 
-    Each task writes a file to every folder that it has rows for, so group them by folder first.
-    """
-    refuse_stream_sink(envelopes.sparkSession, root)
-    writer = envelopes.write.partitionBy(*HOUR_PARTITION).options(**ENVELOPE_OPTIONS)
-    writer.mode("append").json(root)
+def read_packed(
+    spark: SparkSession, root: str, places: Sequence[tuple[str, str, str]] | None = None
+) -> DataFrame:
+    """The `content` and address of all packed envelopes, or those in some `(date, hour, file)`s."""
+    hours = None if places is None else [place[:2] for place in places]
+    lines = read_folder(spark, root, "text", _TEXTS, HOUR_PARTITION, hours)
+    if lines is None:
+        return no_rows(spark, struct_of(ENVELOPE_ADDRESS, content=TEXT))
+    name = F.col("_metadata.file_name")
+    scanned = lines.where(_is_packed() if places is None else name.isin([p[2] for p in places]))
+    # A large file is read in blocks, and each block in order.
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    in_file = Window.partitionBy(*HOUR_PARTITION, "file_name").orderBy("position")
+    return (
+        scanned.select(*HOUR_PARTITION, name, "value", position.alias("position"))
+        .withColumn("line", F.row_number().over(in_file))
+        .select(*ENVELOPE_ADDRESS.names, F.col("value").alias("content"))
+    )
 
 
-def append_contents(files: DataFrame, root: str) -> None:
-    """Restore a table of Bronze files to folders, valid JSON or not, one line for each.
+def as_lines(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Each `content` on one line, with its folder, as the text writer takes it.
 
     Line breaks become tabs. JSON treats the two alike, inside strings and out, so no text
     changes its meaning or its validity.
     """
-    refuse_stream_sink(files.sparkSession, root)
-    lines = files.select(F.regexp_replace("content", r"[\r\n]", "\t"), *HOUR_PARTITION)
-    by_partition(lines, HOUR_PARTITION).write.partitionBy(*HOUR_PARTITION).mode("append").text(root)
+    line = F.replace(F.replace("content", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+    return envelopes.select(line.alias("value"), *HOUR_PARTITION, *keep)
+
 
+def append_envelopes(envelopes: DataFrame, root: str) -> str:
+    """Add the texts in `content` to their folders and return the landing's name.
+
+    Stored files stay untouched. Each task writes a file to every folder that it has rows for, so
+    group them by folder first.
+    """
+    spark = envelopes.sparkSession
+    files.refuse_stream_sink(spark, root)
+    with files.staging_folder(spark, root) as staging:
+        writer = as_lines(envelopes).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy(*HOUR_PARTITION).text(staging, compression="none")
+        return publish_packed(spark, staging, root)
 
-def _as_files(lines: DataFrame) -> DataFrame:
-    return lines.select(
+
+def append_contents(stored: DataFrame, root: str) -> None:
+    """Restore a table of Bronze files to folders, valid JSON or not."""
+    append_envelopes(by_partition(stored.select("content", *HOUR_PARTITION), HOUR_PARTITION), root)
+
+
+def publish_packed(spark: SparkSession, staging: str, root: str) -> str:
+    """Move hour folders written from `as_lines` into Bronze, and name that landing."""
+    landing = uuid.uuid4().hex
+    for path in files.list_paths(spark, staging, "*/*/part-*"):
+        folder, _, name = path.rpartition("/")
+        target = files.join_path(root, folder, PACKED_NAME % (int(name.split("-")[1]), landing))
+        files.move(spark, files.join_path(staging, path), target)
+    return landing
+
+
+def _is_packed() -> Column:
+    """Spark applies this to its list of files, so each file is opened by one scan only."""
+    return F.col("_metadata.file_name").startswith("part-")
+
+
+def _envelopes(lines: DataFrame, whole: DataFrame) -> DataFrame:
+    columns = [
         F.col("_metadata.file_path").alias("object_key"),
         *HOUR_PARTITION,
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),
-    )
+    ]
+    packed, single = lines.where(_is_packed()), whole.where(~_is_packed())
+    return packed.select(*columns).union(single.select(*columns))

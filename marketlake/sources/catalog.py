@@ -1,8 +1,8 @@
 """Lake folders as external tables of Spark's catalog."""
 
 import hashlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.sources import files
 from marketlake.sources.files import Partition
 from marketlake.sources.table import Table
+from marketlake.sources.versioned import VersionedTable
 
 _DEFINITION = "marketlake.definition"
+_VIEW = "view"
 
 
 def qualified(*parts: str) -> str:
@@ -38,23 +40,23 @@ def register_table(
     `hidden` leave the table, or never enter it.
     """
     identifier = qualified(database, name)
+    files.make_folder(spark, table.path)
     schema = table.discover_schema(spark)
     partition_by = _tracked_partition_columns(spark, table)
-    definition = f"({schema.toDDL()}) USING parquet {_location(spark, table.path)}"
+    location, definition = _location(spark, table.path), f"({schema.toDDL()}) USING parquet"
     if partition_by:
         definition += f" PARTITIONED BY ({', '.join(map(qualified, partition_by))})"
-    fingerprint = hashlib.sha256(definition.encode()).hexdigest()
-
-    if spark.catalog.tableExists(identifier):
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
-        if _DEFINITION not in properties:
-            raise ValueError(f"{database}.{name} exists and is not a table of a lake")
-        if properties[_DEFINITION] != fingerprint:
-            spark.sql(f"DROP TABLE {identifier}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier} {definition}"
-        f" TBLPROPERTIES ('{_DEFINITION}' = '{fingerprint}')"
-    )
+    fingerprint = _digest(location) + _digest(definition)
+
+    if _own_definition(spark, identifier) != fingerprint:
+        spark.sql(f"DROP TABLE IF EXISTS {identifier}")
+        properties = f"TBLPROPERTIES ('{_DEFINITION}' = '{fingerprint}')"
+        # Over a stream's files, Spark would discard the declared types and turn hour 07 into 7.
+        is_sink = files.is_stream_sink(spark, table.path)
+        first = _location(spark, files.join_path(table.path, "_empty")) if is_sink else location
+        spark.sql(f"CREATE TABLE {identifier} {definition} {first} {properties}")
+        if is_sink:
+            spark.sql(f"ALTER TABLE {identifier} SET {location}")
     if partition_by and hidden:
         folders = files.list_partitions(spark, table.path, partition_by)
         _set_partitions(spark, identifier, partition_by, set(filterfalse(hidden, folders)))
@@ -63,6 +65,46 @@ def register_table(
     spark.catalog.refreshTable(identifier)
 
 
+def is_registered(spark: SparkSession, database: str, name: str, table: Table) -> bool:
+    """Whether the catalog has this very folder under the name."""
+    definition = _own_definition(spark, qualified(database, name)) or ""
+    return definition.startswith(_digest(_location(spark, table.path)))
+
+
+def refresh_partitions(
+    spark: SparkSession, database: str, name: str, table: Table, written: Collection[Partition]
+) -> None:
+    """Make a registered table serve some newly written partitions, and any columns that they add.
+
+    No other partition is listed or opened.
+    """
+    identifier = qualified(database, name)
+    folders = {tuple(p): files.partition_path(table.path, table.partition_by, p) for p in written}
+    folders = {values: path for values, path in folders.items() if files.exists(spark, path)}
+    if folders and not files.is_stream_sink(spark, table.path):
+        served = spark.table(identifier).columns
+        found = spark.read.parquet(*folders.values(), mergeSchema=True).drop(*served)
+        if found.columns:
+            spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({found.schema.toDDL()})")
+        clauses = " ".join(_partition_clause(table.partition_by, values) for values in folders)
+        spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {clauses}")
+    spark.catalog.refreshTable(identifier)
+
+
+def register_version(spark: SparkSession, database: str, name: str, table: VersionedTable) -> None:
+    """Point a view at a versioned table's current folders, in one step."""
+    identifier = qualified(database, name)
+    if _own_definition(spark, identifier) not in (None, _VIEW):
+        spark.sql(f"DROP TABLE {identifier}")
+    rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
+    rows += " LIMIT 0"
+    if folders := [path.removeprefix(f"{table.path}/") for path in table.folders(spark)]:
+        pattern = files.join_path(files.full_path(spark, table.path), "{%s}" % ",".join(folders))
+        rows = f"* FROM {qualified('parquet', pattern)}"
+    properties = f"TBLPROPERTIES ('{_DEFINITION}' = '{_VIEW}')"
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier} {properties} AS SELECT {rows}")
+
+
 def run_sql(
     spark: SparkSession, database: str, statement: str, parameters: dict | None = None
 ) -> DataFrame:
@@ -75,26 +117,40 @@ def run_sql(
         spark.catalog.setCurrentDatabase(before)
 
 
-@contextmanager
-def temporary_views(views: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Name DataFrames for the SQL statements inside a block. Their results stay usable after it."""
-    with ExitStack() as stack:
-        for name, df in views.items():
-            df.createTempView(name)
-            stack.callback(df.sparkSession.catalog.dropTempView, name)
-        yield
+def sql_over(
+    tables: Mapping[str, DataFrame], query: str, parameters: dict | None = None
+) -> DataFrame:
+    """Run a query in which some names stand for DataFrames. The session's views are untouched."""
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    [spark] = {df.sparkSession for df in tables.values()}
+    return spark.sql(f"WITH {bindings} ({body}\n)", parameters, **tables)
+
+
+def _own_definition(spark: SparkSession, identifier: str) -> str | None:
+    """What a table or view of a lake was defined by; None if there is none of this name."""
+    if not spark.catalog.tableExists(identifier):
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
+    if _DEFINITION not in properties:
+        raise ValueError(f"{identifier} exists and is not a table of a lake")
+    return properties[_DEFINITION]
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def _partition_clause(columns: Sequence[str], values: Partition) -> str:
+    spelled = (files.NULL_PARTITION if value in (None, "") else str(value) for value in values)
+    pairs = (f"{qualified(column)} = {_literal(text)}" for column, text in zip(columns, spelled))
+    return f"PARTITION ({', '.join(pairs)})"
 
 
 def _set_partitions(
     spark: SparkSession, identifier: str, columns: Sequence[str], wanted: set[Partition]
 ) -> None:
-    def clause(values: Partition) -> str:
-        pairs = (
-            f"{qualified(column)} = {_literal(value or files.NULL_PARTITION)}"
-            for column, value in zip(columns, values)
-        )
-        return f"PARTITION ({', '.join(pairs)})"
-
+    clause = partial(_partition_clause, columns)
     shown = spark.sql(f"SHOW PARTITIONS {identifier}").collect()
     present = {files.partition_values(path) for (path,) in shown}
     if unwanted := present - wanted:

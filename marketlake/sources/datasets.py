@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake import schemas
 from marketlake.session import tune
 from marketlake.sources.files import join_path
+from marketlake.sources.table import file_stream
 
 TABLES = {
     "api_responses": schemas.RESPONSE,
     "bronze_files": schemas.BRONZE_FILE,
     "silver_quotes": schemas.SILVER,
     "market_listings": schemas.LISTING,
+    "market_sweeps": schemas.SWEEP,
     "watchlists": schemas.WATCHLIST,
     "trigger_runs": schemas.TRIGGER_RUN,
 }
@@ -22,11 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files: int | None = 10_000
+    spark: SparkSession, data_dir: str, name: str, max_files: int = 10_000
 ) -> DataFrame:
     """One of `TABLES` as a stream, with at most `max_files` of its files per batch."""
-    reader = tune(spark).readStream.schema(TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = file_stream(tune(spark), TABLES[name], max_files)
     # A file stream rejects the path of a single file, but takes a pattern that matches one.
     return reader.parquet(join_path(data_dir, f"{{{name}.parquet}}"))

@@ -1,7 +1,9 @@
 """Folder listings and partition paths, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -47,11 +49,16 @@ def has_files(spark: SparkSession, folder: str) -> bool:
     return any(entry.isFile() or has_files(spark, entry.getPath().toString()) for entry in entries)
 
 
+def list_paths(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The sorted paths under `root` that match a glob, relative to `root`."""
+    found = (entry.getPath().toString() for entry in _glob(spark, join_path(root, pattern)))
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
+
+
 def list_partitions(spark: SparkSession, root: str, columns: Sequence[str]) -> list[Partition]:
     """The values of the partition folders under `root`, as text. Data files are not listed."""
-    found = _glob(spark, join_path(root, *(f"{name}=*" for name in columns)))
-    paths = sorted(entry.getPath().toString() for entry in found)
-    return [partition_values("/".join(path.split("/")[-len(columns) :])) for path in paths]
+    pattern = "/".join(f"{name}=*" for name in columns)
+    return [partition_values(path) for path in list_paths(spark, root, pattern)]
 
 
 def partition_columns(spark: SparkSession, root: str) -> list[str]:
@@ -71,22 +78,48 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It must not exist yet."""
+    """Write a small file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder that this run has written to a path that is still free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written to `folder` the suffix of their format."""
-    file_system, _ = _locate(spark, folder)
-    for entry in _glob(spark, join_path(folder, f"part-*{old}")):
-        _, target = _locate(spark, entry.getPath().toString().removesuffix(old) + new)
-        if not file_system.rename(entry.getPath(), target):
-            raise OSError(f"cannot rename {entry.getPath().toString()}")
+    for name in list_paths(spark, folder, f"part-*{old}"):
+        move(spark, join_path(folder, name), join_path(folder, name.removesuffix(old) + new))
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new folder under `root` that readers do not see, and that is gone after the block."""
+    path = join_path(root, f"_staging-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:

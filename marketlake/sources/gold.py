@@ -1,10 +1,19 @@
-"""Gold: the latest snapshot and the hourly and daily figures, each a Parquet folder."""
+"""Gold: the hourly and daily figures as Parquet folders, and the snapshot as a versioned table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.schemas import DAILY, DAY_PARTITION, HOUR_PARTITION, HOURLY, SILVER
-from marketlake.sources.files import has_files, join_path
-from marketlake.sources.table import Table
+from marketlake.sources.files import join_path
+from marketlake.sources.scratch import materialize_measured
+from marketlake.sources.table import Table, by_partition
+from marketlake.sources.versioned import PART, VersionedTable
+
+# A rebuilt snapshot has one part. The first merge deals it into buckets, by a hash of the id.
+_WHOLE = "all"
+_BUCKETS = 16
 
 
 def hourly_table(gold_root: str) -> Table:
@@ -17,47 +26,37 @@ def daily_table(gold_root: str) -> Table:
     return Table(join_path(gold_root, "daily_aggregates"), DAILY, DAY_PARTITION)
 
 
-def snapshot_table(gold_root: str) -> Table:
-    """The newest row of every coin, as one file sorted by id."""
-    return Table(join_path(gold_root, "latest_snapshot"), SILVER)
+def snapshot_table(gold_root: str) -> VersionedTable:
+    """The newest row of every coin."""
+    return VersionedTable(join_path(gold_root, "latest_snapshot"), SILVER)
 
 
 def read_snapshot(spark: SparkSession, gold_root: str) -> DataFrame:
-    """The stored snapshot, or its finished draft if a writer stopped while publishing."""
-    interrupted = _was_interrupted(spark, gold_root)
-    return (_draft_table if interrupted else snapshot_table)(gold_root).read(spark)
+    """The current snapshot."""
+    return snapshot_table(gold_root).read(spark)
 
 
 def write_snapshot(snapshot: DataFrame, gold_root: str) -> None:
-    """Replace the snapshot in such a way that a stop at any point leaves a whole one.
-
-    All work happens while a draft is written, with the old snapshot in place. Publishing only
-    copies the draft. If `snapshot` derives from the old one, call `repair_snapshot` before
-    reading that.
-    """
-    spark = snapshot.sparkSession
-    repair_snapshot(spark, gold_root)
-    if has_files(spark, snapshot_table(gold_root).path):
-        draft = Table(_draft_table(gold_root).path, snapshot.schema)
-        draft.replace(snapshot)
-        snapshot = draft.read(spark)
-    _publish(snapshot, gold_root)
-
-
-def repair_snapshot(spark: SparkSession, gold_root: str) -> None:
-    """Finish publishing the draft if the last writer stopped halfway through that."""
-    if _was_interrupted(spark, gold_root):
-        _publish(_draft_table(gold_root).discover(spark), gold_root)
-
-
-def _publish(snapshot: DataFrame, gold_root: str) -> None:
-    snapshot_table(gold_root).replace(snapshot.repartition(1).sortWithinPartitions("id"))
-
-
-def _was_interrupted(spark: SparkSession, gold_root: str) -> bool:
-    published = snapshot_table(gold_root).is_complete(spark)
-    return not published and _draft_table(gold_root).is_complete(spark)
-
-
-def _draft_table(gold_root: str) -> Table:
-    return Table(join_path(gold_root, "_state", "snapshot_draft"), SILVER)
+    """Replace the snapshot with one file sorted by id. A stop at any point leaves the old one."""
+    table = snapshot_table(gold_root)
+    whole = snapshot.withColumn(PART, F.lit(_WHOLE))
+    rows, measured = materialize_measured(whole, parts=F.collect_set(PART))
+    old_parts = table.manifest(snapshot.sparkSession).slots
+    table.publish(rows.coalesce(1), measured["parts"], old_parts, order=["id"])
+
+
+def snapshot_bucket() -> Column:
+    """The bucket that a row's coin belongs to."""
+    return F.pmod(F.xxhash64("id"), F.lit(_BUCKETS)).cast("string")
+
+
+def write_buckets(
+    snapshot: DataFrame, gold_root: str, changed: Collection[str], filled: Collection[str]
+) -> None:
+    """Publish the `changed` buckets of a whole new snapshot with rows in the `filled` ones."""
+    table = snapshot_table(gold_root)
+    if changed and _WHOLE in table.manifest(snapshot.sparkSession).slots:
+        changed = [_WHOLE, *filled]
+    if changed:
+        rows = snapshot.withColumn(PART, snapshot_bucket()).where(F.col(PART).isin(list(changed)))
+        table.publish(by_partition(rows, [PART]), set(changed) & set(filled), changed, order=["id"])

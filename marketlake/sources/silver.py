@@ -12,30 +12,47 @@ from marketlake.sources.files import Partition, join_path, list_partitions, refu
 from marketlake.sources.table import Table
 
 
-def silver_table(root: str) -> Table:
+class SilverTable(Table):
+    """Silver, of which no reader returns an expired row."""
+
+    def read(self, spark: SparkSession, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        return _unexpired(super().read(spark, partitions), self.path)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return _unexpired(super().stream(spark), self.path)
+
+    def discover(self, spark: SparkSession, merge: bool = False) -> DataFrame:
+        return _unexpired(super().discover(spark, merge), self.path)
+
+
+def silver_table(root: str) -> SilverTable:
     """The Silver folder at `root`."""
-    return Table(root, SILVER, HOUR_PARTITION)
+    return SilverTable(root, SILVER, HOUR_PARTITION)
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    """All unexpired Silver rows, with the columns that the stored files really have."""
-    return _unexpired(silver_table(root).discover(spark), root)
+    """All Silver rows, with those of the standard columns that the stored files really have."""
+    rows = silver_table(root).discover(spark)
+    return rows.select(*(name for name in rows.columns if name in SILVER.names))
 
 
 def read_silver_partitions(
     spark: SparkSession, root: str, partitions: Sequence[Partition]
 ) -> DataFrame:
-    """The unexpired rows of some `(date,)` or `(date, hour)` folders. Others are not listed."""
-    return _unexpired(silver_table(root).read(spark, partitions), root)
+    """The rows of some `(date,)` or `(date, hour)` folders. Others are not listed."""
+    return silver_table(root).read(spark, partitions)
 
 
 def expire_before(spark: SparkSession, root: str, first_kept: dt.date) -> None:
     """Take all partitions without a valid date from `first_kept` on out of the table.
 
     This only records the date: readers and the catalog skip the expired folders from then on.
-    Deleting their files is left to the storage's lifecycle rules.
+    Deleting their files is left to the storage's lifecycle rules. As these may have run since,
+    a day that has expired cannot be brought back.
     """
     refuse_stream_sink(spark, root)
+    if (recorded := first_kept_date(spark, root)) and first_kept < recorded:
+        raise ValueError(f"cannot keep the days from {first_kept}: those before {recorded} expired")
     entry = "SELECT current_timestamp() AS recorded_at, :date AS first_kept"
     _retention_log(root).append(spark.sql(entry, {"date": first_kept}))
 

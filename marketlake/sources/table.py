@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from marketlake.session import sql_settings
@@ -36,6 +37,15 @@ def by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *columns) if columns else df
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType, max_files: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every new file, however old, and at most `max_files` per batch."""
+    # By default Spark silently skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "10000000d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def read_folder(
     spark: SparkSession,
     root: str,
@@ -43,9 +53,10 @@ def read_folder(
     schema: StructType,
     partition_by: Sequence[str],
     partitions: Sequence[Partition] | None,
+    **options: object,
 ) -> DataFrame | None:
     """Scan `root`, or list and scan only the given partitions. None if they have no files."""
-    reader = spark.read.format(file_format).schema(schema)
+    reader = spark.read.format(file_format).schema(schema).options(**options)
     if partitions is None:
         return reader.load(root) if files.has_files(spark, root) else None
     folders = {files.partition_path(root, partition_by, values) for values in partitions}
@@ -78,22 +89,22 @@ class Table:
         """The rows as a stream. Only for a table that grows by new files; it may still be empty."""
         # Each batch comes with the partition columns last, whatever the folder showed at the start.
         fields = sorted(self.schema, key=lambda field: field.name in self.partition_by)
-        rows = spark.readStream.schema(StructType(fields)).parquet(self.path)
+        rows = file_stream(spark, StructType(fields)).parquet(self.path)
         return rows.select(*self.schema.names)
 
-    def discover(self, spark: SparkSession) -> DataFrame:
-        """All rows with the columns of `discover_schema`."""
+    def discover(self, spark: SparkSession, merge: bool = False) -> DataFrame:
+        """All rows with the columns of one file, or if `merge` those of `discover_schema`."""
         as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
         with sql_settings(spark, as_text):
-            return self._as_found(spark)
+            return self._as_found(spark, merge)
 
     def discover_schema(self, spark: SparkSession) -> StructType:
-        """The columns that the folder really has, known columns first.
+        """The columns that any stored file has, known columns first. This reads every footer.
 
         Partition values keep their declared type, so that the hour `07` does not turn into 7.
         A missing folder is an error; one without data files has the declared columns.
         """
-        return self._as_found(spark).schema
+        return self._as_found(spark, merge=True).schema
 
     def is_complete(self, spark: SparkSession) -> bool:
         """Whether the last `replace` ran to its end."""
@@ -130,10 +141,10 @@ class Table:
                 empty = no_rows(spark, self.schema).drop(*self.partition_by)
                 empty.write.mode("overwrite").parquet(folder)
 
-    def _as_found(self, spark: SparkSession) -> DataFrame:
+    def _as_found(self, spark: SparkSession, merge: bool) -> DataFrame:
         if files.exists(spark, self.path) and not files.has_files(spark, self.path):
             return no_rows(spark, self.schema)
-        rows = spark.read.parquet(self.path)
+        rows = spark.read.parquet(self.path, mergeSchema=merge)
         found = rows.columns
         known = [
             F.col(field.name).try_cast(field.dataType).alias(field.name)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.time import HOUR, MINUTE, floor_time, shifted, utc_date
+from marketlake.functions.time import HOUR, MINUTE, floor_time, period_number, shifted, utc_date
 from marketlake.operators.series import SERIES, priced_quotes
-from marketlake.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, struct_of
+from marketlake.schemas import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, struct_of
 from marketlake.sources.table import Table
 from marketlake.streaming.runner import StreamRun, accumulate
 
@@ -20,12 +20,13 @@ _ALERT = struct_of(
     high_price=DOUBLE,
     quote_count=LONG,
     window_date=DATE,
+    window_hour=INT,
 )
 
 
 def alert_table(root: str) -> Table:
-    """One row per series and alerting window, partitioned by the date on which that starts."""
-    return Table(root, _ALERT, ("window_date",))
+    """One row per series and alerting window, partitioned by the hour in which that starts."""
+    return Table(root, _ALERT, ("window_date", "window_hour"))
 
 
 def start_alert_stream(
@@ -37,7 +38,7 @@ def start_alert_stream(
     it and is corrected by any later row, however late.
     """
     prices = priced_quotes(quotes).select(*SERIES, "quote_time", "current_price")
-    ranges_path = run.state_path("quarter_ranges")
+    ranges_path = run.state_path("ranges_by_hour")
     return run.start(
         prices.writeStream.foreachBatch(
             lambda batch, number: update_alerts(batch, number, table_root, ranges_path, max_ratio)
@@ -48,36 +49,48 @@ def start_alert_stream(
 def update_alerts(
     prices: DataFrame, batch_id: int, table_root: str, ranges_path: str, max_ratio: float
 ) -> None:
-    """Upsert the alerts of the days that a batch touches. Safe to repeat after a failure.
+    """Upsert the alerts of the hours that a batch touches. Safe to repeat after a failure.
 
     Rows are reduced to quarter hours first, so that only those are copied into four windows.
     """
-    alerts = (
-        accumulate(_quarter_ranges(prices), batch_id, ranges_path, "window_date")
+    ranges, manifest = accumulate(
+        _quarter_ranges(prices),
+        batch_id,
+        ranges_path,
+        lambda parts: _merged(parts, "quarter", "hour"),
+        F.col("hour").cast("string"),
+    )
+    quarters = (
+        ranges.read(prices.sparkSession, manifest.changed)
         .withColumn("window_start", F.explode(F.array(*_window_starts())))
-        .where(utc_date("window_start") == F.col("window_date"))
-        .groupBy(*SERIES, "window_start", "window_date")
-        .agg(
-            F.min("low_price").alias("low_price"),
-            F.max("high_price").alias("high_price"),
-            F.sum("quote_count").alias("quote_count"),
-        )
+        .where(period_number("window_start", HOUR) == F.col("hour"))
+    )
+    alerts = (
+        _merged(quarters, "window_start", "hour")
         .where(F.col("high_price") / F.col("low_price") > max_ratio)
+        .withColumn("window_date", utc_date("window_start"))
+        .withColumn("window_hour", F.pmod("hour", F.lit(24)).cast("int"))
     )
-    alert_table(table_root).replace_partitions(alerts)
+    alert_table(table_root).replace_partitions(alerts.drop("hour"))
 
 
 def _quarter_ranges(prices: DataFrame) -> DataFrame:
-    """Each series' range per quarter hour, under each date on which one of its windows starts."""
-    dates = F.array_distinct(F.array(*map(utc_date, _window_starts())))
-    return (
-        prices.groupBy(*SERIES, floor_time("quote_time", SLIDE).alias("quarter"))
-        .agg(
-            F.min("current_price").alias("low_price"),
-            F.max("current_price").alias("high_price"),
-            F.count("*").alias("quote_count"),
-        )
-        .withColumn("window_date", F.explode(dates))
+    """Each series' range per quarter hour, under each `hour` in which one of its windows starts."""
+    single = prices.select(
+        *SERIES,
+        floor_time("quote_time", SLIDE).alias("quarter"),
+        *(F.col("current_price").alias(name) for name in ("low_price", "high_price")),
+        F.lit(1).alias("quote_count"),
+    )
+    hours = F.array_distinct(F.array(*(period_number(start, HOUR) for start in _window_starts())))
+    return _merged(single, "quarter").withColumn("hour", F.explode(hours))
+
+
+def _merged(ranges: DataFrame, *keys: str) -> DataFrame:
+    return ranges.groupBy(*SERIES, *keys).agg(
+        F.min("low_price").alias("low_price"),
+        F.max("high_price").alias("high_price"),
+        F.sum("quote_count").alias("quote_count"),
     )
 
 

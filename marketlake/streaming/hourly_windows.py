@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.time import HOUR, MINUTE, floor_time, micros, shifted, utc_date
+from marketlake.functions.time import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    micros,
+    period_number,
+    shifted,
+    utc_date,
+)
 from marketlake.operators.aggregates import QUOTE_INPUT, figures, totals
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.operators.quote_time import timed
 from marketlake.schemas import DATE, FIGURES, INSTANT, TEXT, struct_of
 from marketlake.sources.files import refuse_batch_folder
 from marketlake.sources.table import Table
-from marketlake.streaming.runner import StreamRun
+from marketlake.streaming.runner import StreamRun, replay_in_order
 
 _CLOSED_HOUR = struct_of(
     struct_of(id=TEXT, symbol=TEXT, window_start=INSTANT), FIGURES, window_date=DATE
@@ -25,16 +33,12 @@ def closed_hours_table(root: str) -> Table:
     return Table(root, _CLOSED_HOUR, ("window_date",))
 
 
-def closed_hours(
-    files: DataFrame, grace: timedelta = 10 * MINUTE, more_will_land: bool = True
-) -> DataFrame:
+def closed_hours(files: DataFrame, grace: timedelta = 10 * MINUTE) -> DataFrame:
     """From a stream of Bronze files in landing order, each coin's figures per closed hour.
 
     A quote counts if its file landed less than `grace` after its hour ended. An hour closes, and
     its state is freed, once both the quote times and the landing times have passed that moment.
     Waiting for both keeps a poller whose clock runs ahead from closing hours for everyone else.
-    If the first batch holds all files there will ever be, turn `more_will_land` off: there is
-    then no landing left to wait for.
     """
     delay = f"{micros(grace)} microseconds"
     deadline = shifted(floor_time("quote_time", HOUR), HOUR + grace)
@@ -44,12 +48,10 @@ def closed_hours(
         .select("quote_time", *QUOTE_INPUT)
         .withWatermark("quote_time", delay)
     )
-    if more_will_land:
-        # Spark follows the slower of a union's watermarks. The landings themselves have no id.
-        landings = files.select(F.col("landed_at").alias("quote_time"))
-        events = events.unionByName(
-            landings.withWatermark("quote_time", delay), allowMissingColumns=True
-        )
+    # Spark follows the slower of a union's watermarks. The landings themselves have no id.
+    landings = files.select(F.col("landed_at").alias("quote_time"))
+    landings = landings.withWatermark("quote_time", delay)
+    events = events.unionByName(landings, allowMissingColumns=True)
     return (
         events.groupBy(F.window("quote_time", "1 hour"), "id", "symbol")
         .agg(*totals(), F.count("id").alias("quotes"))
@@ -63,3 +65,22 @@ def start_closed_hours_stream(hours: DataFrame, table_root: str, run: StreamRun)
     refuse_batch_folder(hours.sparkSession, table_root)
     writer = hours.withColumn("window_date", utc_date("window_start")).writeStream
     return run.start(writer.format("parquet").partitionBy("window_date"), table_root)
+
+
+def replay_closed_hours(
+    archive: DataFrame, table_root: str, checkpoint: str, step: timedelta = 12 * HOUR
+) -> None:
+    """Run the stream over a finished table of Bronze files, `step` of landing time per batch.
+
+    A last landing in the far future tells the stream that no file is left to wait for.
+    """
+    run = StreamRun(checkpoint)
+    numbered = archive.withColumn("step", period_number("landed_at", step))
+    never = F.lit("9999-01-01T00:00:00Z").cast("timestamp").alias("landed_at")
+    end = numbered.agg(F.nvl(F.max("step"), F.lit(0)).alias("step"), never)
+    replay_in_order(
+        numbered.unionByName(end, allowMissingColumns=True),
+        F.col("step"),
+        run.state_path("replay"),
+        lambda files: start_closed_hours_stream(closed_hours(files), table_root, run),
+    )

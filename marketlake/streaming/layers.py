@@ -4,22 +4,26 @@ The Bronze and Silver streams write through Spark's file sink, whose log makes e
 exactly once. Such a folder belongs to its stream: batch jobs can read it but refuse to write it.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.jobs.gold import add_to_snapshot
+from marketlake.jobs.gold import upsert_snapshot
+from marketlake.jobs.serving import refresh_catalog
 from marketlake.operators import aggregates
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings, build_envelopes
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.schemas import HOUR_PARTITION
 from marketlake.session import run_together
-from marketlake.sources.bronze import ENVELOPE_OPTIONS, stream_bronze
-from marketlake.sources.files import refuse_batch_folder
+from marketlake.sources.bronze import as_lines, stream_bronze
+from marketlake.sources.files import Partition, refuse_batch_folder
 from marketlake.sources.gold import daily_table, hourly_table
 from marketlake.sources.layout import Lake
 from marketlake.sources.silver import silver_table
-from marketlake.sources.table import by_partition, in_partitions
+from marketlake.sources.table import by_partition
 from marketlake.streaming.runner import StreamRun, accumulate
 
 
@@ -31,9 +35,8 @@ def start_bronze_stream(
 ) -> StreamingQuery:
     """Land a stream of responses in Bronze, each in the hour of its `fetched_at`, however late."""
     refuse_batch_folder(responses.sparkSession, bronze_root)
-    envelopes = by_partition(build_envelopes(responses, settings), HOUR_PARTITION)
-    writer = envelopes.writeStream.format("json").options(**ENVELOPE_OPTIONS)
-    return run.start(writer.partitionBy(*HOUR_PARTITION), bronze_root)
+    lines = by_partition(as_lines(build_envelopes(responses, settings)), HOUR_PARTITION)
+    return run.start(lines.writeStream.format("text").partitionBy(*HOUR_PARTITION), bronze_root)
 
 
 def start_silver_stream(files: DataFrame, silver_root: str, run: StreamRun) -> StreamingQuery:
@@ -46,52 +49,71 @@ def start_silver_stream(files: DataFrame, silver_root: str, run: StreamRun) -> S
 def start_snapshot_stream(quotes: DataFrame, gold_root: str, run: StreamRun) -> StreamingQuery:
     """Merge a stream of Silver rows, in any order, into the stored latest snapshot."""
     return run.start(
-        quotes.writeStream.foreachBatch(lambda batch, _: add_to_snapshot(batch, gold_root))
+        quotes.writeStream.foreachBatch(lambda batch, _: upsert_snapshot(batch, gold_root))
     )
 
 
-def start_gold_stream(quotes: DataFrame, gold_root: str, run: StreamRun) -> StreamingQuery:
-    """Keep all three Gold tables equal to a full refresh over the Silver rows streamed so far."""
-    totals_path = run.state_path("hour_totals")
-    return run.start(
-        quotes.writeStream.foreachBatch(
-            lambda batch, batch_id: add_to_gold(batch, batch_id, gold_root, totals_path)
-        )
-    )
+def start_gold_stream(
+    quotes: DataFrame,
+    gold_root: str,
+    run: StreamRun,
+    after_batch: Callable[[list[Partition]], None] | None = None,
+) -> StreamingQuery:
+    """Keep all three Gold tables equal to a full refresh over the Silver rows streamed so far.
+
+    `after_batch` is told the hours that each batch has touched.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = add_to_gold(batch, batch_id, gold_root, run.state_path("totals_by_hour"))
+        if after_batch:
+            after_batch(touched)
+
+    return run.start(quotes.writeStream.foreachBatch(handle))
 
 
-def add_to_gold(batch: DataFrame, batch_id: int, gold_root: str, totals_path: str) -> None:
-    """Rewrite the Gold hours and days that a batch touches. Safe to repeat after a failure."""
+def add_to_gold(
+    batch: DataFrame, batch_id: int, gold_root: str, totals_path: str
+) -> list[Partition]:
+    """Rewrite the Gold hours and days that a batch touches, and return the hours. Repeatable."""
+    spark = batch.sparkSession
+    # The hour comes last and holds no underscore. An unreadable one is empty.
+    part = F.concat(
+        "ingest_date", F.lit("_"), F.nvl(F.col("ingest_hour").cast("string"), F.lit(""))
+    )
+    partials = aggregates.hour_totals(batch)
+    totals, manifest = accumulate(
+        partials, batch_id, totals_path, aggregates.merge_hour_totals, part
+    )
+    touched = [tuple(name.rsplit("_", 1)) for name in manifest.changed]
+    dates = {date for date, _ in touched}
+    hours = totals.read(spark, manifest.changed)
+    days = totals.read(spark, [name for name in manifest.slots if name.rsplit("_", 1)[0] in dates])
     run_together(
-        batch.sparkSession,
-        lambda: _add_to_figures(batch, batch_id, gold_root, totals_path),
-        lambda: add_to_snapshot(batch, gold_root),
+        spark,
+        lambda: hourly_table(gold_root).replace_partitions(aggregates.hourly_from_totals(hours)),
+        lambda: daily_table(gold_root).replace_partitions(aggregates.daily_from_totals(days)),
+        lambda: upsert_snapshot(batch, gold_root),
     )
+    return touched
 
 
 def start_lake_streams(
-    spark: SparkSession, lake: Lake, interval: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    lake: Lake,
+    interval: str | None = None,
+    max_files: int | None = None,
+    database: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start the streams from a lake's Bronze to its Silver and from there to its Gold."""
+    """Start the streams from a lake's Bronze to its Silver and from there to its Gold.
+
+    With a `database`, every batch also refreshes what it changed in the catalog.
+    """
     files = stream_bronze(spark, lake.bronze, max_files)
     silver = start_silver_stream(files, lake.silver, StreamRun(lake.checkpoint("silver"), interval))
     if interval is None:
         silver.awaitTermination()
     quotes = silver_table(lake.silver).stream(spark)
-    gold = start_gold_stream(quotes, lake.gold, StreamRun(lake.checkpoint("gold"), interval))
-    return [silver, gold]
-
-
-def _add_to_figures(batch: DataFrame, batch_id: int, gold_root: str, totals_path: str) -> None:
-    days = accumulate(aggregates.hour_totals(batch), batch_id, totals_path, "ingest_date")
-
-    def update_hours() -> None:
-        own_totals = days.where(F.col("batch_id") == batch_id)
-        touched = own_totals.select(*HOUR_PARTITION).dropna().distinct().collect()
-        hours = aggregates.merge_hour_totals(days.where(in_partitions(HOUR_PARTITION, touched)))
-        hourly_table(gold_root).replace_partitions(aggregates.hourly_from_totals(hours))
-
-    def update_days() -> None:
-        daily_table(gold_root).replace_partitions(aggregates.daily_from_totals(days))
-
-    run_together(batch.sparkSession, update_hours, update_days)
+    run = StreamRun(lake.checkpoint("gold"), interval)
+    refresh = partial(refresh_catalog, spark, lake, database=database) if database else None
+    return [silver, start_gold_stream(quotes, lake.gold, run, refresh)]

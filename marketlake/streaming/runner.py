@@ -1,14 +1,16 @@
 """What the streams share: how they start and end, and how they keep totals that never expire."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlake.sources.files import join_path
-from marketlake.sources.table import Table
+from marketlake.sources.files import join_path, list_partitions, move
+from marketlake.sources.scratch import materialize_measured
+from marketlake.sources.table import by_partition, file_stream
+from marketlake.sources.versioned import PART, Manifest, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -43,14 +45,40 @@ def await_streams(streams: Sequence[StreamingQuery]) -> None:
             stream.stop()
 
 
-def accumulate(partials: DataFrame, batch_id: int, path: str, day: str) -> DataFrame:
-    """Store a batch's partial aggregates, and return all stored ones of the days that it touched.
+def accumulate(
+    partials: DataFrame,
+    batch_id: int,
+    path: str,
+    merge: Callable[[DataFrame], DataFrame],
+    part: Column,
+) -> tuple[VersionedTable, Manifest]:
+    """Merge a batch's partial aggregates into the stored ones, and return table and manifest.
 
-    This takes the place of aggregation state where rows may arrive any time later: old days cost
-    nothing until a late row touches them. Each batch has its own folder under each day, with its
-    number in column `batch_id`, so a repeated batch replaces its share instead of adding to it.
+    This takes the place of aggregation state where rows may arrive any time later. The state has
+    one folder per value of `part`, such as an hour, however many batches have added to it, and only
+    the parts that the batch touches are read and rewritten. The manifest names them as `changed`
+    and holds the batch's number, so a batch that is repeated after a failure is not added twice.
     """
-    numbered = partials.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    table = Table(path, numbered.schema, (day, "batch_id"))
-    touched = table.replace_partitions(numbered)
-    return table.read(partials.sparkSession, [(date,) for date, _ in touched])
+    spark, state = partials.sparkSession, VersionedTable(path, partials.schema)
+    if (manifest := state.manifest(spark)).batch_id == batch_id:
+        return state, manifest
+    partials, touched = materialize_measured(partials, parts=F.collect_set(part))
+    merged = merge(state.read(spark, touched["parts"]).unionByName(partials))
+    placed = by_partition(merged.withColumn(PART, part), [PART])
+    return state, state.publish(placed, touched["parts"], batch_id=batch_id)
+
+
+def replay_in_order(
+    rows: DataFrame, period: Column, folder: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Feed stored rows to a stream in one batch per number in `period`, in ascending order.
+
+    A table's rows lie in no order, so they are first sorted into an unused `folder`. `start` starts
+    the stream without an interval, or resumes it.
+    """
+    waiting, inbox = join_path(folder, "waiting"), join_path(folder, "inbox")
+    spark, numbered = rows.sparkSession, rows.withColumn("period", period)
+    by_partition(numbered, ["period"]).write.partitionBy("period").parquet(waiting)
+    for number in sorted(int(value) for (value,) in list_partitions(spark, waiting, ["period"])):
+        move(spark, *(join_path(root, f"period={number}") for root in (waiting, inbox)))
+        start(file_stream(spark, numbered.schema).parquet(inbox).drop("period")).awaitTermination()

@@ -1,7 +1,7 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from marketlake.session import local_session
 from marketlake.sources.layout import Lake
 from tests.support.odd_market import odd_tables
-from tests.support.rows import write_data_dir
+from tests.support.rows import values, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +51,14 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def lake(tmp_path: Path) -> Lake:
     """A lake in which nothing is written yet."""
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def worked(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Runs a named query on a few rows, and gives its sorted result to six decimal places."""
+
+    def run(query: Callable, *columns: str, **tables: list[dict]) -> list[tuple]:
+        rows = values(query(spark, write_data_dir(tmp_path, **tables)), *columns)
+        return [tuple(round(x, 6) if isinstance(x, float) else x for x in row) for row in rows]
+
+    return run

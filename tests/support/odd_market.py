@@ -41,6 +41,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for number, (ids, currency) in enumerate(requests)
         ],
         "trigger_runs": [{"run_id": n, "run_at": time} for n, time in enumerate(run_times)],
+        "market_sweeps": _sweeps(random),
     }
 
 
@@ -76,6 +77,17 @@ def _quotes(random: Random) -> list[dict]:
     return rows
 
 
+def _sweeps(random: Random) -> list[dict]:
+    """Quotes whose units and caps change from day to day."""
+    rows = _quotes(random)[::4]
+    for row in rows:
+        of_the_day = Random(f"{row['id']} {row['ingest_date']}")
+        for name in ("current_price", "market_cap"):
+            factor = of_the_day.choice([1, 1, 1.25, 8])
+            row[name] = row[name] and row[name] * factor
+    return rows
+
+
 def _figures(random: Random, price: float, surge: bool) -> dict:
     return {
         "market_cap": price * random.choice([1000, 1001]),
@@ -104,7 +116,7 @@ def _answer(random: Random) -> list:
     answer = []
     for coin in random.choices([*_COINS, "newcomer", None], k=random.randrange(1, 9)):
         element = item(coin, random.choice([1.5, 2, 4.25]), market_cap=10**14, total_volume=5)
-        fields = ["current_price", "market_cap", "market_cap_rank", "extra", "Extra", "a:b"]
+        fields = ["current_price", "market_cap", "market_cap_rank", "verified", "Verified", "a:b"]
         element[random.choice(fields)] = random.choice(odd_values)
         element["symbol"] = random.choice([*[element["symbol"]] * 6, None, 42])
         answer.append(random.choice([*[element] * 12, None, 5, "text", [element], {}]))

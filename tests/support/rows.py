@@ -59,6 +59,11 @@ def response(number: int, time: dt.datetime, data: object = (), **fields: object
     return {"response_id": number, **request, **answer, **fields}
 
 
+def watchlist(number: int, requested_ids: str | None, currency: str | None = "usd") -> dict:
+    """The settings of a poller."""
+    return {"watchlist_id": number, "vs_currency": currency, "requested_ids": requested_ids}
+
+
 def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
     """`rows` as an Arrow table. Fields left out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -4,11 +4,21 @@ import json
 import re
 from pathlib import Path
 
-from marketlake.jobs.bronze import land_responses, quarantine_files, restore_bronze
-from marketlake.operators.envelopes import EnvelopeSettings, ingest_receipts, pack_envelopes
+import pytest
+
+from marketlake.jobs.bronze import (
+    land_responses,
+    quarantine_files,
+    quote_lineage,
+    restore_bronze,
+    stored_envelopes,
+)
+from marketlake.operators import envelopes
+from marketlake.operators.envelopes import EnvelopeSettings
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.schemas import RESPONSE
-from marketlake.sources.bronze import append_envelopes, read_bronze
+from marketlake.session import sql_settings
+from marketlake.sources.bronze import read_bronze
 from marketlake.sources.datasets import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import (
@@ -25,7 +35,7 @@ from tests.support.rows import (
 )
 
 
-def stored_envelopes(root):
+def envelopes_on_disk(root):
     return [
         (str(Path(name).parent), json.loads(line))
         for name in sorted(data_files(root))
@@ -51,7 +61,7 @@ def test_a_response_becomes_a_one_line_envelope_with_nine_fields(spark, lake):
         "data": data,
     }
     folder = "ingest_date=2024-03-01/ingest_hour=07"
-    assert stored_envelopes(lake.bronze) == [(folder, expected)]
+    assert envelopes_on_disk(lake.bronze) == [(folder, expected)]
     [(key, coins, items)] = values(receipts, "object_key", "coins_requested", "items_returned")
     assert re.fullmatch(rf"landing/{folder}/markets_20240301_070500_[0-9a-f]{{8}}\.json", key)
     assert (coins, items) == (None, 2)
@@ -64,7 +74,7 @@ def test_only_successful_responses_with_valid_json_land(spark, lake):
     rows = (response(number, at(), **fields) for number, fields in enumerate(landing + others))
     receipts = land_responses(frame(spark, RESPONSE, rows), lake.bronze)
     assert values(receipts, "response_id", "items_returned") == [(0, None), (1, None), (2, 0)]
-    bodies = sorted(json.dumps(stored["data"]) for _, stored in stored_envelopes(lake.bronze))
+    bodies = sorted(json.dumps(stored["data"]) for _, stored in envelopes_on_disk(lake.bronze))
     assert bodies == ["[]", "null", '{"error": 1}']
 
 
@@ -74,16 +84,40 @@ def test_landing_leaves_stored_envelopes_untouched(spark, lake):
     before = data_files(lake.bronze)
     land_responses(responses, lake.bronze)
     assert before < data_files(lake.bronze)
-    assert len(stored_envelopes(lake.bronze)) == 2
+    assert len(envelopes_on_disk(lake.bronze)) == 2
 
 
-def test_keys_stay_distinct_when_many_polls_share_a_second(spark):
+def test_keys_stay_distinct_when_many_polls_share_a_second(spark, lake):
     responses = frame(spark, RESPONSE, (response(number, at()) for number in range(20_000)))
-    keys = values(ingest_receipts(responses), "object_key")
+    keys = values(land_responses(responses, lake.bronze), "object_key")
     assert len(set(keys)) == 20_000
     assert any(key.endswith("01.json") for key in keys)
 
 
+def test_a_body_is_stored_as_the_provider_spelled_it(spark, lake):
+    body = '[{"id": "\\u00e9", "id":"a", "price": 1.0, "cap": 1e400}]'
+    land_responses(frame(spark, RESPONSE, [response(1, at(), body=body)]), lake.bronze)
+    [name] = data_files(lake.bronze)
+    assert Path(lake.bronze, name).read_text().endswith(f',"data":{body}}}\n')
+
+
+def test_each_receipt_leads_to_its_own_envelope_also_after_later_landings(spark, lake):
+    rows = [response(n, at(n % 2 * 24, n % 7), [None, item(f"coin{n}", n)]) for n in range(300)]
+    first = land_responses(frame(spark, RESPONSE, rows), lake.bronze)
+    land_responses(frame(spark, RESPONSE, [rows[7], response(999, at(), {})]), lake.bronze)
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        traced = values(
+            quote_lineage(spark, lake.bronze), "response_id", "element_number", "id", "object_key"
+        )
+    expected = [(n, 2, f"coin{n}") for n in sorted([*range(300), 7])] + [(999, 0, None)]
+    assert [row[:3] for row in traced] == expected
+    assert len({row[3] for row in traced}) == len(expected)
+
+    key = dict(values(first, "response_id", "object_key"))[123]
+    [content] = values(stored_envelopes(spark, lake.bronze, [key, "unknown"]), "content")
+    assert json.loads(content)["data"] == [None, item("coin123", 123)]
+
+
 def test_restored_envelopes_flatten_to_the_same_rows(spark, lake, odd_dir):
     # A folder cannot tell an empty partition value from a null one.
     quotes = read_table(spark, odd_dir, "silver_quotes")
@@ -96,18 +130,19 @@ def test_restored_quotes_are_ordered_by_cap_and_keep_null_fields(spark, lake):
     caps = {"nan": float("nan"), "big": 9.0, "tie-a": 1.0, "tie-b": 1.0, "minus": -1.0, "no": None}
     rows = (quote(coin, at(), market_cap=cap) for coin, cap in sorted(caps.items()))
     listed = restore_bronze(silver_frame(spark, *rows), lake.bronze)
-    [(_, stored)] = stored_envelopes(lake.bronze)
+    [(_, stored)] = envelopes_on_disk(lake.bronze)
     assert [element["id"] for element in stored["data"]] == list(caps)
     assert {len(element) for element in stored["data"]} == {13}
     assert values(listed, "item_count", "ids") == [(6, ",".join(caps))]
 
 
-def test_an_oversized_poll_is_spread_over_envelopes_without_losing_rows(spark, lake):
-    untimed = [quote("alpha", at(), ingest_ts_utc=None)] * 400
-    quotes = silver_frame(spark, *untimed, quote("beta", at()))
-    append_envelopes(pack_envelopes(quotes, max_items=50), lake.bronze)
-    assert max(stored["item_count"] for _, stored in stored_envelopes(lake.bronze)) < 100
-    assert_same_rows(flatten_quotes(read_bronze(spark, lake.bronze)), quotes)
+def test_a_large_poll_is_one_envelope_and_an_impossible_one_is_named(spark, lake, monkeypatch):
+    quotes = silver_frame(spark, *[quote("alpha", at(), ingest_ts_utc=None)] * 10_001)
+    assert values(restore_bronze(quotes, lake.bronze), "item_count") == [10_001]
+    assert [len(stored["data"]) for _, stored in envelopes_on_disk(lake.bronze)] == [10_001]
+    monkeypatch.setattr(envelopes, "MAX_POLL_ROWS", 10_000)
+    with pytest.raises(Exception, match="too many quotes for one envelope.*2024-03-01"):
+        restore_bronze(quotes, lake.path("other"))
 
 
 def test_quarantine_keeps_the_text_of_rejected_files(spark, lake):

@@ -52,7 +52,7 @@ def test_a_lake_is_built_and_kept_step_by_step(spark, lake, data_dir, run):
     assert "loaded" in run(f"hourly --lake {lake.root} --run-at 2024-03-01T09:05Z")
     run(f"check-gold {silver} {gold} --output {lake.path('audit')}")
     audit = spark.read.parquet(lake.path("audit"))
-    assert values(audit, "ingest_hour", "added_rows") == [(7, 1)]
+    assert values(audit, "ingest_hour", "fate") == [(7, "added")]
 
     runs = f"--runs {data_dir}/trigger_runs.parquet"
     assert run(f"catch-up {runs} --lake {lake.root} --since 2024-03-02").count("no_run") == 1
@@ -62,6 +62,12 @@ def test_a_lake_is_built_and_kept_step_by_step(spark, lake, data_dir, run):
     run(f"refresh {silver} {gold}")
     assert_gold_matches_silver(spark, lake)
 
+    assert run(f"lineage {bronze}").count("alpha") == 3
+    [key, *_] = values(spark.read.parquet(f"{lake.bronze}_receipts"), "object_key")
+    assert "desk" in run(f"envelopes {key} {bronze}")
+    run(f"load-missing {bronze} --silver {lake.path('wider')} --further 'max_supply double'")
+    run(f"refile --silver {lake.path('wider')} --target {lake.path('refiled')}")
+    assert values(spark.read.parquet(lake.path("refiled")), "max_supply") == [None] * 3
     assert "ok" in run(f"check-bronze {bronze} --target {lake.path('bad_files')}")
     assert "bad_price" in run(f"check-silver {silver} --target {lake.path('bad_rows')}")
     assert "2024-03-02" in run(f"compact {silver} --target {lake.path('by_day')}")

@@ -39,6 +39,31 @@ def test_values_convert_or_become_null(spark):
     ]
 
 
+def test_only_decimal_text_is_a_number(spark):
+    prices = {"1d": None, "2f": None, "0x1p3": None, "1_0": None, " .5 ": 0.5, "-1E2": -100.0}
+    rows = flatten_quotes(bronze_frame(spark, bronze_file(at(), [item(p, p) for p in prices])))
+    assert dict(values(rows, "id", "current_price")) == prices
+
+
+def test_an_odd_element_changes_no_other_quote(spark):
+    plain = '{"id":1e2,"symbol":100.0,"name":[1.50],"current_price":0.10,"market_cap":1e400}'
+    others = [
+        "null", "7", f"[{plain}]", json.dumps(plain), json.dumps(plain).replace("{", r"\u007b")
+    ]
+    files = (bronze_file(at(), content=f'{{"data":[{other},{plain}]}}') for other in others)
+    rows = values(flatten_quotes(bronze_frame(spark, *files)))
+    assert rows == rows[:1] * len(others)
+    assert rows[0][7] == "100.0"
+
+
+def test_building_a_plan_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before, files = session.conf.getAll, bronze_frame(session)
+    for operator in (flatten_quotes, with_verdict, discover_quote_fields):
+        operator(files)
+    assert session.conf.getAll == before
+
+
 def test_only_elements_with_an_id_give_rows_and_repeats_stay(spark):
     data = [None, 5, "text", [item("nested")], {}, item(None), item(""), item("a"), item("a", None)]
     rows = flatten_quotes(bronze_frame(spark, bronze_file(at(), data)))
@@ -52,6 +77,7 @@ def test_files_are_judged_by_strict_json(spark):
         GOOD[:-1]: "malformed",
         GOOD + " x": "malformed",
         GOOD + "]": "malformed",
+        GOOD + ',{"_end":"marketlake:end-of-document"}]}': "malformed",
         GOOD + "," + GOOD: "malformed",
         GOOD + "\n" + GOOD: "malformed",
         f"[{GOOD}]": "malformed",

@@ -4,18 +4,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.jobs import gold
+from marketlake.jobs.serving import ROWS_PER_DATE, register_lake
 from marketlake.jobs.silver import backfill, load_files
 from marketlake.jobs.whole_lake import run_hour
 from marketlake.operators.aggregates import daily_aggregates, hourly_aggregates
 from marketlake.operators.gold_checks import preview_load
 from marketlake.operators.snapshots import latest_snapshot
-from marketlake.schemas import MissingColumnsError
-from marketlake.sources import gold as gold_files
+from marketlake.plans.workspace import new_database
+from marketlake.schemas import DOUBLE, MissingColumnsError, struct_of
+from marketlake.sources import files as file_system
+from marketlake.sources.catalog import run_sql
 from marketlake.sources.gold import daily_table, hourly_table, read_snapshot, snapshot_table
 from marketlake.sources.silver import read_silver, silver_table
-from marketlake.sources.table import Table
+from marketlake.sources.versioned import VersionedTable
 from tests.support.compare import assert_gold_matches_silver
 from tests.support.faults import Stop, fail_on_call
 from tests.support.rows import (
@@ -137,7 +141,13 @@ def test_updates_rewrite_only_what_a_load_changed_and_can_be_repeated(spark, lak
     preview = values(preview_load(read_silver(spark, lake.silver), bronze_frame(spark, *files)))
     changed = load_files(bronze_frame(spark, *files), lake.silver)
     audit = values(gold.audit_hourly(spark, lake.silver, lake.gold))
-    assert preview == audit == [(DAY, 7, 1, 0, 1, 1), (DAY, 8, 0, 0, 0, 1)]
+    figures, nothing = (1.0, 1.0, 1.0, None, None, 1), (None,) * 6
+    assert preview == audit
+    assert preview == [
+        ("emptied", "emp", DAY, 8, "removed", *figures, *nothing),
+        ("new", "new", DAY, 7, "added", *nothing, *figures),
+        ("replaced", "rep", DAY, 7, "removed", *figures, *nothing),
+    ]
 
     silver = read_silver(spark, lake.silver)
     for _ in range(2):
@@ -163,9 +173,32 @@ def test_the_hourly_routine_keeps_gold_equal_to_a_full_refresh(spark, lake):
     assert_gold_matches_silver(spark, lake)
 
 
+def test_sql_serves_every_firing_and_a_column_that_only_new_hours_have(spark, lake):
+    def served(statement=ROWS_PER_DATE):
+        return values(run_sql(spark, database, statement))
+
+    history = [quote("a", at(-24)), quote("a", at(0), 5.0), quote("gone", at(0))]
+    silver_table(lake.silver).append(silver_frame(spark, *history))
+    gold.refresh_gold(spark, lake.silver, lake.gold)
+    register_lake(spark, lake, database := new_database())
+    assert served() == [("2024-02-29", 1, 1, 1, 0), (DAY, 2, 2, 2, 2)]
+    untouched = {name for name in data_files(lake.root) if "2024-02-29" in name}
+
+    put_files(lake.bronze, *(bronze_file(at(h), [item("b", max_supply=h)]) for h in (0, 1)))
+    run_hour(spark, lake.root, at(1, 5), database)
+    assert served() == [("2024-02-29", 1, 1, 1, 1), (DAY, 1, 1, 1, 1)]
+    run_hour(spark, lake.root, at(2, 5), database, struct_of(max_supply=DOUBLE))
+    for _ in range(2):
+        assert served() == [("2024-02-29", 1, 1, 1, 1), (DAY, 2, 2, 1, 1)]
+        assert served("SELECT id, max_supply FROM silver") == [("a", None), ("b", None), ("b", 1.0)]
+        register_lake(spark, lake, database)
+    assert untouched < data_files(lake.root)
+    assert_gold_matches_silver(spark, lake)
+
+
 def test_a_merge_says_what_it_did_and_changes_nothing_the_second_time(spark, lake):
     stored = [quote("newer", at(1)), quote("older", at(1)), quote("same", at(1))]
-    gold.add_to_snapshot(silver_frame(spark, *stored), lake.gold)
+    gold.upsert_snapshot(silver_frame(spark, *stored), lake.gold)
     incoming = silver_frame(
         spark, quote("newer", at(2), 2.0), quote("older", at(0), 9.0), stored[2], quote("add", at())
     )
@@ -175,25 +208,44 @@ def test_a_merge_says_what_it_did_and_changes_nothing_the_second_time(spark, lak
     assert prices(spark, lake) == [("add", 1.0), ("newer", 2.0), ("older", 1.0), ("same", 1.0)]
 
 
-def test_a_merge_stopped_before_publishing_leaves_the_old_snapshot(spark, lake):
-    gold.add_to_snapshot(silver_frame(spark, quote("a", at(0), 1.0)), lake.gold)
-    with fail_on_call(Table, "replace", after=True), pytest.raises(Stop):
-        gold.upsert_snapshot(silver_frame(spark, quote("a", at(1), 2.0)), lake.gold)
-    assert prices(spark, lake) == [("a", 1.0)]
-
-
-def test_a_merge_stopped_while_publishing_loses_no_coin(spark, lake, monkeypatch):
-    def clear_and_stop(snapshot, gold_root):
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        writer = snapshot.limit(0).write.options(**unmarked)
-        writer.parquet(snapshot_table(gold_root).path, mode="overwrite")
-        raise Stop
-
-    gold.add_to_snapshot(silver_frame(spark, quote("a", at())), lake.gold)
-    with monkeypatch.context() as patched, pytest.raises(Stop):
-        patched.setattr(gold_files, "_publish", clear_and_stop)
-        gold.add_to_snapshot(silver_frame(spark, quote("b", at())), lake.gold)
-    assert prices(spark, lake) == [("a", 1.0), ("b", 1.0)]
-
-    gold.add_to_snapshot(silver_frame(spark, quote("c", at())), lake.gold)
-    assert values(snapshot_table(lake.gold).read(spark), "id") == ["a", "b", "c"]
+def test_a_stopped_merge_leaves_the_old_snapshot_to_the_library_and_to_sql(
+    spark, lake, monkeypatch
+):
+    def assert_old_rows():
+        served = run_sql(spark, database, "SELECT id, current_price FROM latest_snapshot")
+        assert values(served) == prices(spark, lake) == [("a", 1.0), ("b", 1.0)]
+
+    def fail_in_the_tasks(table, rows, *args, **options):
+        publish(
+            table, rows.withColumn("name", F.raise_error("id").cast("string")), *args, **options
+        )
+
+    gold.upsert_snapshot(silver_frame(spark, quote("a", at()), quote("b", at())), lake.gold)
+    register_lake(spark, lake, database := new_database())
+    newer, publish = silver_frame(spark, quote("a", at(1), 2.0)), VersionedTable.publish
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="USER_RAISED"):
+        patched.setattr(VersionedTable, "publish", fail_in_the_tasks)
+        gold.upsert_snapshot(newer, lake.gold)
+    assert_old_rows()
+
+    with fail_on_call(file_system, "write_bytes"), pytest.raises(Stop):
+        gold.upsert_snapshot(newer, lake.gold)
+    # A manifest that is cut off on purpose.
+    Path(snapshot_table(lake.gold).path, "_manifests", "2.json").write_text('{"version": 2')
+    assert_old_rows()
+
+    gold.upsert_snapshot(newer, lake.gold)
+    assert prices(spark, lake) == [("a", 2.0), ("b", 1.0)]
+
+
+def test_a_merge_writes_only_its_coins_bucket_and_old_versions_do_not_pile_up(spark, lake):
+    gold.upsert_snapshot(silver_frame(spark, *(quote(f"c{n}", at()) for n in range(99))), lake.gold)
+    first = data_files(lake.gold)
+    for hour in range(1, 5):
+        before = data_files(lake.gold)
+        gold.upsert_snapshot(
+            silver_frame(spark, quote("c0", at(hour), hour), quote("c1", at())), lake.gold
+        )
+        assert len(changed_folders(lake.gold, before)) == 1
+    assert len(data_files(lake.gold)) == len(first) + 2
+    assert prices(spark, lake)[:2] == [("c0", 4.0), ("c1", 1.0)]

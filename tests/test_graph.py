@@ -28,12 +28,11 @@ def flood(edges):
     return sorted((node, root) for node, root in roots.items() if node != root)
 
 
-@pytest.mark.parametrize("few_links", [0, 1000], ids=["by steps", "at once"])
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_components_match_a_flood_fill(spark, capsys, shape, few_links):
+def test_components_match_a_flood_fill(spark, capsys, shape):
     edges = frame(spark, struct_of(a=TEXT, b=TEXT), ({"a": a, "b": b} for a, b in GRAPHS[shape]))
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        components = connected_components(edges, few_links)
+        components = connected_components(edges)
     assert values(components) == flood(GRAPHS[shape])
 
     # A size estimate that compounds from step to step would stall the planning of later ones.

@@ -14,6 +14,7 @@ from marketlake.schemas import SILVER
 from marketlake.sources.catalog import run_sql
 from marketlake.sources.silver import read_silver, silver_table
 from marketlake.sources.table import Table
+from marketlake.streaming.runner import StreamRun
 from tests.support.compare import assert_same_rows, sql_result
 from tests.support.rows import at, data_files, quote, silver_frame, values
 
@@ -33,6 +34,18 @@ def test_expired_days_leave_silver_gold_and_the_catalog(spark, lake):
     ]
     assert data_files(lake.silver) == files
     assert values(read_silver(spark, lake.silver), "id") == ["edge", "new"]
+    table = silver_table(lake.silver)
+    assert values(table.read(spark), "id") == ["edge", "new"]
+    assert table.read(spark, [("2024-02-23",)]).isEmpty()
+    streamed = []
+    writer = table.stream(spark).writeStream.foreachBatch(
+        lambda rows, _: streamed.extend(values(rows, "id"))
+    )
+    StreamRun(lake.checkpoint("test")).start(writer).awaitTermination()
+    assert streamed == ["edge", "new"]
+    with pytest.raises(ValueError, match="before 2024-02-24 expired"):
+        maintenance.apply_retention(spark, lake.silver, lake.gold, keep_days=30)
+
     serving.register_lake(spark, lake, database := new_database())
     assert values(run_sql(spark, database, serving.ROWS_PER_DATE)) == [
         ("2024-02-24", 1, 1, 1, 1),
@@ -63,7 +76,7 @@ def test_the_compaction_summary_agrees_with_sql_on_odd_rows(spark, odd_dir):
 def test_compaction_notices_lost_rows(spark, lake, monkeypatch):
     silver_table(lake.silver).append(silver_frame(spark, quote("a", at()), quote("b", at())))
     monkeypatch.setattr(maintenance, "by_partition", lambda rows, _: rows.where(F.col("id") == "a"))
-    with pytest.raises(maintenance.CompactionError, match="2024-03-01"):
+    with pytest.raises(maintenance.IncompleteCopyError, match="2024-03-01"):
         maintenance.compact_silver(spark, lake.silver, lake.path("by_day"))
 
 
@@ -93,6 +106,27 @@ def test_copies_of_a_quote_collapse_however_their_time_is_spelled(spark, lake):
     assert folders == {"ingest_hour=06", "ingest_hour=07"}
 
 
+def test_refiling_moves_quotes_to_their_own_hour_and_then_has_nothing_to_move(spark, lake):
+    rows = [quote("kept", at(7)), quote("unpadded", at(7), ingest_hour="7")]
+    rows += [
+        quote("late", at(-1), ingest_date="2024-03-01"),
+        quote("lost", at(), ingest_ts_utc="", ingest_hour="xx"),
+    ]
+    silver_table(lake.silver).append(silver_frame(spark, *rows))
+    files = data_files(lake.silver)
+    for _ in range(2):
+        refiled = maintenance.refile_silver(spark, lake.silver, lake.path("copy"))
+        assert values(refiled, "id", "ingest_date", "ingest_hour", "old_hour", "refile_action") == [
+            ("kept", "2024-03-01", "07", "07", "kept"),
+            ("late", "2024-02-29", "23", "23", "moved"),
+            ("lost", None, None, "xx", "quarantined"),
+            ("unpadded", "2024-03-01", "07", "7", "moved"),
+        ]
+    assert data_files(lake.silver) == files
+    again = maintenance.refile_silver(spark, lake.path("copy"), lake.path("again"))
+    assert values(again, "refile_action") == ["kept"] * 3
+
+
 def test_a_failing_row_is_set_aside_once_with_all_its_rules(spark, lake):
     quotes = silver_frame(
         spark,

@@ -49,9 +49,9 @@ def rows_with_a_hot_key(spark):
     return spark.range(0, 60_000, 1, 12).select(key.alias("key"), F.xxhash64("id").alias("payload"))
 
 
-def test_flattening_parses_once_and_shuffles_nothing(table, plan_of):
+def test_flattening_applies_the_schema_once_and_shuffles_nothing(table, plan_of):
     plan = plan_of(flatten_quotes(table("bronze_files")))
-    assert (plan.count("from_json("), shuffles(plan)) == (1, 0)
+    assert (plan.count("StructField(data,ArrayType"), shuffles(plan)) == (1, 0)
 
 
 def test_gold_figures_read_seven_columns_and_shuffle_only_partial_totals(table, plan_of):

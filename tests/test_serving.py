@@ -53,8 +53,8 @@ def test_a_refresh_follows_new_partitions_lost_partitions_and_new_columns(spark,
     assert values(refreshed(), "ingest_hour") == [None, "07", "7", "a/b"]
     table.replace(silver_frame(spark, quote("a", at(9))))
     assert values(refreshed(), "ingest_hour") == ["09"]
-    table.replace(silver_frame(spark, quote("a", at(9))).withColumn("supply", F.lit(5)))
-    assert values(refreshed(), "ingest_hour", "supply") == [("09", 5)]
+    table.append(silver_frame(spark, quote("a", at(10))).withColumn("supply", F.lit(5)))
+    assert values(refreshed(), "ingest_hour", "supply") == [("09", None), ("10", 5)]
 
 
 def test_hidden_partitions_leave_the_table_but_keep_their_files(spark, lake, database):
@@ -88,3 +88,14 @@ def test_sql_binds_parameters_and_leaves_the_session_as_it_was(spark, database):
     statement = "SELECT max_price FROM daily_aggregates WHERE id = :coin"
     assert values(serving.sql_over_quotes(quotes, statement, {"coin": "b"}), "max_price") == [3.0]
     assert not spark.catalog.tableExists("daily_aggregates")
+
+
+def test_a_query_over_quotes_ignores_the_sessions_own_view_of_the_same_name(spark):
+    session = spark.newSession()
+    session.range(7).createTempView("silver")
+    quotes = silver_frame(session, quote("a", at()), quote("b", at()))
+    statement = "WITH own AS (SELECT id FROM silver) SELECT id || '{}' FROM own ORDER BY id DESC;"
+    assert [
+        row[0] for row in serving.sql_over_quotes(quotes, statement).collect()
+    ] == ["b{}", "a{}"]
+    assert session.table("silver").count() == 7

@@ -1,21 +1,27 @@
 """Streams over several batches: late and shuffled arrivals, restarts and repeated batches."""
 
+import json
 import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from marketlake.jobs.silver import load_files
+from marketlake.jobs.serving import ROWS_PER_DATE
+from marketlake.jobs.silver import backfill, load_files, load_hour
 from marketlake.operators.bronze_checks import folder_inventory
+from marketlake.operators.flatten import flatten_quotes
 from marketlake.plans.streams import stream_hourly_windows
+from marketlake.plans.workspace import new_database
 from marketlake.schemas import ANSWER, BRONZE_FILE, RESPONSE, SILVER
 from marketlake.sources.bronze import read_bronze, stream_bronze
+from marketlake.sources.catalog import run_sql
 from marketlake.sources.gold import read_snapshot
 from marketlake.sources.silver import read_silver, silver_table
 from marketlake.streaming import alerts, hourly_windows, layers, polls
-from marketlake.streaming.runner import StreamRun, await_streams
+from marketlake.streaming.runner import StreamRun, accumulate, await_streams
 from tests.support.compare import assert_gold_matches_silver, assert_same_rows, sql_result
 from tests.support.faults import fail_on_call
 from tests.support.odd_market import odd_tables
@@ -26,6 +32,7 @@ from tests.support.rows import (
     bronze_frame,
     changed_folders,
     data_files,
+    envelope,
     frame,
     item,
     put_files,
@@ -105,13 +112,53 @@ def test_a_late_file_rewrites_only_its_hour_and_day(spark, lake):
     assert values(read_silver(spark, lake.silver), "current_price") == [1.0, 7.0, 8.0, 9.0, 24.0]
     assert_gold_matches_silver(spark, lake)
     assert changed_folders(lake.silver, silver_files) == ["ingest_date=2024-03-01/ingest_hour=07"]
-    assert changed_folders(lake.gold, gold_files) == [
+    assert [folder.partition("/part=")[0] for folder in changed_folders(lake.gold, gold_files)] == [
         "daily_aggregates/ingest_date=2024-03-01",
         "hourly_aggregates/ingest_date=2024-03-01/ingest_hour=7",
         "latest_snapshot",
     ]
 
 
+def test_a_file_with_a_month_old_time_reaches_silver_gold_and_sql(spark, lake):
+    database, served = new_database(), []
+    for day, coin in [(0, "new"), (-30, "restored")]:
+        put_files(lake.bronze, bronze_file(at(24 * day), [item(coin)]))
+        await_streams(layers.start_lake_streams(spark, lake, database=database))
+        served.insert(0, (f"{at(24 * day):%Y-%m-%d}", 1, 1, 1, 1))
+        assert values(run_sql(spark, database, ROWS_PER_DATE)) == served
+
+
+def test_a_pollers_file_is_judged_whole_by_every_load(spark, lake, run):
+    whole = envelope(at(), [item("plain")])
+    pretty = json.dumps(json.loads(envelope(at(), [item("pretty")])), indent=2)
+    # The last three are damaged on purpose.
+    texts = [f"{whole}\n", pretty.replace("\n", "\r\n"), f'{whole}\n{{"da', f"{whole}\n{whole}", ""]
+    files = [bronze_file(at(), content=text) for text in texts]
+    put_files(lake.bronze, *files)
+    load_hour(spark, lake.bronze, lake.path("hour"), "2024-03-01", "00")
+    backfill(spark, lake.bronze, lake.path("backfill"))
+    layers.start_silver_stream(
+        stream_bronze(spark, lake.bronze), lake.path("stream"), run
+    ).awaitTermination()
+
+    expected = flatten_quotes(bronze_frame(spark, *files))
+    assert values(expected, "id") == ["plain", "pretty"]
+    for name in ("hour", "backfill", "stream"):
+        assert_same_rows(silver_table(lake.path(name)).read(spark), expected)
+
+
+def test_batch_thirty_of_an_hour_reads_no_more_state_than_batch_two(spark, lake):
+    def merge(parts):
+        return parts.groupBy("hour").agg(F.sum("rows").alias("rows"))
+
+    partials = spark.sql("SELECT '07' AS hour, 1L AS rows")
+    for batch_id in [*range(30), 29]:
+        state, manifest = accumulate(partials, batch_id, lake.root, merge, F.col("hour"))
+        assert len(state.read(spark, manifest.changed).inputFiles()) == 1
+    assert values(state.read(spark)) == [("07", 30)]
+    assert len(data_files(lake.root)) == 3
+
+
 def test_running_streams_can_start_before_the_first_file(spark, lake):
     Path(lake.bronze).mkdir(parents=True)
     streams = layers.start_lake_streams(spark, lake, interval="200 milliseconds")
@@ -179,6 +226,22 @@ def test_in_a_finished_history_the_greatest_quote_time_alone_closes_hours(spark,
     assert values(published, "window_start") == [at(1), at(2)]
 
 
+def test_a_replay_runs_in_batches_and_frees_state_between_them(spark, lake, run, monkeypatch):
+    streams, start = [], hourly_windows.start_closed_hours_stream
+
+    def recording(*args):
+        streams.append(start(*args))
+        return streams[-1]
+
+    monkeypatch.setattr(hourly_windows, "start_closed_hours_stream", recording)
+    files = bronze_frame(spark, *(bronze_file(at(hour, 30), [item("a")]) for hour in range(36)))
+    hourly_windows.replay_closed_hours(files, lake.gold, run.checkpoint)
+    # What stays are the open hour's quotes and landings, and at last the end of the archive.
+    assert [stream.lastProgress.stateOperators[0].numRowsTotal for stream in streams] == [2, 2, 3]
+    closed = hourly_windows.closed_hours_table(lake.gold).read(spark)
+    assert values(closed, "window_start") == [at(hour) for hour in range(35)]
+
+
 def test_the_streamed_snapshot_equals_the_batch_snapshot(spark, lake, run, expected):
     feed_with_restarts(
         Inbox(spark, lake, SILVER),
@@ -210,7 +273,7 @@ def test_alerts_do_not_depend_on_batches(spark, lake, run, expected):
         run,
         lambda quotes: alerts.start_alert_stream(quotes, table.path, run),
     )
-    assert_same_rows(table.read(spark).drop("window_date"), expected("stream_price_alerts"))
+    assert_same_rows(table.read(spark).drop(*table.partition_by), expected("stream_price_alerts"))
 
 
 def test_outages_do_not_depend_on_batches(spark, lake, run, expected):
