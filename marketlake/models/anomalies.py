@@ -1,9 +1,10 @@
 """Anomaly scores: how far each quote lies from what is normal for its coin on that day.
 
 A quote is described by a few features. A profile holds each feature's median and spread, which
-the anomalies themselves hardly move. A day with too few quotes borrows the profile of all the
-coin's days, and a coin with too few days the norms of the market. Profiles come from mergeable
-sketches, so a busy coin is summarised where its rows are read.
+the anomalies themselves hardly move. What is normal is a blend of the day's profile, that of all
+the coin's days and the norms of the market, each weighted by its count and its precision, so all
+scores are on one scale. Profiles come from mergeable sketches, so a busy coin is summarised where
+its rows are read.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,8 @@ from marketlake.operators.series import SERIES
 from marketlake.schemas import HOUR_PARTITION, STATED_CHANGES
 
 _PEERS = [*SERIES, "ingest_date"]
-_MIN_PEERS = 8
+# A price that is missing, not above zero or not finite counts as so many deviations.
+_UNUSABLE_PRICE = 1000.0
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -33,7 +35,7 @@ class MarketNorm:
 
 @dataclass(frozen=True)
 class QuoteModel:
-    """A profile per series and day, and market-wide norms for those with few quotes."""
+    """A profile per series and day, and market-wide norms."""
 
     profiles: DataFrame
     norms: dict[str, MarketNorm]
@@ -70,17 +72,15 @@ def fit_quote_model(silver: DataFrame) -> QuoteModel:
     )
 
     def usual(name: str) -> Column:
-        own = F.col(name)
-        all_days = _profile(own["centre"], Window.partitionBy(*SERIES))
-        return F.when(own["count"] >= _MIN_PEERS, own).otherwise(all_days).alias(f"usual_{name}")
+        all_days = _profile(F.col(name)["centre"], Window.partitionBy(*SERIES))
+        return F.struct(F.col(name).alias("day"), all_days.alias("coin")).alias(f"usual_{name}")
 
     profiles = lookup(days.select(*_PEERS, *map(usual, named)))
 
     def norm(name: str) -> Column:
-        own = F.col(f"usual_{name}")
-        informative = ~own["borrowed"] & (own["spread"] > 0)
-        across = _profile(own["centre"])
-        within = _profile(F.when(informative, own["spread"]))
+        day = F.col(f"usual_{name}.day")
+        across = _profile(day["centre"])
+        within = _profile(F.when(day["spread"] > 0, day["spread"]))
         return F.array(across["centre"], across["spread"], within["centre"])
 
     market = profiles.agg(*map(norm, named)).first()
@@ -94,18 +94,19 @@ def fit_quote_model(silver: DataFrame) -> QuoteModel:
 def score_quotes(silver: DataFrame, model: QuoteModel, review_above: float = 10.0) -> DataFrame:
     """Score every row by its most unusual feature, in robust standard deviations.
 
-    `main_feature` names that feature, or the price if that is unusable. A quote `needs_review` if
-    it scores above `review_above` or has no usable price.
+    `main_feature` names that feature. An unusable price scores 1,000. A quote `needs_review` if it
+    scores above `review_above`.
     """
     named = features()
-    deviations = F.array(*(_deviation(name, model.norms[name]) for name in named))
+    deviations = {name: _deviation(name, model.norms[name]) for name in named}
+    deviations["price"] = F.nvl(deviations["price"], F.lit(_UNUSABLE_PRICE))
     worst = F.array_position("deviations", F.col("anomaly_score")).cast("int") - 1
-    main_feature = F.when(F.isnull("price"), "price").otherwise(F.get(F.lit(list(named)), worst))
+    main_feature = F.get(F.lit(list(named)), worst)
     return (
         silver.join(model.profiles, _PEERS, "left")
         .withColumns(named)
-        .withColumn("deviations", deviations)
-        .withColumn("anomaly_score", F.coalesce(F.array_max("deviations"), F.lit(0.0)))
+        .withColumn("deviations", F.array(*deviations.values()))
+        .withColumn("anomaly_score", F.array_max("deviations"))
         .select(
             *SERIES,
             "ingest_ts_utc",
@@ -114,13 +115,13 @@ def score_quotes(silver: DataFrame, model: QuoteModel, review_above: float = 10.
             "anomaly_score",
             main_feature.alias("main_feature"),
             sum(F.isnull(name).cast("int") for name in named).alias("missing_features"),
-            (F.isnull("price") | (F.col("anomaly_score") > review_above)).alias("needs_review"),
+            (F.col("anomaly_score") > review_above).alias("needs_review"),
         )
     )
 
 
 def _profile(value: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the `count`, `centre` and `spread` of a feature, `borrowed` if `over` a window."""
+    """Aggregate: the `count`, `centre` and `spread` of a feature, in a group or `over` a window."""
     count, quartiles = F.count(value), F.percentile_approx(value, [0.25, 0.5, 0.75], 200)
     if over:
         count, quartiles = count.over(over), quartiles.over(over)
@@ -128,16 +129,27 @@ def _profile(value: Column, over: WindowSpec | None = None) -> Column:
         count.alias("count"),
         quartiles[1].alias("centre"),
         ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE).alias("spread"),
-        F.lit(over is not None).alias("borrowed"),
     )
 
 
 def _deviation(name: str, norm: MarketNorm) -> Column:
-    """A feature's distance from its profile, or from the market norm if the profile is thin.
+    """A feature's distance from the blend of three centres, in units of the spread around it.
 
-    The usual spread within a coin is a floor, or any move of a frozen value would be infinite.
+    The day's centre gets more exact with every other quote. The coin's can never be more exact than
+    its days are alike, and comes closer to that with every other day. The usual spread within a
+    coin is a floor, or any move of a frozen value would be infinite.
     """
-    value, own = F.col(name), F.col(f"usual_{name}")
-    from_own = F.abs(value - own["centre"]) / F.hypot(own["spread"], F.lit(norm.spread_within_coin))
-    from_market = F.abs(value - norm.centre) / (norm.spread_between_coins + norm.spread_within_coin)
-    return F.when(own["count"] >= _MIN_PEERS, from_own).otherwise(from_market)
+    market = (norm.spread_between_coins + norm.spread_within_coin) ** -2
+
+    def level(which: str) -> tuple[Column, Column, Column]:
+        count, centre, spread = (
+            F.nvl(F.col(f"usual_{name}.{which}.{part}"), F.lit(0))
+            for part in ("count", "centre", "spread")
+        )
+        return F.greatest(count - 1, F.lit(0)), centre, spread**2 + norm.spread_within_coin**2
+
+    (quotes, day, day_variance), (days, coin, coin_variance) = level("day"), level("coin")
+    by_day, by_coin = quotes / day_variance, days / (days + 4) / coin_variance
+    precision = by_day + by_coin + market
+    centre = (by_day * day + by_coin * coin + market * norm.centre) / precision
+    return F.abs(F.col(name) - centre) / F.sqrt(day_variance + 1 / precision)

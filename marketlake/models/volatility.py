@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import median_of_sorted
 from marketlake.functions.time import utc_date
 from marketlake.operators.series import SERIES, along_series, hourly_returns
-from marketlake.schemas import DOUBLE, struct_of
+from marketlake.schemas import DOUBLE, LONG, struct_of
 from marketlake.sources.scratch import materialize
 from marketlake.sources.table import Table
 
 FEATURES = ["last_day", "last_week", "last_month"]
 
-_MODEL = struct_of(intercept=DOUBLE, **dict.fromkeys(FEATURES, DOUBLE))
-_MIN_EXAMPLES = 20
-# The three features are nearly collinear, so their weights are shrunk a little.
-_RIDGE = 0.01
-# With too few examples to fit anything, a day is expected to be like the past week.
-_UNTRAINED = {"intercept": 0.0, "last_day": 0.0, "last_week": 1.0, "last_month": 0.0}
+_MODEL = struct_of(intercept=DOUBLE, **dict.fromkeys(FEATURES, DOUBLE), examples=LONG)
+# The weights are pulled towards "a day is like the past week", as strongly as by a few examples.
+_PRIOR = np.array([0.0, 0.0, 1.0, 0.0])
+_RIDGE = 2.0
 
 
 def volatility_days(silver: DataFrame, min_returns: int = 12) -> DataFrame:
@@ -56,18 +54,15 @@ def volatility_days(silver: DataFrame, min_returns: int = 12) -> DataFrame:
 def train(days: DataFrame, model_path: str) -> None:
     """Fit the model to `volatility_days` and store its coefficients as a one-row table.
 
-    One aggregation gives the means and covariances that the normal equations need.
+    One aggregation gives the sums of products that the normal equations of ridge regression need.
     """
-    variables = [*map(F.col, FEATURES), F.ln("actual")]
-    covariances = F.array(*(F.array(*(F.covar_pop(a, b) for b in variables)) for a in FEATURES))
-    moments = F.count("*"), F.array(*map(F.avg, variables)), covariances
-    examples, means, equations = days.dropna(subset=FEATURES).agg(*moments).first()
-    weights = _UNTRAINED
-    if examples >= _MIN_EXAMPLES:
-        gram, targets = np.array(equations)[:, :-1], np.array(equations)[:, -1]
-        slopes = np.linalg.solve(gram + _RIDGE * np.eye(len(FEATURES)), targets)
-        weights = dict(zip(_MODEL.names, [means[-1] - slopes @ means[:-1], *slopes]))
-    columns = (F.lit(float(weight)).alias(name) for name, weight in weights.items())
+    inputs = [F.lit(1.0), *map(F.col, FEATURES)]
+    products = (F.nvl(F.sum(a * b), F.lit(0.0)) for a in inputs for b in [*inputs, F.ln("actual")])
+    sums = np.reshape(days.dropna(subset=FEATURES).agg(*products).first(), (len(inputs), -1))
+    gram, targets = sums[:, :-1], sums[:, -1]
+    weights = np.linalg.solve(gram + _RIDGE * np.eye(len(inputs)), targets + _RIDGE * _PRIOR)
+    stored = zip(_MODEL, [*weights.tolist(), float(gram[0, 0])])
+    columns = (F.lit(value).cast(field.dataType).alias(field.name) for field, value in stored)
     Table(model_path, _MODEL).replace(days.sparkSession.range(1, numPartitions=1).select(*columns))
 
 

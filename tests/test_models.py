@@ -40,6 +40,7 @@ def test_with_little_history_the_forecast_is_the_past_week(spark, lake):
     quotes = quotes_with_returns(spark, {"a": np.tile([0.01, -0.01], 24)[:-1]})
     forecast = volatility.backtest(quotes, lake.path("model"))
     assert values(forecast, "predicted") == pytest.approx([0.01])
+    assert values(spark.read.parquet(lake.path("model")), "examples") == [0]
 
 
 def test_clusters_recover_four_kinds_of_coins_in_order_of_movement(spark):
@@ -126,6 +127,7 @@ def test_planted_anomalies_are_flagged_for_the_right_feature_and_nothing_else_is
         ("coin3", "change_1h"),
         ("coin4", "price"),
     ]
+    assert scored.where("needs_review != (anomaly_score > 10)").isEmpty()
 
 
 def test_a_coin_quoted_once_a_day_is_compared_with_its_other_days(spark):
