@@ -1,6 +1,8 @@
 """NumPy helpers that run inside tasks, on one tile or Arrow batch of bounded size."""
 
 import sys
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,27 +21,35 @@ def correlations(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, n
     series is constant over the shared hours.
     """
     hours = np.unique(np.concatenate([*left["hours"], *right["hours"]]))
-    x, has_x = _centred_matrix(left, hours)
-    y, has_y = _centred_matrix(right, hours)
-    shared = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x = squares_x - sum_x * sum_x / shared
-        spread_y = squares_y - sum_y * sum_y / shared
-        pearson = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    defined = (spread_x > _ROUNDING_NOISE * squares_x) & (spread_y > _ROUNDING_NOISE * squares_y)
-    return shared.astype(np.int64), np.where(defined, pearson.clip(-1, 1), np.nan)
+    sides = *_centred_matrix(left, hours), *_centred_matrix(right, hours)
+    return _pearson(*sides, lambda a, b: a @ b.T)
+
+
+def pair_correlations(series: pd.DataFrame, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `correlations`, but only for some pairs of row numbers."""
+    values, present = _centred_matrix(series, np.unique(np.concatenate([*series["hours"]])))
+    found = [
+        _pearson(values[a], present[a], values[b], present[b], partial(np.einsum, "ij,ij->i"))
+        for a, b in np.array_split(pairs.T, 1 + pairs.size * values.shape[1] // 2**20, axis=1)
+    ]
+    return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def hyperplane_cells(series: pd.DataFrame, tables: int, bits: int) -> np.ndarray:
-    """For each series and hash table, the cell given by its side of `bits` random hyperplanes."""
+def daily_signatures(series: pd.DataFrame, tables: int) -> Iterator[pd.DataFrame]:
+    """Per series, UTC `day` and `table`: its returns' sides of 32 random hyperplanes."""
     hours = np.unique(np.concatenate([*series["hours"]]))
-    # Seeding by the hour gives every task the same hyperplanes.
-    planes = [np.random.default_rng(hour % 2**32).standard_normal(tables * bits) for hour in hours]
-    sides = _centred_matrix(series, hours)[0] @ np.array(planes) > 0
-    buckets = sides.reshape(len(series), tables, bits) @ (1 << np.arange(bits))
-    return buckets * tables + np.arange(tables)
+    values, present = _centred_matrix(series, hours)
+    for day in np.unique(hours // 24):
+        columns = np.flatnonzero(hours // 24 == day)
+        rows = np.flatnonzero(present[:, columns].any(axis=1))
+        # Seeding by the day gives every task the same hyperplanes.
+        planes = np.random.default_rng(day % 2**32).standard_normal((24, tables * 32))
+        sides = values[np.ix_(rows, columns)] @ planes[hours[columns] % 24] > 0
+        yield series[["vs_currency", "number"]].iloc[rows.repeat(tables)].assign(
+            day=day,
+            table=np.tile(np.arange(tables), len(rows)),
+            signature=np.packbits(sides).view(">u4").astype(np.int64),
+        )
 
 
 def least_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +64,20 @@ def least_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return nodes, nodes[root]
 
 
+def _pearson(
+    x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray, dot: Callable
+) -> tuple[np.ndarray, np.ndarray]:
+    shared = dot(has_x, has_y)
+    sum_x, sum_y = dot(x, has_y), dot(has_x, y)
+    squares_x, squares_y = dot(x * x, has_y), dot(has_x, y * y)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x = squares_x - sum_x * sum_x / shared
+        spread_y = squares_y - sum_y * sum_y / shared
+        pearson = (dot(x, y) - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+    defined = (spread_x > _ROUNDING_NOISE * squares_x) & (spread_y > _ROUNDING_NOISE * squares_y)
+    return shared.astype(np.int64), np.where(defined, pearson.clip(-1, 1), np.nan)
+
+
 def _centred_matrix(series: pd.DataFrame, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Returns less their series' median, 0 where missing, and a matrix with 1 where present."""
     values = np.zeros((len(series), len(hours)))

@@ -6,28 +6,21 @@ multiplies the matrices of two blocks (a *tile*) and emits only what the caller
 `operators.series` for the other terms.
 """
 
-import math
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import if_positive_finite
-from marketlake.functions.kernels import correlations, hyperplane_cells, least_connected
+from marketlake.functions.kernels import correlations, least_connected
 from marketlake.functions.time import HOUR, period_number
 from marketlake.operators.graph import connected_components, with_component
-from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import top_per_group
 from marketlake.operators.series import SERIES, hourly_closes, hourly_returns, with_log_return
-from marketlake.sources.scratch import materialize, materialize_measured
+from marketlake.sources.scratch import materialize
 
 BLOCK_SIZE = 1024
 
-# Given the ids of a tile's two blocks and the correlations between them, the rows to keep.
-TileReducer = Callable[[np.ndarray, np.ndarray, np.ndarray], pd.DataFrame]
-
 
 def top_coin_correlations(silver: DataFrame, count: int = 100, min_hours: int = 24) -> DataFrame:
     """The correlation matrix of each currency's `count` largest coins, one row per pair."""
@@ -66,20 +59,26 @@ def comovement_groups(
     """The exact groups of series that chains of strong correlations connect.
 
     A tile reports one row per linked series, with its links there and one series that it is
-    connected to, so a large group of near copies does not produce its many links as rows.
+    connected to, so a large group of near copies does not produce its many links as rows. An
+    exact answer leaves arithmetic that grows with the square of the series alive at one time.
     """
 
-    def links(left: np.ndarray, right: np.ndarray, pearson: np.ndarray) -> pd.DataFrame:
-        a, b = np.nonzero(pearson >= min_correlation)
-        ids, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
-        a, b = numbers[a], numbers[len(left) + b]
-        linked, anchors = least_connected(a, b)
-        counts = np.bincount(np.concatenate([a, b]), minlength=len(ids))
-        return pd.DataFrame({"id": ids[linked], "anchor": ids[anchors], "links": counts[linked]})
-
-    series = materialize(_comparable_series(silver, min_hours)).withColumn("cell", F.lit(0))
+    def links(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("id", ignore_index=True)
+        left, right = (tile[tile["block"] == tile[side]] for side in ("row", "column"))
+        shared, pearson = correlations(left, right)
+        linked = (shared >= min_hours) & (pearson >= min_correlation)
+        a, b = np.nonzero(np.triu(linked, 1) if len(left) == len(tile) else linked)
+        a, b = left.index.to_numpy()[a], right.index.to_numpy()[b]
+        rows, anchors = least_connected(a, b)
+        counts = np.bincount(np.concatenate([a, b]))[rows]
+        return tile.loc[rows, SERIES].assign(anchor=tile["id"].to_numpy()[anchors], links=counts)
+
+    series = materialize(comparable_series(silver, min_hours))
     found = materialize(
-        _reduce_tiles(series, min_hours, block_size, links, "id string, anchor string, links long")
+        overlapping_tiles(series, min_hours, block_size)
+        .groupBy("vs_currency", "row", "column")
+        .applyInPandas(links, "id string, vs_currency string, anchor string, links long")
     )
     # Nodes begin with their currency in hex, which keeps currencies apart and ids in order.
     prefix = F.concat(F.hex("vs_currency"), F.lit(":"))
@@ -99,116 +98,43 @@ def comovement_groups(
     )
 
 
-def similar_coins(
-    silver: DataFrame,
-    count: int = 5,
-    min_correlation: float = 0.5,
-    min_hours: int = 72,
-    recall: float = 0.95,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """For each series, about the `count` most correlated others, each with its exact correlation.
-
-    Series are compared only if they share a cell of a random-hyperplane hash (Charikar, 2002). The
-    hash is sized to find the weakest admissible partner with probability `recall`. A currency
-    with too few series for hashing to save work gets a single cell, and so an exact answer.
-    """
-
-    def best(left: np.ndarray, right: np.ndarray, pearson: np.ndarray) -> pd.DataFrame:
-        sides = []
-        for ids, others, scores in ((left, right, pearson), (right, left, pearson.T)):
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            rows, places = np.nonzero(np.take_along_axis(scores, top, axis=1) >= min_correlation)
-            columns = top[rows, places]
-            found = {"id": ids[rows], "other_id": others[columns], "score": scores[rows, columns]}
-            sides.append(pd.DataFrame(found))
-        return pd.concat(sides)
-
-    series = _comparable_series(silver, min_hours)
-    hashed = _with_hash_cells(series, min_correlation, recall, block_size)
-    schema = "id string, other_id string, score double"
-    candidates = (
-        _reduce_tiles(hashed, min_hours, block_size, best, schema)
-        .groupBy(*SERIES, "other_id")
-        .agg(F.max("score").alias("correlation"))
-    )
-    order = [F.desc("correlation"), "other_id"]
-    return top_per_group(candidates, SERIES, order, count, "place").drop("place")
-
-
-def _packed() -> list[Column]:
-    """Aggregates: a series' returns and their hour numbers, as two aligned arrays."""
-    entry = F.struct(period_number("hour_start", HOUR).alias("hour"), "log_return")
-    entries = F.collect_list(F.when(F.col("log_return").isNotNull(), entry))
-    return [entries["hour"].alias("hours"), entries["log_return"].alias("returns")]
-
-
-def _comparable_series(silver: DataFrame, min_hours: int) -> DataFrame:
+def comparable_series(silver: DataFrame, min_hours: int) -> DataFrame:
+    """Each series that moves and has `min_hours` returns, with the arrays `hours` and `returns`."""
     series = hourly_returns(silver).groupBy(*SERIES).agg(*_packed())
     moves = F.array_min("returns") < F.array_max("returns")
     return series.where(moves & (F.size("hours") >= min_hours))
 
 
-def _reduce_tiles(
-    series: DataFrame, min_hours: int, block_size: int, reducer: TileReducer, schema: str
-) -> DataFrame:
-    """Apply `reducer` to tiles that hold each pair of series in a currency and `cell` once.
+def overlapping_tiles(series: DataFrame, min_hours: int, block_size: int) -> DataFrame:
+    """Each series with its `block`, once for every tile (`row`, `column`) that it is in.
 
-    A cell of any size is cut into blocks of about `block_size` series, so no task grows with it.
-    Pairs with fewer than `min_hours` shared hours are NaN.
+    Blocks hold series of like lifetimes. Two blocks whose lifetimes share fewer than `min_hours`
+    cannot hold a link, and get no tile.
     """
-
-    def reduce(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("id")
-        left, right = tile[tile["block"] == tile["row"]], tile[tile["block"] == tile["column"]]
-        shared, pearson = correlations(left, right)
-        wanted = shared >= min_hours
-        if tile["row"].iloc[0] == tile["column"].iloc[0]:
-            wanted = np.triu(wanted, 1)
-        pearson[~wanted] = np.nan
-        kept = reducer(left["id"].to_numpy(), right["id"].to_numpy(), pearson)
-        return kept.assign(vs_currency=tile["vs_currency"].iloc[0])
-
-    cell = ["vs_currency", "cell"]
-    blocks = series.groupBy(*cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    first, last = F.array_min("hours"), F.array_max("hours")
+    # Lengths count only by their order of magnitude, so that series of a class are sorted by start.
+    by_lifetime = Window.partitionBy("vs_currency").orderBy("length", "first", "id")
+    lifetimes = materialize(
+        series.select(*SERIES, first.alias("first"), last.alias("last"))
+        .withColumn("length", F.floor(F.log2(F.col("last") - F.col("first") + 1)))
+        .withColumn("block", F.floor((F.row_number().over(by_lifetime) - 1) / block_size))
+    )
+    blocks = lifetimes.groupBy("vs_currency", "block").agg(F.min("first"), F.max("last"))
+    partners = (
+        blocks.toDF("vs_currency", "block", "first", "last")
+        .join(blocks.toDF("vs_currency", "partner", "start", "end"), "vs_currency")
+        .where(F.least("last", "end") - F.greatest("first", "start") + 1 >= min_hours)
+        .select("vs_currency", "block", "partner")
+    )
     return (
-        series.join(lookup(blocks), cell)
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        series.join(lifetimes.select(*SERIES, "block"), SERIES)
+        .join(partners, ["vs_currency", "block"])
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
-        .groupBy(*cell, "row", "column")
-        .applyInPandas(reduce, f"{schema}, vs_currency string")
-    )
-
-
-def _with_hash_cells(
-    series: DataFrame, min_correlation: float, recall: float, block_size: int
-) -> DataFrame:
-    """Each series once per hash table, with its `cell` there.
-
-    There are enough bits for cells of about one block. Missing hours shrink the angle's cosine
-    below the correlation, so sparse markets get more tables.
-    """
-    series, measured = materialize_measured(series, count=F.count("*"))
-    if measured["count"] <= 2 * block_size:
-        return series.withColumn("cell", F.lit(0))
-
-    hours_spanned = F.max(F.array_max("hours")) - F.min(F.array_min("hours")) + 1
-    coverage = F.avg(F.size("hours")) / hours_spanned
-    same_side = 1 - F.acos(min_correlation * coverage) / math.pi
-    bits = F.greatest(F.floor(F.log2(F.count("*") / block_size)), F.lit(1))
-    tables = F.ceil(math.log1p(-recall) / F.log1p(-F.pow(same_side, bits)))
-    saves_work = tables < F.pow(F.lit(2), bits)
-    sizing = series.groupBy("vs_currency").agg(
-        F.when(saves_work, tables).otherwise(1).alias("tables"),
-        F.when(saves_work, bits).otherwise(0).alias("bits"),
     )
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shape, alike in batch.groupby(["tables", "bits"]):
-                yield alike.assign(cells=list(hyperplane_cells(alike, *shape)))
 
-    sized = series.join(lookup(sizing), "vs_currency")
-    assigned = materialize(sized.mapInPandas(assign, f"{sized.schema.toDDL()}, cells array<long>"))
-    return assigned.select(*series.columns, F.explode("cells").alias("cell"))
+def _packed() -> list[Column]:
+    """Aggregates: a series' returns and their hour numbers, as two aligned arrays."""
+    entry = F.struct(period_number("hour_start", HOUR).alias("hour"), "log_return")
+    entries = F.collect_list(F.when(F.col("log_return").isNotNull(), entry))
+    return [entries["hour"].alias("hours"), entries["log_return"].alias("returns")]

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import correlation, currencies, listings, market, trends, watchlists
+from marketlake.operators import (
+    correlation,
+    currencies,
+    listings,
+    market,
+    neighbours,
+    trends,
+    watchlists,
+)
 from marketlake.sources.datasets import read_table
 
 
@@ -70,4 +78,4 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each coin, about the five whose hourly returns are most like its own."""
-    return correlation.similar_coins(read_table(spark, data_dir, "silver_quotes"))
+    return neighbours.similar_coins(read_table(spark, data_dir, "silver_quotes"))

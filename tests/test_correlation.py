@@ -4,12 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketlake.operators import correlation
+from marketlake.operators import correlation, neighbours
 from marketlake.plans.markets import approx_similar_coins
 from marketlake.sources.datasets import read_table
 from tests.support.compare import assert_same_rows, sql_result
 from tests.support.prices import quotes_with_returns, sector_returns
-from tests.support.rows import values
+from tests.support.rows import at, quote, silver_frame, values
 
 
 def test_groups_do_not_depend_on_the_size_of_blocks(spark, odd_dir):
@@ -25,17 +25,36 @@ def test_a_large_group_of_copies_is_counted_in_full(spark):
     assert found == [("00-00", 40, 39)] * 40 + [("01-00", 40, 39)] * 40
 
 
+def test_series_that_never_lived_together_share_no_tile(spark):
+    [moves] = sector_returns(sectors=1, size=1, hours=80, noise=0.0).values()
+    rows = [
+        quote(f"{number}-{era}", at(100 * era + hour), price)
+        for era in range(3)
+        for number in range(4)
+        for hour, price in enumerate(np.exp(moves))
+    ]
+    series = correlation.comparable_series(silver_frame(spark, *rows), 72)
+    tiles = correlation.overlapping_tiles(series, 72, block_size=4)
+    assert set(values(tiles, "row", "column")) == {(0, 0), (1, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
-def test_a_small_market_gets_its_exact_neighbours(spark, request, data):
+def test_a_small_market_is_hashed_too_and_gets_nine_in_ten_neighbours(spark, request, data):
     data_dir = request.getfixturevalue(data)
     expected = sql_result("baselines/true_neighbours", data_dir)
-    assert_same_rows(approx_similar_coins(spark, data_dir), expected)
+    found, key = approx_similar_coins(spark, data_dir).toArrow(), ["id", "vs_currency", "other_id"]
+    recalled = expected.join(found, key, join_type="left semi")
+    assert len(recalled) >= 0.9 * len(expected)
+    assert_same_rows(found.join(expected, key, join_type="left semi"), recalled)
 
 
-def test_hashing_finds_nine_in_ten_true_neighbours(spark, monkeypatch):
-    returns = sector_returns(sectors=50, size=6, hours=120, noise=0.9)
-    for number, own in enumerate(returns.values()):
-        own[number % 100 : number % 100 + 4] = np.nan
+@pytest.mark.parametrize(("hours", "gaps"), [(120, 1), (480, 60)], ids=["dense", "half missing"])
+def test_hashing_finds_nine_in_ten_true_neighbours(spark, monkeypatch, hours, gaps):
+    returns, random = sector_returns(
+        sectors=50, size=6, hours=hours, noise=0.9
+    ), np.random.default_rng(1)
+    for own in returns.values():
+        own[np.add.outer(random.integers(hours - 4, size=gaps), np.arange(4))] = np.nan
     # The hour after a gap has a close but no return.
     table = pd.DataFrame(returns)
     exact = table.where(table.shift(fill_value=0).notna()).corr(min_periods=72)
@@ -46,16 +65,16 @@ def test_hashing_finds_nine_in_ten_true_neighbours(spark, monkeypatch):
         if score >= 0.5
     }
 
-    cells, reduce_tiles = [], correlation._reduce_tiles
+    compared, candidate_pairs = [], neighbours.candidate_pairs
 
-    def counting_cells(series, *args):
-        cells.append(series.select("cell").distinct().count())
-        return reduce_tiles(series, *args)
+    def counting(*args):
+        compared.append(candidate_pairs(*args).count())
+        return candidate_pairs(*args)
 
-    monkeypatch.setattr(correlation, "_reduce_tiles", counting_cells)
-    similar = correlation.similar_coins(quotes_with_returns(spark, returns), block_size=4)
+    monkeypatch.setattr(neighbours, "candidate_pairs", counting)
+    similar = neighbours.similar_coins(quotes_with_returns(spark, returns))
     found = {(a, b): score for a, b, score in values(similar, "id", "other_id", "correlation")}
 
-    assert cells[0] > 1
+    assert compared[0] < 0.8 * len(returns) ** 2 / 2
     assert len(true_pairs & set(found)) >= 0.9 * len(true_pairs) > 500
     assert all(score == pytest.approx(exact[a][b], abs=1e-9) for (a, b), score in found.items())
