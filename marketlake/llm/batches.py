@@ -63,6 +63,8 @@ def kernel_function(
             found = kernel(*(array[part] for array in arrays))
             children = [pa.array(found[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(children, fields=arrow_fields))
+        # Arrow's allocator would keep what the kernel has freed, in every worker of the executor.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, schema)

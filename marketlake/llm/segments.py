@@ -16,7 +16,7 @@ ID_TYPE = np.dtype("<u4")
 # Every call goes through the whole cache once, so it should bring about so many bytes of text.
 ENCODE_SLICE_BYTES = 2**21
 _CACHE_BYTES = 24 * 2**20
-_NEW_BYTES_PER_CALL = 2**17
+_NEW_BYTES_PER_CALL = 2**16
 _NOTHING = pa.array([], pa.binary())
 
 

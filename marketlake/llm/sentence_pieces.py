@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from marketlake.llm.arrays import bounds_of, list_array
 from marketlake.llm.batches import column, other_columns, settle, text_of, with_kernel_columns
 from marketlake.llm.piece_lattice import PieceLattice, Transfer
-from marketlake.llm.segments import ENCODE_SLICE_BYTES
 from marketlake.llm.vocabularies import default_path, share
 
 State = tuple[int, int]
@@ -27,6 +26,7 @@ Matrix = dict[State, dict[State, tuple[float, tuple]]]
 SharedLattice = Callable[[], PieceLattice]
 
 _MIN_CHUNK_CHARS = 64
+_SLICE_BYTES = 2**20
 
 
 def encode_pieces(
@@ -164,4 +164,4 @@ def _backtrace(rows: DataFrame, text: Column, lattice: SharedLattice, normalize:
         ids, bounds = lattice().encode(texts)
         return {"ids": list_array(ids.view(np.int32), bounds)}
 
-    return with_kernel_columns(rows, trace, [text], "ids array<int>", limit=ENCODE_SLICE_BYTES)
+    return with_kernel_columns(rows, trace, [text], "ids array<int>", limit=_SLICE_BYTES)
