@@ -21,6 +21,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Split a hot join key even if the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A batch of long texts is held several times over, outside the heap and in Python.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         # JSON compresses tenfold, so even a small piece of a file is worth a task of its own.
         "spark.sql.files.openCostInBytes": "512k",
         # Unlike the default encoding, this one has statistics that time filters can use.
