@@ -49,7 +49,6 @@ _OPTIONS = {
     "--base-url": {"default": DEFAULT_SETTINGS.base_url, "help": "address named in envelopes"},
     "--endpoint": {"default": DEFAULT_SETTINGS.endpoint, "help": "endpoint named in envelopes"},
     "--database": {"default": serving.DEFAULT_DATABASE, "help": "catalog database of the lake"},
-    "--refresh": {"metavar": "DATABASE", "help": "also keep this catalog database current"},
     "--further": {"help": "more quote fields to store, like 'max_supply double'"},
     "--table": {"default": "all", "choices": list(_REFRESHES), "help": "which one to rebuild"},
     "--name": {"default": "initial", "help": "the same name resumes, a new one starts over"},
@@ -143,11 +142,11 @@ def _load_hour(spark: SparkSession, args: Arguments) -> None:
     silver.load_hour(spark, args.bronze, args.silver, args.date, args.hour)
 
 
-@_command("hourly", "--lake", "--run-at", "--refresh", "--further")
+@_command("hourly", "--lake", "--run-at", "--further")
 def _hourly(spark: SparkSession, args: Arguments) -> None:
     """Load the previous hour into Silver and update Gold where it changed."""
     run_at = args.run_at or dt.datetime.now(dt.UTC)
-    print(whole_lake.run_hour(spark, args.lake, run_at, args.refresh, _further(args)))
+    print(whole_lake.run_hour(spark, args.lake, run_at, _further(args)))
 
 
 @_command("backfill", "--bronze", "--silver", "--hours-per-step", "--name")
@@ -156,11 +155,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     silver.backfill(spark, args.bronze, args.silver, args.hours_per_step, args.name)
 
 
-@_command("catch-up", "--runs", "--lake", "--since", "--refresh", "--further", "--output")
+@_command("catch-up", "--runs", "--lake", "--since", "--further", "--output")
 def _catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Reload the hours whose files landed after their last load, and update Gold for them."""
     runs = require_columns(spark.read.parquet(args.runs), TRIGGER_RUN.names)
-    return whole_lake.catch_up_lake(runs, args.lake, args.since, args.refresh, _further(args))
+    return whole_lake.catch_up_lake(runs, args.lake, args.since, _further(args))
 
 
 @_command("refresh", "--silver", "--gold", "--table")
@@ -183,11 +182,10 @@ def _land_stream(spark: SparkSession, args: Arguments) -> None:
     layers.start_bronze_stream(responses, lake.bronze, run, _settings(args)).awaitTermination()
 
 
-@_command("stream", "--lake", "--interval", "--max-files", "--refresh")
+@_command("stream", "--lake", "--interval", "--max-files")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep Silver and Gold current as Bronze files land."""
-    options = args.interval, args.max_files, args.refresh
-    await_streams(layers.start_lake_streams(spark, Lake(args.lake), *options))
+    await_streams(layers.start_lake_streams(spark, Lake(args.lake), args.interval, args.max_files))
 
 
 @_command("close-hours", "--lake", "--interval", "--max-files")

@@ -15,12 +15,12 @@ from marketlake.operators.snapshots import latest_snapshot
 from marketlake.session import run_together
 from marketlake.sources import catalog
 from marketlake.sources.files import Partition
-from marketlake.sources.gold import daily_table, hourly_table, snapshot_table
+from marketlake.sources.gold import SNAPSHOT, daily_table, hourly_table, snapshot_table
 from marketlake.sources.layout import Lake
 from marketlake.sources.silver import first_kept_date, is_expired, silver_table
 
 DEFAULT_DATABASE = "marketlake"
-_TABLES = ("silver", "latest_snapshot", "hourly_aggregates", "daily_aggregates")
+_TABLES = ("silver", SNAPSHOT, "hourly_aggregates", "daily_aggregates")
 
 ROWS_PER_PARTITION = """
     SELECT 'silver' AS table_name, ingest_date, ingest_hour, count(*) AS row_count
@@ -122,7 +122,7 @@ def register_lake(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATAB
     run_together(
         spark,
         lambda: register_silver(spark, lake, database),
-        lambda: _register_snapshot(spark, lake, database),
+        lambda: catalog.register_version(spark, database, SNAPSHOT, snapshot_table(lake.gold)),
         lambda: register("hourly_aggregates", hourly_table(lake.gold)),
         lambda: register("daily_aggregates", daily_table(lake.gold)),
     )
@@ -135,28 +135,26 @@ def register_silver(spark: SparkSession, lake: Lake, database: str = DEFAULT_DAT
     catalog.register_table(spark, database, "silver", table, hidden=_expired(spark, lake))
 
 
-def refresh_catalog(
-    spark: SparkSession, lake: Lake, changed: Sequence[Partition], database: str = DEFAULT_DATABASE
-) -> None:
-    """Make SQL serve the `changed` Silver partitions and what they feed in Gold.
+def serving_databases(spark: SparkSession, lake: Lake) -> list[str]:
+    """The databases of the session's catalog in which the lake is registered."""
+    return catalog.databases_serving(spark, "silver", silver_table(lake.silver))
 
-    Its work does not grow with the history. A lake that is not registered yet is registered whole.
+
+def refresh_catalog(spark: SparkSession, lake: Lake, changed: Sequence[Partition]) -> None:
+    """Wherever the lake is registered, serve the `changed` Silver partitions and what they feed.
+
+    This work does not grow with the history. The snapshot needs none, as every write switches it.
     """
-    is_whole = all(spark.catalog.tableExists(catalog.qualified(database, t)) for t in _TABLES)
-    silver = silver_table(lake.silver)
-    if not (is_whole and catalog.is_registered(spark, database, "silver", silver)):
-        register_lake(spark, lake, database)
-        return
-    refresh = partial(catalog.refresh_partitions, spark, database)
     is_hidden = _expired(spark, lake)
     served = [values for values in changed if not (is_hidden and is_hidden(values))]
-    run_together(
-        spark,
-        lambda: refresh("silver", silver, served),
-        lambda: _register_snapshot(spark, lake, database),
-        lambda: refresh("hourly_aggregates", hourly_table(lake.gold), gold_hours(served)),
-        lambda: refresh("daily_aggregates", daily_table(lake.gold), gold_days(served)),
-    )
+    written = [
+        ("silver", silver_table(lake.silver), served),
+        ("hourly_aggregates", hourly_table(lake.gold), gold_hours(served)),
+        ("daily_aggregates", daily_table(lake.gold), gold_days(served)),
+    ]
+    for database in serving_databases(spark, lake):
+        refreshes = (partial(catalog.refresh_partitions, spark, database, *one) for one in written)
+        run_together(spark, *refreshes)
 
 
 def sql_over_quotes(silver: DataFrame, statement: str, parameters: dict | None = None) -> DataFrame:
@@ -168,10 +166,6 @@ def sql_over_quotes(silver: DataFrame, statement: str, parameters: dict | None =
     return catalog.sql_over(dict(zip(_TABLES, views)), statement, parameters)
 
 
-def _register_snapshot(spark: SparkSession, lake: Lake, database: str) -> None:
-    catalog.register_version(spark, database, "latest_snapshot", snapshot_table(lake.gold))
-
-
 def _expired(spark: SparkSession, lake: Lake) -> Callable[[Partition], bool] | None:
     first_kept = first_kept_date(spark, lake.silver)
     return (lambda values: is_expired(values[0], first_kept)) if first_kept else None

@@ -8,7 +8,13 @@ from pyspark.sql.types import StructField
 
 from marketlake.jobs.bronze import land_responses
 from marketlake.jobs.gold import update_gold
-from marketlake.jobs.serving import DAILY_REPORT, DEFAULT_DATABASE, refresh_catalog
+from marketlake.jobs.serving import (
+    DAILY_REPORT,
+    DEFAULT_DATABASE,
+    refresh_catalog,
+    register_lake,
+    serving_databases,
+)
 from marketlake.jobs.silver import HourlyLoad, catch_up, load_files, load_previous_hour
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings
 from marketlake.operators.schedule import with_first_sight
@@ -34,7 +40,9 @@ def run_lake(
     receipts = land_responses(responses, lake.bronze, settings)
     hours = receipts.select(*HOUR_PARTITION).distinct().collect()
     changed = load_files(read_bronze(spark, lake.bronze, hours), lake.silver)
-    _carry_forward(spark, lake, changed, database)
+    _carry_forward(spark, lake, changed)
+    if database not in serving_databases(spark, lake):
+        register_lake(spark, lake, database)
     return run_sql(spark, database, DAILY_REPORT)
 
 
@@ -42,24 +50,23 @@ def run_hour(
     spark: SparkSession,
     lake_root: str,
     run_at: dt.datetime,
-    database: str | None = None,
     further: Sequence[StructField] = (),
 ) -> HourlyLoad:
     """The routine of a running lake: load the hour before `run_at` and carry it into Gold.
 
-    With a `database`, the changed partitions are also refreshed in the catalog. It reads one Bronze
-    hour and one Silver day, however long the history, and a firing that gives no row changes
+    If the lake is registered, the changed partitions are refreshed in the catalog. It reads one
+    Bronze hour and one Silver day, however long the history, and a firing that gives no row changes
     nothing. After a failure, run it again with the same `run_at`.
     """
     lake = Lake(lake_root)
     load = load_previous_hour(spark, lake.bronze, lake.silver, run_at, further)
     if load.reason is None:
-        _carry_forward(spark, lake, [(load.ingest_date, load.ingest_hour)], database)
+        _carry_forward(spark, lake, [(load.ingest_date, load.ingest_hour)])
     return load
 
 
 def replay_runs(
-    runs: DataFrame, archive: DataFrame, lake_root: str, database: str
+    runs: DataFrame, archive: DataFrame, lake_root: str
 ) -> Iterator[tuple[int, HourlyLoad]]:
     """Carry out past runs of the timer in order, and yield each one's id and outcome.
 
@@ -72,33 +79,29 @@ def replay_runs(
         by_partition(lines, folders).write.partitionBy(*folders).text(staging, compression="none")
         for run in runs.orderBy("run_at", "run_id").toArrow().to_pylist():
             publish_packed(spark, partition_path(staging, folders, (run["run_id"],)), lake.bronze)
-            yield run["run_id"], run_hour(spark, lake_root, run["run_at"], database)
+            yield run["run_id"], run_hour(spark, lake_root, run["run_at"])
 
 
 def catch_up_lake(
     runs: DataFrame,
     lake_root: str,
     since: dt.date = dt.date.min,
-    database: str | None = None,
     further: Sequence[StructField] = (),
 ) -> DataFrame:
     """Reload the hours that the timer's `runs` left short, carry them into Gold and report them.
 
-    Only the Bronze folders from the date `since` on are read. With a `database`, the changed
-    partitions are also refreshed in the catalog.
+    Only the Bronze folders from the date `since` on are read. If the lake is registered, the
+    changed partitions are refreshed in the catalog.
     """
     spark, lake = runs.sparkSession, Lake(lake_root)
     folders = list_hours(spark, lake.bronze)
     recent = [(date, hour) for date, hour in folders if date and hour and date >= since.isoformat()]
     report = catch_up(runs, read_bronze(spark, lake.bronze, recent), lake.silver, further)
     if reloaded := report.select(*HOUR_PARTITION).collect():
-        _carry_forward(spark, lake, reloaded, database)
+        _carry_forward(spark, lake, reloaded)
     return report
 
 
-def _carry_forward(
-    spark: SparkSession, lake: Lake, changed: Sequence[Partition], database: str | None
-) -> None:
+def _carry_forward(spark: SparkSession, lake: Lake, changed: Sequence[Partition]) -> None:
     update_gold(spark, lake.silver, lake.gold, changed)
-    if database:
-        refresh_catalog(spark, lake, changed, database)
+    refresh_catalog(spark, lake, changed)

@@ -3,6 +3,8 @@
 It is `ingest_ts_utc` where that is readable, and otherwise the start of the row's partition hour.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from marketlake.functions.time import hour_partition, parse_instant, partition_s
 from marketlake.schemas import HOUR_PARTITION
 
 
+# Building these two takes some hundred calls into the JVM, and nearly every plan needs them.
+@cache
 def stated_time() -> Column:
     """The instant in `ingest_ts_utc`, or null."""
     return parse_instant(F.col("ingest_ts_utc"))
 
 
+@cache
 def filed_time() -> Column:
     """The start of the row's partition hour, or null if that is no valid hour."""
     return partition_start(*(F.col(name).cast("string") for name in HOUR_PARTITION))

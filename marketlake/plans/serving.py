@@ -41,7 +41,7 @@ def hourly_lake_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     serving.register_lake(spark, lake, database)
     runs, files = (read_table(spark, data_dir, name) for name in ("trigger_runs", "bronze_files"))
     reports = Table(lake.path("reports"), _CYCLE_REPORT)
-    for run_id, load in replay_runs(runs, files, lake.root, database):
+    for run_id, load in replay_runs(runs, files, lake.root):
         target = {"date": load.ingest_date, "hour": int(load.ingest_hour)}
         served = run_sql(spark, database, serving.HOUR_AND_DAY, target)
         reports.append(served.withColumn("run_id", F.lit(run_id).cast("long")))

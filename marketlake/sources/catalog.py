@@ -13,7 +13,7 @@ from marketlake.sources.table import Table
 from marketlake.sources.versioned import VersionedTable
 
 _DEFINITION = "marketlake.definition"
-_VIEW = "view"
+_NOTES = "_catalog"
 
 
 def qualified(*parts: str) -> str:
@@ -40,7 +40,8 @@ def register_table(
     `hidden` leave the table, or never enter it.
     """
     identifier = qualified(database, name)
-    files.make_folder(spark, table.path)
+    _refuse_foreign(spark, identifier)
+    _leave_note(spark, database, table)
     schema = table.discover_schema(spark)
     partition_by = _tracked_partition_columns(spark, table)
     location, definition = _location(spark, table.path), f"({schema.toDDL()}) USING parquet"
@@ -48,7 +49,7 @@ def register_table(
         definition += f" PARTITIONED BY ({', '.join(map(qualified, partition_by))})"
     fingerprint = _digest(location) + _digest(definition)
 
-    if _own_definition(spark, identifier) != fingerprint:
+    if _definition(spark, identifier) != fingerprint:
         spark.sql(f"DROP TABLE IF EXISTS {identifier}")
         properties = f"TBLPROPERTIES ('{_DEFINITION}' = '{fingerprint}')"
         # Over a stream's files, Spark would discard the declared types and turn hour 07 into 7.
@@ -65,10 +66,15 @@ def register_table(
     spark.catalog.refreshTable(identifier)
 
 
-def is_registered(spark: SparkSession, database: str, name: str, table: Table) -> bool:
-    """Whether the catalog has this very folder under the name."""
-    definition = _own_definition(spark, qualified(database, name)) or ""
-    return definition.startswith(_digest(_location(spark, table.path)))
+def databases_serving(spark: SparkSession, name: str, table: Table | VersionedTable) -> list[str]:
+    """The databases of the session's catalog in which `name` stands for this very folder."""
+    noted = files.list_partitions(spark, files.join_path(table.path, _NOTES), ["database"])
+    own = _digest(_location(spark, table.path))
+    return [
+        database
+        for (database,) in noted
+        if (_definition(spark, qualified(database, name)) or "").startswith(own)
+    ]
 
 
 def refresh_partitions(
@@ -76,9 +82,11 @@ def refresh_partitions(
 ) -> None:
     """Make a registered table serve some newly written partitions, and any columns that they add.
 
-    No other partition is listed or opened.
+    No other partition is listed or opened. A table that is not registered is left so.
     """
     identifier = qualified(database, name)
+    if not spark.catalog.tableExists(identifier):
+        return
     folders = {tuple(p): files.partition_path(table.path, table.partition_by, p) for p in written}
     folders = {values: path for values, path in folders.items() if files.exists(spark, path)}
     if folders and not files.is_stream_sink(spark, table.path):
@@ -94,14 +102,14 @@ def refresh_partitions(
 def register_version(spark: SparkSession, database: str, name: str, table: VersionedTable) -> None:
     """Point a view at a versioned table's current folders, in one step."""
     identifier = qualified(database, name)
-    if _own_definition(spark, identifier) not in (None, _VIEW):
-        spark.sql(f"DROP TABLE {identifier}")
+    _refuse_foreign(spark, identifier)
+    _leave_note(spark, database, table)
     rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
     rows += " LIMIT 0"
     if folders := [path.removeprefix(f"{table.path}/") for path in table.folders(spark)]:
         pattern = files.join_path(files.full_path(spark, table.path), "{%s}" % ",".join(folders))
         rows = f"* FROM {qualified('parquet', pattern)}"
-    properties = f"TBLPROPERTIES ('{_DEFINITION}' = '{_VIEW}')"
+    properties = f"TBLPROPERTIES ('{_DEFINITION}' = '{_digest(_location(spark, table.path))}')"
     spark.sql(f"CREATE OR REPLACE VIEW {identifier} {properties} AS SELECT {rows}")
 
 
@@ -127,14 +135,22 @@ def sql_over(
     return spark.sql(f"WITH {bindings} ({body}\n)", parameters, **tables)
 
 
-def _own_definition(spark: SparkSession, identifier: str) -> str | None:
-    """What a table or view of a lake was defined by; None if there is none of this name."""
+def _leave_note(spark: SparkSession, database: str, table: Table | VersionedTable) -> None:
+    """Note the database in the table's folder, so that writers know which one to keep current."""
+    notes = files.join_path(table.path, _NOTES)
+    files.make_folder(spark, files.partition_path(notes, ["database"], (database,)))
+
+
+def _definition(spark: SparkSession, identifier: str) -> str | None:
+    """What a lake's table or view was defined by: empty for someone else's, None without any."""
     if not spark.catalog.tableExists(identifier):
         return None
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
-    if _DEFINITION not in properties:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect()).get(_DEFINITION, "")
+
+
+def _refuse_foreign(spark: SparkSession, identifier: str) -> None:
+    if _definition(spark, identifier) == "":
         raise ValueError(f"{identifier} exists and is not a table of a lake")
-    return properties[_DEFINITION]
 
 
 def _digest(text: str) -> str:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import DAILY, DAY_PARTITION, HOUR_PARTITION, HOURLY, SILVER
+from marketlake.sources.catalog import databases_serving, register_version
 from marketlake.sources.files import join_path
 from marketlake.sources.scratch import materialize_measured
 from marketlake.sources.table import Table, by_partition
 from marketlake.sources.versioned import PART, VersionedTable
 
+SNAPSHOT = "latest_snapshot"
 # A rebuilt snapshot has one part. The first merge deals it into buckets, by a hash of the id.
 _WHOLE = "all"
 _BUCKETS = 16
@@ -28,7 +30,7 @@ def daily_table(gold_root: str) -> Table:
 
 def snapshot_table(gold_root: str) -> VersionedTable:
     """The newest row of every coin."""
-    return VersionedTable(join_path(gold_root, "latest_snapshot"), SILVER)
+    return VersionedTable(join_path(gold_root, SNAPSHOT), SILVER)
 
 
 def read_snapshot(spark: SparkSession, gold_root: str) -> DataFrame:
@@ -43,6 +45,7 @@ def write_snapshot(snapshot: DataFrame, gold_root: str) -> None:
     rows, measured = materialize_measured(whole, parts=F.collect_set(PART))
     old_parts = table.manifest(snapshot.sparkSession).slots
     table.publish(rows.coalesce(1), measured["parts"], old_parts, order=["id"])
+    _switch_views(snapshot.sparkSession, table)
 
 
 def snapshot_bucket() -> Column:
@@ -60,3 +63,9 @@ def write_buckets(
     if changed:
         rows = snapshot.withColumn(PART, snapshot_bucket()).where(F.col(PART).isin(list(changed)))
         table.publish(by_partition(rows, [PART]), set(changed) & set(filled), changed, order=["id"])
+    _switch_views(snapshot.sparkSession, table)
+
+
+def _switch_views(spark: SparkSession, table: VersionedTable) -> None:
+    for database in databases_serving(spark, SNAPSHOT, table):
+        register_version(spark, database, SNAPSHOT, table)

@@ -99,15 +99,11 @@ def add_to_gold(
 
 
 def start_lake_streams(
-    spark: SparkSession,
-    lake: Lake,
-    interval: str | None = None,
-    max_files: int | None = None,
-    database: str | None = None,
+    spark: SparkSession, lake: Lake, interval: str | None = None, max_files: int | None = None
 ) -> list[StreamingQuery]:
     """Start the streams from a lake's Bronze to its Silver and from there to its Gold.
 
-    With a `database`, every batch also refreshes what it changed in the catalog.
+    If the lake is registered, every batch also refreshes what it changed in the catalog.
     """
     files = stream_bronze(spark, lake.bronze, max_files)
     silver = start_silver_stream(files, lake.silver, StreamRun(lake.checkpoint("silver"), interval))
@@ -115,5 +111,5 @@ def start_lake_streams(
         silver.awaitTermination()
     quotes = silver_table(lake.silver).stream(spark)
     run = StreamRun(lake.checkpoint("gold"), interval)
-    refresh = partial(refresh_catalog, spark, lake, database=database) if database else None
+    refresh = partial(refresh_catalog, spark, lake)
     return [silver, start_gold_stream(quotes, lake.gold, run, refresh)]

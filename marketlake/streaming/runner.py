@@ -62,6 +62,8 @@ def accumulate(
     spark, state = partials.sparkSession, VersionedTable(path, partials.schema)
     if (manifest := state.manifest(spark)).batch_id == batch_id:
         return state, manifest
+    if manifest.batch_id != (batch_id - 1 if batch_id else None):
+        raise ValueError(f"{path} does not hold the totals of the batches before {batch_id}")
     partials, touched = materialize_measured(partials, parts=F.collect_set(part))
     merged = merge(state.read(spark, touched["parts"]).unionByName(partials))
     placed = by_partition(merged.withColumn(PART, part), [PART])

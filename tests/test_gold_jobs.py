@@ -185,9 +185,9 @@ def test_sql_serves_every_firing_and_a_column_that_only_new_hours_have(spark, la
     untouched = {name for name in data_files(lake.root) if "2024-02-29" in name}
 
     put_files(lake.bronze, *(bronze_file(at(h), [item("b", max_supply=h)]) for h in (0, 1)))
-    run_hour(spark, lake.root, at(1, 5), database)
+    run_hour(spark, lake.root, at(1, 5))
     assert served() == [("2024-02-29", 1, 1, 1, 1), (DAY, 1, 1, 1, 1)]
-    run_hour(spark, lake.root, at(2, 5), database, struct_of(max_supply=DOUBLE))
+    run_hour(spark, lake.root, at(2, 5), struct_of(max_supply=DOUBLE))
     for _ in range(2):
         assert served() == [("2024-02-29", 1, 1, 1, 1), (DAY, 2, 2, 1, 1)]
         assert served("SELECT id, max_supply FROM silver") == [("a", None), ("b", None), ("b", 1.0)]
@@ -211,9 +211,9 @@ def test_a_merge_says_what_it_did_and_changes_nothing_the_second_time(spark, lak
 def test_a_stopped_merge_leaves_the_old_snapshot_to_the_library_and_to_sql(
     spark, lake, monkeypatch
 ):
-    def assert_old_rows():
+    def assert_price(of_a):
         served = run_sql(spark, database, "SELECT id, current_price FROM latest_snapshot")
-        assert values(served) == prices(spark, lake) == [("a", 1.0), ("b", 1.0)]
+        assert values(served) == prices(spark, lake) == [("a", of_a), ("b", 1.0)]
 
     def fail_in_the_tasks(table, rows, *args, **options):
         publish(
@@ -226,16 +226,16 @@ def test_a_stopped_merge_leaves_the_old_snapshot_to_the_library_and_to_sql(
     with monkeypatch.context() as patched, pytest.raises(Exception, match="USER_RAISED"):
         patched.setattr(VersionedTable, "publish", fail_in_the_tasks)
         gold.upsert_snapshot(newer, lake.gold)
-    assert_old_rows()
+    assert_price(1.0)
 
     with fail_on_call(file_system, "write_bytes"), pytest.raises(Stop):
         gold.upsert_snapshot(newer, lake.gold)
     # A manifest that is cut off on purpose.
     Path(snapshot_table(lake.gold).path, "_manifests", "2.json").write_text('{"version": 2')
-    assert_old_rows()
+    assert_price(1.0)
 
     gold.upsert_snapshot(newer, lake.gold)
-    assert prices(spark, lake) == [("a", 2.0), ("b", 1.0)]
+    assert_price(2.0)
 
 
 def test_a_merge_writes_only_its_coins_bucket_and_old_versions_do_not_pile_up(spark, lake):

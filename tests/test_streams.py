@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from marketlake.jobs.serving import ROWS_PER_DATE
+from marketlake.jobs.serving import ROWS_PER_DATE, register_lake
 from marketlake.jobs.silver import backfill, load_files, load_hour
 from marketlake.operators.bronze_checks import folder_inventory
 from marketlake.operators.flatten import flatten_quotes
@@ -121,11 +121,14 @@ def test_a_late_file_rewrites_only_its_hour_and_day(spark, lake):
 
 def test_a_file_with_a_month_old_time_reaches_silver_gold_and_sql(spark, lake):
     database, served = new_database(), []
+    register_lake(spark, lake, database)
     for day, coin in [(0, "new"), (-30, "restored")]:
         put_files(lake.bronze, bronze_file(at(24 * day), [item(coin)]))
-        await_streams(layers.start_lake_streams(spark, lake, database=database))
+        await_streams(layers.start_lake_streams(spark, lake))
         served.insert(0, (f"{at(24 * day):%Y-%m-%d}", 1, 1, 1, 1))
         assert values(run_sql(spark, database, ROWS_PER_DATE)) == served
+    register_lake(spark, lake, later := new_database())
+    assert values(run_sql(spark, later, "SELECT ingest_hour FROM silver")) == [("00",), ("00",)]
 
 
 def test_a_pollers_file_is_judged_whole_by_every_load(spark, lake, run):
@@ -157,6 +160,8 @@ def test_batch_thirty_of_an_hour_reads_no_more_state_than_batch_two(spark, lake)
         assert len(state.read(spark, manifest.changed).inputFiles()) == 1
     assert values(state.read(spark)) == [("07", 30)]
     assert len(data_files(lake.root)) == 3
+    with pytest.raises(ValueError, match="batches before 31"):
+        accumulate(partials, 31, lake.root, merge, F.col("hour"))
 
 
 def test_running_streams_can_start_before_the_first_file(spark, lake):
