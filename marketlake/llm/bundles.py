@@ -5,10 +5,14 @@ records that a batch sends to one bucket: each field is an array of raw numbers,
 that own the records are run-length coded.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from marketlake.llm.arrays import binary_array, flat_bytes, run_bounds, run_heads
+from marketlake.llm.batches import task_per_group
 
 # Bundles are made from slices of so many bytes of text.
 BUNDLE_SLICE_BYTES = 2**21
@@ -37,6 +41,13 @@ def bundle(buckets: np.ndarray, owners: np.ndarray, **fields: np.ndarray) -> pa.
     )
 
 
+def for_each_bucket(
+    bundles: DataFrame, buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply `kernel` to all bundles of each bucket."""
+    return task_per_group(bundles, "bucket", buckets).applyInArrow(kernel, schema)
+
+
 def unbundle(bundles: pa.Table, field: str, dtype: type) -> np.ndarray:
     """One field of all records."""
     return np.concatenate([flat_bytes(chunk)[0] for chunk in bundles[field].chunks]).view(dtype)

@@ -35,11 +35,17 @@ from marketlake.llm.batches import (
     other_columns,
     settle,
     shuffle_partitions,
-    task_per_group,
     text_of,
     with_kernel_columns,
 )
-from marketlake.llm.bundles import BUNDLE_SLICE_BYTES, bundle, bundle_schema, owner_runs, unbundle
+from marketlake.llm.bundles import (
+    BUNDLE_SLICE_BYTES,
+    bundle,
+    bundle_schema,
+    for_each_bucket,
+    owner_runs,
+    unbundle,
+)
 from marketlake.llm.token_groups import (
     GROUP_FIELDS,
     Member,
@@ -186,19 +192,28 @@ def _private_tokens(texts: DataFrame, width: int) -> DataFrame:
         pairs = pairs[run_heads(pairs)]
         heads = run_heads(pairs >> 32)
         pairs = pairs[heads & np.append(heads[1:], True)]
-        numbers, least = pairs & 2**32 - 1, np.full(len(owners), 2**31 - 1, np.int32)
-        np.minimum.at(least, numbers, (pairs >> 32).astype(np.int32))
-        counts = np.bincount(numbers, minlength=len(owners))
-        found = pa.table({"owner": owners, "count": counts, "least": least})
-        return found.filter((counts > 0) & (owners != _MANY_OWNERS))
-
-    bundles = map_slices(texts.select("text"), send, bundle_schema("keys"), BUNDLE_SLICE_BYTES)
-    return (
-        task_per_group(bundles, "bucket", buckets)
-        .applyInArrow(count, "owner long, count long, least int")
-        .groupBy("owner")
-        .agg(F.sum("count").alias("n_private"), F.min("least").alias("least_private"))
-    )
+        found = _totals(owners, pairs & 2**32 - 1, None, (pairs >> 32).astype(np.int32))
+        owners, counts, least = (values[found[0] != _MANY_OWNERS] for values in found)
+        return pa.table(bundle(owners % buckets, owners, counts=counts.astype(np.int32), least=least))
+
+    def add(replies: pa.Table) -> pa.Table:
+        owners, numbers = np.unique(np.repeat(*owner_runs(replies)), return_inverse=True)
+        counts, least = (unbundle(replies, name, np.int32) for name in ("counts", "least"))
+        return pa.table(_totals(owners, numbers, counts, least), ["owner", "n_private", "least_private"])
+
+    sent = map_slices(texts.select("text"), send, bundle_schema("keys"), BUNDLE_SLICE_BYTES)
+    replies = for_each_bucket(sent, buckets, count, bundle_schema("counts", "least"))
+    return for_each_bucket(replies, buckets, add, "owner long, n_private long, least_private int")
+
+
+def _totals(
+    owners: np.ndarray, numbers: np.ndarray, counts: np.ndarray | None, keys: np.ndarray
+) -> list[np.ndarray]:
+    """Those of `owners` that `numbers` point to, each with its sum of `counts` and its least key."""
+    sums = np.bincount(numbers, counts, len(owners)).astype(np.int64)
+    least = np.full(len(owners), 2**31 - 1, np.int32)
+    np.minimum.at(least, numbers, keys)
+    return [values[sums > 0] for values in (owners, sums, least)]
 
 
 def _groups(members: DataFrame, width: int, percent: int, group_size: int) -> DataFrame:
