@@ -35,15 +35,22 @@ from marketlake.llm.batches import (
     map_slices,
     settle,
     shuffle_partitions,
-    task_per_group,
     text_of,
     with_kernel_columns,
 )
-from marketlake.llm.bundles import BUNDLE_SLICE_BYTES, bundle, bundle_schema, owner_runs, unbundle
+from marketlake.llm.bundles import (
+    BUNDLE_SLICE_BYTES,
+    bundle,
+    bundle_schema,
+    for_each_bucket,
+    owner_runs,
+    unbundle,
+)
 from marketlake.llm.words import Words
 
 # A window that one batch holds more often than this is salted.
 _CROWD = 4
+_SPANS = "array<struct<start: int, end: int>>"
 _BUNDLES = bundle_schema("keys", "marks")
 
 
@@ -74,17 +81,16 @@ def remove_repeats(
     slack = min_words - block
 
     probes = map_slices(texts, partial(_probe, block, buckets), _BUNDLES, BUNDLE_SLICE_BYTES)
-    hits = settle(_chain(_matches(probes, buckets, np.uint32), slack + 1))
+    hits = settle(_matched_spans(probes, buckets, np.uint32, slack + 1))
     extend = partial(_extend, min_words, slack, buckets)
     extensions = map_slices(texts.join(hits, "owner"), extend, _BUNDLES, BUNDLE_SLICE_BYTES)
-    repeats = settle(_chain(_matches(extensions, buckets, np.uint64), min_words))
+    repeats = settle(_matched_spans(extensions, buckets, np.uint64, min_words))
 
     return with_kernel_columns(
         docs.join(repeats, owner == repeats["owner"], "left"),
         _cut_out,
         [text_of(docs, text), F.coalesce(repeats["spans"], F.array())],
-        "n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>,"
-        " kept_text string",
+        f"n_words long, n_removed long, removed_spans {_SPANS}, kept_text string",
         keep=docs,
     )
 
@@ -137,35 +143,41 @@ def _send(
     return bundle(routes % buckets, owners, keys=keys, marks=marks)
 
 
-def _matches(bundles: DataFrame, buckets: int, key_type: type) -> DataFrame:
-    """The `places`, by `owner`, of the records whose key is indexed and occurs more than once."""
+def _matched_spans(bundles: DataFrame, buckets: int, key_type: type, length: int) -> DataFrame:
+    """Per `owner`, the maximal `spans` covered by `length` words from each of its matching records.
+
+    A record matches if its key is indexed and occurs more than once.
+    """
 
     def match(bucket: pa.Table) -> pa.Table:
         keys, marks = unbundle(bucket, "keys", key_type), unbundle(bucket, "marks", np.uint32)
         entries = pc.index_in(keys, pa.array(keys[marks & 1 == 1]))
         found = pc.indices_nonzero(entries.is_valid()).to_numpy().view(np.int64)
         entries = entries.drop_null().to_numpy()
-        found = found[np.bincount(entries)[entries] > 1]
-        owners, runs = owner_runs(bucket)
-        owners = owners[np.searchsorted(bounds_of(runs), found, "right") - 1]
-        bounds = run_bounds(run_heads(owners))
-        places = list_array((marks[found] >> 1).view(np.int32), bounds)
-        return pa.table({"owner": owners[bounds[:-1]], "places": places})
-
-    by_bucket = task_per_group(bundles, "bucket", buckets)
-    return by_bucket.applyInArrow(match, "owner long, places array<int>")
-
-
-def _chain(matches: DataFrame, length: int) -> DataFrame:
-    """Per owner, the maximal `spans` covered by `length` words from each of its places."""
-    places = F.col("places")
-    starts = F.filter(places, lambda at, i: (i == 0) | (at - F.get(places, i - 1) > length))
-    lasts = F.filter(places, lambda at, i: F.nvl(F.get(places, i + 1) - at > length, F.lit(True)))
-    spans = F.zip_with(
-        starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + length).alias("end"))
-    )
-    gathered = F.sort_array(F.flatten(F.collect_set("places"))).alias("places")
-    return matches.groupBy("owner").agg(gathered).select("owner", spans.alias("spans"))
+        owners, places = _by_owner(bucket, marks >> 1, found[np.bincount(entries)[entries] > 1])
+        return pa.table(bundle(owners % buckets, owners, places=places))
+
+    def chain(replies: pa.Table) -> pa.Table:
+        owners, places = _by_owner(replies, unbundle(replies, "places", np.int32), slice(None))
+        bounds = run_bounds(run_heads(owners) | (np.diff(places, prepend=0) > length))
+        ends = [places[bounds[:-1]], places[bounds[1:] - 1] + length]
+        spans, owners = pa.StructArray.from_arrays(ends, ["start", "end"]), owners[bounds[:-1]]
+        rows = run_bounds(run_heads(owners))
+        return pa.table({"owner": owners[rows[:-1]], "spans": list_array(spans, rows)})
+
+    replies = for_each_bucket(bundles, buckets, match, bundle_schema("places"))
+    return for_each_bucket(replies, buckets, chain, f"owner long, spans {_SPANS}")
+
+
+def _by_owner(
+    bundles: pa.Table, places: np.ndarray, chosen: np.ndarray | slice
+) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and places of the `chosen` records, sorted, and only once for repeated rows."""
+    owners, runs = owner_runs(bundles)
+    owners, numbers = np.unique(owners, return_inverse=True)
+    pairs = np.sort(np.repeat(numbers, runs)[chosen] << 32 | places[chosen])
+    pairs = pairs[run_heads(pairs)]
+    return owners[pairs >> 32], pairs.astype(np.int32)
 
 
 def _flat_spans(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
