@@ -60,18 +60,23 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
             yield pa.record_batch(
                 {
                     "row": batch["row"],
-                    "shard": (cell // cells_per_shard).astype(np.int32),
+                    "cell": cell.astype(np.int32),
                     "first_slot": first_slots[cell],
                     "draw": random.integers(2**63, size=len(batch)),
                     "second_draw": random.integers(2**63, size=len(batch)),
                 }
             )
 
-    added = StructType.fromDDL("shard int, first_slot long, draw long, second_draw long")
+    added = StructType.fromDDL("cell int, first_slot long, draw long, second_draw long")
     dealt = sourced.mapInArrow(deal, StructType([*stored.schema, *added]))
-    in_cell = Window.partitionBy("shard", "first_slot").orderBy("draw", "second_draw")
+    in_cell = Window.partitionBy("cell").orderBy("draw", "second_draw")
     slot = F.col("first_slot") + F.row_number().over(in_cell) - 1
-    return dealt.select("row", "shard", slot.alias("slot")).select("row.*", "shard", "slot")
+    shard = F.floor(F.col("cell") / cells_per_shard).cast("int")
+    return (
+        dealt.repartitionById(cells.size, F.col("cell"))
+        .select("row", shard.alias("shard"), slot.alias("slot"))
+        .select("row.*", "shard", "slot")
+    )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
