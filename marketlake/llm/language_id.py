@@ -67,14 +67,21 @@ def fit_language_model(
     Rows without a label or without a letter teach nothing, and equal texts with the same label
     count once. Without any example the model knows no language.
     """
-    examples = materialize(_examples(docs, training, text, label))
-    firsts = examples.where(F.col("rank") == 1).select("label").limit(training.landmarks + 1)
-    languages = tuple(sorted(row.label for row in firsts.collect()))
+    labelled = (
+        docs.select(column(docs, label).cast("string"), text_of(docs, text))
+        .toDF("label", "text")
+        .where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    )
+    counted = labelled.groupBy("label").agg(F.approx_count_distinct("draw"))
+    sizes = dict(counted.orderBy("label").take(training.landmarks + 1))
+    languages = tuple(sizes)
     if len(languages) > training.landmarks:
         raise ValueError(f"over {training.landmarks} languages need more landmarks")
     if not languages:
         return LanguageModel((), training.gram_lengths, np.empty(0, np.int32), np.empty((0, 0)))
 
+    examples = materialize(_examples(labelled, sizes, training))
     chosen = examples.orderBy("rank", "label").limit(training.landmarks).select("grams")
     landmarks = [value.values.to_numpy() for value in chosen.toArrow()["grams"]]
     kernel = LandmarkKernel(landmarks)
@@ -178,22 +185,17 @@ class LandmarkKernel:
         return rows
 
 
-def _examples(docs: DataFrame, training: Training, text: str, label: str) -> DataFrame:
-    """The sample: `label`, `rank` within the label, and `grams`. Only hashes are ranked."""
-    labelled = (
-        docs.select(column(docs, label).cast("string"), text_of(docs, text))
-        .toDF("label", "text")
-        .where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
-        .withColumn("draw", F.xxhash64("text"))
+def _examples(labelled: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:
+    """The texts of least draw in each language: `label`, `rank` within the label, and `grams`."""
+    # Knowing about how many texts a language has, only a few more than are needed leave the scan.
+    wanted = 1.25 * training.examples_per_language + 50
+    limits = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, wanted / n * 2**63)))
+    sample = (
+        labelled.where(F.col("draw") <= limits[F.col("label")])
+        .dropDuplicates(["label", "draw"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
+        .where(F.col("rank") <= training.examples_per_language)
     )
-    # Spark ranks within each task first, so a language's task gets only each task's least draws.
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    ranked = labelled.select("label", "draw").distinct().withColumn("rank", rank)
-    drawn = ranked.where(F.col("rank") <= training.examples_per_language)
-    # Only more languages than landmarks can exceed this bound, and those are refused.
-    bound = (training.landmarks + 1) * training.examples_per_language
-    drawn = F.broadcast(drawn.orderBy("rank", "label").limit(bound))
-    sample = labelled.join(drawn, ["label", "draw"]).dropDuplicates(["label", "rank"])
 
     def extract(texts: pa.Array) -> dict[str, object]:
         return {"grams": list_array(*present_grams(texts, training.gram_lengths))}
