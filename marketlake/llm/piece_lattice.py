@@ -1,9 +1,9 @@
 """The lattice of a SentencePiece vocabulary over a text, in the max-plus semiring.
 
-A path cuts the text into pieces, and the encoding is the path of greatest total weight. In a unigram
-model a piece weighs its score. In a BPE model it weighs 0 if the merges turn it and the piece before
-it back into those two, and minus infinity if not. Exactly one path is then left, and it is the BPE
-encoding; see Berglund and van der Merwe, "Formalizing BPE tokenization" (2023).
+A path cuts the text into pieces, and the encoding is the path of greatest total weight. In a
+unigram model a piece weighs its score. In a BPE model it weighs 0 if the merges turn it and the
+piece before it back into those two, and minus infinity if not. Exactly one path is then left, and
+it is the BPE encoding; see Berglund and van der Merwe, "Formalizing BPE tokenization" (2023).
 """
 
 import numpy as np
@@ -11,16 +11,15 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from marketlake.llm.arrays import bounds_of, code_points, flat_bytes
+from marketlake.llm.max_plus import Transfer, boundary_states, combine
 from marketlake.llm.piece_merges import MergeRules
 from marketlake.llm.segments import SegmentEncoder
 
-# The state at a cut is the piece that holds the character before it: the number of its characters
-# before the cut, and after. A transfer matrix lists its finite entries as `(*entry, *exit, weight)`.
-Transfer = list[tuple[int, int, int, int, float]]
-
 _SPACE_MARK = "▁"
 _BARRIER = 0x110000
 _SYMBOL_BITS = 21
+# A pass takes one step per character, so a longer text is swept in stretches, side by side.
+_STRETCH = 128
 
 
 class PieceLattice:
@@ -34,11 +33,11 @@ class PieceLattice:
         if len(self._byte_ids) != 256:
             raise ValueError("only models with byte fallback can encode every text")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        self._pieces = [
-            "" if any(test(i) for test in special) else model.id_to_piece(i).replace(_SPACE_MARK, " ")
-            for i in ids
-        ]
-        self._score_of = {piece: model.get_score(i) for i, piece in enumerate(self._pieces) if piece}
+        spelled = [model.id_to_piece(i).replace(_SPACE_MARK, " ") for i in ids]
+        self._pieces = ["" if any(test(i) for test in special) else spelled[i] for i in ids]
+        self._score_of = {
+            piece: model.get_score(i) for i, piece in enumerate(self._pieces) if piece
+        }
         lowest = min(self._score_of.values())
         self._scores = np.array([self._score_of.get(piece, lowest - 10) for piece in self._pieces])
         self._lengths = np.array([len(piece) or 1 for piece in self._pieces])
@@ -63,7 +62,7 @@ class PieceLattice:
         return self._model.normalize(text).replace(_SPACE_MARK, " ")
 
     def transfer(self, before: str, chunk: str, after: str) -> Transfer:
-        """The best weight, up to a constant, from each state at a chunk's start to each at its end."""
+        """The best weight, up to a constant, from each entry state of a chunk to each exit."""
         # All paths meet where no piece can span, so what lies between such places is that constant.
         data = chunk.encode()
         bounds = self.encode.segment_bounds(np.frombuffer(data, np.uint8), [0, len(data)])
@@ -71,20 +70,7 @@ class PieceLattice:
         symbols = code_points(before + b"".join(ends).decode() + after)
         if len(ends) == 2:
             symbols = np.insert(symbols, len(before) + len(ends[0].decode()), _BARRIER)
-        begin, end = len(before), len(symbols) - len(after)
-        edges = self._edges(symbols)
-
-        starts, spans = np.nonzero(edges[:begin] >= 0)
-        entries = [(begin - at, at + n + 1 - begin, edges[at, n]) for at, n in zip(starts, spans)]
-        entries = [entry for entry in entries if entry[1] >= 0] or [(0, 0, self._unknown)]
-        _, overhangs, pieces = np.array(entries).T
-        weights, last, origins = self._sweep(edges, begin + overhangs, np.array(end), pieces)
-        return [
-            (*map(int, (*entry[:2], self._lengths[last[at]] - over, over)), float(weights[at]))
-            for entry, origin in zip(entries, origins)
-            for over in range(max(begin + entry[1] - end, 0), self.longest)
-            if weights[at := origin + end + over] > -np.inf
-        ]
+        return combine(self._stretches(symbols, len(before), len(symbols) - len(after)))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text of each row of ids. Unknown ids and broken bytes become replacement marks."""
@@ -98,7 +84,7 @@ class PieceLattice:
         return [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)]
 
     def _build_trie(self) -> None:
-        """Sorted steps, each a node and a symbol, with the node they lead to and its piece or -1."""
+        """Sorted steps, each a node and a symbol, their target nodes, and each node's piece."""
         nodes, steps = {"": 0}, []
         for piece in self._score_of:
             for end in range(1, len(piece) + 1):
@@ -126,7 +112,7 @@ class PieceLattice:
     def _sweep(
         self, edges: np.ndarray, starts: np.ndarray, stops: np.ndarray, previous: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Viterbi passes in lockstep, each from its start over the pieces that begin before its stop.
+        """Viterbi passes in lockstep, each over the pieces that begin between its start and stop.
 
         For pass `i` and place `at`, the best weight and its last piece are at `origins[i] + at`.
         """
@@ -145,6 +131,37 @@ class PieceLattice:
             places, cells, left = places + 1, cells + 1, left - 1
         return weights, last, bounds[:-1] - starts
 
+    def _states(self, edges: np.ndarray, cut: int) -> list[tuple[int, int, int]]:
+        """Each possible state at a cut, with its piece."""
+        near = edges[max(cut - self.longest, 0) : cut][::-1]
+        backs, spans = np.nonzero(np.triu(near >= 0))
+        return list(zip(backs + 1, spans - backs, near[backs, spans])) or [(0, 0, self._unknown)]
+
+    def _stretches(self, symbols: np.ndarray, begin: int, end: int) -> list[Transfer]:
+        """The transfer matrix of each stretch from `begin` to `end`."""
+        edges = self._edges(symbols)
+        cuts = np.array([begin, *range(begin + _STRETCH, end, _STRETCH), end])
+        found = [
+            (n, *state) for n, cut in enumerate(cuts[:-1]) for state in self._states(edges, cut)
+        ]
+        numbers, befores, afters, pieces = np.array(found).T
+        starts, stops = cuts[numbers] + afters, cuts[numbers + 1]
+        weights, last, origins = self._sweep(edges, starts, stops, pieces)
+
+        ends = stops[:, None] + np.arange(self.longest)
+        is_reached = (ends >= starts[:, None]) & (weights[origins[:, None] + ends] > -np.inf)
+        passes, overhangs = np.nonzero(is_reached)
+        cells = origins[passes] + ends[is_reached]
+        states = befores[passes], afters[passes], self._lengths[last[cells]] - overhangs, overhangs
+        entries = list(zip(*(values.tolist() for values in (*states, weights[cells]))))
+        bounds = np.searchsorted(numbers[passes], np.arange(len(cuts)))
+        return [entries[first:after] for first, after in zip(bounds, bounds[1:])]
+
+    def _inner_ends(self, symbols: np.ndarray) -> np.ndarray:
+        """Places about a stretch apart at which a piece of the best path ends."""
+        states = boundary_states(self._stretches(symbols, 0, len(symbols)))
+        return np.array([n * _STRETCH + after for n, (_, after) in enumerate(states, 1)])
+
     def _best_paths(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the best path through each segment, and their bounds."""
         data, byte_bounds = flat_bytes(segments)
@@ -153,6 +170,9 @@ class PieceLattice:
         symbols = np.insert(code_points(str(data, "utf-8")), char_bounds[1:], _BARRIER)
         starts = char_bounds[:-1] + np.arange(len(segments))
         places = starts + np.diff(char_bounds)
+        long = np.flatnonzero(places - starts > _STRETCH)
+        inner = [starts[i] + self._inner_ends(symbols[starts[i] : places[i]]) for i in long]
+        starts, places = (np.sort(np.concatenate([ends, *inner])) for ends in (starts, places))
         _, last, origins = self._sweep(self._edges(symbols), starts, places, self._unknown)
 
         chosen = np.full(len(symbols), -1, np.int32)

@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import bounds_of, list_array
 from marketlake.llm.batches import column, other_columns, settle, text_of, with_kernel_columns
-from marketlake.llm.piece_lattice import PieceLattice, Transfer
+from marketlake.llm.max_plus import boundary_states
+from marketlake.llm.piece_lattice import PieceLattice
 from marketlake.llm.vocabularies import default_path, share
 
-State = tuple[int, int]
-# For each entry state and exit state: the best weight, and the states between as a binary tree.
-Matrix = dict[State, dict[State, tuple[float, tuple]]]
 SharedLattice = Callable[[], PieceLattice]
 
 _MIN_CHUNK_CHARS = 64
@@ -35,7 +33,9 @@ def encode_pieces(
     """Replace the text column with `ids`, the ids that the SentencePiece model gives it.
 
     The result does not depend on `chunk_chars`. A null or empty text has no ids, and control
-    strings such as `</s>` are ordinary text. Every row gives one row, repeated or not.
+    strings such as `</s>` are ordinary text. Every row gives one row, repeated or not. Texts of any
+    length are encoded whole. No rows give no rows. Other columns pass through, unless a result
+    takes their name.
     """
     if chunk_chars < _MIN_CHUNK_CHARS:
         raise ValueError(f"chunk_chars must be at least {_MIN_CHUNK_CHARS}")
@@ -55,7 +55,8 @@ def decode_pieces(
 
     It is the encoded text as far as the model's normalization keeps it; U+2581 always comes back as
     a space. Null or no ids give the empty text, control ids give nothing, and ids outside the
-    vocabulary give the mark for unknown pieces. Nothing is shuffled.
+    vocabulary give the mark for unknown pieces. Nothing is shuffled. No rows give no rows. Other
+    columns pass through, unless a result takes their name.
     """
     lattice = _share(encoded, model_path)
 
@@ -66,38 +67,6 @@ def decode_pieces(
     return with_kernel_columns(encoded, decode, [column(encoded, ids)], f"`{output}` string")
 
 
-def boundary_states(transfers: list[Transfer]) -> list[State]:
-    """The states between consecutive chunks on the best path through all of them."""
-    level = [_matrix(transfer) for transfer in transfers]
-    while len(level) > 1:
-        level = [*map(max_plus, level[::2], level[1::2]), *level[len(level) // 2 * 2 :]]
-    [exits] = level[0].values()
-
-    def unfold(tree: tuple) -> list[State]:
-        return [*unfold(tree[0]), tree[1], *unfold(tree[2])] if tree else []
-
-    return unfold(max(exits.values(), key=lambda entry: entry[0])[1])
-
-
-def max_plus(left: Matrix, right: Matrix) -> Matrix:
-    """The transfer matrix of two neighbouring stretches of text."""
-    product: Matrix = {entry: {} for entry in left}
-    for entry, row in product.items():
-        for middle, (head, before) in left[entry].items():
-            for leaving, (tail, after) in right.get(middle, {}).items():
-                if leaving not in row or head + tail > row[leaving][0]:
-                    row[leaving] = head + tail, (before, middle, after)
-    return product
-
-
-def _matrix(transfer: Transfer) -> Matrix:
-    matrix: Matrix = {}
-    for *states, weight in transfer:
-        entry, leaving = tuple(map(int, states[:2])), tuple(map(int, states[2:]))
-        matrix.setdefault(entry, {})[leaving] = weight, ()
-    return matrix
-
-
 def _share(df: DataFrame, model_path: str | None) -> SharedLattice:
     return share(df.sparkSession, model_path or default_path("piece_bpe_32k.model"), PieceLattice)
 
@@ -113,23 +82,29 @@ def _encode_in_chunks(rows: DataFrame, lattice: SharedLattice, chunk_chars: int)
         overhangs = ([0, *(after for _, after in inner), 0] for inner in states)
         return {"overhangs": [list(zip(each, each[1:])) for each in overhangs]}
 
-    chunks = settle(_chunks(rows, lattice, chunk_chars).repartition("doc", "chunk"))
+    # The checkpoint fixes the documents' numbers before any shuffle depends on them.
+    chunks = settle(_chunks(rows, lattice, chunk_chars))
+    spread = chunks.repartition("doc", "chunk")
     parts = [F.col("core"), F.col("before"), F.col("after")]
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "transfer")))["transfer"]
     matrices = (
-        with_kernel_columns(chunks, transfer, parts, "transfer array<array<double>>")
+        with_kernel_columns(spread, transfer, parts, "transfer array<array<double>>")
         .groupBy("doc")
         .agg(in_order.alias("transfers"))
     )
-    scanned = with_kernel_columns(matrices, scan, [F.col("transfers")], "overhangs array<array<int>>")
-    states = scanned.select("doc", F.posexplode("overhangs").alias("chunk", "overhang"))
+    scanned = with_kernel_columns(
+        matrices, scan, [F.col("transfers")], "overhangs array<array<int>>"
+    )
+    states = settle(scanned.select("doc", F.posexplode("overhangs").alias("chunk", "overhang")))
 
-    # A chunk owns the pieces that begin in it: from the end of the entry's to the end of the exit's.
+    # A chunk owns the pieces that begin in it: from the entry piece's end to the exit piece's.
     skipped, borrowed = F.col("overhang")[0], F.col("overhang")[1]
     owned = F.substr(F.concat("core", F.left("after", borrowed)), skipped + 1)
     ids = F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"])
     traced = _backtrace(chunks.join(states, ["doc", "chunk"]), owned, lattice, normalize=False)
-    return traced.groupBy("doc").agg(F.first("row", ignorenulls=True).alias("row"), ids.alias("ids"))
+    return traced.groupBy("doc").agg(
+        F.first("row", ignorenulls=True).alias("row"), ids.alias("ids")
+    )
 
 
 def _chunks(rows: DataFrame, lattice: SharedLattice, chunk_chars: int) -> DataFrame:
@@ -139,7 +114,11 @@ def _chunks(rows: DataFrame, lattice: SharedLattice, chunk_chars: int) -> DataFr
         margin = lattice().longest
         step = max(chunk_chars, margin)
         return [
-            (text[max(at - margin, 0) : at], text[at : at + step], text[at + step : at + step + margin])
+            (
+                text[max(at - margin, 0) : at],
+                text[at : at + step],
+                text[at + step : at + step + margin],
+            )
             for at in range(0, len(text) or 1, step)
         ]
 

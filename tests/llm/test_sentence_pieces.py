@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from marketlake.llm.max_plus import boundary_states
 from marketlake.llm.piece_lattice import PieceLattice
-from marketlake.llm.sentence_pieces import boundary_states, decode_pieces, encode_pieces
+from marketlake.llm.sentence_pieces import decode_pieces, encode_pieces
 from marketlake.llm.vocabularies import default_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered, with_clutter
 
@@ -27,7 +28,9 @@ def unigram_model() -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(
+            1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        )
 
     random = Random(2)
     spelled = ("".join(chars) for size in (1, 2, 3, 4) for chars in product("abc▁", repeat=size))
@@ -71,6 +74,14 @@ def test_the_scan_finds_the_piece_that_spans_each_cut(models, text, step):
     assert ids.tolist() == library.encode(text)
 
 
+@pytest.mark.parametrize("length", [127, 128, 129, 255, 256, 3000])
+def test_a_long_text_without_any_break_encodes_as_in_the_library(models, length):
+    library, lattice = models
+    texts = ["".join(Random(seed).choices("abc", k=length)) for seed in range(9)] + ["a" * length]
+    ids, _ = lattice.encode(pa.array(map(lattice.normalize, texts)))
+    assert ids.tolist() == [piece for text in texts for piece in library.encode(text)]
+
+
 @pytest.mark.parametrize(("chunk_chars", "words"), [(64, 400), (16_384, 60_000)])
 def test_documents_encode_as_in_the_library_and_come_back(spark, bpe_model, chunk_chars, words):
     unbroken = ["a" * 999, " " * 999, "ab" * 300 + "=" * 301, "語彙🙂" * 200, "</s>" * 40]
