@@ -22,7 +22,6 @@ from marketlake.llm.arrays import (
     bounds_of,
     code_points,
     list_array,
-    row_numbers,
     row_sums,
     run_heads,
     scramble,
@@ -36,6 +35,7 @@ LETTER = r"\p{L}"
 # An n-gram is known by a hash of so many bits, which also bounds the size of a model.
 _GRAM_BITS = 22
 _TEXTS_PER_SORT = 2 ** (32 - _GRAM_BITS) - 1
+_STRETCH_CHARS = 2**18
 
 
 @dataclass(frozen=True)
@@ -103,10 +103,10 @@ def fit_language_model(
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, and `score`: that language's share of all positive outputs, from 0 to 1.
 
-    Only the text is used, whole at any length, with about 60 bytes of memory for each code point.
-    One that is null or has no letter gets `und` and 0, as does every text if the model knows no
-    language. A tie goes to the first language in sort order. Every row gives one row, repeated or
-    not, and nothing is shuffled.
+    Only the text is used, whole at any length. One that is null or has no letter gets `und` and 0,
+    as does every text if the model knows no language. A tie goes to the first language in sort
+    order. Every row gives one row, repeated or not, and nothing is shuffled. No rows give no rows.
+    Other columns pass through, unless a result takes their name.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -141,25 +141,34 @@ def present_grams(texts: pa.Array, lengths: range) -> tuple[np.ndarray, np.ndarr
     Texts are lower-cased and padded with spaces, so that words at their ends look like others.
     """
     padded = [f" {text} ".ljust(lengths[0]) for text in pc.utf8_lower(texts).to_pylist()]
-    grams, counts = [], []
+    # A long text is read in overlapping stretches, whose sets are united.
+    step, reach = _STRETCH_CHARS, _STRETCH_CHARS + lengths[-1] - 1
+    sets = []
     for first in range(0, len(padded), _TEXTS_PER_SORT):
-        some = padded[first : first + _TEXTS_PER_SORT]
-        bounds = bounds_of([len(text) for text in some])
-        symbols = code_points("".join(some))
-        owners = row_numbers(bounds).astype(np.uint32) << _GRAM_BITS
-        # A key is a text's number and a hash. An n-gram that spans two texts gets the last key.
-        hashes, keys = np.ones(len(symbols) + 1, np.uint64), []
-        for length in range(1, lengths[-1] + 1):
-            hashes = scramble(hashes[:-1] + symbols[length - 1 :])
-            if length in lengths:
-                keys.append(owners[: len(hashes)] | (hashes >> 64 - _GRAM_BITS).astype(np.uint32))
-                keys[-1][owners[: len(hashes)] != owners[length - 1 :]] = 2**32 - 1
-        distinct = np.sort(np.concatenate(keys))
-        distinct = distinct.compress(run_heads(distinct))
-        ends = np.searchsorted(distinct, np.arange(len(some) + 1, dtype=np.uint32) << _GRAM_BITS)
-        grams.append((distinct[: ends[-1]] & 2**_GRAM_BITS - 1).view(np.int32))
-        counts.append(np.diff(ends))
-    return np.concatenate(grams), bounds_of(np.concatenate(counts))
+        heads = [text[:reach] for text in padded[first : first + _TEXTS_PER_SORT]]
+        sets += _gram_sets(heads, lengths)
+    for number, text in enumerate(padded):
+        for at in range(step, len(text), step):
+            both = np.sort(np.append(sets[number], _gram_sets([text[at : at + reach]], lengths)))
+            sets[number] = both[run_heads(both)]
+    return np.concatenate(sets), bounds_of([len(grams) for grams in sets])
+
+
+def _gram_sets(texts: list[str], lengths: range) -> list[np.ndarray]:
+    symbols = code_points("".join(texts))
+    numbers = np.arange(len(texts) + 1, dtype=np.uint32) << _GRAM_BITS
+    owners = np.repeat(numbers[:-1], [len(text) for text in texts])
+    # A key is a text's number and a hash. An n-gram that spans two texts gets the last key.
+    hashes, keys = np.ones(len(symbols) + 1, np.uint64), []
+    for length in range(1, lengths[-1] + 1):
+        hashes = scramble(hashes[:-1] + symbols[length - 1 :])
+        if length in lengths:
+            keys.append(owners[: len(hashes)] | (hashes >> 64 - _GRAM_BITS).astype(np.uint32))
+            keys[-1][owners[: len(hashes)] != owners[length - 1 :]] = 2**32 - 1
+    distinct = np.sort(np.concatenate(keys))
+    distinct = distinct.compress(run_heads(distinct))
+    grams = (distinct & 2**_GRAM_BITS - 1).view(np.int32)
+    return np.split(grams, np.searchsorted(distinct, numbers[1:]))[:-1]
 
 
 class LandmarkKernel:
@@ -189,7 +198,9 @@ def _examples(labelled: DataFrame, sizes: dict[str, int], training: Training) ->
     """The texts of least draw in each language: `label`, `rank` within the label, and `grams`."""
     # Knowing about how many texts a language has, only a few more than are needed leave the scan.
     wanted = 1.25 * training.examples_per_language + 50
-    limits = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, wanted / n * 2**63)))
+    limits = F.create_map(
+        *(F.lit(x) for name, n in sizes.items() for x in (name, wanted / n * 2**63))
+    )
     sample = (
         labelled.where(F.col("draw") <= limits[F.col("label")])
         .dropDuplicates(["label", "draw"])

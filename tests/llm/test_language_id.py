@@ -60,7 +60,9 @@ def test_odd_rows_get_defined_predictions(spark, model):
     assert rows[: len(texts)] == rows[len(texts) :]
     for row in rows:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert (
+            row.lang_pred in SYLLABLES
+        ) if has_letter else (row.lang_pred, row.score) == ("und", 0)
         assert 0 <= row.score <= 1
     assert rows[-1].lang_pred == "zy"
 
@@ -70,7 +72,9 @@ def test_a_rare_language_is_learned_beside_a_common_one_from_a_bounded_sample(sp
     training = Training(examples_per_language=5, landmarks=4)
     fitted = [fit_language_model(labelled(spark, some), training) for some in (rows, rows[::-1])]
     assert fitted[0].weights == pytest.approx(fitted[1].weights, abs=1e-6)
-    unseen = labelled(spark, [(speak(name, -seed), name) for name in ("ka", "lé") for seed in range(20)])
+    unseen = labelled(
+        spark, [(speak(name, -seed), name) for name in ("ka", "lé") for seed in range(20)]
+    )
     assert with_language(unseen, fitted[0]).where("lang != lang_pred").count() == 0
     with pytest.raises(ValueError, match="more landmarks"):
         fit_language_model(labelled(spark, rows), Training(landmarks=1))
@@ -81,6 +85,12 @@ def test_without_examples_every_text_is_undetermined(spark):
     assert with_language(documents(spark, [(1, "ka")]), untrained).first()[2:] == ("und", 0)
 
 
+def test_a_long_text_loses_no_gram_between_its_stretches():
+    texts = [f"{'a' * filler}bcdefgh" for filler in (4, *range(2**18 - 12, 2**18 + 2))]
+    found, bounds = present_grams(pa.array(texts), range(2, 5))
+    assert len({part.tobytes() for part in np.split(found, bounds[1:-1])}) == 1
+
+
 def test_no_gram_spans_two_texts_however_many_a_batch_has():
     texts = [speak("ka", seed, seed % 3) for seed in range(2500)]
     _, bounds = present_grams(pa.array(texts), range(2, 5))
