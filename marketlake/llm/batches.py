@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -19,6 +18,7 @@ from marketlake.sources.shipping import ship_library
 # Kernels need some tens of bytes for each byte of text, and are fastest within the CPU's cache.
 SLICE_BYTES = 2**19
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MAX_TASKS = 2**17
 
 
 def column(df: DataFrame, name: str) -> Column:
@@ -46,7 +46,10 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def kernel_function(
-    df: DataFrame, kernel: Callable[..., Mapping[str, object]], fields: str, limit: int = SLICE_BYTES
+    df: DataFrame,
+    kernel: Callable[..., Mapping[str, object]],
+    fields: str,
+    limit: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
     """A column function that returns a struct of `fields`, computed by `kernel`.
 
@@ -109,8 +112,8 @@ def count_parts(texts: DataFrame, part_bytes: int) -> int:
 
 
 def task_per_group(df: DataFrame, name: str, groups: int) -> GroupedData:
-    """Group by an integer column from 0 to `groups`. Unlike hashing, this gives each its own task."""
-    return df.repartitionById(groups, F.col(name)).groupBy(name)
+    """Group by an integer column from 0 to `groups`. Each gets a task, as far as they go."""
+    return df.repartitionById(min(groups, _MAX_TASKS), F.col(name)).groupBy(name)
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -4,9 +4,10 @@ An example holds all turns up to that reply, and only the reply is trainable:
 
     <s>[SYSTEM]Be brief.[/SYSTEM][INST]Hello[/INST][REPLY]Hi</s>
 
-Any other role is written as `[ROLE]tool[TEXT]42[/TEXT]`. A control string inside a text or role gets
-a backslash after its first character, and one more if it already has some, so no text can forge a
-turn and every text can be restored. All of this is built-in Spark expressions and one shuffle.
+Any other role is written as `[ROLE]tool[TEXT]42[/TEXT]`. A control string inside a text or role
+gets a backslash after its first character, and one more if it already has some, so no text can
+forge a turn and every text can be restored. All of this is built-in Spark expressions and one
+shuffle.
 """
 
 import re
@@ -42,15 +43,15 @@ def expand_replies(
 ) -> DataFrame:
     """One row per example: `conv_id`, `n_turns`, `is_whole`, `text`, `loss_start` and `loss_end`.
 
-    The loss mask runs over those code points, from 0 and with an exclusive end. It covers the reply,
-    and its end mark if `train_end_mark`. `is_whole` marks an example that holds all turns. With
-    `keep_unanswered`, a conversation that does not end in a reply also gives such an example, with
-    an empty mask, so that no turn is lost.
+    The loss mask runs over those code points, from 0 and with an exclusive end. It covers the
+    reply, and its end mark if `train_end_mark`. `is_whole` marks an example that holds all turns.
+    With `keep_unanswered`, a conversation that does not end in a reply also gives such an example,
+    with an empty mask, so that no turn is lost.
 
-    A null text or role is empty. Turns are ordered by number with nulls last, then by role and text;
-    repeated rows are repeated turns. A row without `conv_id` is in no conversation and is left out.
-    Nothing is truncated, so a conversation must fit in one value, as its last example has to anyway.
-    Other columns are ignored.
+    A null text or role is empty. Turns are ordered by number with nulls last, then by role and
+    text; repeated rows are repeated turns. A row without `conv_id` is in no conversation and is
+    left out. Nothing is truncated, so a conversation must fit in one value, as its last example has
+    to anyway. Other columns are ignored. No rows give no rows.
     """
     spoken = F.struct(
         column(turns, turn).isNull().alias("unnumbered"),

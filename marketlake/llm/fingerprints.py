@@ -63,7 +63,8 @@ def with_fingerprint(
 
     It depends on the text alone, so equal texts and repeated rows get equal fingerprints. A null
     text counts as empty, and the empty text has a fingerprint of its own. A text of any length is
-    read whole, with about 50 bytes of memory for each code point. Nothing is shuffled.
+    read whole, with about 50 bytes of memory for each code point. Nothing is shuffled. No rows give
+    no rows. Other columns pass through, unless a result takes their name.
     """
 
     def sign(texts: pa.Array) -> dict[str, object]:
@@ -76,7 +77,8 @@ def with_fingerprint(
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of tuples in which two fingerprints agree: 1 for equal texts, near 0 for others."""
-    return F.size(F.array_remove(F.zip_with(left, right, lambda a, b: a == b), False)) / F.size(left)
+    agreeing = F.array_remove(F.zip_with(left, right, lambda a, b: a == b), False)
+    return F.size(agreeing) / F.size(left)
 
 
 def as_hex(fingerprint: Column) -> Column:

@@ -55,7 +55,6 @@ from marketlake.llm.token_groups import (
 )
 from marketlake.operators.graph import connected_components
 
-_BUCKET_BYTES = 16 * 2**20
 _MANY_OWNERS = 0
 _SIGN_BIT = -(2**63)
 _NO_ID = "X" * 16
@@ -66,6 +65,7 @@ def jaccard_join(
     width: int = 5,
     percent: int = 80,
     group_size: int = 256,
+    bucket_bytes: int = 16 * 2**20,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -74,12 +74,13 @@ def jaccard_join(
     Every row gives one row of `doc_id`, `n_shingles`, `component_id` (the least id that it reaches
     by links, its own included) and `n_links` (the other documents linked to it, copies included).
     Ids are integers. A to Z count as lower case, and a text with fewer words is a single shingle.
+    Neither `group_size` nor `bucket_bytes`, the text whose tokens a task counts, changes a result.
 
-    A text that is null or has no word links to nothing. Texts of any length are read whole. Repeated
-    rows are copies of each other. A null id comes after all others, so `component_id` is null only
-    if the component has no id at all. Other columns are ignored.
+    A text that is null or has no word links to nothing. Texts of any length are read whole.
+    Repeated rows are copies of each other. A null id comes after all others, so `component_id` is
+    null only if the component has no id at all. Other columns are ignored. No rows give no rows.
     """
-    linked = _link(_texts(docs, doc_id, text), width, percent, group_size)
+    linked = _link(_texts(docs, doc_id, text), width, percent, group_size, bucket_bytes)
     return linked.select(
         _id_of(F.col("node")).alias("doc_id"),
         "n_shingles",
@@ -93,15 +94,16 @@ def drop_near_duplicates(
     width: int = 5,
     percent: int = 80,
     group_size: int = 256,
+    bucket_bytes: int = 16 * 2**20,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Keep one row, with all its columns, of each component of `jaccard_join`: that of least id.
 
     A hash of the text decides between rows with the same id. Of rows equal in id and text, one
-    stays. Documents without words all stay.
+    stays. Documents without words all stay. No rows give no rows.
     """
-    linked = _link(_texts(docs, doc_id, text), width, percent, group_size)
+    linked = _link(_texts(docs, doc_id, text), width, percent, group_size, bucket_bytes)
     leaders = linked.where(F.col("node") == F.col("root")).select("node")
     rows = docs.select(
         _node(docs, doc_id, text).alias("node"), F.struct(*other_columns(docs, [])).alias("row")
@@ -124,7 +126,9 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(_node(docs, doc_id, text).alias("node"), text_of(docs, text).alias("text"))
 
 
-def _link(texts: DataFrame, width: int, percent: int, group_size: int) -> DataFrame:
+def _link(
+    texts: DataFrame, width: int, percent: int, group_size: int, bucket_bytes: int
+) -> DataFrame:
     """For each row of `texts`: its `node`, `n_shingles`, `root` and `n_links`."""
     if min(width, percent, group_size) < 1 or percent > 100:
         raise ValueError("width and group_size must be positive, and percent from 1 to 100")
@@ -140,7 +144,7 @@ def _link(texts: DataFrame, width: int, percent: int, group_size: int) -> DataFr
         rows.where(F.col("n_shingles") > 0)
         .groupBy("owner", "check", "n_shingles")
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-        .join(_private_tokens(texts, width), "owner", "left")
+        .join(_private_tokens(texts, width, bucket_bytes), "owner", "left")
     )
     may_link = 100 * F.nvl("n_private", F.lit(0)) <= (100 - percent) * F.col("n_shingles")
     members = texts.join(classes.where(may_link), "node").dropDuplicates(["node"])
@@ -165,12 +169,12 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_128_digest, sets)), np.int64).reshape(-1, 2)
 
 
-def _private_tokens(texts: DataFrame, width: int) -> DataFrame:
+def _private_tokens(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     """Per distinct set: `n_private`, tokens that no other set holds, and the least one's key.
 
     A key is the high half of a token. Keys that collide only lower the count, which is safe.
     """
-    buckets = max(count_parts(texts, _BUCKET_BYTES), shuffle_partitions(texts))
+    buckets = max(count_parts(texts, bucket_bytes), shuffle_partitions(texts))
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each token once, so that neither copies nor common phrases make a bucket hot."""
@@ -182,7 +186,9 @@ def _private_tokens(texts: DataFrame, width: int) -> DataFrame:
         alone, shared = counts[places] == 1, values[counts > 1]
         tokens = np.append(tokens[alone], shared)
         owners = np.append(owners[alone], np.full(len(shared), _MANY_OWNERS))
-        return bundle(tokens.astype(np.uint32) % buckets, owners, keys=(tokens >> 32).astype(np.int32))
+        return bundle(
+            tokens.astype(np.uint32) % buckets, owners, keys=(tokens >> 32).astype(np.int32)
+        )
 
     def count(bucket: pa.Table) -> pa.Table:
         owners, runs = owner_runs(bucket)
@@ -194,12 +200,16 @@ def _private_tokens(texts: DataFrame, width: int) -> DataFrame:
         pairs = pairs[heads & np.append(heads[1:], True)]
         found = _totals(owners, pairs & 2**32 - 1, None, (pairs >> 32).astype(np.int32))
         owners, counts, least = (values[found[0] != _MANY_OWNERS] for values in found)
-        return pa.table(bundle(owners % buckets, owners, counts=counts.astype(np.int32), least=least))
+        return pa.table(
+            bundle(owners % buckets, owners, counts=counts.astype(np.int32), least=least)
+        )
 
     def add(replies: pa.Table) -> pa.Table:
         owners, numbers = np.unique(np.repeat(*owner_runs(replies)), return_inverse=True)
         counts, least = (unbundle(replies, name, np.int32) for name in ("counts", "least"))
-        return pa.table(_totals(owners, numbers, counts, least), ["owner", "n_private", "least_private"])
+        return pa.table(
+            _totals(owners, numbers, counts, least), ["owner", "n_private", "least_private"]
+        )
 
     sent = map_slices(texts.select("text"), send, bundle_schema("keys"), BUNDLE_SLICE_BYTES)
     replies = for_each_bucket(sent, buckets, count, bundle_schema("counts", "least"))
@@ -209,7 +219,7 @@ def _private_tokens(texts: DataFrame, width: int) -> DataFrame:
 def _totals(
     owners: np.ndarray, numbers: np.ndarray, counts: np.ndarray | None, keys: np.ndarray
 ) -> list[np.ndarray]:
-    """Those of `owners` that `numbers` point to, each with its sum of `counts` and its least key."""
+    """The `owners` that `numbers` point to, each with its sum of `counts` and its least key."""
     sums = np.bincount(numbers, counts, len(owners)).astype(np.int64)
     least = np.full(len(owners), 2**31 - 1, np.int32)
     np.minimum.at(least, numbers, keys)
@@ -277,7 +287,7 @@ def _candidates(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _open(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """For each side of each pair with a link: `group`, `n_alike`, and `edges` between their roots."""
+    """Per side of each pair with a link: `group`, `n_alike`, and `edges` between their roots."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for sides in (sides for batch in batches for sides in zip(*batch.columns)):

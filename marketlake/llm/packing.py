@@ -66,11 +66,14 @@ def pack_documents(
         keys = [(name, "ascending") for name in ("doc_id", "piece", "start", "ids")]
         order = pc.sort_indices(pooled, keys).to_numpy()
         sequences, offsets = np.empty((2, len(pooled)), np.int64)
-        sequences[order], offsets[order] = best_two_fit(pooled["length"].to_numpy()[order], capacity)
+        sequences[order], offsets[order] = best_two_fit(
+            pooled["length"].to_numpy()[order], capacity
+        )
         sequences += pooled["pool"][0].as_py() << 32
         return pa.table([*pooled.drop_columns("pool").columns, sequences, offsets], placed.names)
 
-    return task_per_group(pieces.withColumn("pool", pool), "pool", pools).applyInArrow(place, placed)
+    by_pool = task_per_group(pieces.withColumn("pool", pool), "pool", pools)
+    return by_pool.applyInArrow(place, placed)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -44,13 +44,16 @@ class MergeRules:
             is_joined = (join > ours) & (join >= theirs)
             allowed[pairs[is_joined]] = False
             on = np.flatnonzero(~is_joined & (np.maximum(ours, theirs) > -np.inf))
-            pairs, left, right = pairs[on], (left + (ours >= theirs))[on], (right + (ours < theirs))[on]
+            left, right = left + (ours >= theirs), right + (ours < theirs)
+            pairs, left, right = pairs[on], left[on], right[on]
         return allowed
 
     def _trace(self, number: int) -> None:
         parts, step = list(self._pieces[number]) or [""], number * self._steps
         while True:
-            self._first[step], self._last[step] = (self._id_of.get(parts[i], number) for i in (0, -1))
+            self._first[step], self._last[step] = (
+                self._id_of.get(parts[i], number) for i in (0, -1)
+            )
             merged = (self._id_of.get(a + b) for a, b in zip(parts, parts[1:]))
             scores = [-np.inf if piece is None else self._scores[piece] for piece in merged]
             if (best := max(scores, default=-np.inf)) == -np.inf:

@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shuffled shards of equal row counts, with size and checksum."""
+    """Each document's place in eight shuffled shards of equal counts, with size and checksum."""
     sharded = shuffle_into_shards(read_corpus(spark, data_dir).select("doc_id", "text"), shards=8)
     content = F.coalesce("text", F.lit("")).cast("binary")
     return sharded.select(

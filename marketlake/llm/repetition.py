@@ -55,9 +55,12 @@ def judge_repetition(docs: DataFrame, limits: Limits = Limits(), text: str = "te
 
     The first occurrence of a repeat counts too, and occurrences may overlap. A null or empty text
     measures 0 throughout and fails the base rules. Every row gives one row, repeated or not. A text
-    of any length is read whole, with about 200 bytes of memory for each of its words.
+    of any length is read whole, with about 200 bytes of memory for each of its words. No rows give
+    no rows. Other columns pass through, unless a result takes their name.
     """
-    measured = with_kernel_columns(docs, partial(_measure, limits), [text_of(docs, text)], _MEASURES)
+    measured = with_kernel_columns(
+        docs, partial(_measure, limits), [text_of(docs, text)], _MEASURES
+    )
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_base_percent * F.col("n_words")
     )

@@ -27,7 +27,9 @@ class SegmentEncoder:
     the ids of some segments and their bounds.
     """
 
-    def __init__(self, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+    def __init__(
+        self, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ):
         self._cuts, self._encode = cuts.ravel(), encode
         self._segments = self._ids = _NOTHING
 

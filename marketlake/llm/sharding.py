@@ -34,12 +34,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     task that is run again finds the same rows in the same order.
 
     No value is looked at. Nulls, long texts and repeated rows are rows like any other, and no key
-    can be hot. With fewer rows than shards, the last shards stay empty.
+    can be hot. With fewer rows than shards, the last shards stay empty. No rows give no rows. Other
+    columns pass through, unless a result takes their name.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     ship_library(rows.sparkSession)
-    stored = materialize(rows.select(F.struct(*other_columns(rows, ["shard", "slot"])).alias("row")))
+    stored = materialize(
+        rows.select(F.struct(*other_columns(rows, ["shard", "slot"])).alias("row"))
+    )
     sourced = stored.withColumn("source", F.spark_partition_id())
     counted = dict(sourced.groupBy("source").count().collect())
     sizes = np.array([counted.get(source, 0) for source in range(max(counted, default=0) + 1)])
@@ -80,7 +83,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Store the result of `shuffle_into_shards` in a new folder, with a subfolder for each shard."""
+    """Store the result of `shuffle_into_shards` in a new folder, with a subfolder per shard."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

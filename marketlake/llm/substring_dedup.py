@@ -69,8 +69,9 @@ def remove_repeats(
     One task matches the windows of about `bucket_bytes` of text at a time.
 
     A null or empty text has no words and its `kept_text` is empty. Texts of any length are read
-    whole. Every row is a document and gives one row, whatever its id; so a repeated row repeats
-    all of its passages.
+    whole. Every row is a document and gives one row, whatever its id; so a repeated row repeats all
+    of its passages. No rows give no rows. Other columns pass through, unless a result takes their
+    name.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

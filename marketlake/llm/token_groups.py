@@ -43,7 +43,7 @@ class Member(NamedTuple):
 
 
 def similar_runs(members: Iterable[Member], max_members: int) -> Iterator[list[Member]]:
-    """Cut a sequence into bounded runs, each of sets that share half their tokens with its first."""
+    """Cut a sequence into bounded runs of sets that share half their tokens with the first."""
     run, size = [], 0
     for member in members:
         size += len(member.tokens)
@@ -92,7 +92,8 @@ class TokenGroup:
         """Tokens of which another group must hold one, if a member links to a set no smaller there.
 
         `shared` lists the tokens that other groups hold too, rarest first. Such a partner lacks at
-        most `(100 - percent) / (100 + percent)` of the member's tokens, and surely all unshared ones.
+        most `(100 - percent) / (100 + percent)` of the member's tokens, and surely all unshared
+        ones.
         """
         holds = self._holders(np.searchsorted(self.tokens, shared))
         may_lack = self.sizes * (100 - percent) // (100 + percent)

@@ -1,4 +1,4 @@
-"""Tokenizer files: finding them, sending them to the executors, and loading them once per worker."""
+"""Tokenizer files: finding them, sending them to executors, and loading them once per worker."""
 
 import os
 from collections.abc import Callable
@@ -40,7 +40,7 @@ def load_tokenizer(content: bytes) -> SegmentEncoder:
     tokenizer.no_padding()
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # A batch of one skips the offsets, and keeps to one thread beside the executor's other tasks.
+        # A batch of one skips the offsets, and keeps to one thread as a task should.
         ids = [
             tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
             for text in texts.cast(pa.string()).to_pylist()

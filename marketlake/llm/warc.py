@@ -41,10 +41,16 @@ FIELDS = {
     "page_id": "WARC-Page-ID",
 }
 _RECORD = pa.schema(
-    [*((name, pa.string()) for name in FIELDS), ("http_head", pa.binary()), ("payload", pa.binary())]
+    [
+        *((name, pa.string()) for name in FIELDS),
+        ("http_head", pa.binary()),
+        ("payload", pa.binary()),
+    ]
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def page_records(
@@ -81,8 +87,9 @@ def deduplicate(records: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     The original is that with the least page id, nulls last, then the earliest, then that with the
     least record id. A new revisit gets a fresh record id, names the original and loses its payload.
-    Revisits among the input are pointed at the original with their digest, if there is one. A record
-    that is repeated, with the same id and digest, comes out once. A missing digest is computed.
+    Revisits among the input are pointed at the original with their digest, if there is one. A
+    record that is repeated, with the same id and digest, comes out once. A missing digest is
+    computed. Other columns are ignored. No rows give no rows.
     """
     is_response = F.col("record_type") == RESPONSE
     digest = F.coalesce("payload_digest", F.when(is_response, _digest(F.col("payload"))))
@@ -121,7 +128,9 @@ def deduplicate(records: DataFrame, min_bytes: int = 100) -> DataFrame:
     return (
         records.dropDuplicates(["identity"])
         .join(revisits, "identity", "left")
-        .withColumns({name: F.when(stays, F.col(name)).otherwise(new) for name, new in fresh.items()})
+        .withColumns(
+            {name: F.when(stays, F.col(name)).otherwise(new) for name, new in fresh.items()}
+        )
         .select(*_RECORD.names)
     )
 
@@ -130,7 +139,8 @@ def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",))
     """Give each revisit the `restore` columns of the response that it refers to.
 
     Adds `original_page_id`, which is null for responses. A revisit whose original is missing gets
-    nulls. `records` is read three times, so store it first if it is costly.
+    nulls. `records` is read three times, so store it first if it is costly. No rows give no rows.
+    Other columns pass through, unless a result takes their name.
     """
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
@@ -151,6 +161,7 @@ def write_archives(records: DataFrame, path: str) -> None:
     """Write records to `.warc.gz` files in a new folder, each record as a gzip member of its own.
 
     Lengths and block digests are computed afresh. Line breaks in header values are percent-coded.
+    No rows give an empty archive.
     """
     block = F.concat(*(F.coalesce(name, F.lit(b"")) for name in ("http_head", "payload")))
     values = {
@@ -173,8 +184,8 @@ def write_archives(records: DataFrame, path: str) -> None:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of the `.warc` and `.warc.gz` files in a folder.
 
-    A task holds one compressed file at a time, so Spark's limit of 2 GB for a value applies to each.
-    A damaged file is an error that names it.
+    A task holds one compressed file at a time, so Spark's limit of 2 GB for a value applies to
+    each. A damaged file is an error that names it.
     """
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +211,9 @@ def _digest(content: Column) -> Column:
 def _record_id(*parts: str) -> Column:
     """A version 8 UUID from a hash of some columns, so that a task that is run again repeats it."""
     digits = F.sha2(F.to_json(F.struct(*parts)), 256)
-    return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12}).+", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4})(.{3})(.{3})(.{12}).+", "<urn:uuid:$1-$2-8$3-8$4-$5>"
+    )
 
 
 def _one_line(value: Column) -> Column:
@@ -219,7 +232,7 @@ def _compress(records: pa.Array) -> dict[str, object]:
 
 def _records(name: str, content: pa.Buffer) -> Iterator[dict]:
     raw = pa.BufferReader(content)
-    stream = gzip.GzipFile(fileobj=raw, mode="rb") if name.endswith(".gz") else io.BufferedReader(raw)
+    stream = gzip.open(raw) if name.endswith(".gz") else io.BufferedReader(raw)
     try:
         while version := stream.readline():
             if version.isspace():

@@ -18,7 +18,7 @@ def is_word_byte(data: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Word `i` is `data[starts[i]:ends[i]]`; text `t` has the words `bounds[t]` to `bounds[t+1]`."""
+    """Word `i` is `data[starts[i]:ends[i]]`; `bounds` cuts the words into texts."""
 
     def __init__(self, texts: pa.Array):
         self.data, self.byte_bounds = flat_bytes(texts)

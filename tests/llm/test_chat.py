@@ -18,7 +18,9 @@ def masked(examples):
 
 
 def test_each_reply_is_an_example_with_all_turns_before_it(spark):
-    spoken = ["system Be brief.", "user Hi", "assistant 🙂", "tool 42", "assistant It is 42.", "user Bye"]
+    spoken = [
+        "system Be brief.", "user Hi", "assistant 🙂", "tool 42", "assistant It is 42.", "user Bye"
+    ]
     rows = [(1, number, *turn.split(" ", 1)) for number, turn in enumerate(spoken)]
     given = with_clutter(turns(spark, rows[::-1]), "turns", "rendered", "n_turns")
     first = "<s>[SYSTEM]Be brief.[/SYSTEM][INST]Hi[/INST][REPLY]🙂</s>"

@@ -42,4 +42,6 @@ def test_fingerprints_depend_on_the_whole_text_alone(spark):
 
 
 def test_likeness_is_the_share_of_equal_tuples(spark):
-    assert spark.range(1).select(likeness(F.lit([1, 2, 3, 4]), F.lit([1, 3, 2, 4]))).first()[0] == 0.5
+    assert spark.range(1).select(
+        likeness(F.lit([1, 2, 3, 4]), F.lit([1, 3, 2, 4]))
+    ).first()[0] == 0.5

@@ -67,7 +67,9 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     docs = with_clutter(documents(spark, rows), "node", "row", "root")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert unordered(kept.collect()) == unordered((*row, *["mine"] * 5) for row in [rows[1], *rows[4:]])
+    assert unordered(kept.collect()) == unordered(
+        (*row, *["mine"] * 5) for row in [rows[1], *rows[4:]]
+    )
 
 
 def test_a_member_with_many_unshared_tokens_probes_nothing():

@@ -103,4 +103,6 @@ def test_null_and_repeated_ids_are_documents_too(spark, tokenizer):
     [sequence] = assemble_sequences(pieces).collect()
     a, b = map(tokenizer.token_to_id, "ab")
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [b, 0, b, 0, a, 0, 0]
-    assert (sequence.doc_ids, sequence.offsets, sequence.length) == ([1, 1, None, 2], [0, 2, 4, 6], 7)
+    assert (
+        sequence.doc_ids, sequence.offsets, sequence.length
+    ) == ([1, 1, None, 2], [0, 2, 4, 6], 7)

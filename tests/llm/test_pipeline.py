@@ -15,7 +15,9 @@ def document(doc_id, text, lang="en"):
 
 def test_each_stage_removes_its_own_faults_and_nothing_else(spark):
     passage = prose(50, 55)
-    clean = [document(n, f" {prose(n, 80)}\n") for n in range(5)] + [document(None, prose(9, 50_000))]
+    clean = [
+        document(n, f" {prose(n, 80)}\n") for n in range(5)
+    ] + [document(None, prose(9, 50_000))]
     unlabelled, original = document(5, prose(5, 80), None), document(10, prose(10, 200))
     quoting = [document(n, f"{prose(n, 90)} {passage}") for n in (20, 21)]
     leaving = {

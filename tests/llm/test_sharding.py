@@ -56,7 +56,9 @@ def test_odd_rows_are_written_whole_and_in_slot_order(spark, tmp_path):
     docs = with_clutter(documents(spark, rows), "row", "source", "SHARD", "draw")
     write_shards(shuffle_into_shards(docs, 5), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
-    assert unordered(stored.drop("shard", "slot").collect()) == unordered(docs.drop("shard").collect())
+    assert unordered(
+        stored.drop("shard", "slot").collect()
+    ) == unordered(docs.drop("shard").collect())
     for file in (tmp_path / "shards").glob("shard=*/*.parquet"):
         slots = pq.read_table(file)["slot"].to_pylist()
         assert slots == sorted(slots)

@@ -1,4 +1,4 @@
-"""Deduplicated archives, by round trips and against the bytes of the files. All pages are made up."""
+"""Deduplicated archives, by round trips and against the files' bytes. All pages are made up."""
 
 import gzip
 import hashlib
@@ -33,12 +33,16 @@ def test_every_page_comes_back_and_each_large_payload_is_stored_once(spark, tmp_
     repeats = {12: 3, 100: 3, None: 3, 11: 10, 31: 30}
     small = [(20, "x" * 99), (21, "x" * 99), (22, None), (23, ""), (24, None)]
     bodies = [*originals.items(), *small, *((n, originals[first]) for n, first in repeats.items())]
-    rows = [(n, f"https://example.org/{n}\r\nWARC-Type: x" if n else None, html) for n, html in bodies]
+    rows = [
+        (n, f"https://example.org/{n}\r\nWARC-Type: x" if n else None, html) for n, html in bodies
+    ]
     records = warc.page_records(with_clutter(pages(spark, [*rows, rows[0]]), "payload", "date"))
     warc.write_archives(warc.deduplicate(records), str(tmp_path / "out"))
 
     resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out")))
-    found = resolved.selectExpr("int(page_id)", "record_type", "int(original_page_id)", "md5(payload)")
+    found = resolved.selectExpr(
+        "int(page_id)", "record_type", "int(original_page_id)", "md5(payload)"
+    )
     assert unordered(found.collect()) == unordered(
         (
             n,
@@ -80,12 +84,16 @@ def test_merging_crawls_points_old_revisits_at_the_new_original(spark):
 
 def test_archives_of_other_writers_are_read_and_damaged_ones_named(spark, tmp_path):
     def record(kind, block):
-        return b"WARC/1.0\r\nwarc-type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
+        return b"WARC/1.0\r\nwarc-type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (
+            kind, len(block), block
+        )
 
     content = record(b"warcinfo", b"a: b") + record(b"response", b"HTTP/1.0 200\r\n\r\n\xff\x00")
     (tmp_path / "plain.warc").write_bytes(content)
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(content))
-    assert [row.payload for row in warc.read_archives(spark, str(tmp_path)).collect()] == [b"\xff\x00"] * 2
+    assert [
+        row.payload for row in warc.read_archives(spark, str(tmp_path)).collect()
+    ] == [b"\xff\x00"] * 2
 
     # Cut off on purpose.
     (tmp_path / "cut.warc").write_bytes(content[:-9])
