@@ -39,7 +39,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact copies, near copies and repeated rows, keep the one with the least id."""
+    """Of each group of exact copies, near copies and repeated rows, keep that of least id."""
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
