@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.time import (
+    DAY,
     HOUR,
     MINUTE,
     floor_time,
@@ -68,7 +69,7 @@ def start_closed_hours_stream(hours: DataFrame, table_root: str, run: StreamRun)
 
 
 def replay_closed_hours(
-    archive: DataFrame, table_root: str, checkpoint: str, step: timedelta = 12 * HOUR
+    archive: DataFrame, table_root: str, checkpoint: str, step: timedelta = DAY
 ) -> None:
     """Run the stream over a finished table of Bronze files, `step` of landing time per batch.
 

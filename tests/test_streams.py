@@ -239,12 +239,12 @@ def test_a_replay_runs_in_batches_and_frees_state_between_them(spark, lake, run,
         return streams[-1]
 
     monkeypatch.setattr(hourly_windows, "start_closed_hours_stream", recording)
-    files = bronze_frame(spark, *(bronze_file(at(hour, 30), [item("a")]) for hour in range(36)))
+    files = bronze_frame(spark, *(bronze_file(at(hour, 30), [item("a")]) for hour in range(72)))
     hourly_windows.replay_closed_hours(files, lake.gold, run.checkpoint)
     # What stays are the open hour's quotes and landings, and at last the end of the archive.
     assert [stream.lastProgress.stateOperators[0].numRowsTotal for stream in streams] == [2, 2, 3]
     closed = hourly_windows.closed_hours_table(lake.gold).read(spark)
-    assert values(closed, "window_start") == [at(hour) for hour in range(35)]
+    assert values(closed, "window_start") == [at(hour) for hour in range(71)]
 
 
 def test_the_streamed_snapshot_equals_the_batch_snapshot(spark, lake, run, expected):
