@@ -12,7 +12,9 @@ See Li, Yu and Koudas, "LES3: Learning-based exact set similarity search" (2021)
 
 Pairs of documents never become rows: an opened group yields link counts and a spanning forest.
 Counting every link does take arithmetic that is quadratic in a cluster of distinct near copies; it
-is spread over pairs of groups. Shingles are compared by 64-bit hashes and sets by 128-bit ones.
+is spread over pairs of groups. Where only the components are wanted, groups that are already known
+to be connected are never paired, and such a cluster costs one comparison for each of its groups.
+Shingles are compared by 64-bit hashes and sets by 128-bit ones.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -68,6 +70,7 @@ def jaccard_join(
     bucket_bytes: int = 16 * 2**20,
     doc_id: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a similarity of `percent` or more.
 
@@ -75,17 +78,18 @@ def jaccard_join(
     by links, its own included) and `n_links` (the other documents linked to it, copies included).
     Ids are integers. A to Z count as lower case, and a text with fewer words is a single shingle.
     Neither `group_size` nor `bucket_bytes`, the text whose tokens a task counts, changes a result.
+    Without `count_links` there is no `n_links`, and large clusters cost far less.
 
     A text that is null or has no word links to nothing. Texts of any length are read whole.
     Repeated rows are copies of each other. A null id comes after all others, so `component_id` is
     null only if the component has no id at all. Other columns are ignored. No rows give no rows.
     """
-    linked = _link(_texts(docs, doc_id, text), width, percent, group_size, bucket_bytes)
-    return linked.select(
+    texts = _texts(docs, doc_id, text)
+    return _link(texts, width, percent, group_size, bucket_bytes, count_links).select(
         _id_of(F.col("node")).alias("doc_id"),
         "n_shingles",
         _id_of(F.col("root")).alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -103,7 +107,8 @@ def drop_near_duplicates(
     A hash of the text decides between rows with the same id. Of rows equal in id and text, one
     stays. Documents without words all stay. No rows give no rows.
     """
-    linked = _link(_texts(docs, doc_id, text), width, percent, group_size, bucket_bytes)
+    texts = _texts(docs, doc_id, text)
+    linked = _link(texts, width, percent, group_size, bucket_bytes, count_links=False)
     leaders = linked.where(F.col("node") == F.col("root")).select("node")
     rows = docs.select(
         _node(docs, doc_id, text).alias("node"), F.struct(*other_columns(docs, [])).alias("row")
@@ -127,9 +132,14 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _link(
-    texts: DataFrame, width: int, percent: int, group_size: int, bucket_bytes: int
+    texts: DataFrame,
+    width: int,
+    percent: int,
+    group_size: int,
+    bucket_bytes: int,
+    count_links: bool,
 ) -> DataFrame:
-    """For each row of `texts`: its `node`, `n_shingles`, `root` and `n_links`."""
+    """Per row of `texts`: `node`, `n_shingles`, `root`, and `n_links`, true if `count_links`."""
     if min(width, percent, group_size) < 1 or percent > 100:
         raise ValueError("width and group_size must be positive, and percent from 1 to 100")
 
@@ -149,7 +159,7 @@ def _link(
     may_link = 100 * F.nvl("n_private", F.lit(0)) <= (100 - percent) * F.col("n_shingles")
     members = texts.join(classes.where(may_link), "node").dropDuplicates(["node"])
     groups = settle(_groups(members, width, percent, group_size))
-    opened = settle(_open(_candidates(groups, percent), groups, percent))
+    opened = (_open_all if count_links else _open_unconnected)(groups, percent)
 
     verdicts = classes.join(_member_links(groups, opened), "node", "left").select(
         "owner",
@@ -256,8 +266,67 @@ def _groups(members: DataFrame, width: int, percent: int, group_size: int) -> Da
     return groups.withColumn("group", F.monotonically_increasing_id())
 
 
-def _candidates(groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs of groups, `left` before `right`, of which one holds a probe token of the other."""
+def _open_all(groups: DataFrame, percent: int) -> DataFrame:
+    """Open every pair of groups of which one holds a probe token of the other."""
+    probes, holders = _probes_and_holders(groups, percent)
+    return settle(_open(_pairs(probes.join(holders, "token"), percent), groups, percent))
+
+
+def _open_unconnected(groups: DataFrame, percent: int) -> DataFrame:
+    """Open enough pairs to give the components of `_open_all`.
+
+    Each group first meets one hub, which connects most of a cluster. A pair is then skipped only if
+    all members of both groups are in one component already, so that no link of theirs adds to it.
+    """
+    probes, holders = _probes_and_holders(groups, percent)
+    probes = settle(probes)
+    with_hubs = settle(_open(_hub_pairs(probes), groups, percent))
+    sides = settle(_sides(groups, with_hubs))
+    askers = sides.toDF("asker", "asking_side")
+    probes = probes.join(askers, F.col("query.group") == F.col("asker"))
+    # A side asks once for all of its groups, so the pairs within a side never become rows.
+    hits = (
+        probes.select("token", "asking_side")
+        .distinct()
+        .join(holders.join(sides, "group"), "token")
+        .where(F.col("side") != F.col("asking_side"))
+        .join(probes, ["token", "asking_side"])
+    )
+    return with_hubs.union(settle(_open(_pairs(hits, percent), groups, percent)))
+
+
+def _hub_pairs(probes: DataFrame) -> DataFrame:
+    """Pair each group with the largest of those that share its most widely used probe token."""
+    hubs = probes.groupBy("token").agg(
+        F.count("*").alias("users"), F.max(F.struct("members", "query.group"))["group"].alias("hub")
+    )
+    return (
+        probes.join(settle(hubs.where(F.col("users") > 1)), "token")
+        .groupBy(F.col("query.group").alias("left"))
+        .agg(F.max_by("hub", F.struct("users", "token")).alias("right"))
+        .where(F.col("left") != F.col("right"))
+    )
+
+
+def _sides(groups: DataFrame, opened: DataFrame) -> DataFrame:
+    """Per `group`, its `side`: the root that all its members have reached, or a name of its own."""
+    root = F.coalesce("root", "node")
+    common = F.when(F.min(root) == F.max(root), F.min(root))
+    return (
+        groups.select("group", F.explode(F.array_distinct("roots")).alias("node"))
+        .join(_components(opened), "node", "left")
+        .groupBy("group")
+        .agg(F.coalesce(common, F.format_string("group %d", "group")).alias("side"))
+    )
+
+
+def _components(opened: DataFrame) -> DataFrame:
+    edges = opened.select(F.explode("edges").alias("ends")).selectExpr("ends[0]", "ends[1]")
+    return connected_components(edges)
+
+
+def _probes_and_holders(groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each `query` group's probe tokens, and the matrix's entries for tokens in several groups."""
     sized = groups.withColumns(
         {"least": F.array_min("content.sizes"), "most": F.array_max("content.sizes")}
     )
@@ -273,11 +342,17 @@ def _candidates(groups: DataFrame, percent: int) -> DataFrame:
 
     arguments = [F.col("shared"), F.col("content")]
     probes = with_kernel_columns(queries, choose, arguments, "probes array<long>").select(
-        F.struct("group", "least", "most").alias("query"), F.explode("probes").alias("token")
+        F.struct("group", "least", "most").alias("query"),
+        F.size("roots").alias("members"),
+        F.explode("probes").alias("token"),
     )
+    return probes, shared
+
+
+def _pairs(hits: DataFrame, percent: int) -> DataFrame:
+    """From probes joined to holders, the pairs `left` before `right` whose sizes allow a link."""
     return (
-        probes.join(shared, "token")
-        .where(F.col("group") != F.col("query.group"))
+        hits.where(F.col("group") != F.col("query.group"))
         .where(F.col("most") >= F.col("query.least"))
         .where(percent * F.col("least") <= 100 * F.col("query.most"))
         .select(F.least("group", "query.group"), F.greatest("group", "query.group"))
@@ -327,8 +402,7 @@ def _member_links(groups: DataFrame, opened: DataFrame) -> DataFrame:
         .select(F.inline(F.arrays_zip("nodes", "roots", "n_alike", F.nvl("outside", F.array()))))
         .toDF("member", "node", "inside", "outside")
     )
-    edges = opened.select(F.explode("edges").alias("ends")).selectExpr("ends[0]", "ends[1]")
-    return members.join(connected_components(edges), "node", "left").select(
+    return members.join(_components(opened), "node", "left").select(
         F.col("member").alias("node"),
         F.coalesce("root", "node").alias("root"),
         (F.col("inside") + F.nvl("outside", F.lit(0))).alias("n_alike"),

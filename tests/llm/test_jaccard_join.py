@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from marketlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from marketlake.llm.jaccard_join import _open, drop_near_duplicates, jaccard_join
 from marketlake.llm.token_groups import Member, TokenGroup, similar_runs
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered, with_clutter, words_of
 
@@ -59,6 +59,27 @@ def test_links_and_components_match_all_pairs(spark, width, percent, group_size)
     assert unordered(result.collect()) == unordered(all_pairs(rows, width, percent))
 
 
+def test_components_match_all_pairs_when_links_are_not_counted(spark):
+    rows = tangled_corpus()
+    result = jaccard_join(documents(spark, rows), 3, 90, group_size=3, count_links=False)
+    assert unordered(result.collect()) == unordered(row[:3] for row in all_pairs(rows, 3, 90))
+
+
+def test_a_cluster_of_near_copies_costs_one_comparison_per_group(spark, monkeypatch):
+    compared = []
+
+    def counting(pairs, groups, percent):
+        compared.append((pairs.count(), groups.count()))
+        return _open(pairs, groups, percent)
+
+    monkeypatch.setattr("marketlake.llm.jaccard_join._open", counting)
+    rows = [(number, f"{prose(1, 100)} own{number}") for number in range(400)]
+    assert drop_near_duplicates(documents(spark, rows), group_size=4).collect() == rows[:1]
+    (with_hub, groups), (further, _) = compared
+    assert groups >= 100
+    assert (with_hub, further) == (groups - 1, 0)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     # Of these two, one has 80 and the other 100 shingles: exactly at the threshold.
     shorter, longer = prose(1, 84), prose(1, 104)
