@@ -75,7 +75,7 @@ def replay_closed_hours(
 
     A last landing in the far future tells the stream that no file is left to wait for.
     """
-    run = StreamRun(checkpoint)
+    run = StreamRun(checkpoint, interval="0 seconds")
     numbered = archive.withColumn("step", period_number("landed_at", step))
     never = F.lit("9999-01-01T00:00:00Z").cast("timestamp").alias("landed_at")
     end = numbered.agg(F.nvl(F.max("step"), F.lit(0)).alias("step"), never)

@@ -12,6 +12,9 @@ from marketlake.sources.scratch import materialize_measured
 from marketlake.sources.table import by_partition, file_stream
 from marketlake.sources.versioned import PART, Manifest, VersionedTable
 
+# A replayed batch is written in so many shares, so that even a small one is read by several tasks.
+_SHARES = 8
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -76,11 +79,22 @@ def replay_in_order(
     """Feed stored rows to a stream in one batch per number in `period`, in ascending order.
 
     A table's rows lie in no order, so they are first sorted into an unused `folder`. `start` starts
-    the stream without an interval, or resumes it.
+    the stream with an interval. It runs on through all batches: a restart would keep only the least
+    of its watermarks, and forget how far ahead the others were.
     """
     waiting, inbox = join_path(folder, "waiting"), join_path(folder, "inbox")
     spark, numbered = rows.sparkSession, rows.withColumn("period", period)
-    by_partition(numbered, ["period"]).write.partitionBy("period").parquet(waiting)
-    for number in sorted(int(value) for (value,) in list_partitions(spark, waiting, ["period"])):
-        move(spark, *(join_path(root, f"period={number}") for root in (waiting, inbox)))
-        start(file_stream(spark, numbered.schema).parquet(inbox).drop("period")).awaitTermination()
+    shared = numbered.withColumn("share", F.pmod(F.xxhash64(*rows.columns), F.lit(_SHARES)))
+    writer = by_partition(shared, ["period", "share"]).drop("share").write
+    writer.partitionBy("period").parquet(waiting)
+    numbers = sorted(int(value) for (value,) in list_partitions(spark, waiting, ["period"]))
+    stream = None
+    try:
+        for number in numbers:
+            move(spark, *(join_path(root, f"period={number}") for root in (waiting, inbox)))
+            if stream is None:
+                stream = start(file_stream(spark, numbered.schema).parquet(inbox).drop("period"))
+            stream.processAllAvailable()
+    finally:
+        if stream is not None:
+            stream.stop()

@@ -231,6 +231,12 @@ def test_in_a_finished_history_the_greatest_quote_time_alone_closes_hours(spark,
     assert values(published, "window_start") == [at(1), at(2)]
 
 
+def test_a_greatest_quote_time_from_an_earlier_batch_still_closes_the_last_hour(spark, tmp_path):
+    files = [bronze_file(at(40), [item("a")], landed_at=at(0)), bronze_file(at(25), [item("a")])]
+    published = stream_hourly_windows(spark, write_data_dir(tmp_path, bronze_files=files))
+    assert values(published, "window_start") == [at(25)]
+
+
 def test_a_replay_runs_in_batches_and_frees_state_between_them(spark, lake, run, monkeypatch):
     streams, start = [], hourly_windows.start_closed_hours_stream
 
@@ -241,8 +247,12 @@ def test_a_replay_runs_in_batches_and_frees_state_between_them(spark, lake, run,
     monkeypatch.setattr(hourly_windows, "start_closed_hours_stream", recording)
     files = bronze_frame(spark, *(bronze_file(at(hour, 30), [item("a")]) for hour in range(72)))
     hourly_windows.replay_closed_hours(files, lake.gold, run.checkpoint)
+    [stream] = streams
+    batches = [batch for batch in stream.recentProgress if "addBatch" in batch.durationMs]
+    closing = [batch for batch in batches if batch.numInputRows == 0]
     # What stays are the open hour's quotes and landings, and at last the end of the archive.
-    assert [stream.lastProgress.stateOperators[0].numRowsTotal for stream in streams] == [2, 2, 3]
+    assert [batch.stateOperators[0].numRowsTotal for batch in closing] == [2, 2, 3]
+    assert not stream.isActive
     closed = hourly_windows.closed_hours_table(lake.gold).read(spark)
     assert values(closed, "window_start") == [at(hour) for hour in range(71)]
 
