hourly_lake_cycle: rank the unchanged Silver hours once

Symptom: Every firing that took away a coin's snapshot row scanned all of Silver again to find that coin's next newest row.
Evidence: On 0.10 GB with 2,003,187 Silver rows, ten such lookups made 20,145,770 of the 30,450,559 rows read.
Fix: Hours that no firing targets cannot change, so each coin's newest row in them is computed once per replay. The starting snapshot and all lookups use those rows plus the targeted hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2877 -> 2729 s, shuffle 3.81 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 16.43 -> 5.86 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 7397 -> 6315 s, shuffle 23.65 -> 23.14 GB, spill 0.00 -> 0.00 GB, read 93.99 -> 33.62 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2813 -> 2704 s, shuffle 3.94 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 16.49 -> 5.89 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,32 @@ from marketlake.sources.table import in_partitions
 _INTEGER = re.compile(r"\s*[+-]?\d+\s*", re.ASCII)
 
 
+@dataclass(frozen=True)
+class SettledHistory:
+    """Stands in for Silver in the snapshot, for as long as loads replace only the `open_hours`.
+
+    Of all other partitions only each coin's `newest` row can matter, so they are not read again.
+    """
+
+    silver_root: str
+    open_hours: Sequence[Partition]
+    newest: DataFrame
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Rows that have the same `latest_snapshot` as all of Silver has now."""
+        current = read_silver_partitions(spark, self.silver_root, self.open_hours)
+        return self.newest.unionByName(current)
+
+
+def settle_history(
+    spark: SparkSession, silver_root: str, open_hours: Sequence[Partition]
+) -> SettledHistory:
+    """Rank Silver outside `open_hours` once, for a refresh and a series of loads of those hours."""
+    is_open = in_partitions(HOUR_PARTITION, open_hours)
+    settled = silver_table(silver_root).read(spark).where(~is_open)
+    return SettledHistory(silver_root, open_hours, materialize(latest_snapshot(settled)))
+
+
 def refresh_snapshot(spark: SparkSession, silver_root: str, gold_root: str) -> None:
     """Rebuild the latest snapshot from all of Silver."""
     write_snapshot(latest_snapshot(read_silver(spark, silver_root)), gold_root)
@@ -43,13 +70,17 @@ def refresh_daily(spark: SparkSession, silver_root: str, gold_root: str) -> None
     daily_table(gold_root).replace(aggregates.daily_aggregates(read_silver(spark, silver_root)))
 
 
-def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
+def refresh_gold(
+    spark: SparkSession, silver_root: str, gold_root: str, history: SettledHistory | None = None
+) -> None:
     """Rebuild all three tables, after checking the columns that any of them needs.
 
-    The hourly and the daily table share one scan of Silver.
+    The hourly and the daily table share one scan of Silver. The snapshot takes another, unless it
+    can be had from a `history`.
     """
     needed = dict.fromkeys([*SNAPSHOT_INPUT, *aggregates.HOURLY_INPUT])
     silver = require_columns(read_silver(spark, silver_root), needed)
+    quotes = history.read(spark) if history else silver
 
     def refresh_figures() -> None:
         totals = materialize(aggregates.hour_totals(silver))
@@ -59,7 +90,7 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
             lambda: daily_table(gold_root).replace(aggregates.daily_from_totals(totals)),
         )
 
-    run_together(spark, refresh_figures, lambda: write_snapshot(latest_snapshot(silver), gold_root))
+    run_together(spark, refresh_figures, lambda: write_snapshot(latest_snapshot(quotes), gold_root))
 
 
 def gold_hours(changed: Sequence[Partition]) -> list[Partition]:
@@ -97,32 +128,43 @@ def update_daily(
 
 
 def update_gold(
-    spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
+    spark: SparkSession,
+    silver_root: str,
+    gold_root: str,
+    changed: Sequence[Partition],
+    history: SettledHistory | None = None,
 ) -> None:
     """Make all three tables equal to a full refresh, after a load that replaced some partitions."""
     run_together(
         spark,
         lambda: update_hourly(spark, silver_root, gold_root, changed),
         lambda: update_daily(spark, silver_root, gold_root, changed),
-        lambda: update_snapshot(spark, silver_root, gold_root, changed),
+        lambda: update_snapshot(spark, silver_root, gold_root, changed, history),
     )
 
 
 def update_snapshot(
-    spark: SparkSession, silver_root: str, gold_root: str, changed: Sequence[Partition]
+    spark: SparkSession,
+    silver_root: str,
+    gold_root: str,
+    changed: Sequence[Partition],
+    history: SettledHistory | None = None,
 ) -> None:
     """Merge the `changed` Silver partitions into the snapshot.
 
-    Other partitions are read only for the coins whose snapshot row the load has taken away.
+    Other partitions are read only for the coins whose snapshot row the load has taken away. With
+    a `history`, only its open hours are.
     """
+    if history and (outside := set(changed) - set(history.open_hours)):
+        raise ValueError(f"{list(outside)} changed, which the history holds as settled")
     loaded = read_silver_partitions(spark, silver_root, changed)
     replaced = in_partitions(HOUR_PARTITION, changed)
     merged, buckets = _measure(merge_snapshot(read_snapshot(spark, gold_root), loaded, replaced))
     if buckets["withdrawn"]:
         is_withdrawn = F.col("merge_action") == "withdrawn"
         coins = lookup(merged.where(is_withdrawn).select("id"))
-        history = silver_table(silver_root).read(spark).join(coins, "id", "left_semi")
-        restored = latest_snapshot(history).withColumn("merge_action", F.lit("updated"))
+        quotes = (history or silver_table(silver_root)).read(spark).join(coins, "id", "left_semi")
+        restored = latest_snapshot(quotes).withColumn("merge_action", F.lit("updated"))
         merged, after = _measure(merged.where(~is_withdrawn).unionByName(restored))
         buckets["filled"] = after["filled"]
     write_buckets(merged.drop("merge_action"), gold_root, buckets["changed"], buckets["filled"])

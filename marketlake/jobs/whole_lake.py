@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from marketlake.jobs.bronze import land_responses
-from marketlake.jobs.gold import update_gold
+from marketlake.jobs.gold import SettledHistory, settle_history, update_gold
 from marketlake.jobs.serving import (
     DAILY_REPORT,
     DEFAULT_DATABASE,
@@ -17,7 +17,7 @@ from marketlake.jobs.serving import (
 )
 from marketlake.jobs.silver import HourlyLoad, catch_up, load_files, load_previous_hour
 from marketlake.operators.envelopes import DEFAULT_SETTINGS, EnvelopeSettings
-from marketlake.operators.schedule import with_first_sight
+from marketlake.operators.schedule import with_first_sight, with_previous_hour
 from marketlake.schemas import HOUR_PARTITION
 from marketlake.sources.bronze import as_lines, list_hours, publish_packed, read_bronze
 from marketlake.sources.catalog import run_sql
@@ -51,27 +51,37 @@ def run_hour(
     lake_root: str,
     run_at: dt.datetime,
     further: Sequence[StructField] = (),
+    history: SettledHistory | None = None,
 ) -> HourlyLoad:
     """The routine of a running lake: load the hour before `run_at` and carry it into Gold.
 
     If the lake is registered, the changed partitions are refreshed in the catalog. It reads one
     Bronze hour and one Silver day, however long the history, and a firing that gives no row changes
     nothing. After a failure, run it again with the same `run_at`.
+
+    Only if the load takes away a coin's snapshot row is that coin looked up in the rest of Silver,
+    or in the `history` that several firings share.
     """
     lake = Lake(lake_root)
     load = load_previous_hour(spark, lake.bronze, lake.silver, run_at, further)
     if load.reason is None:
-        _carry_forward(spark, lake, [(load.ingest_date, load.ingest_hour)])
+        _carry_forward(spark, lake, [(load.ingest_date, load.ingest_hour)], history)
     return load
 
 
+def history_for_runs(runs: DataFrame, lake_root: str) -> SettledHistory:
+    """The lake's history, with the hours that the timer's `runs` target left open."""
+    targets = with_previous_hour(runs).select(*HOUR_PARTITION).distinct().collect()
+    return settle_history(runs.sparkSession, Lake(lake_root).silver, targets)
+
+
 def replay_runs(
-    runs: DataFrame, archive: DataFrame, lake_root: str
+    runs: DataFrame, archive: DataFrame, lake_root: str, history: SettledHistory | None = None
 ) -> Iterator[tuple[int, HourlyLoad]]:
     """Carry out past runs of the timer in order, and yield each one's id and outcome.
 
     Before a run, the files that it saw are restored to Bronze from a table of them, so while the
-    caller holds an outcome the lake is as that run left it.
+    caller holds an outcome the lake is as that run left it. See also `history_for_runs`.
     """
     spark, lake, folders = runs.sparkSession, Lake(lake_root), ["run_id", *HOUR_PARTITION]
     with staging_folder(spark, lake.bronze) as staging:
@@ -79,7 +89,7 @@ def replay_runs(
         by_partition(lines, folders).write.partitionBy(*folders).text(staging, compression="none")
         for run in runs.orderBy("run_at", "run_id").toArrow().to_pylist():
             publish_packed(spark, partition_path(staging, folders, (run["run_id"],)), lake.bronze)
-            yield run["run_id"], run_hour(spark, lake_root, run["run_at"])
+            yield run["run_id"], run_hour(spark, lake_root, run["run_at"], history=history)
 
 
 def catch_up_lake(
@@ -102,6 +112,11 @@ def catch_up_lake(
     return report
 
 
-def _carry_forward(spark: SparkSession, lake: Lake, changed: Sequence[Partition]) -> None:
-    update_gold(spark, lake.silver, lake.gold, changed)
+def _carry_forward(
+    spark: SparkSession,
+    lake: Lake,
+    changed: Sequence[Partition],
+    history: SettledHistory | None = None,
+) -> None:
+    update_gold(spark, lake.silver, lake.gold, changed, history)
     refresh_catalog(spark, lake, changed)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.jobs import serving
 from marketlake.jobs.gold import refresh_gold
 from marketlake.jobs.silver import load_missing_hours
-from marketlake.jobs.whole_lake import replay_runs, run_lake
+from marketlake.jobs.whole_lake import history_for_runs, replay_runs, run_lake
 from marketlake.plans.workspace import empty_lake, lake_with_silver, new_database
 from marketlake.schemas import BOOLEAN, DOUBLE, HOUR_PARTITION, LONG, SILVER, TEXT, struct_of
 from marketlake.sources.bronze import append_contents
@@ -37,11 +37,12 @@ def responses_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_lake_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly routine for every firing, and report what SQL serves for its hour and day."""
     lake, database = lake_with_silver(spark, data_dir), new_database()
-    refresh_gold(spark, lake.silver, lake.gold)
-    serving.register_lake(spark, lake, database)
     runs, files = (read_table(spark, data_dir, name) for name in ("trigger_runs", "bronze_files"))
+    history = history_for_runs(runs, lake.root)
+    refresh_gold(spark, lake.silver, lake.gold, history)
+    serving.register_lake(spark, lake, database)
     reports = Table(lake.path("reports"), _CYCLE_REPORT)
-    for run_id, load in replay_runs(runs, files, lake.root):
+    for run_id, load in replay_runs(runs, files, lake.root, history):
         target = {"date": load.ingest_date, "hour": int(load.ingest_hour)}
         served = run_sql(spark, database, serving.HOUR_AND_DAY, target)
         reports.append(served.withColumn("run_id", F.lit(run_id).cast("long")))

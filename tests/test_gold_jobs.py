@@ -1,6 +1,7 @@
 """The Gold tables: hand-worked results, full refreshes, updates and interrupted merges."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from marketlake.jobs import gold
 from marketlake.jobs.serving import ROWS_PER_DATE, register_lake
 from marketlake.jobs.silver import backfill, load_files
-from marketlake.jobs.whole_lake import run_hour
+from marketlake.jobs.whole_lake import history_for_runs, replay_runs, run_hour
 from marketlake.operators.aggregates import daily_aggregates, hourly_aggregates
 from marketlake.operators.gold_checks import preview_load
 from marketlake.operators.snapshots import latest_snapshot
+from marketlake.plans.serving import hourly_lake_cycle
 from marketlake.plans.workspace import new_database
-from marketlake.schemas import DOUBLE, MissingColumnsError, struct_of
+from marketlake.schemas import DOUBLE, TRIGGER_RUN, MissingColumnsError, struct_of
 from marketlake.sources import files as file_system
 from marketlake.sources.catalog import run_sql
 from marketlake.sources.gold import daily_table, hourly_table, read_snapshot, snapshot_table
@@ -28,6 +30,7 @@ from tests.support.rows import (
     bronze_frame,
     changed_folders,
     data_files,
+    frame,
     item,
     put_files,
     quote,
@@ -196,6 +199,48 @@ def test_sql_serves_every_firing_and_a_column_that_only_new_hours_have(spark, la
     assert_gold_matches_silver(spark, lake)
 
 
+def test_old_days_are_ranked_once_however_many_firings_withdraw_a_snapshot_row(worked):
+    rows = [quote("a", at(-48)), quote("b", at(-48)), quote("a", at(0)), quote("b", at(1), 2.0)]
+    files = [bronze_file(at(hour), [item("new", hour)]) for hour in range(2)]
+    runs = [{"run_id": hour, "run_at": at(hour + 1, 5)} for hour in range(2)]
+    tables = {"silver_quotes": rows, "bronze_files": files, "trigger_runs": runs}
+    with patch.object(gold, "latest_snapshot", wraps=latest_snapshot) as ranked:
+        report = worked(hourly_lake_cycle, "run_id", "id", "latest_price", **tables)
+    assert report == [(0, "b", 2.0), (0, "new", 0.0), (1, "new", 1.0)]
+    scanned = [name for call in ranked.call_args_list for name in call.args[0].inputFiles()]
+    assert sum("ingest_date=2024-02-28" in name for name in scanned) == 1
+
+
+def test_firings_that_share_a_history_keep_gold_equal_to_a_full_refresh(spark, lake):
+    earlier = [
+        quote("no date", at(-1), ingest_date=None),
+        quote("no hour", at(-1), None, ingest_hour=None),
+        quote("no folder", at(-1), ingest_date="", ingest_hour="", symbol=None),
+        quote("no time", at(-1), ingest_ts_utc=None, ingest_hour="xx"),
+        quote("unpadded", at(7), ingest_hour="7"),
+        quote("misfiled", at(6), ingest_date="2024-01-01"),
+        quote("misfiled", at(5)),
+        quote("replaced twice", at(7)),
+        quote("replaced twice", at(-1), ingest_ts_utc=""),
+        *[quote("", at(-1))] * 2,
+        quote(None, at(9)),
+    ]
+    coins = {"gone", "loaded", *(row["id"] for row in earlier)}
+    newest = [quote(coin, at(8, 30), 9.0) for coin in coins]
+    silver_table(lake.silver).append(silver_frame(spark, *earlier, *newest))
+    files = [bronze_file(at(7), [item("loaded", 2)]), bronze_file(at(8), [item("new")])]
+    runs = frame(spark, TRIGGER_RUN, [{"run_id": hour, "run_at": at(hour, 5)} for hour in (8, 9)])
+
+    history = history_for_runs(runs, lake.root)
+    gold.refresh_gold(spark, lake.silver, lake.gold, history)
+    assert_gold_matches_silver(spark, lake)
+    for _ in replay_runs(runs, bronze_frame(spark, *files), lake.root, history):
+        assert_gold_matches_silver(spark, lake)
+    assert ("loaded", 2.0) in prices(spark, lake)
+    with pytest.raises(ValueError, match="settled"):
+        gold.update_snapshot(spark, lake.silver, lake.gold, [(DAY, "05")], history)
+
+
 def test_a_merge_says_what_it_did_and_changes_nothing_the_second_time(spark, lake):
     stored = [quote("newer", at(1)), quote("older", at(1)), quote("same", at(1))]
     gold.upsert_snapshot(silver_frame(spark, *stored), lake.gold)
