hourly_lake_cycle: stop searching Gold for new columns

Symptom: After each load, the catalog refresh reopened the hourly and daily Gold files that had just been written, although their columns are fixed.
Evidence: On 0.10 GB, 112 of 865 stages only read Parquet footers, 72 of them for these two tables.
Fix: A Gold table whose declared columns are all served gets its partitions added without a look at the footers. Silver is still searched for further fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2877 -> 2729 s, shuffle 3.81 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 16.43 -> 5.86 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 7397 -> 6315 s, shuffle 23.65 -> 23.14 GB, spill 0.00 -> 0.00 GB, read 93.99 -> 33.62 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2813 -> 2704 s, shuffle 3.94 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 16.49 -> 5.89 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -147,14 +147,17 @@ def refresh_catalog(spark: SparkSession, lake: Lake, changed: Sequence[Partition
     """
     is_hidden = _expired(spark, lake)
     served = [values for values in changed if not (is_hidden and is_hidden(values))]
-    written = [
-        ("silver", silver_table(lake.silver), served),
+    figures = [
         ("hourly_aggregates", hourly_table(lake.gold), gold_hours(served)),
         ("daily_aggregates", daily_table(lake.gold), gold_days(served)),
     ]
     for database in serving_databases(spark, lake):
-        refreshes = (partial(catalog.refresh_partitions, spark, database, *one) for one in written)
-        run_together(spark, *refreshes)
+        refresh = partial(catalog.refresh_partitions, spark, database)
+        run_together(
+            spark,
+            partial(refresh, "silver", silver_table(lake.silver), served),
+            *(partial(refresh, *one, fixed_schema=True) for one in figures),
+        )
 
 
 def sql_over_quotes(silver: DataFrame, statement: str, parameters: dict | None = None) -> DataFrame:

@@ -78,11 +78,17 @@ def databases_serving(spark: SparkSession, name: str, table: Table | VersionedTa
 
 
 def refresh_partitions(
-    spark: SparkSession, database: str, name: str, table: Table, written: Collection[Partition]
+    spark: SparkSession,
+    database: str,
+    name: str,
+    table: Table,
+    written: Collection[Partition],
+    fixed_schema: bool = False,
 ) -> None:
     """Make a registered table serve some newly written partitions, and any columns that they add.
 
     No other partition is listed or opened. A table that is not registered is left so.
+    `fixed_schema` says that only declared columns were written, which spares reading the footers.
     """
     identifier = qualified(database, name)
     if not spark.catalog.tableExists(identifier):
@@ -91,9 +97,10 @@ def refresh_partitions(
     folders = {values: path for values, path in folders.items() if files.exists(spark, path)}
     if folders and not files.is_stream_sink(spark, table.path):
         served = spark.table(identifier).columns
-        found = spark.read.parquet(*folders.values(), mergeSchema=True).drop(*served)
-        if found.columns:
-            spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({found.schema.toDDL()})")
+        if not (fixed_schema and set(table.schema.names) <= set(served)):
+            found = spark.read.parquet(*folders.values(), mergeSchema=True).drop(*served)
+            if found.columns:
+                spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({found.schema.toDDL()})")
         clauses = " ".join(_partition_clause(table.partition_by, values) for values in folders)
         spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {clauses}")
     spark.catalog.refreshTable(identifier)

@@ -1,9 +1,13 @@
 """The catalog and SQL over it."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from marketlake.jobs import serving
+from marketlake.jobs.gold import refresh_gold, update_gold
 from marketlake.jobs.whole_lake import run_lake
 from marketlake.plans.workspace import new_database
 from marketlake.schemas import RESPONSE
@@ -57,6 +61,25 @@ def test_a_refresh_follows_new_partitions_lost_partitions_and_new_columns(spark,
     assert values(refreshed(), "ingest_hour", "supply") == [("09", None), ("10", 5)]
 
 
+def test_after_a_load_only_silver_is_searched_for_new_columns(spark, lake, database):
+    table = silver_table(lake.silver)
+    table.append(silver_frame(spark, quote("a", at())))
+    refresh_gold(spark, lake.silver, lake.gold)
+    serving.register_lake(spark, lake, database)
+    changed = table.replace_partitions(silver_frame(spark, quote("b", at(24))))
+    update_gold(spark, lake.silver, lake.gold, changed)
+
+    read = DataFrameReader.parquet
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as opened:
+        serving.refresh_catalog(spark, lake, changed)
+    folders = [call.args[1] for call in opened.call_args_list]
+    assert folders == [f"{lake.silver}/ingest_date=2024-03-02/ingest_hour=00"]
+    assert values(catalog.run_sql(spark, database, serving.ROWS_PER_DATE)) == [
+        ("2024-03-01", 1, 1, 1, 1),
+        ("2024-03-02", 1, 1, 1, 1),
+    ]
+
+
 def test_hidden_partitions_leave_the_table_but_keep_their_files(spark, lake, database):
     table = silver_table(lake.silver)
     hours = ("07", "a/b", None)
