@@ -2,17 +2,23 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import if_positive_finite
 from marketlake.jobs.gold import refresh_gold
 from marketlake.operators.deduplication import deduplicate_quotes
-from marketlake.operators.quote_time import refile_quotes
+from marketlake.operators.quote_time import filed_time, refile_quotes
 from marketlake.operators.silver_checks import count_rule_failures, rule_breakers
 from marketlake.schemas import DAY_PARTITION, HOUR_PARTITION
 from marketlake.session import sql_settings
-from marketlake.sources.files import list_partitions, partition_path, refuse_overlap, stored_bytes
+from marketlake.sources.files import (
+    has_files,
+    list_partitions,
+    partition_path,
+    refuse_overlap,
+    stored_bytes,
+)
 from marketlake.sources.scratch import materialize
 from marketlake.sources.silver import (
     expire_before,
@@ -102,10 +108,17 @@ def refile_silver(spark: SparkSession, silver_root: str, target_root: str) -> Da
     for root in (target_root, quarantine_root):
         refuse_overlap(spark, silver_root, root)
     silver = silver_table(silver_root).discover(spark, merge=True)
-    refiled, is_timed = refile_quotes(silver), F.col("ingest_date").isNotNull()
+    scanned, is_timed = Observation(), F.col("ingest_date").isNotNull()
+    refiled = refile_quotes(silver.observe(scanned, F.count("*").alias("rows")))
     copy = store(refiled.where(is_timed), target_root, HOUR_PARTITION)
-    both = copy.union(store(refiled.where(~is_timed).hint("rebalance"), quarantine_root))
-    if (written := both.count()) != (expected := silver.count()):
+    # A valid partition gives all its rows a time, so only the other folders are read again.
+    untimed = refile_quotes(silver.where(filed_time().isNull())).where(~is_timed)
+    both = copy.union(store(untimed.hint("rebalance"), quarantine_root))
+    written = both.count()
+    # Spark loses the scan's count if the copy is empty, and inflates it by repeating a task. So
+    # unless it agrees, the source is counted on its own.
+    agrees = has_files(spark, target_root) and written == scanned.get["rows"]
+    if not agrees and written != (expected := silver.count()):
         raise IncompleteCopyError(f"{written} rows were written, and the source has {expected}")
     return both
 

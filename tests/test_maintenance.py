@@ -13,7 +13,7 @@ from marketlake.plans.workspace import new_database
 from marketlake.schemas import SILVER
 from marketlake.sources.catalog import run_sql
 from marketlake.sources.silver import read_silver, silver_table
-from marketlake.sources.table import Table
+from marketlake.sources.table import Table, store
 from marketlake.streaming.runner import StreamRun
 from tests.support.compare import assert_same_rows, sql_result
 from tests.support.rows import at, data_files, quote, silver_frame, values
@@ -127,6 +127,50 @@ def test_refiling_moves_quotes_to_their_own_hour_and_then_has_nothing_to_move(sp
     assert values(again, "refile_action") == ["kept"] * 3
 
 
+def test_refiling_reads_the_valid_hours_of_its_source_once(spark, lake, monkeypatch):
+    def store_and_spoil_the_source(*args):
+        stored = store(*args)
+        for file in Path(lake.silver).glob("*/ingest_hour=07/*.parquet"):
+            # Corrupt content made up for the test, so that any further read of the file fails.
+            file.write_text("not Parquet")
+        return stored
+
+    rows = [quote("kept", at(7)), quote("lost", at(), ingest_ts_utc=None, ingest_hour="xx")]
+    silver_table(lake.silver).append(silver_frame(spark, *rows))
+    monkeypatch.setattr(maintenance, "store", store_and_spoil_the_source)
+    refiled = maintenance.refile_silver(spark, lake.silver, lake.path("copy"))
+    assert values(refiled, "id", "refile_action") == [("kept", "kept"), ("lost", "quarantined")]
+
+
+@pytest.mark.parametrize(
+    "actions", [(), ("kept",), ("quarantined",), ("kept", "moved", "quarantined")], ids="+".join
+)
+def test_refiling_accounts_for_repeats_nulls_and_every_kind_of_odd_folder(spark, lake, actions):
+    folders = [{"ingest_date": date} for date in (None, "", "2024-02-30", "2024-3-1")]
+    folders += [{"ingest_hour": hour} for hour in (None, "", "24", "007")]
+    rows = {
+        "kept": [quote("kept", at(7), ingest_ts_utc=None), quote(None, at(7), name="kept")],
+        "moved": [quote("moved", at(), **folder) for folder in folders],
+        "quarantined": [quote("quarantined", at(), ingest_ts_utc="", **f) for f in folders],
+    }
+    source = [row for action in actions for row in rows[action]] * 2
+    silver_table(lake.silver).append(silver_frame(spark, *source))
+    refiled = maintenance.refile_silver(spark, lake.silver, lake.path("copy"))
+    assert values(refiled, "name", "refile_action") == sorted((row["name"],) * 2 for row in source)
+
+
+@pytest.mark.parametrize("lost", ["timed", "untimed"])
+def test_refiling_notices_lost_rows(spark, lake, monkeypatch, lost):
+    def store_too_few(rows, *args):
+        return store(rows.where(F.col("id") != lost), *args)
+
+    rows = [quote("timed", at()), quote("untimed", at(), ingest_ts_utc=None, ingest_hour="xx")]
+    silver_table(lake.silver).append(silver_frame(spark, *rows))
+    monkeypatch.setattr(maintenance, "store", store_too_few)
+    with pytest.raises(maintenance.IncompleteCopyError, match="1 rows .* the source has 2"):
+        maintenance.refile_silver(spark, lake.silver, lake.path("copy"))
+
+
 def test_a_failing_row_is_set_aside_once_with_all_its_rules(spark, lake):
     quotes = silver_frame(
         spark,
