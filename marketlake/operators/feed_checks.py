provider_change_check: send less through the timeline shuffle

Symptom: The query shuffled about five times its input, most of it to line up prices with the start of each horizon.
Evidence: On 0.08 GB it wrote and read 413 MB. The timeline made 314 MB in 8,304,714 rows, each carrying two window inputs that repeat its time and price.
Fix: The timeline is trimmed before it moves: the window inputs are computed after the shuffle, and horizons that start before the first price's slice are dropped ahead of it.
Effect: at 1 GB of input CPU 668 -> 1026 s, shuffle 4.54 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 3526 -> 2165 s, shuffle 27.44 -> 22.87 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 734 -> 572 s, shuffle 4.45 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -169,6 +169,7 @@ def _with_base_price(silver: DataFrame, tolerance: timedelta, slice_width: timed
 
     Each quote enters a timeline as a price at its own time (horizon 0) and as a question at the
     start of each horizon. A slice's close is repeated in the slices that it can still answer for.
+    Questions about times before the first slice have no answer, and are left out of the shuffle.
     """
     stated = {0: F.lit(0.0)} | {hours: F.col(name) for hours, name in STATED_CHANGES.items()}
     roles = (
@@ -179,17 +180,20 @@ def _with_base_price(silver: DataFrame, tolerance: timedelta, slice_width: timed
         )
         for hours, change in stated.items()
     )
+    slice_closes = closes(silver, slice_width, "slice_start")
+    # Taken from `close_time`, this shares the closes' scan. `slice_start` would get its own.
+    first_slice = slice_closes.agg(floor_time(F.min("close_time"), slice_width)).scalar()
     prices_and_questions = (
         priced_quotes(silver)
         .groupBy(*SERIES, "quote_time", "current_price", *STATED_CHANGES.values())
         .agg(F.count("*").alias("copies"))
         .select(*SERIES, "current_price", "copies", F.inline(F.array(*roles)))
-        .where(is_finite("stated"))
+        .where(is_finite("stated") & (F.col("at") >= first_slice))
         .withColumn("slice", period_number("at", slice_width))
     )
     own_slice = period_number("close_time", slice_width)
     slices_reached = -(-tolerance // slice_width)
-    carried_closes = closes(silver, slice_width, "slice_start").select(
+    carried_closes = slice_closes.select(
         *SERIES,
         F.col("close_price").alias("current_price"),
         F.lit(0).alias("horizon_hours"),
@@ -202,6 +206,8 @@ def _with_base_price(silver: DataFrame, tolerance: timedelta, slice_width: timed
     )
     return (
         prices_and_questions.unionByName(carried_closes, allowMissingColumns=True)
+        # Left to the window, the shuffle would also carry its inputs, which repeat time and price.
+        .repartition(*SLICE)
         .withColumns(
             {
                 "base_time": F.max(F.when(is_price, F.col("at"))).over(so_far),

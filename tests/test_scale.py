@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import aggregates, listings, snapshots, trends, watchlists
+from marketlake.operators import aggregates, feed_checks, listings, snapshots, trends, watchlists
 from marketlake.operators.envelopes import pack_envelopes
 from marketlake.operators.flatten import flatten_quotes
 from marketlake.operators.joins import MAX_BROADCAST_SETTING, lookup
@@ -76,6 +76,20 @@ def test_packing_envelopes_shuffles_the_rows_once(table, plan_of):
     assert shuffles(plan_of(pack_envelopes(table("silver_quotes")))) == 1
 
 
+def test_stated_changes_are_shuffled_without_the_windows_inputs(table, plan_of):
+    checked = feed_checks.check_stated_changes(table("silver_quotes"))
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]: (.*)", plan_of(checked), re.MULTILINE)
+    assert [width for width, columns in inputs if "stated#" in columns] == ["8"]
+
+
+def test_horizons_before_the_first_price_are_cut_without_another_scan(table, plan_of):
+    checked = feed_checks.check_stated_changes(table("silver_quotes"))
+    checked.collect()
+    plan = plan_of(checked, "simple")
+    assert re.search(r"Filter .*at#\d+ >= Subquery", plan)
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize(
     ("operator", "source"),
     [

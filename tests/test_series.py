@@ -8,6 +8,7 @@ import pytest
 
 from marketlake.functions.time import HOUR, MINUTE
 from marketlake.operators import feed_checks, identity, resampling, risk, trends
+from marketlake.schemas import STATED_CHANGES
 from marketlake.sources.datasets import read_table
 from tests.support.compare import assert_same_rows, sql_result
 from tests.support.prices import quotes_with_returns
@@ -37,6 +38,22 @@ def test_a_gap_must_be_longer_than_its_limit_by_a_microsecond(spark):
     assert values(gaps, "gap_start", "gap_end", "missed_polls") == [(times[1], times[2], 2)]
 
 
+def test_stated_changes_count_repeats_skip_nulls_and_reach_the_very_first_price(spark):
+    def stating(change, time, price=150.0, **fields):
+        return quote("a", time, price, **dict.fromkeys(STATED_CHANGES.values(), change)) | fields
+
+    unusable = [{"id": None}, {"vs_currency": None}, {"current_price": None}]
+    unusable += [{"ingest_ts_utc": None, "ingest_hour": None}]
+    ignored = [stating(0.0, at(hour, 1), **fields) for hour in (0, 1) for fields in unusable]
+    rows = [stating(0.0, at(0, 1), 100.0)] * 2 + [stating(None, at(0, 9))]
+    for hours in STATED_CHANGES:
+        rows += [stating(change, at(hours, 1)) for change in (50.0, 50.0, 40.0, 40.0, 40.0, None)]
+        rows += [stating(0.0, at(hours, 1, micros=-1))]
+    checked = feed_checks.check_stated_changes(silver_frame(spark, *rows, *ignored))
+    assert values(checked) == [("a", "usd", hours, 5, 3, 10.0) for hours in STATED_CHANGES]
+    assert feed_checks.check_stated_changes(silver_frame(spark, *ignored)).isEmpty()
+
+
 def test_a_price_leaves_the_rolling_range_exactly_one_span_later(spark):
     rows = [quote("a", at(0), 9.0), quote("a", at(1, micros=-1), 1.0), quote("a", at(1), 2.0)]
     ranges = resampling.rolling_range(silver_frame(spark, *rows), span=HOUR)
